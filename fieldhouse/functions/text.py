@@ -45,11 +45,11 @@ def csv_cells(line: str) -> str:
 
     `from_csv` needs the number of columns in advance, which differs from file to file.
     """
-    cell = literal(f'((?:"{_QUOTED_TEXT}"?)?[^,]*+),')
+    cell = literal(f',((?:"{_QUOTED_TEXT}"?)?[^,]*+)')
     enclosed = literal(f'^"({_QUOTED_TEXT})"?')
     unquoted = f"""replace(regexp_replace(cell, {enclosed}, '$1'), '""', '"')"""
     return f"""CASE WHEN contains({line}, '"')
         THEN transform(
-            regexp_extract_all(concat({line}, ','), {cell}),
+            regexp_extract_all(concat(',', {line}), {cell}),
             cell -> IF(startswith(cell, '"'), {unquoted}, cell))
         ELSE split({line}, ',') END"""

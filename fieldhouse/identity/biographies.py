@@ -90,6 +90,8 @@ def name_consistency(players: DataFrame) -> DataFrame:
 def player_documents(players: DataFrame) -> DataFrame:
     """Each record as a JSON document without nulls, with `fullName` if it has a name."""
     document = json.encode(row_of([*FIELDS, "fullName"]), keep_nulls=False)
+    # Spark quotes a non-finite number; the providers, and so the consumers, leave it bare.
+    document = f"""regexp_replace({document}, '"weight":"([^"]+)"', '"weight":$1')"""
     return (
         players.selectExpr("*", "nullif(name, '') AS fullName")
         .selectExpr("delivery_id", "id_espn", f"{document} AS document", "fullName")
@@ -97,7 +99,7 @@ def player_documents(players: DataFrame) -> DataFrame:
             "delivery_id",
             "id_espn",
             "document",
-            "sort_array(json_object_keys(document)) AS document_keys",
+            f"sort_array({json.object_keys('document')}) AS document_keys",
             "fullName AS full_name",
         )
     )

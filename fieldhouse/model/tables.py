@@ -65,7 +65,7 @@ def _stat_table(name: str, sheet: StatSheet) -> Table:
     )
     return Table(
         name,
-        fields=(_PLAYER_ID, _SEASON_ID, _text("stat_period"), *stats),
+        fields=(_PLAYER_ID, _SEASON_ID, _text("stat_period", required=True), *stats),
         key=("player_id", "season_id", "stat_period"),
         last_wins=True,
         foreign_keys=(ForeignKey("player_id", PLAYERS),),

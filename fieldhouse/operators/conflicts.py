@@ -32,11 +32,12 @@ def resolve_conflicts(
 ) -> DataFrame:
     """The rows that survive the table's unique keys under its conflict policy.
 
-    `arrival` orders the rows and is unique. Rows with a null in the key, and those for which
-    `exempt` holds, pass through and displace nobody.
+    `arrival` orders the rows and is unique. A key with a null in it never conflicts. Rows for
+    which `exempt` holds pass through and displace nobody.
     """
     keys = [*table.key, table.also_unique] if table.also_unique else list(table.key)
-    apart = " OR ".join([exempt, *(f"{quoted(name)} IS NULL" for name in table.key)])
+    nulls = [f"{quoted(name)} IS NULL" for name in keys]
+    apart = f"{exempt} OR {(' AND ' if table.also_unique else ' OR ').join(nulls)}"
     order = [F.desc(name) for name in arrival] if table.last_wins else arrival
     marked = rows.withColumn("_apart", F.expr(f"IF({apart}, {row_of(arrival)}, NULL)"))
     survivors = keep_first(marked, [*keys, "_apart"], order).drop("_apart")

@@ -40,8 +40,12 @@ def _without_keys(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFra
     return rows.join(stored.select(*key), key, "left_anti")
 
 
-def with_new_ids(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_new_ids(
+    rows: DataFrame, stored: DataFrame, table: Table, order: Sequence[str]
+) -> DataFrame:
     """Give the rows, in the given order, the next surrogate ids above all stored ones."""
+    if not table.surrogate_id:
+        return rows
     highest = max(stored.agg(F.max(SURROGATE_ID)).first()[0] or 0, 0)
     numbered = number_rows(rows, order, SURROGATE_ID)
     return numbered.withColumn(SURROGATE_ID, F.expr(f"{SURROGATE_ID} + {highest}"))
@@ -56,9 +60,9 @@ def with_identities(
     all stored ones. Only keys are sorted for that, never the payload.
     """
     key = list(table.key)
-    identities = stored.select(*key, SURROGATE_ID, *table.audit_columns)
-    new_keys = with_new_ids(_without_keys(fresh.select(*key), stored, key), stored, key)
-    identities = identities.unionByName(with_audit_times(new_keys, table, run_time))
+    new_keys = _without_keys(fresh.select(*key), stored, key)
+    new_keys = with_audit_times(with_new_ids(new_keys, stored, table, key), table, run_time)
+    identities = stored.select(*new_keys.columns).union(new_keys)
     return as_stored(fresh.join(identities, key), table)
 
 

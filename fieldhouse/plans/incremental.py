@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse.errors import ConfigurationError
 from fieldhouse.model.spec import Table
 from fieldhouse.model.tables import QUARANTINE
 from fieldhouse.operators import merge
@@ -33,8 +34,7 @@ def insert_new_rows(feeds: Feeds, warehouse: Warehouse, table: Table, options: L
         stored = transaction[table.name]
         offered = derivation.checked(table).where(IS_GOOD)
         new = merge.insertable(stored, offered, table, LOAD_ORDER)
-        if table.surrogate_id:
-            new = merge.with_new_ids(new, stored, LOAD_ORDER)
+        new = merge.with_new_ids(new, stored, table, LOAD_ORDER)
         new = merge.with_audit_times(new, table, options.run_time)
         transaction.append(table.name, merge.as_stored(new, table))
         if table.also_unique:
@@ -65,9 +65,14 @@ def split_by_season(warehouse: Warehouse, table: Table, rows: DataFrame) -> None
 def refresh_season(feeds: Feeds, warehouse: Warehouse, table: Table, options: LoadOptions) -> None:
     """Make one season of a history exactly the feed's rows. Other seasons' files are untouched.
 
-    Keys that the season already had keep their ids and audit times.
+    Keys that the season already had keep their ids and audit times. A table that is not yet split
+    by season is split first.
     """
+    if SEASON_COLUMN not in table.key:
+        raise ConfigurationError(f"{table.name} does not keep its rows by season")
     with _merging(feeds, warehouse, table, options) as (transaction, derivation):
+        if not transaction.is_partitioned(table.name):
+            transaction.replace_partitioned(table.name, transaction[table.name], SEASON_COLUMN)
         fresh = materialize(derivation.kept(table))
         rows = merge.with_identities(fresh, transaction[table.name], table, options.run_time)
         transaction.replace_partition(table.name, rows, SEASON_COLUMN, options.season)
@@ -78,6 +83,9 @@ def _merging(
     feeds: Feeds, warehouse: Warehouse, table: Table, options: LoadOptions
 ) -> Iterator[tuple[Transaction, Derivation]]:
     """One commit for the caller's change and the quarantine of the feed behind it."""
+    generated = {link.column for link in table.foreign_keys if link.parent.surrogate_id}
+    if any(name in generated or not table.field(name).required for name in table.key):
+        raise ConfigurationError(f"{table.name} has no stable key and can only be loaded whole")
     with (
         Derivation(feeds, [table], options.season).cached() as derivation,
         warehouse.transaction() as transaction,

@@ -15,7 +15,7 @@ from fieldhouse.model.vocabulary import StatSheet
 from fieldhouse.plans.derive import derive_tables
 from fieldhouse.plans.load import LoadOptions, load_dataset
 from fieldhouse.session import scratch_folder
-from fieldhouse.sources.database import Database
+from fieldhouse.sources.copies import open_copy
 from fieldhouse.sources.feeds import FeedFolder, read_table
 from fieldhouse.sources.transfer import locate
 from fieldhouse.sources.warehouse import Snapshot, Warehouse
@@ -31,8 +31,8 @@ _STORED_FILES = {PLAYERS: "stored_players", BATTING: "stored_batting"}
 def open_tables(
     spark: SparkSession, data_dir: str, *tables: Table, with_ids: Sequence[Table] = ()
 ) -> dict[str, DataFrame]:
-    """The tables by name and in the given order, from a warehouse or else from the feeds."""
-    stored = Warehouse(spark, data_dir).snapshot()
+    """The tables by name and in the given order, from a stored copy or else from the feeds."""
+    stored = open_copy(spark, data_dir)
     if stored:
         return {table.name: stored[table.name] for table in tables}
     return derive_tables(FeedFolder(spark, data_dir), tables, SEASON, with_ids=with_ids)

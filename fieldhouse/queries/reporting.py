@@ -110,9 +110,9 @@ def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.player_profiles(inputs)
 
 
-def player_roster_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams that roster each player, a hundred to a page."""
-    return nested.player_roster_pages(open_tables(spark, data_dir, ROSTER_SLOTS, TEAMS))
+def player_roster_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """All the teams that roster each player, in pages of a fixed size."""
+    return nested.player_roster_pages(open_tables(spark, data_dir, ROSTER_SLOTS, TEAMS), page_size)
 
 
 def team_rosters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.numbers import finite_columns
+from fieldhouse.functions.numbers import finite, finite_columns
 from fieldhouse.functions.sql import literal
 from fieldhouse.model.tables import (
     BATTING,
@@ -73,7 +73,7 @@ LEAGUE_HIGHLIGHTS = Selection(
                             include={
                                 "batting": replace(
                                     _CURRENT_BATTING,
-                                    where=f"{_IS_CURRENT} AND HR BETWEEN 10 AND 1000",
+                                    where=f"{_IS_CURRENT} AND {finite('HR')} >= 10",
                                     required=True,
                                 )
                             },

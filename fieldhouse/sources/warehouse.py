@@ -63,11 +63,15 @@ class Snapshot(Mapping[str, DataFrame]):
         folders = self.folders(name)
         schema = StructType.fromJson(self.tables[name].schema)
         reader = self.warehouse.spark.read.schema(schema)
-        if not (self.tables[name].partitioned and folders):
+        if not (self.is_partitioned(name) and folders):
             return reader.parquet(*folders)
         reader = reader.option("basePath", self.warehouse.root.child(name))
         return reader.parquet(*folders).selectExpr(*map(quoted, schema.names))
 
+    def is_partitioned(self, name: str) -> bool:
+        """Whether the table exists and has one folder per value of some column."""
+        return name in self.tables and self.tables[name].partitioned
+
     def folders(self, name: str) -> list[str]:
         """The URIs of the folders that hold a table's files."""
         if name not in self.tables:
@@ -98,7 +102,7 @@ class Transaction(Snapshot):
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: int) -> None:
         """Replace one folder of a partitioned table with the rows that belong in it, if any."""
-        if name in self and not self.tables[name].partitioned:
+        if name in self and not self.is_partitioned(name):
             raise ConfigurationError(f"{name} is not partitioned")
         written = self.write_split(name, rows.where(rows[column] == value), column)
         parts = {str(value): written.get(str(value))}
