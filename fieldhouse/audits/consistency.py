@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.numbers import exact, finite, is_finite, parse_score
 from fieldhouse.functions.sql import array_of, literals, quoted, row_of
 from fieldhouse.model.vocabulary import BATTING_SHEET, SCENARIOS
+from fieldhouse.operators.joins import lookup
 from fieldhouse.reports.common import matchup_sides
 from fieldhouse.session import materialize
 from fieldhouse.shredding.documents import LOAD_ORDER
@@ -52,7 +53,7 @@ def contested_players(claims: DataFrame) -> DataFrame:
     )
     return (
         by_team.drop("claims")
-        .join(contested, player)
+        .transform(lookup, contested, player)
         .where("team_id <> owner_team_id")
         .groupBy(*contested.columns)
         .agg(F.expr("min_by(team_id, first_claim) AS runner_up_team_id"))
@@ -113,7 +114,7 @@ def games_started_cap_report(matchups: DataFrame, leagues: DataFrame) -> DataFra
     return (
         matchup_sides(matchups)
         .where(is_finite("gs_value"))
-        .join(caps, "league_id")
+        .transform(lookup, caps, "league_id")
         .groupBy("league_id", "team_id")
         .agg(
             F.expr("count(*) AS matchups"),

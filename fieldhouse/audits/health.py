@@ -18,6 +18,7 @@ from fieldhouse.model import tables as model
 from fieldhouse.model.spec import Table
 from fieldhouse.model.vocabulary import SCENARIOS
 from fieldhouse.operators.frames import literal_rows, row_counts, union_all
+from fieldhouse.operators.joins import lookup
 from fieldhouse.session import materialize
 from fieldhouse.sources.copies import Tables, dataset_names, open_copy
 
@@ -110,7 +111,9 @@ def smoke_check(spark: SparkSession, tables: Tables) -> DataFrame:
     ]
 
     def each_row(rows: DataFrame, check: str, subject: str) -> DataFrame:
-        return rows.selectExpr(f"'{check}' AS check_name", f"{subject} AS subject", "1L AS observed")
+        return rows.selectExpr(
+            f"'{check}' AS check_name", f"{subject} AS subject", "1L AS observed"
+        )
 
     evidence = [literal_rows(spark, baseline, "check_name string, subject string, observed bigint")]
     evidence += [each_row(tables[name], "has_rows", literal(name)) for name in present]
@@ -118,7 +121,7 @@ def smoke_check(spark: SparkSession, tables: Tables) -> DataFrame:
         valuations = orphans = tables[model.VALUATIONS.name]
         if model.PLAYERS.name in present:
             player_ids = tables[model.PLAYERS.name].selectExpr("id_espn AS player_id")
-            orphans = valuations.join(player_ids, "player_id", "left_anti")
+            orphans = lookup(valuations, player_ids, "player_id", "left_anti")
         expected = valuations.where(f"valuation_type IN ({literals(SCENARIOS)})")
         evidence.append(each_row(expected, "scenario_present", "valuation_type"))
         evidence.append(each_row(orphans, "no_orphans", literal(model.VALUATIONS.name)))

@@ -78,5 +78,7 @@ def enforce_schema_gate(feeds: Feeds, needed: Columns, targets: Columns) -> None
         for unused in schema_gate(feeds[PLAYER_FEED], suspects).where("passed").collect():
             del failed[unused.table_name]
     if failed:
-        details = "; ".join(f"{name} lacks {', '.join(columns)}" for name, columns in failed.items())
+        details = "; ".join(
+            f"{name} lacks {', '.join(columns)}" for name, columns in failed.items()
+        )
         raise SchemaMismatchError(details)

@@ -19,7 +19,7 @@ from fieldhouse.operators.nesting import Selection
 from fieldhouse.plans import incremental, manifest, sync
 from fieldhouse.plans.delete import delete_rows
 from fieldhouse.plans.export import export_tables
-from fieldhouse.plans.load import LoadOptions, load_dataset, load_tables
+from fieldhouse.plans.load import LoadOptions, load_dataset, load_tables, reset_tables
 from fieldhouse.plans.publish import publish_tables
 from fieldhouse.plans.replicate import replicate
 from fieldhouse.queries import auditing, identities, reporting
@@ -66,6 +66,12 @@ def _load(spark: SparkSession, args: Args) -> None:
         _show(load_dataset(_open_feeds(spark, args), warehouse, options)[tables.LOAD_REPORT])
 
 
+def _reset(spark: SparkSession, args: Args) -> None:
+    """Make every table empty but typed. Earlier versions stay on disk."""
+    with Warehouse(spark, args.warehouse).transaction() as transaction:
+        reset_tables(transaction)
+
+
 def _merge(spark: SparkSession, args: Args) -> None:
     """Insert new rows into one table, upsert it, or replace one of its seasons."""
     table, options = tables.TABLES_BY_NAME[args.table], LoadOptions(args.season)
@@ -136,6 +142,11 @@ def _verify_artifacts(spark: SparkSession, args: Args) -> None:
     _require_ok(checked)
 
 
+def _read_published(spark: SparkSession, args: Args) -> None:
+    """Find a table in the manifest, verify its published files and read them."""
+    _deliver(manifest.read_published_table(open_copy(spark, args.source), args.table), args.output)
+
+
 def _smoke(spark: SparkSession, args: Args) -> None:
     """Check strictly that a deployed data set is complete. Changes nothing."""
     _require_ok(materialize(health.smoke_check(spark, open_copy(spark, args.source))))
@@ -149,7 +160,9 @@ def _follow(spark: SparkSession, args: Args) -> None:
         return feeds.stream_feed(spark, args.feeds, name, args.files_per_batch)
 
     if args.stream == "batting":
-        query = batting.follow_batting(stream(feeds.PLAYER_FEED), warehouse, args.season, args.every)
+        query = batting.follow_batting(
+            stream(feeds.PLAYER_FEED), warehouse, args.season, args.every
+        )
     elif args.stream == "rosters":
         query = rosters.follow_rosters(stream(feeds.ROSTER_FEED), warehouse, args.every)
     elif args.stream == "matchups":
@@ -209,6 +222,7 @@ _INPUT = "feeds landing priced-league season"
 # Each command with its required and its optional options.
 _COMMANDS: dict[Callable[[SparkSession, Args], None], tuple[str, str]] = {
     _load: ("warehouse", f"{_INPUT} strict gate tables"),
+    _reset: ("warehouse", ""),
     _merge: ("warehouse table mode", _INPUT),
     _delete: ("warehouse requests", ""),
     _export: ("source export", "tables"),
@@ -221,6 +235,7 @@ _COMMANDS: dict[Callable[[SparkSession, Args], None], tuple[str, str]] = {
     ),
     _verify: ("warehouse", "replica"),
     _verify_artifacts: ("", "warehouse upload-log objects"),
+    _read_published: ("source table", "output"),
     _smoke: ("source", ""),
     _follow: ("stream feeds warehouse", "season every files-per-batch"),
     _report: ("name source", "output"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.numbers import parse_score
+from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import running_totals
 from fieldhouse.reports.common import decided_games, matchup_sides
 from fieldhouse.session import materialize
@@ -28,8 +29,8 @@ def win_probabilities(matchups: DataFrame, last_training_period: int = 5) -> Dat
     when = ["season_id", "period_id"]
     games = materialize(
         decided_games(matchups)
-        .join(form.toDF("team1_id", *when, "team1_form"), ["team1_id", *when])
-        .join(form.toDF("team2_id", *when, "team2_form"), ["team2_id", *when])
+        .transform(lookup, form.toDF("team1_id", *when, "team1_form"), ["team1_id", *when])
+        .transform(lookup, form.toDF("team2_id", *when, "team2_form"), ["team2_id", *when])
         .selectExpr(
             "matchup_id",
             "period_id",

@@ -89,11 +89,17 @@ def default_if_absent(variant: str, data_type: str, default: str) -> str:
     return f"IF({variant} IS NULL, {default}, try_cast({variant} AS {data_type}))"
 
 
-def one_or_many(json_text: str) -> str:
-    """An object, a list of objects or null, as a list of non-empty maps of text."""
-    as_list = f"IF(startswith({json_text}, '['), {json_text}, concat('[', {json_text}, ']'))"
-    objects = f"coalesce({parse(as_list, ['map<string,string>'])}, array())"
-    return f"filter({objects}, object -> size(object) > 0)"
+def one_or_many(json_texts: Sequence[str]) -> str:
+    """Per text, which is an object, a list of objects or null, a list of maps of text.
+
+    All texts go through one parser, as starting one costs more than a short text does.
+    """
+    lists = ", ".join(
+        f"CASE left({text}, 1) WHEN '[' THEN {text} WHEN '{{' THEN concat('[', {text}, ']')"
+        " ELSE '[]' END"
+        for text in json_texts
+    )
+    return parse(f"concat('[', concat_ws(',', {lists}), ']')", [["map<string,string>"]])
 
 
 def object_keys(text: str) -> str:

@@ -42,5 +42,8 @@ def aliased(columns: Mapping[str, str]) -> list[str]:
 
 
 def bind(name: str, value: str, body: str) -> str:
-    """Evaluate `value` once and then `body`, which may use it as `name` any number of times."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """Evaluate `value` once and then `body`, which may use it as `name` any number of times.
+
+    This folds an empty array, since `transform` would make a deep copy of the result.
+    """
+    return f"aggregate(array(), {value}, (bound, unused) -> bound, {name} -> {body})"

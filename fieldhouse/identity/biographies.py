@@ -66,6 +66,13 @@ def canonical_players(bio_feed: DataFrame) -> DataFrame:
     return _screen(bio_feed).where("reason IS NULL").selectExpr("delivery_id", *FIELDS)
 
 
+def rejected_biographies(bio_feed: DataFrame) -> DataFrame:
+    """The other documents, each with the `reason` and the fields that are invalid."""
+    fields = f"{VIOLATIONS}.column_name AS invalid_fields"
+    rejected = _screen(bio_feed).where("reason IS NOT NULL")
+    return rejected.selectExpr("delivery_id", "id_espn", "reason", fields)
+
+
 def store_canonical_players(bio_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write and return `canonical_players`; the other documents go to the quarantine."""
     with warehouse.transaction() as transaction:

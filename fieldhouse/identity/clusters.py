@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.operators.components import connected_components
+from fieldhouse.operators.joins import lookup
 from fieldhouse.session import materialize
 from fieldhouse.shredding.documents import Section, readable_documents
 
@@ -30,7 +31,7 @@ def identity_clusters(player_feed: DataFrame) -> DataFrame:
         .agg(F.expr("min(id_espn) AS b"), F.expr("count(*) AS holders"))
         .where("holders > 1")
     )
-    edges = held.join(shared, "provider_id").selectExpr("id_espn AS a", "b").where("a <> b")
+    edges = lookup(held, shared, "provider_id").selectExpr("id_espn AS a", "b").where("a <> b")
     members = materialize(connected_components(edges).toDF("id_espn", "component"))
     clusters = members.groupBy("component").agg(
         F.expr("min(id_espn) AS cluster_id"), F.expr("count(*) AS cluster_size")
@@ -38,7 +39,7 @@ def identity_clusters(player_feed: DataFrame) -> DataFrame:
     return (
         held.select("id_espn")
         .distinct()
-        .join(members.join(clusters, "component"), "id_espn", "left")
+        .join(lookup(members, clusters, "component"), "id_espn", "left")
         .selectExpr(
             "id_espn",
             "coalesce(cluster_id, id_espn) AS cluster_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.sql import array_of, literals, struct_of
 from fieldhouse.functions.text import ascii_lower
+from fieldhouse.operators.joins import lookup
 from fieldhouse.shredding.documents import Section, readable_documents
 
 # The provider's keys and the fields they go to: these overwrite, even with null ...
@@ -52,7 +53,9 @@ def enrich_players(players: DataFrame, crosswalk_feed: DataFrame) -> DataFrame:
         return f"min_by(new_{field}, delivery_id) FILTER (WHERE new_{field}.value <> '')"
 
     effects = {field: last(field) for field in _OVERWRITING.values()}
-    effects |= {field: f"coalesce({first_filled(field)}, {last(field)})" for field in _FILLING.values()}
+    effects |= {
+        field: f"coalesce({first_filled(field)}, {last(field)})" for field in _FILLING.values()
+    }
     updates = (
         readable_documents(crosswalk_feed, _LINK, _UPDATES)
         .where("id_espn IS NOT NULL")
@@ -64,7 +67,7 @@ def enrich_players(players: DataFrame, crosswalk_feed: DataFrame) -> DataFrame:
             *(F.expr(f"{effect} AS new_{field}") for field, effect in effects.items()),
         )
     )
-    return players.join(updates, "id_espn", "left").selectExpr(
+    return lookup(players, updates, "id_espn", "left").selectExpr(
         "delivery_id",
         "id_espn",
         "name",
@@ -99,7 +102,7 @@ def match_unlinked(players: DataFrame, crosswalk_feed: DataFrame) -> DataFrame:
         readable_documents(crosswalk_feed, _LINK, _CLUES)
         .where("id_espn IS NULL")
         .selectExpr("delivery_id", _clues(*_CLUES.keys))
-        .join(found, clue, "left")
+        .transform(lookup, found, clue, "left")
         .groupBy("delivery_id")
         .agg(
             F.expr("min_by(id_espn, rule) FILTER (WHERE players = 1) AS id_espn"),

@@ -88,6 +88,11 @@ class Table:
         """The one column that identifies a stored row and that foreign keys point at."""
         return SURROGATE_ID if self.surrogate_id else self.key[0]
 
+    @property
+    def surrogate_links(self) -> list[ForeignKey]:
+        """The foreign keys that hold a parent's surrogate id, which no document can name."""
+        return [link for link in self.foreign_keys if link.parent.surrogate_id]
+
     def field(self, name: str) -> Field:
         """The input column called `name`."""
         return self.fields[self.columns.index(name)]

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse.operators.joins import lookup
 from fieldhouse.session import materialize
 
 TASK_EDGE_LIMIT = 500_000
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) ->
 
     labels = _label_remainder(edges)
     for merged in reversed(merges):
-        labels = merged.join(labels.withColumnRenamed("node", "target"), "target", "left")
+        labels = lookup(merged, labels.withColumnRenamed("node", "target"), "target", "left")
         labels = labels.selectExpr("node", "coalesce(component, target) AS component")
     return labels
 
@@ -49,8 +50,8 @@ def _merge_into_neighbour(edges: DataFrame, salt: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     return (
-        edges.join(merged.toDF("a", "new_a"), "a")
-        .join(merged.toDF("b", "new_b"), "b")
+        lookup(edges, merged.toDF("a", "new_a"), "a")
+        .transform(lookup, merged.toDF("b", "new_b"), "b")
         .where("new_a <> new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.sql import array_of, quoted, row_of
 from fieldhouse.model.spec import Table
 from fieldhouse.operators.components import connected_components
+from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import Keys, top_per_group
 from fieldhouse.session import materialize
 
@@ -64,10 +65,10 @@ def _losers(rows: DataFrame, task_limit: int) -> DataFrame:
         .agg(F.expr("min(_arrival) AS ahead"), F.expr("count(*) AS claimants"))
         .where("claimants > 1")
     )
-    behind = each_claim.join(shared, "claim").where("_arrival > ahead")
+    behind = lookup(each_claim, shared, "claim").where("_arrival > ahead")
     also_behind = behind.selectExpr("_arrival AS ahead", "true AS may_lose")
     outranked = materialize(
-        behind.join(also_behind, "ahead", "left")
+        lookup(behind, also_behind, "ahead", "left")
         .groupBy("_arrival", "claims")
         .agg(F.expr("every(may_lose IS NOT NULL) AS chained"))
     )
@@ -89,13 +90,13 @@ def _chain_survivors(chained: DataFrame, task_limit: int) -> DataFrame:
 
     links = chained.selectExpr("claims[0] AS a", "element_at(claims, -1) AS b")
     chains = connected_components(links, task_limit).toDF("node", "chain")
-    pending = materialize(chained.selectExpr("*", "claims[0] AS node").join(chains, "node"))
+    pending = materialize(lookup(chained.selectExpr("*", "claims[0] AS node"), chains, "node"))
     settled = []
     while not pending.isEmpty():
         earliest = top_per_group(pending, ["chain"], ["_arrival"], task_limit)
         settled.append(materialize(_take_in_order(earliest)))
         taken = settled[-1].selectExpr("explode(claims) AS claim")
-        done = pending.selectExpr("_arrival", "explode(claims) AS claim").join(taken, "claim")
+        done = lookup(pending.selectExpr("_arrival", "explode(claims) AS claim"), taken, "claim")
         pending = materialize(pending.join(done, "_arrival", "left_anti"))
     return reduce(DataFrame.unionByName, settled)
 

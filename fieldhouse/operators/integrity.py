@@ -1,8 +1,4 @@
-"""Foreign keys: find rows without a parent, and delete rows under the declared rules.
-
-Parents are always joined by their key alone and never with a broadcast hint. Spark broadcasts
-those it measures as small, and otherwise splits the partitions of hot keys.
-"""
+"""Foreign keys: find rows without a parent, and delete rows under the declared rules."""
 
 from __future__ import annotations
 
@@ -15,6 +11,7 @@ from fieldhouse.functions.sql import array_of, literal, struct_of
 from fieldhouse.model.spec import ForeignKey, OnDelete, Table
 from fieldhouse.operators.conform import IS_BAD, VIOLATIONS, violation, violation_list
 from fieldhouse.operators.frames import literal_rows, union_all
+from fieldhouse.operators.joins import lookup
 from fieldhouse.session import materialize
 
 NO_PARENT = "no_parent"
@@ -30,7 +27,7 @@ def flag_orphans(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
         keys = parents[link.parent.name].selectExpr(
             f"{link.parent.row_id} AS {link.column}", f"true AS {marker}"
         )
-        rows = rows.join(keys, link.column, "left")
+        rows = lookup(rows, keys, link.column, "left")
         orphaned = f"{link.column} IS NOT NULL AND {marker} IS NULL"
         checks.append(violation(link.column, NO_PARENT, link.column, when=orphaned))
         markers.append(marker)
@@ -114,7 +111,7 @@ class Deletion:
         refusals = self._refusals(reached)
         for table, doomed in reached.items():
             if table is root or table in self._parents:
-                gone = doomed.join(refusals, "root_id", "left_anti").select("row_id")
+                gone = lookup(doomed, refusals, "root_id", "left_anti").select("row_id")
                 earlier = self._deleted.get(table)
                 self._deleted[table] = gone if earlier is None else earlier.union(gone)
         return refusals.selectExpr(
@@ -135,7 +132,7 @@ class Deletion:
         else:
             for link in _links(table, OnDelete.CASCADE, self._deleted):
                 gone = self._deleted[link.parent].toDF(link.column)
-                rows = rows.join(gone, link.column, "left_anti")
+                rows = lookup(rows, gone, link.column, "left_anti")
         for link in _links(table, OnDelete.SET_NULL, self._deleted):
             gone = self._deleted[link.parent].distinct()
             gone = gone.selectExpr(f"row_id AS {link.column}", "true AS _gone")
@@ -143,7 +140,7 @@ class Deletion:
                 link.column: F.expr(f"IF(_gone, NULL, {link.column})"),
                 "nulled": F.expr("nulled OR _gone IS NOT NULL"),
             }
-            rows = rows.join(gone, link.column, "left").withColumns(cleared).drop("_gone")
+            rows = lookup(rows, gone, link.column, "left").withColumns(cleared).drop("_gone")
         return rows
 
     def _reach(self, root: Table, requested: DataFrame) -> dict[Table, DataFrame]:
@@ -164,7 +161,9 @@ class Deletion:
                 blockers = self._children(table, links, reached)
                 if table in reached:
                     blockers = blockers.join(reached[table], ["row_id", "root_id"], "left_anti")
-                blocked.append(blockers.selectExpr("root_id", f"{literal(table.name)} AS blocked_by"))
+                blocked.append(
+                    blockers.selectExpr("root_id", f"{literal(table.name)} AS blocked_by")
+                )
         if not blocked:
             spark = next(iter(reached.values())).sparkSession
             return literal_rows(spark, [], "root_id bigint, blocked_by string")
@@ -176,7 +175,7 @@ class Deletion:
         rows = self.remaining(table)
         return union_all(
             rows.selectExpr(f"{table.row_id} AS child_id", f"{link.column} AS row_id")
-            .join(reached[link.parent], "row_id")
+            .transform(lookup, reached[link.parent], "row_id")
             .selectExpr("child_id AS row_id", "root_id")
             for link in links
         )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.operators.components import connected_components
+from fieldhouse.operators.joins import lookup
 from fieldhouse.session import materialize
 
 TASK_TERM_LIMIT = 2_000_000
@@ -24,16 +25,19 @@ def solve(terms: DataFrame, tolerance: float, task_limit: int = TASK_TERM_LIMIT)
     terms = materialize(terms)
     links = terms.where("equation <= unknown").selectExpr("equation AS a", "unknown AS b")
     groups = connected_components(links).toDF("equation", "component")
-    terms = materialize(terms.join(groups, "equation"))
+    terms = materialize(lookup(terms, groups, "equation"))
     large = materialize(terms.groupBy("component").count().where(f"count > {task_limit}"))
 
-    bundles = max(terms.count() // task_limit + 1, terms.sparkSession.sparkContext.defaultParallelism)
-    small = terms.join(large, "component", "left_anti")
+    bundles = max(
+        terms.count() // task_limit + 1, terms.sparkSession.sparkContext.defaultParallelism
+    )
+    small = lookup(terms, large, "component", "left_anti")
     small = small.withColumn("bundle", F.expr(f"pmod(xxhash64(component), {bundles})"))
     solution = _solve_bundles(small, tolerance)
     if large.isEmpty():
         return solution
-    return solution.union(_solve_across_tasks(terms.join(large, "component", "left_semi"), tolerance))
+    rest = lookup(terms, large, "component", "left_semi")
+    return solution.union(_solve_across_tasks(rest, tolerance))
 
 
 def _solve_bundles(terms: DataFrame, tolerance: float) -> DataFrame:
@@ -67,7 +71,7 @@ def _solve_across_tasks(terms: DataFrame, tolerance: float) -> DataFrame:
     )
     while True:
         products = (
-            terms.join(state.select("unknown", "direction"), "unknown")
+            lookup(terms, state.select("unknown", "direction"), "unknown")
             .groupBy("equation")
             .agg(F.expr("sum(coefficient * direction)"))
             .toDF("unknown", "product")

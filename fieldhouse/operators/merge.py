@@ -12,6 +12,7 @@ from fieldhouse.functions.dates import timestamp_literal
 from fieldhouse.functions.sql import quoted
 from fieldhouse.model.spec import SURROGATE_ID, Table
 from fieldhouse.operators.conflicts import resolve_conflicts
+from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import number_rows
 
 
@@ -32,7 +33,7 @@ def insertable(
     """The offered rows that collide neither with a stored row nor with an earlier insert."""
     unique_keys = [list(table.key), *([[table.also_unique]] if table.also_unique else [])]
     for key in unique_keys:
-        offered = _without_keys(offered, stored, key)
+        offered = lookup(offered, stored.select(*key), key, "left_anti")
     return resolve_conflicts(offered, table, arrival)
 
 

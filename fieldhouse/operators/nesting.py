@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.sql import quoted
 from fieldhouse.model.spec import ForeignKey, Table
+from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import top_per_group
 from fieldhouse.session import materialize
 
@@ -91,7 +92,9 @@ def _level(
 
     `wanted` holds the only values of `_link` that the level above has any use for.
     """
-    relations = {name: _relation(selection.table, inner) for name, inner in selection.include.items()}
+    relations = {
+        name: _relation(selection.table, inner) for name, inner in selection.include.items()
+    }
     rows = tables[selection.table.name].where(selection.where or "true")
     rows = rows.selectExpr(
         f"struct({', '.join(selection.columns)}) AS _item",
@@ -102,7 +105,7 @@ def _level(
     if link_column:
         rows = rows.where("_link IS NOT NULL")
     if wanted is not None:
-        rows = rows.join(wanted, "_link", "left_semi")
+        rows = lookup(rows, wanted, "_link", "left_semi")
 
     for name, inner in selection.include.items():
         if inner.required:
@@ -140,7 +143,7 @@ def _attach(
         listed = sorted_list("_item", list(keys), descending)
         related = related.groupBy("_link").agg(F.expr(f"{listed} AS _item"))
     related = related.select("_link", "_item").toDF(key, name)
-    rows = rows.join(related, key, "inner" if inner.required else "left")
+    rows = lookup(rows, related, key, "inner" if inner.required else "left")
     return rows.withColumn(name, F.expr(f"coalesce({quoted(name)}, array())")) if to_many else rows
 
 

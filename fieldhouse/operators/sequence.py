@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.sql import array_of, row_of
+from fieldhouse.operators.joins import lookup
 from fieldhouse.session import materialize
 
 Keys = Sequence[Column | str]
@@ -89,7 +90,7 @@ def rank_within(rows: DataFrame, group: Sequence[str], value: str, name: str) ->
     tie = f"{row_of([*group, value])} AS _tie"
     ranks = running_totals(ties, group, [F.desc_nulls_last(value)], {"_through": "_tied"})
     ranks = ranks.selectExpr(tie, f"_through - _tied + 1 AS {name}")
-    return rows.selectExpr("*", tie).join(ranks, "_tie").drop("_tie")
+    return lookup(rows.selectExpr("*", tie), ranks, "_tie").drop("_tie")
 
 
 def top_per_group(

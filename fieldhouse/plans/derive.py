@@ -15,6 +15,7 @@ from fieldhouse.functions.sql import quoted
 from fieldhouse.model.spec import SURROGATE_ID, Table
 from fieldhouse.operators.conflicts import resolve_conflicts
 from fieldhouse.operators.conform import IS_BAD, IS_GOOD, conform
+from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import number_rows
 from fieldhouse.session import concurrent_jobs, materialize
 from fieldhouse.shredding import SHREDDERS
@@ -23,6 +24,8 @@ from fieldhouse.sources.feeds import Feeds
 
 # Each delivery owns a block of this many ids, which leaves room for 2^39 deliveries.
 IDS_PER_DELIVERY = 1 << 24
+# Two parses that each skip most of a document cost less than writing the parsed documents down.
+_READERS_WORTH_SHARING = 3
 
 
 class Derivation:
@@ -79,15 +82,13 @@ class Derivation:
     def offered(self, table: Table) -> DataFrame:
         """The rows on offer, before any check.
 
-        Documents cannot name a parent's surrogate id, so it is looked up by the parent's natural
-        key; a row whose parent was not kept offers nothing.
+        A parent's surrogate id is looked up by its natural key; a row whose parent was not kept
+        offers nothing.
         """
         rows = self.shredded(table)
-        for link in table.foreign_keys:
-            if link.parent.surrogate_id:
-                ids = self._once(link.parent, self._ids_by_key)
-                ids = ids.withColumnRenamed(SURROGATE_ID, link.column)
-                rows = rows.join(ids, list(link.parent.key))
+        for link in table.surrogate_links:
+            ids = self._once(link.parent, self._ids_by_key)
+            rows = lookup(rows, ids.withColumnRenamed(SURROGATE_ID, link.column), link.parent.key)
         return rows
 
     def checked(self, table: Table) -> DataFrame:
@@ -146,7 +147,7 @@ def derive_tables(
     readers = Counter(SHREDDERS[table].feed for table in tables)
 
     def from_feed(feed: str) -> dict[str, DataFrame]:
-        if readers[feed] > 1:
+        if readers[feed] >= _READERS_WORTH_SHARING:
             derivation.materialize_documents(feed)
         return {
             table.name: derivation.kept(table, with_id=table in with_ids)

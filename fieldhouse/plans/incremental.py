@@ -13,6 +13,7 @@ from fieldhouse.model.spec import Table
 from fieldhouse.model.tables import QUARANTINE
 from fieldhouse.operators import merge
 from fieldhouse.operators.conform import IS_GOOD, VIOLATIONS, violation
+from fieldhouse.operators.joins import lookup
 from fieldhouse.plans import quarantine
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.plans.load import LoadOptions
@@ -83,7 +84,7 @@ def _merging(
     feeds: Feeds, warehouse: Warehouse, table: Table, options: LoadOptions
 ) -> Iterator[tuple[Transaction, Derivation]]:
     """One commit for the caller's change and the quarantine of the feed behind it."""
-    generated = {link.column for link in table.foreign_keys if link.parent.surrogate_id}
+    generated = {link.column for link in table.surrogate_links}
     if any(name in generated or not table.field(name).required for name in table.key):
         raise ConfigurationError(f"{table.name} has no stable key and can only be loaded whole")
     with (
@@ -100,5 +101,5 @@ def _held_by_another(offered: DataFrame, merged: DataFrame, table: Table) -> Dat
     [key], second = table.key, table.also_unique
     holders = merged.selectExpr(second, f"{key} AS _holder")
     taken = F.expr(f"array({violation(second, 'held_by', '_holder', when='true')})")
-    refused = offered.join(holders, second).where(f"{key} <> _holder")
+    refused = lookup(offered, holders, second).where(f"{key} <> _holder")
     return quarantine.rejected_rows(table, refused.withColumn(VIOLATIONS, taken), "conflict")

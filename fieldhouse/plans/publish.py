@@ -56,7 +56,7 @@ def publish_tables(
     return sum(sizes.values())
 
 
-def table_digests(files: DataFrame, digest: str = "sha256") -> DataFrame:
+def _table_digests(files: DataFrame) -> DataFrame:
     """Per `table_name`, a `sha256` that depends on every file; for one file, its own.
 
     The file digests are hashed in 256 sorted groups first, which keeps each list short.
@@ -67,7 +67,7 @@ def table_digests(files: DataFrame, digest: str = "sha256") -> DataFrame:
         combined = "IF(size(parts) = 1, parts[0], sha2(concat_ws('', parts), 256)) AS sha256"
         return listed.selectExpr(*group, combined)
 
-    digests = files.selectExpr("table_name", f"{digest} AS sha256", f"left({digest}, 2) AS lead")
+    digests = files.selectExpr("table_name", "sha256", "left(sha256, 2) AS lead")
     return combine(combine(digests, "table_name", "lead"), "table_name")
 
 
@@ -98,7 +98,7 @@ def _summarize(files: DataFrame, store: str) -> DataFrame:
         F.expr("sum(row_count) AS row_count"),
         F.expr("count(*) AS file_count"),
     )
-    entries = totals.join(table_digests(files), "table_name").selectExpr(
+    entries = totals.join(_table_digests(files), "table_name").selectExpr(
         "*",
         "concat(key_prefix, table_name, '.parquet') AS object_key",
         f"{literal(urlsplit(store).netloc)} AS bucket",

@@ -16,7 +16,7 @@ from fieldhouse.operators.conform import IS_BAD, VIOLATIONS, VIOLATIONS_TYPE, vi
 from fieldhouse.operators.frames import union_all
 from fieldhouse.operators.integrity import NO_PARENT
 from fieldhouse.plans.derive import Derivation
-from fieldhouse.sources.warehouse import Transaction
+from fieldhouse.sources.warehouse import WHOLE_TABLE, Transaction
 
 # `record` is the rejected row as JSON, or the text of an unreadable document.
 QUARANTINE_DDL = (
@@ -75,7 +75,7 @@ def store_and_quarantine(
     Both outputs come from one write, so the rows are neither cached nor computed twice.
     """
     rejected = f"({reason}) IS NOT NULL"
-    outputs = {name: quoted(name) for name in [*columns, "delivery_id"]} | {
+    outputs = {column: quoted(column) for column in [*columns, "delivery_id"]} | {
         "table_name": f"IF({rejected}, {literal(name)}, NULL)",
         "reason": reason,
         VIOLATIONS: f"IF({rejected}, {VIOLATIONS}, NULL)",
@@ -85,7 +85,7 @@ def store_and_quarantine(
     judged = rows.selectExpr(*aliased(outputs))
     folders = transaction.write_split(name, judged, "verdict")
     schema = StructType([judged.schema[column] for column in columns])
-    transaction.register(name, schema, {"all": folders.get("kept")})
+    transaction.register(name, schema, {WHOLE_TABLE: folders.get("kept")})
     transaction.register(
         QUARANTINE,
         StructType.fromDDL(QUARANTINE_DDL),

@@ -70,7 +70,11 @@ def load_and_sync(
         "load": lambda notes: load_dataset(feeds, primary, replace(options, notes=notes)),
         "export": lambda notes: export_tables(primary.snapshot(), export, notes=notes),
         "publish": lambda notes: publish_tables(
-            export.snapshot(), locations.store, primary, key_prefix=locations.key_prefix, notes=notes
+            export.snapshot(),
+            locations.store,
+            primary,
+            key_prefix=locations.key_prefix,
+            notes=notes,
         ),
         "replicate": lambda notes: replicate(spark, primary.snapshot(), locations.replica, notes),
     }

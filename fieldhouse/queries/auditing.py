@@ -68,7 +68,9 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whose valuations lack any of the five scenarios."""
-    return consistency.scenario_coverage(*rows_of(spark, data_dir, tables.PLAYERS, tables.VALUATIONS))
+    return consistency.scenario_coverage(
+        *rows_of(spark, data_dir, tables.PLAYERS, tables.VALUATIONS)
+    )
 
 
 def contested_players(spark: SparkSession, data_dir: str) -> DataFrame:

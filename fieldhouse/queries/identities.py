@@ -16,6 +16,11 @@ def canonicalize_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return biographies.store_canonical_players(bio_feed, new_warehouse(spark, "biographies"))
 
 
+def rejected_biographies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The biographies that are turned away as unreadable, retired or invalid, and why."""
+    return biographies.rejected_biographies(read_feed(spark, data_dir, BIO_FEED))
+
+
 def name_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each record's full name contains its first and last name."""
     return biographies.name_consistency(_records(spark, data_dir))

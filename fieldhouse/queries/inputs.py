@@ -15,6 +15,7 @@ from fieldhouse.model.vocabulary import StatSheet
 from fieldhouse.plans.derive import derive_tables
 from fieldhouse.plans.load import LoadOptions, load_dataset
 from fieldhouse.session import scratch_folder
+from fieldhouse.sources import database
 from fieldhouse.sources.copies import open_copy
 from fieldhouse.sources.feeds import FeedFolder, read_table
 from fieldhouse.sources.transfer import locate
@@ -23,7 +24,7 @@ from fieldhouse.sources.warehouse import Snapshot, Warehouse
 SEASON = 2026
 # The queries stamp a fixed time on the rows they write, so that a rerun gives equal results.
 OPTIONS = LoadOptions(season=SEASON, run_time=datetime(SEASON, 11, 1))
-DATABASE_SETTING = "spark.fieldhouse.jdbc.url"
+DATABASE_SETTING = f"{database.SETTINGS}.url"
 
 _STORED_FILES = {PLAYERS: "stored_players", BATTING: "stored_batting"}
 
@@ -89,4 +90,6 @@ def group_stats(rows: DataFrame, sheet: StatSheet) -> DataFrame:
     columns = rows.columns
     first, last = columns.index(sheet.stats[0]), columns.index(sheet.stats[-1])
     groups = (f"{row_of(stats.split())} AS {name}" for name, stats in sheet.groups.items())
-    return rows.selectExpr(*map(quoted, columns[:first]), *groups, *map(quoted, columns[last + 1 :]))
+    return rows.selectExpr(
+        *map(quoted, columns[:first]), *groups, *map(quoted, columns[last + 1 :])
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldhouse.functions import json
 from fieldhouse.functions.numbers import exact, finite
 from fieldhouse.functions.sql import quoted, struct_of
 from fieldhouse.model import tables
@@ -32,6 +33,7 @@ from fieldhouse.session import materialize
 from fieldhouse.shredding.players import classify
 from fieldhouse.sources.database import Database
 from fieldhouse.sources.feeds import PLAYER_FEED, FeedFolder, read_feed, read_table
+from fieldhouse.sources.warehouse import Snapshot
 
 
 def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,13 +130,21 @@ def load_matchup_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored players after adding only the new ones, each marked with its `origin`."""
     stored = stored_table(spark, data_dir, tables.PLAYERS)
-    warehouse = new_warehouse(spark, "players", {tables.PLAYERS.name: stored})
-    incremental.insert_new_rows(FeedFolder(spark, data_dir), warehouse, tables.PLAYERS, OPTIONS)
     origins = stored.selectExpr("id_espn", "'stored' AS origin")
-    merged = warehouse.snapshot()[tables.PLAYERS.name]
+    merged = _with_new_players(spark, data_dir, stored)[tables.PLAYERS.name]
     return merged.join(origins, "id_espn", "left").fillna({"origin": "inserted"})
 
 
+def refused_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that such an insert refuses because another player holds their `id_xmlbam`."""
+    merged = _with_new_players(spark, data_dir, stored_table(spark, data_dir, tables.PLAYERS))
+    record = json.parse("record", {"id_espn": "bigint", "id_xmlbam": "bigint", "name": "string"})
+    conflicts = merged[tables.QUARANTINE].where("reason = 'conflict'")
+    return conflicts.selectExpr(
+        "delivery_id", f"inline(array({record}))", "bigint(violations[0].value) AS held_by"
+    )
+
+
 def upsert_batting_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored batting table after merging the feed into it, with each row's `action`."""
     table, key = tables.BATTING, list(tables.BATTING.key)
@@ -178,8 +188,7 @@ def database_batch_write(spark: SparkSession, data_dir: str) -> DataFrame:
     table, database = tables.ROSTER_SLOTS, Database(spark, database_url(spark))
     [slots] = rows_of(spark, data_dir, table)
     slots = materialize(slots.select(*table.columns))
-    if table.name not in database:
-        database.create_table(table.name, slots.schema, table.key)
+    database.ensure_table(table, table.columns)
     database.insert_new(table.name, slots, table.key)
     database.insert_new(table.name, slots, table.key)
     return (
@@ -195,6 +204,12 @@ def database_batch_write(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_new_players(spark: SparkSession, data_dir: str, stored: DataFrame) -> Snapshot:
+    warehouse = new_warehouse(spark, "players", {tables.PLAYERS.name: stored})
+    incremental.insert_new_rows(FeedFolder(spark, data_dir), warehouse, tables.PLAYERS, OPTIONS)
+    return warehouse.snapshot()
+
+
 def _load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     warehouse = new_warehouse(spark, table.name)
     return load_tables(FeedFolder(spark, data_dir), warehouse, [table], OPTIONS)[table.name]

@@ -146,7 +146,7 @@ def nested_relationship_query(
 ) -> DataFrame:
     """Any nested selection; by default each league's best teams, their wins and sluggers."""
     needed = selection.tables()
-    parents = [link.parent for table in needed for link in table.foreign_keys]
+    parents = [link.parent for table in needed for link in table.surrogate_links]
     return select_nested(open_tables(spark, data_dir, *needed, with_ids=parents), selection)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.numbers import finite, finite_columns, is_finite, try_decimal
 from fieldhouse.model.vocabulary import CURRENT_PERIOD
+from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import number_rows, number_within, rank_within, top_rows
 from fieldhouse.reports.common import in_period
 from fieldhouse.session import materialize
@@ -74,10 +75,12 @@ def league_standings(teams: DataFrame) -> DataFrame:
 def positional_rankings(players: DataFrame, valuations: DataFrame) -> DataFrame:
     """Each valuation's rank by dollars within its season, scenario and position."""
     pool = ["season_id", "valuation_type", "primary_position"]
-    valued = materialize(valuations.selectExpr(*pool, "player_id", *finite_columns("total_dollars")))
+    valued = materialize(
+        valuations.selectExpr(*pool, "player_id", *finite_columns("total_dollars"))
+    )
     return (
         rank_within(valued, pool, "total_dollars", "rank")
-        .join(players.selectExpr("id_espn AS player_id", "name"), "player_id", "left")
+        .transform(lookup, players.selectExpr("id_espn AS player_id", "name"), "player_id", "left")
         .selectExpr(*pool, "player_id", "name", "total_dollars", "int(rank) AS position_rank")
     )
 

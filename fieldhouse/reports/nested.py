@@ -20,6 +20,7 @@ from fieldhouse.model.tables import (
     VALUATIONS,
 )
 from fieldhouse.model.vocabulary import CURRENT_PERIOD
+from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.nesting import Selection, select_nested, sorted_list
 from fieldhouse.operators.sequence import number_within, top_per_group, top_rows
 from fieldhouse.session import materialize
@@ -132,7 +133,9 @@ def league_overview(tables: Tables, where: str | None = None) -> DataFrame:
     include = {
         "teams": Selection(TEAMS, ["team_id", "team_name"]),
         "scoring_categories": Selection(
-            SCORING_CATEGORIES, [*category_order, "stat_name", "is_reverse"], order_by=category_order
+            SCORING_CATEGORIES,
+            [*category_order, "stat_name", "is_reverse"],
+            order_by=category_order,
         ),
     }
     leagues = Selection(LEAGUES, ["league_id", "season_id", "league_name"], where, include=include)
@@ -188,10 +191,11 @@ def top_hitters_nested(tables: Tables, home_runs: float = 30, limit: int = 10) -
     columns = [*_PLAYER_CARD.columns, "max_hr"]
     qualified = tables[PLAYERS.name].join(sluggers, "id_espn").select(*columns)
     leaders = top_rows(qualified, [F.desc("max_hr"), "id_espn"], limit)
-    return _player_cards(tables, leaders, ["place", *columns])
+    return _player_cards(tables, leaders, ["place", *columns]).orderBy("place").limit(limit)
 
 
 def _player_cards(tables: Tables, chosen: DataFrame, columns: list[str]) -> DataFrame:
+    """The `where` marks the players as a selection, so that only their lists are built."""
     card = replace(_PLAYER_CARD, columns=columns, where="id_espn IS NOT NULL")
     return select_nested({**_player_tables(tables), PLAYERS.name: chosen}, card)
 
@@ -202,4 +206,4 @@ def _player_tables(tables: Tables) -> dict[str, DataFrame]:
 
 def _slots_with_team_names(tables: Tables) -> DataFrame:
     names = tables[TEAMS.name].select("team_id", "team_name")
-    return tables[ROSTER_SLOTS.name].join(names, "team_id", "left")
+    return lookup(tables[ROSTER_SLOTS.name], names, "team_id", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.numbers import is_finite
 from fieldhouse.functions.sql import literal
 from fieldhouse.model.vocabulary import CURRENT_SCENARIO
+from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import number_rows, number_within, running_totals, top_per_group
 from fieldhouse.session import materialize
 
@@ -34,7 +35,7 @@ def player_ownership(players: DataFrame, assignments: DataFrame, season: int) ->
         F.expr("max(draft_value) AS max_draft_value"),
     )
     medians = (
-        through.join(totals, "player_id")
+        lookup(through, totals, "player_id")
         .where("bids > 0 AND 2 * through >= all_bids AND 2 * (through - bids) <= all_bids")
         .groupBy("player_id")
         .agg(F.expr("avg(draft_value) AS median_draft_value"))
@@ -63,7 +64,7 @@ def player_reach(slots: DataFrame, teams: DataFrame) -> DataFrame:
         "team_id", "xxhash64(primary_owner) AS owner"
     )
     return (
-        slots.join(owners, "team_id", "left")
+        lookup(slots, owners, "team_id", "left")
         .groupBy("player_id")
         .agg(
             F.expr("count(*) AS slots"),
@@ -102,8 +103,8 @@ def best_free_agents(
     league_ids = leagues.select("league_id")
     owned = (
         assignments.where(f"season_id = {season}")
-        .join(league_ids, "league_id", "left_semi")
-        .join(ranked, "player_id")
+        .transform(lookup, league_ids, "league_id", "left_semi")
+        .transform(lookup, ranked, "player_id")
         .select(*market, "rank")
     )
     before_first = _markets(league_ids, ranked).selectExpr(*market, "0L AS rank")
@@ -116,7 +117,7 @@ def best_free_agents(
     )
     return (
         top_per_group(free, market, ["rank"], limit)
-        .join(ranked, ["primary_position", "rank"])
+        .transform(lookup, ranked, ["primary_position", "rank"])
         .select(*market, "place", "player_id", "name", "total_dollars")
     )
 
@@ -126,4 +127,4 @@ def _markets(league_ids: DataFrame, ranked: DataFrame) -> DataFrame:
     positions = ranked.where("rank = 1").select("primary_position")
     positions = number_rows(positions, ["primary_position"], "number")
     numbers = f"explode(sequence(1L, {max(positions.count(), 1)}L)) AS number"
-    return league_ids.selectExpr("league_id", numbers).join(positions, "number")
+    return lookup(league_ids.selectExpr("league_id", numbers), positions, "number")

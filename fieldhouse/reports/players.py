@@ -28,7 +28,9 @@ def player_ages(players: DataFrame, on: date) -> DataFrame:
     return players.selectExpr("id_espn", "name", "date_of_birth", f"{age} AS age")
 
 
-def player_current_stats(players: DataFrame, batting: DataFrame, valuations: DataFrame) -> DataFrame:
+def player_current_stats(
+    players: DataFrame, batting: DataFrame, valuations: DataFrame
+) -> DataFrame:
     """Every player with their current batting, once per valuation or once if they have none."""
     lines = in_period(batting).selectExpr(
         "player_id AS id_espn", *finite_columns("AVG", "HR", "RBI", "SB")
@@ -53,7 +55,9 @@ def position_averages(players: DataFrame, batting: DataFrame, pitching: DataFram
     Values are summed as the exact decimals of the export, so the result never depends on how
     the rows are partitioned.
     """
-    values = _stat_values(batting, AVERAGED_BATTING).union(_stat_values(pitching, AVERAGED_PITCHING))
+    values = _stat_values(batting, AVERAGED_BATTING).union(
+        _stat_values(pitching, AVERAGED_PITCHING)
+    )
     total = f"sum({exact('value', 'decimal(38,3)')})"
     return (
         values.join(players.selectExpr("id_espn AS player_id", "primary_position"), "player_id")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.numbers import EXACT_TYPE, exact, is_finite
 from fieldhouse.functions.sql import array_of, literal, literals, quoted
 from fieldhouse.model.vocabulary import BATTING_SHEET, CATEGORY_COLUMNS, PITCHING_SHEET
+from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import top_per_group
 from fieldhouse.reports.common import in_period
 
@@ -49,8 +50,8 @@ def fantasy_points(
     points = f"""aggregate(applied, CAST(0 AS decimal(38,6)),
         (total, rule) -> CAST(total + rule.weight * {exact(value)} AS decimal(38,6)))"""
     return (
-        assignments.join(rules, "league_id", "left")
-        .join(_current_stats(batting, pitching), _PLAYER_SEASON, "left")
+        lookup(assignments, rules, "league_id", "left")
+        .transform(lookup, _current_stats(batting, pitching), _PLAYER_SEASON, "left")
         .withColumn("applied", F.expr(f"filter(rules, rule -> {is_finite(value)})"))
         .selectExpr(
             "league_id",
@@ -80,8 +81,8 @@ def stat_leaders(
     )
     entrants = (
         assignments.where(f"season_id = {season}")
-        .join(contests, "league_id")
-        .join(_current_stats(batting, pitching), _PLAYER_SEASON)
+        .transform(lookup, contests, "league_id")
+        .transform(lookup, _current_stats(batting, pitching), _PLAYER_SEASON)
         .selectExpr("league_id", "player_id", "team_id", "stats", "inline(contests)")
         .where(is_finite("stats[stat_index]"))
         .selectExpr(*contest, "player_id", "team_id", f"{exact('stats[stat_index]')} AS stat_value")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.numbers import EXACT_TYPE, exact, finite_columns, is_finite, parse_score
 from fieldhouse.functions.sql import literal, literals, quoted
 from fieldhouse.model.vocabulary import CURRENT_SCENARIO, PRICE_CATEGORIES
+from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import rank_within, running_totals
 from fieldhouse.reports.common import in_period, matchup_sides
 
@@ -19,12 +20,14 @@ _RECORD = ("wins", "losses", "ties")
 def team_totals(slots: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
     """The current counting stats of each team's whole roster, bench and injured list included."""
     player = ["player_id", "season_id"]
-    batters = in_period(batting).selectExpr(*player, "1 AS bats", *finite_columns(*COUNTING_BATTING))
+    batters = in_period(batting).selectExpr(
+        *player, "1 AS bats", *finite_columns(*COUNTING_BATTING)
+    )
     pitchers = in_period(pitching).selectExpr(
         *player, "1 AS pitches", *finite_columns(*COUNTING_PITCHING)
     )
     return (
-        slots.join(batters.join(pitchers, player, "full"), player, "left")
+        lookup(slots, batters.join(pitchers, player, "full"), player, "left")
         .groupBy("team_id", "season_id")
         .agg(
             F.expr("count(*) AS players"),
@@ -62,8 +65,8 @@ def roster_value_at_league_prices(
     )
     return (
         assignments.where(f"season_id = {season}")
-        .join(z_scores, "player_id")
-        .join(prices, ["league_id", "position"])
+        .transform(lookup, z_scores, "player_id")
+        .transform(lookup, prices, ["league_id", "position"])
         .selectExpr("league_id", "team_id", "player_id", "prices", "inline(z_scores)")
         .withColumn("price", F.expr("prices[stat_category]"))
         .where("price IS NOT NULL")

@@ -16,18 +16,19 @@ from fieldhouse.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results do not depend on these settings; they only make the jobs faster and tidier.
-RECOMMENDED_SETTINGS = {
+# Results do not depend on any of these settings; they only make the jobs faster and tidier.
+_START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Star players and open leagues are hot join keys: split them even if that costs a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles longer methods, and the wide stat tables would generate some.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A full load runs a few hundred distinct stages; the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+_TUNING = {
+    # Documents run to hundreds of kilobytes and grow tenfold when decompressed.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The JVM never compiles longer methods, and the wide stat tables would generate some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _checkpoint_lock = threading.Lock()
@@ -36,11 +37,15 @@ _checkpoint_lock = threading.Lock()
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """Start or reuse a session. What is given here or to spark-submit beats the tuning above."""
     builder = SparkSession.builder.appName("fieldhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_UP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from fieldhouse.functions.json import Shape, default_if_absent, merge_shapes, parse_whole
-from fieldhouse.functions.sql import quoted, struct_of
+from fieldhouse.functions.sql import bind, quoted, struct_of
 from fieldhouse.model.spec import Field, Table
 
 # Where an offered row came from. `place` is its position among the rows of its document.
@@ -59,8 +59,8 @@ def parse_documents(feed: DataFrame, *sections: Section) -> DataFrame:
     columns = {"readable": "parsed IS NOT NULL", "unreadable_doc": "IF(parsed IS NULL, doc, NULL)"}
     for section in sections:
         columns |= section.outputs
-    once = f"transform(array({parse_whole('doc', shape)}), parsed -> {struct_of(columns)})"
-    return feed.selectExpr(*(name for name in feed.columns if name != "doc"), f"inline({once})")
+    once = f"inline(array({bind('parsed', parse_whole('doc', shape), struct_of(columns))}))"
+    return feed.selectExpr(*(name for name in feed.columns if name != "doc"), once)
 
 
 def readable_documents(feed: DataFrame, *sections: Section) -> DataFrame:

@@ -43,7 +43,8 @@ _VALUATION_KEYS = ("primary_position", "tier", "total_z", "total_dollars")
 def _stats_shape(paths: Iterable[tuple[str, str]]) -> dict:
     sources: dict[str, dict[str, str]] = {}
     for source, key in paths:
-        sources.setdefault(source, {})[key] = _NUMBERS if (source, key) in STAT_PERIODS else "string"
+        is_block = (source, key) in STAT_PERIODS
+        sources.setdefault(source, {})[key] = _NUMBERS if is_block else "string"
     return {"stats": sources}
 
 
@@ -71,7 +72,8 @@ def _routing() -> str:
         return bind("keys", keys, f"CASE {cases} END")
 
     markers = " ".join(
-        f"WHEN {literal(marker)} THEN {verdict(kind, 'marker')}" for marker, kind in _MARKERS.items()
+        f"WHEN {literal(marker)} THEN {verdict(kind, 'marker')}"
+        for marker, kind in _MARKERS.items()
     )
     attempts = [
         f"CASE lower(parsed.player_type) {markers} END",

@@ -20,10 +20,11 @@ def _aligned_lines(csv_text: str) -> str:
 
     The header is searched once per file. Empty and missing cells are null.
     """
+    names = f"array({literals(_CSV_COLUMNS)})"
     indexes = bind(
         "header",
         csv_cells("all_lines[0]"),
-        f"transform(array({literals(_CSV_COLUMNS)}), name -> int(array_position(header, name)) - 1)",
+        f"transform({names}, name -> int(array_position(header, name)) - 1)",
     )
     aligned = bind(
         "cells",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fieldhouse.functions import json
 from fieldhouse.functions.dates import try_iso_timestamp
-from fieldhouse.functions.sql import array_of, literals
+from fieldhouse.functions.sql import literals
 from fieldhouse.model.tables import ASSIGNMENTS, ROSTER_SLOTS, TEAMS
 from fieldhouse.model.vocabulary import POSITION_FIELDS
 from fieldhouse.shredding.documents import (
@@ -39,15 +39,15 @@ TEAM = Section(
         "transactions": key_shapes(TEAMS, _TRANSACTION_KEYS),
     }
 )
-# The entries of all position fields in load order, each with its field's name in upper case.
+# The non-empty entries of all position fields in load order, each with its field in upper case.
 ENTRIES = Section(
     dict.fromkeys(POSITION_FIELDS, "string"),
     {
         "entries": f"""flatten(zip_with(
             array({literals(field.upper() for field in POSITION_FIELDS)}),
-            {array_of(f"parsed.{field}" for field in POSITION_FIELDS)},
-            (field, text) -> transform(
-                {json.one_or_many("text")},
+            {json.one_or_many([f"parsed.{field}" for field in POSITION_FIELDS])},
+            (field, listed) -> transform(
+                filter(listed, entry -> size(entry) > 0),
                 entry -> named_struct('field', field, 'entry', entry))))"""
     },
 )

@@ -10,15 +10,17 @@ from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from fieldhouse.errors import MissingTableError
+from fieldhouse.functions.sql import quoted
+from fieldhouse.model.spec import Table
 from fieldhouse.operators.export_types import nested_as_json
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.session import materialize
 
 log = logging.getLogger(__name__)
 
+SETTINGS = "spark.fieldhouse.jdbc"
 DEFAULT_BATCH_SIZE = 100
 _WRITE_ATTEMPTS = 3
 
@@ -37,21 +39,19 @@ def _identifier(name: str) -> str:
 class Database(Mapping[str, DataFrame]):
     """The tables in a connection's default schema, by their case-sensitive names.
 
-    `connections` bounds how many tasks talk to the database at the same time. `properties` holds
-    the user, the password and any other JDBC option.
+    The settings `spark.fieldhouse.jdbc.user` and `.password` keep credentials out of the URL.
+    `.connections` bounds how many tasks work on a table at the same time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        properties: Mapping[str, str] | None = None,
-        connections: int = 8,
-    ) -> None:
+    def __init__(self, spark: SparkSession, url: str, connections: int | None = None) -> None:
         self.spark = spark
         self._url = url
-        self._properties = dict(properties or {})
-        self._connections = connections
+        self._properties = {
+            name: value
+            for name in ("user", "password")
+            if (value := spark.conf.get(f"{SETTINGS}.{name}", None))
+        }
+        self._connections = connections or int(spark.conf.get(f"{SETTINGS}.connections", "8"))
 
     def __iter__(self) -> Iterator[str]:
         with self._connect() as connection:
@@ -80,13 +80,18 @@ class Database(Mapping[str, DataFrame]):
             properties={**self._properties, "preferTimestampNTZ": "true", "fetchsize": "10000"},
         )
 
-    def create_table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> None:
-        """Create an empty table, unique on `key`. Nested columns become JSON text."""
-        empty = nested_as_json(literal_rows(self.spark, [], schema.toDDL()))
-        self._write(name, empty, "errorifexists", DEFAULT_BATCH_SIZE)
-        if key:
-            index, columns = _identifier(f"{name}_key"), ", ".join(map(_identifier, key))
-            self.execute(f"CREATE UNIQUE INDEX {index} ON {_identifier(name)} ({columns})")
+    def ensure_table(self, table: Table, columns: Sequence[str] | None = None) -> None:
+        """Create a declared table, or some of its columns, unique on its key, unless it exists.
+
+        Nested columns become JSON text.
+        """
+        if table.name in self:
+            return
+        declared = literal_rows(self.spark, [], table.ddl)
+        chosen = declared.selectExpr(*map(quoted, columns or table.stored_columns))
+        self._write(table.name, nested_as_json(chosen), "errorifexists", DEFAULT_BATCH_SIZE)
+        index, keys = _identifier(f"{table.name}_key"), ", ".join(map(_identifier, table.key))
+        self.execute(f"CREATE UNIQUE INDEX {index} ON {_identifier(table.name)} ({keys})")
 
     def insert_new(
         self, name: str, rows: DataFrame, key: Sequence[str], batch_size: int = DEFAULT_BATCH_SIZE

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -49,20 +51,21 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(relative) or not self._system.rename(self._path(draft), self._path(relative)):
+        target = self._path(relative)
+        created = not self.exists(relative) and self._system.rename(self._path(draft), target)
+        if not created:
             self.discard(draft)
-            return False
-        return True
+        return created
 
     def discard(self, relative: str) -> None:
         """Remove a file or folder that the caller made in this run."""
         self._system.delete(self._path(relative), True)
 
-    def _path(self, relative: str):
+    def _path(self, relative: str) -> JavaObject:
         return self._path_class(self.child(relative))
 
-    def _matches(self, pattern: str):
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._system.globStatus(self._path(pattern)) or []
 
-    def _relative(self, status) -> str:
+    def _relative(self, status: JavaObject) -> str:
         return status.getPath().toString().removeprefix(f"{self.uri}/")

@@ -4,7 +4,7 @@ Spark writes every table into a new folder, and a numbered commit file then name
 make up each table:
 
     <root>/_commits/0000000007.json
-    <root>/<table>/version=<random>/part-*.zstd.parquet
+    <root>/<table>/version=0000000007-<random>/part-*.zstd.parquet
 
 Readers follow the highest commit, so they never see a write in progress or one that stopped.
 Committed files are never changed or removed. A warehouse takes one writer at a time.
@@ -27,7 +27,7 @@ from fieldhouse.functions.sql import quoted
 from fieldhouse.sources.folders import Folder
 
 _COMMITS = "_commits"
-_WHOLE_TABLE = "all"
+WHOLE_TABLE = "all"
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table. An empty table keeps its schema."""
-        self.register(name, rows.schema, {_WHOLE_TABLE: self._write(name, rows)})
+        self.register(name, rows.schema, {WHOLE_TABLE: self._write(name, rows)})
 
     def append(self, name: str, rows: DataFrame, part: str | None = None) -> None:
         """Add rows without rewriting the table. A named part replaces its namesake."""
@@ -137,6 +137,17 @@ class Transaction(Snapshot):
         """Leave the table out of this and later commits."""
         self.tables.pop(name, None)
 
+    def retire_leftovers(self) -> list[str]:
+        """Note and return the folders of killed writers that attempted this same commit.
+
+        No commit will ever name them, so whoever reads the note `abandoned` may remove them.
+        """
+        attempts = self.warehouse.root.glob(f"*/version={self.version:010d}-*")
+        leftovers = [folder for folder in attempts if folder not in self._written]
+        still_there = filter(self.warehouse.root.exists, self.notes.get("abandoned", ()))
+        self.notes["abandoned"] = [*still_there, *leftovers]
+        return leftovers
+
     def commit(self) -> None:
         """Make all writes visible at once."""
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
@@ -151,7 +162,7 @@ class Transaction(Snapshot):
             self.warehouse.root.discard(folder)
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{name}/version=v{uuid.uuid4().hex[:16]}"
+        folder = f"{name}/version={self.version:010d}-{uuid.uuid4().hex[:12]}"
         self._written.append(folder)
         writer = rows.write.option("compression", "zstd")
         writer.parquet(self.warehouse.root.child(folder), partitionBy=list(partition_by) or None)

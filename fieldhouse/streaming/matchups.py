@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldhouse.model.tables import MATCHUPS
 from fieldhouse.operators.conflicts import keep_first
 from fieldhouse.operators.conform import IS_GOOD, VIOLATIONS
+from fieldhouse.operators.joins import lookup
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.reports.common import matchup_sides
 from fieldhouse.session import materialize
@@ -22,7 +23,9 @@ _OUTCOME = """CASE WHEN is_bye_week THEN 'byes' WHEN winner_id IS NULL THEN 'und
 
 
 def _newest(matchups: DataFrame) -> DataFrame:
-    return keep_first(matchups, MATCHUPS.key, [F.desc("fetched_at"), F.desc("delivery_id"), "place"])
+    return keep_first(
+        matchups, MATCHUPS.key, [F.desc("fetched_at"), F.desc("delivery_id"), "place"]
+    )
 
 
 def _net_records(changes: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def follow_matchups(
         before = offered.limit(0)
         if LIVE_MATCHUPS.name in transaction:
             touched = offered.select("matchup_id").distinct()
-            stored = transaction[LIVE_MATCHUPS.name].join(touched, "matchup_id", "left_semi")
+            stored = lookup(transaction[LIVE_MATCHUPS.name], touched, "matchup_id", "left_semi")
             before = materialize(_newest(stored))
         after = _newest(offered.unionByName(before))
         LIVE_RECORDS.upsert(transaction, _counted(after, 1).union(_counted(before, -1)))

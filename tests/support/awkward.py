@@ -185,7 +185,9 @@ def _league(dice):
         ),
         games_started_limits=dice.container(limits),
     )
-    return {"file_name": f"league_{dice.choice(LEAGUES)}_summary.json", "doc": dice.document(document)}
+    return {
+        "file_name": f"league_{dice.choice(LEAGUES)}_summary.json", "doc": dice.document(document)
+    }
 
 
 def _roster(dice):
@@ -323,4 +325,6 @@ def _crosswalk(dice):
 
 def _request(dice):
     ids = {"player_id": PLAYERS, "league_id": LEAGUES, "team_id": TEAMS[:5], "matchup_id": MATCHUPS}
-    return {column: dice.choice(ids[column]) for column in dice.sample(list(ids), dice.randrange(3))}
+    return {
+        column: dice.choice(ids[column]) for column in dice.sample(list(ids), dice.randrange(3))
+    }

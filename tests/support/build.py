@@ -44,7 +44,9 @@ def drop_off(folder, feed, deliveries):
     """Add one Parquet file to a feed's folder, as an upstream extractor would."""
     target = Path(folder) / f"{feed}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(deliveries), target / f"{len(list(target.iterdir()))}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(deliveries), target / f"{len(list(target.iterdir()))}.parquet"
+    )
 
 
 def evaluate(spark, expression, values, data_type="string"):

@@ -49,7 +49,8 @@ def assert_same_rows(actual, expected, json_columns=()):
     ours, theirs = counted(actual), counted(expected)
     extra, missing = sorted(ours - theirs, key=repr), sorted(theirs - ours, key=repr)
     assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as\n{extra[:2]}\n{len(missing)} missing, such as\n{missing[:2]}"
+        f"{len(extra)} unexpected, such as\n{extra[:2]}\n"
+        f"{len(missing)} missing, such as\n{missing[:2]}"
     )
 
 

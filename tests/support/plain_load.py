@@ -240,6 +240,19 @@ class PlainLoad:
         lines = [row for row in self.kept(name) if row["stat_period"] == "espn_current"]
         return indexed(lines, "player_id")
 
+    def report(self):
+        """What becomes of each table's offered rows in a full load."""
+        for name, stored in self.stored.items():
+            offered, good, kept = (len(rows(name)) for rows in (self.offered, self.good, self.kept))
+            yield {
+                "table_name": name,
+                "offered": offered,
+                "bad": offered - good,
+                "superseded": good - kept,
+                "orphaned": kept - len(stored),
+                "stored": len(stored),
+            }
+
     def roster_histories(self):
         """Per team and season, its snapshots from oldest to newest, with `slots` by player."""
         slots = grouped(self.good("roster_slots"), "delivery_id")

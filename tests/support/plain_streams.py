@@ -16,7 +16,9 @@ def current_slots(plain):
 
 
 def current_records(plain):
-    games = [max(rows, key=recency) for rows in grouped(plain.good("matchups"), "matchup_id").values()]
+    games = [
+        max(rows, key=recency) for rows in grouped(plain.good("matchups"), "matchup_id").values()
+    ]
     records = defaultdict(lambda: dict.fromkeys(("won", "lost", "undecided", "byes"), 0))
     for side in sides(games):
         team = pick(side, "league_id season_id team_id")

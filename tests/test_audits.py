@@ -136,13 +136,17 @@ def test_scenario_coverage(spark, data_dir, plain):
     for player_id, player in plain.players.items():
         present = {row["valuation_type"] for row in valuations[player_id]}
         if missing := sorted(set(SCENARIOS) - present):
-            lists = {"missing_scenarios": missing, "other_scenarios": sorted(present - set(SCENARIOS))}
+            lists = {
+                "missing_scenarios": missing, "other_scenarios": sorted(present - set(SCENARIOS))
+            }
             expected.append({"player_id": player_id, "name": player["name"], **lists})
     assert_same_rows(auditing.scenario_coverage(spark, data_dir), expected)
 
 
 def test_contested_players(spark, data_dir, plain):
-    claims = grouped(plain.good("player_fantasy_assignments"), "league_id", "season_id", "player_id")
+    claims = grouped(
+        plain.good("player_fantasy_assignments"), "league_id", "season_id", "player_id"
+    )
     expected = [
         rows[0]
         | {"teams": len(teams), "claims": len(rows)}
@@ -239,7 +243,9 @@ def test_verify_copies(spark, data_dir, plain, dataset, tmp_path):
         "not configured": None,
     }
     counts = {
-        "primary": {name: len(rows) for name, rows in plain.stored.items()} | {"parquet_artifacts": 0},
+        "primary": {
+            name: len(rows) for name, rows in plain.stored.items()
+        } | {"parquet_artifacts": 0},
         "replica": {
             "players": len(plain.file("stored_players")),
             "player_stats_batting": len(plain.file("stored_batting")),

@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from fieldhouse.errors import MissingTableError
+from fieldhouse.model.spec import Table
 from fieldhouse.model.tables import PLAYERS, POSITION_SUMMARY
 from fieldhouse.operators.export_types import nested_as_json
 from fieldhouse.operators.frames import literal_rows
@@ -41,7 +42,7 @@ def database(spark, url):
 
 def test_values_survive_the_database_and_held_keys_are_skipped(spark, database):
     players = table_rows(spark, PLAYERS, [PLAYER, {"id_espn": 1}])
-    database.create_table("players", players.schema, PLAYERS.key)
+    database.ensure_table(PLAYERS)
     assert database.insert_new("players", players.limit(0), PLAYERS.key) == 0
     assert database.insert_new("players", players, PLAYERS.key, batch_size=1) == 2
     assert database.insert_new("players", players.fillna("changed"), PLAYERS.key) == 0
@@ -56,7 +57,7 @@ def test_a_write_that_collides_with_its_own_lost_attempt_completes(spark, databa
         database.execute('INSERT INTO "numbers" VALUES (3)')
         database._write(*arguments)
 
-    database.create_table("numbers", spark.range(0).schema, ["id"])
+    database.ensure_table(Table("numbers", fields=(), key=("id",), audit_columns=()))
     monkeypatch.setattr(database, "_write", write_after_a_lost_attempt)
     database.insert_new("numbers", spark.range(20), ["id"])
     assert sorted(row.id for row in database["numbers"].collect()) == list(range(20))

@@ -33,7 +33,9 @@ def dense_ratings(games):
     for row, game in enumerate(games):
         for side in ("team1_id", "team2_id"):
             outcomes[row, teams.index(game[side])] = 1 if game[side] == game["winner_id"] else -1
-    ratings = np.linalg.solve(2 * np.eye(len(teams)) + outcomes.T @ outcomes, 1 + outcomes.sum(0) / 2)
+    ratings = np.linalg.solve(
+        2 * np.eye(len(teams)) + outcomes.T @ outcomes, 1 + outcomes.sum(0) / 2
+    )
     return [
         {"team_id": team, "games": int(abs(results).sum()), "wins": int((results > 0).sum())}
         | {"rating": float(rating)}
@@ -65,7 +67,9 @@ def test_a_group_too_large_for_one_task_gets_the_same_ratings(spark):
 
 
 def test_dollar_labels_and_splits(spark, data_dir, plain):
-    valuations, expected = grouped(plain.kept("player_valuations"), "player_id", "valuation_type"), []
+    valuations, expected = grouped(
+        plain.kept("player_valuations"), "player_id", "valuation_type"
+    ), []
     for role, table in (("hitter", BATTING), ("pitcher", PITCHING)):
         for player in plain.current(table.name):
             dollars = {
@@ -99,7 +103,9 @@ def test_dollar_estimates_are_finite_with_next_to_nothing_to_learn_from(spark):
         table_rows(spark, PITCHING, [line | {"player_id": 3}]),
         table_rows(spark, VALUATIONS, [value | {"player_id": 1, "total_dollars": 8.0}]),
     )
-    assert {row.player_id: row.predicted_dollars for row in estimates.collect()} == {1: 8, 2: 8, 3: 0}
+    assert {
+        row.player_id: row.predicted_dollars for row in estimates.collect()
+    } == {1: 8, 2: 8, 3: 0}
 
 
 def test_every_decided_game_gets_a_probability(spark, data_dir, plain):
@@ -115,8 +121,12 @@ def test_every_decided_game_gets_a_probability(spark, data_dir, plain):
 
 
 def test_win_probabilities_beat_a_coin_on_held_out_games(spark):
-    games = reporting.learn_matchup_winner(spark, str(sample_folder("sf0.1"))).where("split = 'test'")
-    assert games.selectExpr("avg(pow(team1_win_probability - int(team1_won), 2))").first()[0] <= 0.23
+    games = reporting.learn_matchup_winner(
+        spark, str(sample_folder("sf0.1"))
+    ).where("split = 'test'")
+    assert games.selectExpr(
+        "avg(pow(team1_win_probability - int(team1_won), 2))"
+    ).first()[0] <= 0.23
 
 
 def test_a_game_cannot_see_its_own_or_later_results(spark):

@@ -26,7 +26,9 @@ def check(spark, expression, cases, data_type="string"):
 
 
 def test_exact_decimals_take_halves_away_from_zero(spark):
-    written = {0.2785: "0.279", 0.5005: "0.501", 4.5674: "4.567", -4.5675: "-4.568", -5e-4: "-0.001"}
+    written = {
+        0.2785: "0.279", 0.5005: "0.501", 4.5674: "4.567", -4.5675: "-4.568", -5e-4: "-0.001"
+    }
     cases = {number: Decimal(value) for number, value in written.items()}
     cases |= dict.fromkeys([math.inf, -math.inf, math.nan, None])
     check(spark, numbers.exact("value"), cases, "double")
@@ -75,7 +77,9 @@ def test_iso_timestamps_become_utc(spark):
 
 def test_zoned_run_times_are_stored_in_utc():
     zoned = datetime(2026, 1, 1, 2, tzinfo=timezone(timedelta(hours=2)))
-    assert dates.timestamp_literal(zoned) == dates.timestamp_literal(datetime(2026, 1, 1, tzinfo=UTC))
+    assert dates.timestamp_literal(zoned) == dates.timestamp_literal(
+        datetime(2026, 1, 1, tzinfo=UTC)
+    )
 
 
 def test_a_birthday_counts_from_its_own_day(spark):
@@ -110,7 +114,9 @@ def test_values_of_any_type_keep_their_json_text(spark):
     values = [{"a": [1.0, None]}, [], 7, False, "text", "7", '{"a": 1}', ""]
     texts = json.value_texts("value", "parsed", [["blob"]])
     expression = bind("parsed", json.parse("value", {"blob": "string"}), f"{texts}[0]")
-    results = evaluate(spark, expression, [standard_json.dumps({"blob": value}) for value in values])
+    results = evaluate(
+        spark, expression, [standard_json.dumps({"blob": value}) for value in values]
+    )
     assert repr([standard_json.loads(result) for result in results]) == repr(values)
 
 
@@ -121,8 +127,8 @@ def test_a_default_applies_to_absent_keys_only(spark):
 
 
 def test_one_or_many(spark):
-    cases = {'{"a":1}': [{"a": "1"}], '[{},null,{"a":null}]': [{"a": None}], "{}": [], None: []}
-    check(spark, json.one_or_many("value"), cases)
+    cases = {'{"a":1}': [{"a": "1"}], '[null,{"a":null}]': [None, {"a": None}], None: []}
+    check(spark, json.one_or_many(["'{}'", "value"]) + "[1]", cases)
 
 
 def test_keys_are_found_beside_non_finite_numbers(spark):

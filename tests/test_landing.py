@@ -33,7 +33,9 @@ FILES = {
     "pitchers.json": [
         {"id_espn": 2, "name": "Bo", "stats": {"espn": {"current_season": {"ERA": float("inf")}}}}
     ],
-    "league_9_summary.json": LEAGUE | {"scoring_categories": {"batting": [{"stat_id": 5, "name": "HR"}]}},
+    "league_9_summary.json": LEAGUE | {
+        "scoring_categories": {"batting": [{"stat_id": 5, "name": "HR"}]}
+    },
     "team_1_roster.json": LEAGUE | {"team_id": 1, "c": {"player_id": 1}},
     "team_17_roster.json": LEAGUE | {"team_id": 17, "bench": [{"player_id": 1}, {"player_id": 2}]},
     "team_2_roster.json": '{"league_id": 9, "team_id": 2, "bench": [',
@@ -48,7 +50,9 @@ FILES = {
 def land(folder, files):
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        text = content if isinstance(content, str) else json.dumps(content, ensure_ascii=False, indent=1)
+        text = content if isinstance(content, str) else json.dumps(
+            content, ensure_ascii=False, indent=1
+        )
         (folder / name).write_text(text, encoding="utf-8")
     return str(folder)
 
@@ -106,7 +110,9 @@ def test_a_missing_kind_of_file_only_warns(spark, tmp_path, caplog):
 
 
 def test_a_landing_folder_reaches_the_replica(spark, run):
-    primary, replica = (Warehouse(spark, f"{run.root}/{name}").snapshot() for name in ("main", "replica"))
+    primary, replica = (
+        Warehouse(spark, f"{run.root}/{name}").snapshot() for name in ("main", "replica")
+    )
     assert primary[LOAD_REPORT].where("stored = 0").select("table_name").collect() == [
         ("matchup_categories",)
     ]
@@ -152,6 +158,8 @@ def test_reports_and_nested_queries(spark, run, capsys):
     assert run("report --name top_teams --source @main --output @top") == 0
     assert spark.read.parquet(f"{run.root}/top").count() == 2
     details = {"table": "player_valuation_details", "columns": ["stat_category", "z_score"]}
-    selection = {"table": "player_valuations", "columns": ["valuation_type"], "include": {"z": details}}
+    selection = {
+        "table": "player_valuations", "columns": ["valuation_type"], "include": {"z": details}
+    }
     assert run("nested --source @main --selection", json.dumps(selection)) == 0
     assert capsys.readouterr().out.count("[{HR, 1.5}]") == 5

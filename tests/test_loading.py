@@ -56,7 +56,10 @@ def test_single_table(spark, data_dir, plain, query, table):
 
 @pytest.mark.parametrize(
     ("query", "table"),
-    [(loading.load_batting, "player_stats_batting"), (loading.load_pitching, "player_stats_pitching")],
+    [
+        (loading.load_batting, "player_stats_batting"),
+        (loading.load_pitching, "player_stats_pitching"),
+    ],
 )
 def test_stat_lines(spark, data_dir, plain, query, table):
     rows = flat(collect(query(spark, data_dir)))
@@ -74,7 +77,9 @@ def test_position_summary(spark, data_dir, plain):
 
 
 def test_valuation_ids_follow_load_order_and_link_the_details(spark, data_dir, plain):
-    valuations = sorted(collect(loading.load_valuations(spark, data_dir)), key=lambda row: row["id"])
+    valuations = sorted(
+        collect(loading.load_valuations(spark, data_dir)), key=lambda row: row["id"]
+    )
     expected = plain.kept("player_valuations")
     ids = {theirs["id"]: ours["id"] for ours, theirs in zip(valuations, expected, strict=True)}
     assert len(set(ids.values())) == len(ids) and min(ids.values()) > 0
@@ -102,13 +107,7 @@ def test_classify_player_type(spark, data_dir, plain):
 
 
 def test_full_load_accounts_for_every_row(dataset, plain):
-    expected = []
-    for name in TABLES_BY_NAME:
-        offered, good, kept = (len(rows(name)) for rows in (plain.offered, plain.good, plain.kept))
-        stored = len(plain.stored[name])
-        counts = {"bad": offered - good, "superseded": good - kept, "orphaned": kept - stored}
-        expected.append({"table_name": name, "offered": offered, **counts, "stored": stored})
-    assert_same_rows(dataset[LOAD_REPORT], expected)
+    assert_same_rows(dataset[LOAD_REPORT], plain.report())
     assert dataset[MANIFEST.name].count() == 0
 
 
@@ -120,7 +119,9 @@ def test_full_load_stores_rows_in_load_order_without_orphans(dataset, plain, tab
     if table.surrogate_id:
         assert len({row["id"] for row in rows}) == len(rows)
         rows.sort(key=lambda row: row["id"])
-        rows, expected = ([row | {"id": n} for n, row in enumerate(side)] for side in (rows, expected))
+        rows, expected = (
+            [row | {"id": n} for n, row in enumerate(side)] for side in (rows, expected)
+        )
     assert_same_rows(rows, [row | STAMPS for row in expected], JSON_COLUMNS)
 
 
@@ -141,6 +142,11 @@ def test_insert_new_players(spark, data_dir, plain):
     expected = insert_one_by_one(PLAYERS, offered, stored)
     assert_same_rows(loading.insert_new_players(spark, data_dir), expected)
 
+    holders = {row["id_xmlbam"]: row["id_espn"] for row in expected if row["id_xmlbam"] is not None}
+    claims = [row | {"held_by": holders.get(row["id_xmlbam"], row["id_espn"])} for row in offered]
+    refused = [row for row in claims if row["held_by"] != row["id_espn"]]
+    assert_same_rows(loading.refused_players(spark, data_dir), refused)
+
 
 def test_upsert_batting_stats(spark, data_dir, plain):
     stored = indexed(plain.file("stored_batting"), *BATTING.key)

@@ -49,7 +49,9 @@ def rostered_by(plain):
 
 
 def test_player_profiles(spark, data_dir, cards, rostered_by):
-    expected = [card | {"roster_slots": rostered_by.get(player, [])} for player, card in cards.items()]
+    expected = [
+        card | {"roster_slots": rostered_by.get(player, [])} for player, card in cards.items()
+    ]
     assert_same_rows(reporting.player_profiles(spark, data_dir), expected)
 
 
@@ -90,10 +92,14 @@ def test_team_rosters(spark, data_dir, plain, cards):
         | {"batting": [pick(line, "AVG HR RBI") for line in card["batting"]]}
         for player, card in cards.items()
     }
-    slots = [slot | {"player": players.get(slot["player_id"])} for slot in plain.kept("roster_slots")]
+    slots = [
+        slot | {"player": players.get(slot["player_id"])} for slot in plain.kept("roster_slots")
+    ]
     by_team, order = grouped(slots, "team_id"), "player_id season_id"
     expected = [
-        team | {"roster_slots": listed(by_team[team["team_id"]], f"{order} lineup_slot player", order)}
+        team | {
+            "roster_slots": listed(by_team[team["team_id"]], f"{order} lineup_slot player", order)
+        }
         for team in plain.kept("teams")
     ]
     assert_same_rows(reporting.team_rosters(spark, data_dir), expected)
@@ -108,7 +114,9 @@ def test_league_overview(spark, data_dir, plain):
     for league_id, league in indexed(plain.kept("leagues"), "league_id").items():
         lists = {
             "teams": listed(teams[league_id], "team_id team_name", "team_id"),
-            "scoring_categories": listed(categories[league_id], f"{order} stat_name is_reverse", order),
+            "scoring_categories": listed(
+                categories[league_id], f"{order} stat_name is_reverse", order
+            ),
             "periods": [
                 {"period_id": period, "matchup_ids": sorted(game["matchup_id"] for game in games)}
                 for period, games in sorted(grouped(matchups[league_id], "period_id").items())
@@ -119,7 +127,9 @@ def test_league_overview(spark, data_dir, plain):
 
 
 def test_team_matchup_tree(spark, data_dir, plain):
-    leagues = {row["league_id"]: pick(row, "league_id league_name") for row in plain.kept("leagues")}
+    leagues = {
+        row["league_id"]: pick(row, "league_id league_name") for row in plain.kept("leagues")
+    }
     games, order = plain.kept("matchups"), "period_id matchup_id"
     won = grouped(games, "winner_id")
     played = {
@@ -131,7 +141,10 @@ def test_team_matchup_tree(spark, data_dir, plain):
     }
     expected = [
         team
-        | {"league": leagues.get(team["league_id"]), "as_winner": listed(won[team_id], order, order)}
+        | {
+            "league": leagues.get(team["league_id"]),
+            "as_winner": listed(won[team_id], order, order),
+        }
         | {
             name: listed(by_team[team_id], f"{order} opponent_id score", order)
             for name, by_team in played.items()
@@ -174,5 +187,7 @@ def test_filters_order_and_limits_apply_on_every_level(spark, data_dir, plain, c
         league: [highlights(team) for team in highest(teams, "win_percentage", "team_id", 3)]
         for league, teams in grouped(rated, "league_id").items()
     }
-    expected = [row | {"best_teams": best.get(row["league_id"], [])} for row in plain.kept("leagues")]
+    expected = [
+        row | {"best_teams": best.get(row["league_id"], [])} for row in plain.kept("leagues")
+    ]
     assert_same_rows(reporting.nested_relationship_query(spark, data_dir), expected)

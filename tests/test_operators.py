@@ -84,7 +84,11 @@ def skewed(spark):
     """Half of the rows lie in one group, and many of those tie."""
     dice = random.Random(3)
     rows = [
-        (number, dice.choice(["hot"] * 4 + ["a", "z", None]), dice.choice([None, 0, 0, number % 97]))
+        (
+            number,
+            dice.choice(["hot"] * 4 + ["a", "z", None]),
+            dice.choice([None, 0, 0, number % 97]),
+        )
         for number in range(2000)
     ]
     return rows, literal_rows(spark, rows, "id int, team string, score int").repartition(4)
@@ -109,7 +113,9 @@ def test_ranks_share_ties_and_put_nulls_last(skewed):
     ranked = collect(sequence.rank_within(skewed[1], ["team"], "score", "rank"))
     assert len(ranked) == len(skewed[0])
     for rows in grouped(ranked, "team").values():
-        scores = sorted((-1 if row["score"] is None else row["score"] for row in rows), reverse=True)
+        scores = sorted(
+            (-1 if row["score"] is None else row["score"] for row in rows), reverse=True
+        )
         for row in rows:
             assert row["rank"] == 1 + scores.index(-1 if row["score"] is None else row["score"])
 
@@ -124,7 +130,9 @@ def test_top_per_group(skewed, limit):
 
 
 def test_conform_fills_defaults_and_lists_every_violation(spark):
-    rows = literal_rows(spark, [(None, 3e9, "x" * 11)], "team_id long, losses double, team_abbrev string")
+    rows = literal_rows(
+        spark, [(None, 3e9, "x" * 11)], "team_id long, losses double, team_abbrev string"
+    )
     [row] = collect(conform(rows.selectExpr("*", "1L AS league_id", "2026 AS season_id"), TEAMS))
     assert (row["wins"], row["losses"], row["waiver_rank"]) == (0, None, None)
     assert [tuple(violation.values()) for violation in row["violations"]] == [
@@ -141,7 +149,10 @@ def test_conform_refuses_columns_that_the_table_lacks(spark):
 
 def test_unusual_types_are_exported_as_text(spark):
     rows = spark.range(1).selectExpr(
-        "INTERVAL 1 DAY AS span", "map('a', array(1, NULL)) AS nested", "1S AS small", "X'00' AS raw"
+        "INTERVAL 1 DAY AS span",
+        "map('a', array(1, NULL)) AS nested",
+        "1S AS small",
+        "X'00' AS raw",
     )
     assert tuple(as_exported(rows).first()) == ("INTERVAL '1' DAY", '{"a":[1,null]}', 1, b"\0")
 
@@ -151,12 +162,16 @@ def test_comparing_rows_counts_repeats_nulls_and_nan(spark):
     left = literal_rows(spark, [*shared, (None, 1.0)], "a double, b double")
     right = literal_rows(spark, [(1.0, None), *shared], "a double, b double")
     assert tuple(compare_rows(left, right).first()) == (3, 3, 1, 1)
-    assert checksum(left).first() == checksum(left.repartition(3)).first() != checksum(right).first()
+    assert checksum(left).first() == checksum(
+        left.repartition(3)
+    ).first() != checksum(right).first()
 
 
 def test_a_selection_can_be_described_as_plain_data(spark):
     teams = [{"team_id": number, "team_name": name} for number, name in enumerate("abc")]
-    games = [{"matchup_id": n, "period_id": n, "winner_id": winner} for n, winner in enumerate([0, 9, 2])]
+    games = [
+        {"matchup_id": n, "period_id": n, "winner_id": winner} for n, winner in enumerate([0, 9, 2])
+    ]
     described = {
         "table": "matchups",
         "columns": ["matchup_id"],
@@ -165,7 +180,9 @@ def test_a_selection_can_be_described_as_plain_data(spark):
         "limit": 2,
         "include": {"winner": {"table": "teams", "columns": ["team_name"], "via": "winner_id"}},
     }
-    tables = {"teams": table_rows(spark, TEAMS, teams), "matchups": table_rows(spark, MATCHUPS, games)}
+    tables = {
+        "teams": table_rows(spark, TEAMS, teams), "matchups": table_rows(spark, MATCHUPS, games)
+    }
     assert collect(select_nested(tables, Selection.from_dict(described, TABLES_BY_NAME))) == [
         {"matchup_id": 2, "winner": {"team_name": "c"}},
         {"matchup_id": 1, "winner": None},

@@ -107,10 +107,13 @@ def test_export_batting_table(spark, data_dir, plain):
 
 
 def test_exported_files_are_zstd_and_typed_even_when_empty(spark, warehouse):
-    source = {"full": table_rows(spark, TEAMS, [{"team_id": 1}]), "none": table_rows(spark, TEAMS, [])}
+    source = {
+        "full": table_rows(spark, TEAMS, [{"team_id": 1}]), "none": table_rows(spark, TEAMS, [])
+    }
     export = export_tables(source, warehouse, list(source))
     full, none = (
-        pq.ParquetFile(next(local_path(export.folders(name)[0]).glob("*.parquet"))) for name in source
+        pq.ParquetFile(next(local_path(export.folders(name)[0]).glob("*.parquet")))
+        for name in source
     )
     assert full.metadata.row_group(0).column(0).compression == "ZSTD"
     assert none.metadata.num_rows == 0 and none.schema_arrow == full.schema_arrow
@@ -119,7 +122,9 @@ def test_exported_files_are_zstd_and_typed_even_when_empty(spark, warehouse):
 
 def test_a_number_that_does_not_fit_leaves_the_previous_export(spark, warehouse):
     def export(value):
-        source = {"fine": spark.range(int(value > 1)), "big": spark.sql(f"SELECT {value}D AS value")}
+        source = {
+            "fine": spark.range(int(value > 1)), "big": spark.sql(f"SELECT {value}D AS value")
+        }
         export_tables(source, warehouse, list(source))
 
     export(0.5)
@@ -129,13 +134,25 @@ def test_a_number_that_does_not_fit_leaves_the_previous_export(spark, warehouse)
     assert warehouse.snapshot()["fine"].isEmpty()
 
 
+def test_an_export_abandons_what_a_killed_one_left(spark, warehouse):
+    killed = Transaction(warehouse.snapshot())
+    killed.replace("numbers", spark.range(100))
+    export = export_tables({"numbers": spark.range(2)}, warehouse, ["numbers"])
+    assert export["numbers"].count() == 2
+    assert list(map(warehouse.root.child, export.notes["abandoned"])) == killed.folders("numbers")
+
+
 def test_publish_artifacts(spark, data_dir, plain, monkeypatch, dataset_copy):
     monkeypatch.setattr(publishing, "loaded_dataset", lambda *_: dataset_copy.snapshot())
     rows = indexed(collect(publishing.publish_artifacts(spark, data_dir)), "table_name")
     assert rows.keys() == plain.stored.keys()
     for name, row in rows.items():
-        assert (row["object_key"], row["row_count"]) == (f"v1/{name}.parquet", len(plain.stored[name]))
-        assert row["identical"] and row["file_count"] > 0 and len(bytes.fromhex(row["sha256"])) == 32
+        assert (row["object_key"], row["row_count"]) == (
+            f"v1/{name}.parquet", len(plain.stored[name])
+        )
+        assert row["identical"] and row["file_count"] > 0 and len(
+            bytes.fromhex(row["sha256"])
+        ) == 32
 
 
 def test_published_files_equal_their_sources(published):
@@ -190,7 +207,10 @@ def test_export_and_publish(spark, data_dir, plain):
     expected = [
         {"table_name": name, "object_key": f"{name}.parquet", "verified": True}
         | {"manifest_rows": len(rows), "published_rows": len(rows)}
-        | {"players": len(grouped(rows, player)), "total": total(rounded(row[measure]) for row in rows)}
+        | {
+            "players": len(grouped(rows, player)),
+            "total": total(rounded(row[measure]) for row in rows),
+        }
         for name, (rows, player, measure) in sources.items()
     ]
     report = publishing.export_and_publish(spark, data_dir)
@@ -211,9 +231,13 @@ def test_overlapping_pieces_of_the_log_give_the_same_manifest(spark, data_dir, e
 
 
 def test_verify_artifacts(spark, data_dir, plain, entries):
-    unlisted = dict.fromkeys(["key_prefix", "table_name", "size_bytes"]) | {"status": "no_manifest_row"}
+    unlisted = dict.fromkeys(
+        ["key_prefix", "table_name", "size_bytes"]
+    ) | {"status": "no_manifest_row"}
     listed = grouped(entries, "object_key")
-    strays = [row | unlisted for row in plain.file("bucket_objects") if row["object_key"] not in listed]
+    strays = [
+        row | unlisted for row in plain.file("bucket_objects") if row["object_key"] not in listed
+    ]
     expected = [
         row
         | {"expected_size": row["size_bytes"], "ok": row["status"] == "ok"}

@@ -97,7 +97,9 @@ def test_league_standings(spark, data_dir, plain):
 
 
 def test_positional_rankings(spark, data_dir, plain):
-    valuations = [row | finite_stats(row, "total_dollars") for row in plain.kept("player_valuations")]
+    valuations = [
+        row | finite_stats(row, "total_dollars") for row in plain.kept("player_valuations")
+    ]
     for pool in grouped(valuations, "valuation_type", "primary_position").values():
         values = [row["total_dollars"] for row in pool if row["total_dollars"] is not None]
         for row in pool:
@@ -118,7 +120,9 @@ def test_player_ages(spark, data_dir, plain):
 
 
 def test_player_current_stats(spark, data_dir, plain):
-    lines, valuations = plain.current(BATTING), grouped(plain.kept("player_valuations"), "player_id")
+    lines, valuations = plain.current(BATTING), grouped(
+        plain.kept("player_valuations"), "player_id"
+    )
     expected = [
         player
         | finite_stats(lines.get(player_id, {}), "AVG HR RBI SB")
@@ -203,7 +207,9 @@ def test_team_totals(spark, data_dir, plain):
         "pitchers": (plain.current(PITCHING), "OUTS ER K QS SVHD"),
     }
     expected = []
-    for (team, season), slots in grouped(plain.kept("roster_slots"), "team_id", "season_id").items():
+    for (team, season), slots in grouped(
+        plain.kept("roster_slots"), "team_id", "season_id"
+    ).items():
         row = {"team_id": team, "season_id": season, "players": len(slots)}
         for kind, (current, stats) in kinds.items():
             players = [slot["player_id"] for slot in slots if season == 2026]
@@ -330,7 +336,9 @@ def test_standings_by_period(spark, data_dir, plain):
             records.append(games[0] | record | {"period_id": period})
     for table in grouped(records, "league_id", "season_id", "period_id").values():
         for row in table:
-            row["place"] = 1 + sum(rival["win_percentage"] > row["win_percentage"] for rival in table)
+            row["place"] = 1 + sum(
+                rival["win_percentage"] > row["win_percentage"] for rival in table
+            )
     assert_same_rows(reporting.standings_by_period(spark, data_dir), records)
 
 
@@ -362,8 +370,12 @@ def test_category_percentiles_are_within_one_percent_of_their_rank(spark, data_d
         for percent in (10, 50, 90, 99):
             estimate = row[f"p{percent}"]
             assert estimate in values
-            assert sum(value < estimate for value in values) <= (percent + 1) / 100 * len(values) + 1
-            assert sum(value <= estimate for value in values) >= (percent - 1) / 100 * len(values) - 1
+            assert sum(
+                value < estimate for value in values
+            ) <= (percent + 1) / 100 * len(values) + 1
+            assert sum(
+                value <= estimate for value in values
+            ) >= (percent - 1) / 100 * len(values) - 1
 
 
 def test_player_reach_is_close_to_the_true_counts(spark, data_dir, plain):

@@ -70,7 +70,9 @@ def test_delivery_counts_survive_a_rewrite_of_their_table(plain, warehouse, repl
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
-def test_a_batch_counts_once_wherever_the_stream_dies(spark, warehouse, tmp_path, monkeypatch, committed):
+def test_a_batch_counts_once_wherever_the_stream_dies(
+    spark, warehouse, tmp_path, monkeypatch, committed
+):
     def follow():
         streams = {"league_feed": stream_feed(spark, tmp_path, "league_feed", files_per_batch=1)}
         monitor.follow_deliveries(streams, warehouse).awaitTermination()

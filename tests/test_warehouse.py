@@ -16,7 +16,14 @@ from fieldhouse.errors import (
     SchemaMismatchError,
 )
 from fieldhouse.model import tables
-from fieldhouse.model.tables import BATTING, MATCHUP_CATEGORIES, MATCHUPS, PLAYERS, QUARANTINE, TEAMS
+from fieldhouse.model.tables import (
+    BATTING,
+    MATCHUP_CATEGORIES,
+    MATCHUPS,
+    PLAYERS,
+    QUARANTINE,
+    TEAMS,
+)
 from fieldhouse.plans import incremental
 from fieldhouse.plans.load import LoadOptions, load_dataset, load_tables
 from fieldhouse.session import shared_folder
@@ -38,7 +45,9 @@ def ids(snapshot, name="numbers"):
 
 
 def files_in(warehouse):
-    return {path: path.stat().st_mtime_ns for path in local_path(warehouse.root.uri).rglob("*.parquet")}
+    return {
+        path: path.stat().st_mtime_ns for path in local_path(warehouse.root.uri).rglob("*.parquet")
+    }
 
 
 def test_a_reader_keeps_its_snapshot_while_tables_are_replaced(spark, warehouse):
@@ -93,17 +102,25 @@ def test_empty_feeds_give_empty_typed_tables(spark, warehouse):
     report = collect(loaded[tables.LOAD_REPORT].drop("table_name"))
     assert len(report) == 14 and not any(count for row in report for count in row.values())
     for table in tables.DATA_TABLES:
-        assert loaded[table.name].dtypes == [(field.name, field.type) for field in table.stored_fields]
+        assert loaded[table.name].dtypes == [
+            (field.name, field.type) for field in table.stored_fields
+        ]
 
 
 def test_matchups_and_their_categories_appear_together(spark, warehouse, monkeypatch):
     def load(*matchup_ids):
-        games = [{"matchup_id": number, "period_id": 1, "is_bye_week": True} for number in matchup_ids]
-        feeds = feeds_of(spark, schedule_feed=[{"league_id": 1, "season_id": 2026, "matchups": games}])
+        games = [
+            {"matchup_id": number, "period_id": 1, "is_bye_week": True} for number in matchup_ids
+        ]
+        feeds = feeds_of(
+            spark, schedule_feed=[{"league_id": 1, "season_id": 2026, "matchups": games}]
+        )
         load_tables(feeds, warehouse, [MATCHUPS, MATCHUP_CATEGORIES], OPTIONS)
 
     def counts():
-        return [warehouse.snapshot()[table.name].count() for table in (MATCHUPS, MATCHUP_CATEGORIES)]
+        return [
+            warehouse.snapshot()[table.name].count() for table in (MATCHUPS, MATCHUP_CATEGORIES)
+        ]
 
     def fail_on_categories(transaction, name, *rest, write=Transaction.write_split):
         if name == MATCHUP_CATEGORIES.name:
@@ -134,7 +151,9 @@ def test_the_gate_reports_all_mismatches_before_any_write(spark, warehouse):
         tables.PITCHING.name: ["player_id"],
         TEAMS.name: TEAMS.columns[:-1],
     }
-    with pytest.raises(SchemaMismatchError, match="^players lacks jersey; teams lacks waiver_rank$"):
+    with pytest.raises(
+        SchemaMismatchError, match="^players lacks jersey; teams lacks waiver_rank$"
+    ):
         load_dataset(feeds, warehouse, replace(OPTIONS, targets=targets))
     assert not warehouse.root.exists()
 
@@ -144,7 +163,9 @@ def test_the_gate_reports_all_mismatches_before_any_write(spark, warehouse):
 
 
 def test_inserting_leaves_stored_rows_alone_and_reports_conflicts(spark, warehouse):
-    load_tables(feeds_of(spark, player_feed=[batter(1, 0, id_xmlbam=7)]), warehouse, [PLAYERS], OPTIONS)
+    load_tables(
+        feeds_of(spark, player_feed=[batter(1, 0, id_xmlbam=7)]), warehouse, [PLAYERS], OPTIONS
+    )
     before = files_in(warehouse)
     offered = [batter(1, 0, name="Renamed"), batter(2, 0, id_xmlbam=7), batter(2, 0, id_xmlbam=8)]
     for _ in range(2):
@@ -159,7 +180,9 @@ def test_inserting_leaves_stored_rows_alone_and_reports_conflicts(spark, warehou
 
 
 def test_upserting_twice_changes_nothing_more(spark, warehouse):
-    loaded = load_tables(feeds_of(spark, player_feed=[batter(1, 10)]), warehouse, [BATTING], OPTIONS)
+    loaded = load_tables(
+        feeds_of(spark, player_feed=[batter(1, 10)]), warehouse, [BATTING], OPTIONS
+    )
     [first] = ids(loaded, BATTING.name)
     fresh = feeds_of(spark, player_feed=[batter(1, None), batter(2, 5)])
     for options in (LATER, OPTIONS):
@@ -173,7 +196,10 @@ def test_upserting_twice_changes_nothing_more(spark, warehouse):
 
 def test_a_table_without_surrogate_ids_can_be_upserted(spark, warehouse):
     def named(*names):
-        teams = [{"team_id": n, "league_id": 1, "season_id": 2026, "team_name": name} for n, name in names]
+        teams = [
+            {"team_id": n, "league_id": 1, "season_id": 2026, "team_name": name}
+            for n, name in names
+        ]
         return feeds_of(spark, roster_feed=teams)
 
     load_tables(named((1, "Old"), (2, "Same")), warehouse, [TEAMS], OPTIONS)
@@ -197,7 +223,9 @@ def test_refreshing_a_season_leaves_the_other_seasons_files_alone(spark, warehou
     old_seasons = warehouse.snapshot().folders(BATTING.name)[:2]
 
     def refreshed(*documents):
-        incremental.refresh_season(feeds_of(spark, player_feed=documents), warehouse, BATTING, LATER)
+        incremental.refresh_season(
+            feeds_of(spark, player_feed=documents), warehouse, BATTING, LATER
+        )
         assert warehouse.snapshot().folders(BATTING.name)[:2] == old_seasons
         return warehouse.snapshot()[BATTING.name].select("season_id", "player_id")
 
