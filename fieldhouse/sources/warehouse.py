@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from fieldhouse.errors import CommitConflictError, ConfigurationError, MissingTableError
 from fieldhouse.functions.sql import quoted
+from fieldhouse.operators.frames import literal_rows
 from fieldhouse.sources.folders import Folder
 
 _COMMITS = "_commits"
@@ -62,8 +63,10 @@ class Snapshot(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         folders = self.folders(name)
         schema = StructType.fromJson(self.tables[name].schema)
+        if not folders:
+            return literal_rows(self.warehouse.spark, [], schema.toNullable().toDDL())
         reader = self.warehouse.spark.read.schema(schema)
-        if not (self.is_partitioned(name) and folders):
+        if not self.is_partitioned(name):
             return reader.parquet(*folders)
         reader = reader.option("basePath", self.warehouse.root.child(name))
         return reader.parquet(*folders).selectExpr(*map(quoted, schema.names))

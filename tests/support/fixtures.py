@@ -8,18 +8,27 @@ import os
 import shutil
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from fieldhouse.queries.inputs import loaded_dataset
 from fieldhouse.session import create_session
 from fieldhouse.sources.warehouse import Warehouse
-from tests.support.awkward import write_with_awkward_rows
+from tests.support.awkward import TABLES, write_with_awkward_rows
 from tests.support.compare import local_path
 from tests.support.plain_load import PlainLoad
 
 
-def sample_folder(scale):
-    return Path(os.environ["TEST_DATA_DIR"]) / scale
+def sample_folder(scale=None):
+    return Path(os.environ["TEST_DATA_DIR"]) / (scale or os.environ.get("TEST_SCALE", "sf0.01"))
+
+
+def run_sql(sql, folder):
+    """The result of DuckDB SQL over the tables in a folder, as an Arrow table."""
+    with duckdb.connect() as database:
+        for name in TABLES:
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return database.sql(sql).to_arrow_table()
 
 
 @pytest.fixture(scope="session")
@@ -45,9 +54,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory):
-    sample = sample_folder(os.environ.get("TEST_SCALE", "sf0.01"))
     folder = tmp_path_factory.mktemp("data")
-    write_with_awkward_rows(sample, folder, int(os.environ.get("TEST_SEED", "1")))
+    write_with_awkward_rows(sample_folder(), folder, int(os.environ.get("TEST_SEED", "1")))
     return str(folder)
 
 
