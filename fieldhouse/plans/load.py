@@ -36,6 +36,9 @@ from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The commit note that says how far the stored tables have got in a refresh.
+PROGRESS_NOTE = "refresh"
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -97,6 +100,7 @@ def reset_tables(transaction: Transaction) -> None:
         transaction.clear(table.name, table.ddl)
     for name in BOOKKEEPING:
         transaction.forget(name)
+    transaction.notes.pop(PROGRESS_NOTE, None)
 
 
 def _validate(

@@ -12,7 +12,7 @@ from fieldhouse.errors import ConfigurationError
 from fieldhouse.model.tables import MANIFEST, TABLES_BY_NAME
 from fieldhouse.operators.frames import row_counts
 from fieldhouse.plans.export import export_tables
-from fieldhouse.plans.load import LoadOptions, load_dataset
+from fieldhouse.plans.load import PROGRESS_NOTE, LoadOptions, load_dataset
 from fieldhouse.plans.manifest import published_tables
 from fieldhouse.plans.publish import publish_tables
 from fieldhouse.plans.replicate import replicate
@@ -80,10 +80,10 @@ def load_and_sync(
     }
     ran = []
     for stage in stages:
-        if not ran and _last_run(spark, locations, stage) == run_id:
+        if not ran and _has_finished(spark, locations, run_id, stage):
             log.info("Run %s has already finished stage %s", run_id, stage)
             continue
-        actions[stage]({f"last_{stage}": run_id})
+        actions[stage]({PROGRESS_NOTE: {"run_id": run_id, "stage": stage}})
         ran.append(stage)
     return ran
 
@@ -102,9 +102,10 @@ def sync_report(spark: SparkSession, locations: Locations) -> DataFrame:
     )
 
 
-def _last_run(spark: SparkSession, locations: Locations, stage: str) -> str | None:
+def _has_finished(spark: SparkSession, locations: Locations, run_id: str, stage: str) -> bool:
     output = {"export": locations.export, "replicate": locations.replica}
     location = output.get(stage, locations.warehouse)
     if is_database(location):
-        return None
-    return Warehouse(spark, location).snapshot().notes.get(f"last_{stage}")
+        return False
+    progress = Warehouse(spark, location).snapshot().notes.get(PROGRESS_NOTE, {})
+    return progress.get("run_id") == run_id and progress["stage"] in STAGES[STAGES.index(stage) :]

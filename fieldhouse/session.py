@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor, as_completed
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed, wait
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -99,5 +99,7 @@ def concurrent_jobs(spark: SparkSession, width: int = 32) -> Iterator[Callable[.
                 future.result()
         except BaseException:
             pool.shutdown(wait=False, cancel_futures=True)
-            context.cancelJobsWithTag(tag)
+            while running := [future for future in futures if not future.done()]:
+                context.cancelJobsWithTag(tag)
+                wait(running, timeout=1)
             raise

@@ -14,6 +14,7 @@ from fieldhouse.model.tables import LOAD_REPORT
 from fieldhouse.model.vocabulary import SCENARIOS
 from fieldhouse.sources import landing
 from fieldhouse.sources.warehouse import Warehouse
+from tests.support.build import delivery, drop_off
 
 VALUE = {"primary_position": "C", "total_dollars": 5, "z_scores": {"HR": 1.5}}
 LEAGUE = {"league_id": 9, "season_id": 2026}
@@ -85,7 +86,7 @@ def test_player_files_are_read_in_load_order(spark, folder):
     ]
 
 
-@pytest.mark.parametrize("content", ["", '[{"id_espn": 1}', '{"id_espn": 1}', "[] []"])
+@pytest.mark.parametrize("content", ["", '[{"id_espn": 1}', '{"id_espn": 1}', "[] []", "[{tru}]"])
 def test_a_malformed_player_file_is_an_error(spark, tmp_path, content):
     with pytest.raises(PySparkException, match="hitters.json is not one whole JSON array"):
         landing.scan_player_files(spark, land(tmp_path, {"hitters.json": content}))
@@ -154,6 +155,26 @@ def test_stages_can_run_on_their_own(run):
     assert run("verify-artifacts --warehouse @r2") == 1
 
 
+def test_a_warehouse_is_maintained_from_the_command_line(spark, run, folder, tmp_path, capsys):
+    def stored(table):
+        return Warehouse(spark, f"{run.root}/kept").snapshot()[table].count()
+
+    assert run("reset --warehouse @kept") == 0
+    assert run("merge --warehouse @kept --table teams --mode insert --landing", folder) == 0
+    assert (stored("teams"), stored("players")) == (2, 0)
+    assert run("reset --warehouse @kept") == 0 and stored("teams") == 0
+    assert run("unused --warehouse @kept") == 0 and "/teams/version=" in capsys.readouterr().out
+
+    drop_off(tmp_path, "roster_feed", [delivery(1, FILES["team_1_roster.json"])])
+    assert run("follow --stream rosters --warehouse @kept --feeds", str(tmp_path)) == 0
+    assert stored("live_rosters") == 1
+
+
+def test_a_published_table_is_read_through_the_replica(run, capsys):
+    assert run("read-published --source @replica --table player_valuation_details") == 0
+    assert capsys.readouterr().out.count("1.500") == 5
+
+
 def test_reports_and_nested_queries(spark, run, capsys):
     assert run("report --name top_teams --source @main --output @top") == 0
     assert spark.read.parquet(f"{run.root}/top").count() == 2
