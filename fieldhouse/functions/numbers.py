@@ -69,10 +69,15 @@ def first_value(block: str, keys: Iterable[str]) -> str:
     return lookups[0] if len(lookups) == 1 else f"coalesce({', '.join(lookups)})"
 
 
+def is_score(text: str) -> str:
+    """Whether the text is category wins, losses and ties such as '6-3-1', and nothing else."""
+    return matches(text, _SCORE_PATTERN)
+
+
 def parse_score(text: str) -> str:
-    """A score such as '6-3-1' as a struct of wins, losses and ties; null for any other text."""
+    """A score as a struct of `wins`, `losses` and `ties`; null for any other text."""
     parts = {
         name: f"try_cast(split_part({text}, '-', {place}) AS bigint)"
         for place, name in enumerate(("wins", "losses", "ties"), start=1)
     }
-    return f"IF({matches(text, _SCORE_PATTERN)}, {struct_of(parts)}, NULL)"
+    return f"IF({is_score(text)}, {struct_of(parts)}, NULL)"

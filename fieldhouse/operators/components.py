@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.operators.joins import lookup
-from fieldhouse.session import materialize
+from fieldhouse.session import materialize, write_down
 
 TASK_EDGE_LIMIT = 500_000
 
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) ->
     for salt in count():
         merged = materialize(_merge_into_neighbour(edges, salt))
         merges.append(merged)
-        edges = materialize(_contract(edges, merged))
+        edges = write_down(_remaining_edges(edges, merged))
         if edges.count() <= task_limit:
             break
 
@@ -48,7 +48,7 @@ def _merge_into_neighbour(edges: DataFrame, salt: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _remaining_edges(edges: DataFrame, merged: DataFrame) -> DataFrame:
     return (
         lookup(edges, merged.toDF("a", "new_a"), "a")
         .transform(lookup, merged.toDF("b", "new_b"), "b")
@@ -72,7 +72,8 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
         for batch in batches:
             schema = batch.schema
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parent[root(a)] = root(b)
+                lower, higher = sorted((root(a), root(b)))
+                parent[higher] = lower
         if parent:
             yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=schema)
 

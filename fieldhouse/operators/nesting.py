@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ class Selection:
     `include` adds a field per related table: a list for a table that points at this one, a struct
     or null for one that this table points at. `via` names the foreign key column if there are
     several. A `required` level drops the parents for which it finds nothing.
+
+    Each of `aggregates` selects aggregate `columns`, such as `max(HR) AS best`, from a related
+    table. This level can use them like columns of its own; they are null without related rows.
     """
 
     table: Table
@@ -37,13 +41,18 @@ class Selection:
     include: Mapping[str, Selection] = field(default_factory=dict)
     via: str | None = None
     required: bool = False
+    aggregates: Sequence[Selection] = ()
 
     @classmethod
     def from_dict(cls, described: Mapping, tables: Mapping[str, Table]) -> Selection:
         """A selection from plain data such as parsed JSON, with tables given by name."""
-        include = described.get("include", {})
-        nested = {name: cls.from_dict(inner, tables) for name, inner in include.items()}
-        return cls(**{**described, "table": tables[described["table"]], "include": nested})
+        include, aggregates = described.get("include", {}), described.get("aggregates", ())
+        resolved = {
+            "table": tables[described["table"]],
+            "include": {name: cls.from_dict(inner, tables) for name, inner in include.items()},
+            "aggregates": [cls.from_dict(inner, tables) for inner in aggregates],
+        }
+        return cls(**{**described, **resolved})
 
     def tables(self) -> list[Table]:
         """Every table that the selection reads."""
@@ -51,10 +60,16 @@ class Selection:
 
     def _levels(self) -> Iterator[Selection]:
         yield self
-        for inner in self.include.values():
+        for inner in (*self.include.values(), *self.aggregates):
             yield from inner._levels()
 
 
+class _Relation(NamedTuple):
+    outer_column: str
+    inner_column: str
+    to_many: bool
+
+
 def select_nested(tables: Mapping[str, DataFrame], selection: Selection) -> DataFrame:
     """The selected rows with their related rows nested inside.
 
@@ -95,12 +110,12 @@ def _level(
     relations = {
         name: _relation(selection.table, inner) for name, inner in selection.include.items()
     }
-    rows = tables[selection.table.name].where(selection.where or "true")
+    rows = _filtered(tables, selection)
     rows = rows.selectExpr(
         f"struct({', '.join(selection.columns)}) AS _item",
         f"{link_column or 'NULL'} AS _link",
         *(f"{value} AS {name}" for name, value in _sort_keys(selection).items()),
-        *(f"{own} AS {quoted(f'_to_{name}')}" for name, (own, _, _) in relations.items()),
+        *(f"{link.outer_column} AS {quoted(f'_to_{name}')}" for name, link in relations.items()),
     )
     if link_column:
         rows = rows.where("_link IS NOT NULL")
@@ -125,31 +140,38 @@ def _level(
     return rows.withColumn("_item", F.expr(f"struct({fields})"))
 
 
+def _filtered(tables: Mapping[str, DataFrame], selection: Selection) -> DataFrame:
+    rows = tables[selection.table.name]
+    for inner in selection.aggregates:
+        relation = _relation(selection.table, inner)
+        parent = F.col(relation.inner_column).alias(relation.outer_column)
+        totals = _filtered(tables, inner).groupBy(parent).agg(*map(F.expr, inner.columns))
+        rows = lookup(rows, totals, relation.outer_column, "left")
+    return rows.where(selection.where) if selection.where else rows
+
+
 def _attach(
     tables: Mapping[str, DataFrame],
     rows: DataFrame,
     name: str,
     inner: Selection,
-    relation: tuple[str, str, bool],
+    relation: _Relation,
     parents: DataFrame | None,
 ) -> DataFrame:
-    _, inner_column, to_many = relation
     key = f"_to_{name}"
     wanted = None if parents is None else parents.selectExpr(f"{quoted(key)} AS _link").distinct()
-    related = _level(tables, inner, inner_column, wanted)
-    if to_many:
-        keys = _sort_keys(inner)
-        descending = [key_name for key_name, value in keys.items() if value in inner.descending]
-        listed = sorted_list("_item", list(keys), descending)
-        related = related.groupBy("_link").agg(F.expr(f"{listed} AS _item"))
-    related = related.select("_link", "_item").toDF(key, name)
-    rows = lookup(rows, related, key, "inner" if inner.required else "left")
-    return rows.withColumn(name, F.expr(f"coalesce({quoted(name)}, array())")) if to_many else rows
-
-
-def _relation(outer: Table, inner: Selection) -> tuple[str, str, bool]:
-    """The joining column of the outer and of the inner table, and whether the inner is a list."""
-
+    related = _level(tables, inner, relation.inner_column, wanted)
+    how = "inner" if inner.required else "left"
+    if not relation.to_many:
+        return lookup(rows, related.select("_link", "_item").toDF(key, name), key, how)
+    keys = _sort_keys(inner)
+    descending = [key_name for key_name, value in keys.items() if value in inner.descending]
+    lists = related.groupBy("_link").agg(F.expr(sorted_list("_item", list(keys), descending)))
+    rows = lookup(rows, lists.toDF(key, name), key, how)
+    return rows.withColumn(name, F.expr(f"coalesce({quoted(name)}, array())"))
+
+
+def _relation(outer: Table, inner: Selection) -> _Relation:
     def links(child: Table, parent: Table) -> list[ForeignKey]:
         return [
             link
@@ -157,8 +179,10 @@ def _relation(outer: Table, inner: Selection) -> tuple[str, str, bool]:
             if link.parent is parent and inner.via in (None, link.column)
         ]
 
-    found = [(outer.row_id, link.column, True) for link in links(inner.table, outer)]
-    found += [(link.column, inner.table.row_id, False) for link in links(outer, inner.table)]
+    found = [_Relation(outer.row_id, link.column, True) for link in links(inner.table, outer)]
+    found += [
+        _Relation(link.column, inner.table.row_id, False) for link in links(outer, inner.table)
+    ]
     if len(found) != 1:
         problem = "Several foreign keys link" if found else "No foreign key links"
         raise ValueError(f"{problem} {outer.name} and {inner.table.name}; check `via`")

@@ -1,4 +1,4 @@
-"""Bring one stored table up to date from a feed, without a full reload."""
+"""Bring one stored table up to date from a feed, without a full reload or a check of parents."""
 
 from __future__ import annotations
 
@@ -48,12 +48,16 @@ def upsert_rows(
 ) -> DataFrame:
     """Overwrite stored rows with the feed's and add new ones; returns the keys the feed had.
 
-    Stored rows keep their ids and audit times.
+    Stored rows keep their ids and audit times. Of a history, only the feed's seasons are rewritten.
     """
     with _merging(feeds, warehouse, table, options) as (transaction, derivation):
         fresh = materialize(derivation.kept(table))
         merged = merge.upsert(transaction[table.name], fresh, table, options.run_time)
-        transaction.replace(table.name, merged)
+        if column := transaction.partition_column(table.name):
+            seasons = [season for (season,) in fresh.select(column).distinct().collect()]
+            transaction.replace_partitions(table.name, merged, seasons)
+        else:
+            transaction.replace(table.name, merged)
     return fresh.select(*table.key)
 
 
@@ -72,11 +76,11 @@ def refresh_season(feeds: Feeds, warehouse: Warehouse, table: Table, options: Lo
     if SEASON_COLUMN not in table.key:
         raise ConfigurationError(f"{table.name} does not keep its rows by season")
     with _merging(feeds, warehouse, table, options) as (transaction, derivation):
-        if not transaction.is_partitioned(table.name):
+        if not transaction.partition_column(table.name):
             transaction.replace_partitioned(table.name, transaction[table.name], SEASON_COLUMN)
         fresh = materialize(derivation.kept(table))
         rows = merge.with_identities(fresh, transaction[table.name], table, options.run_time)
-        transaction.replace_partition(table.name, rows, SEASON_COLUMN, options.season)
+        transaction.replace_partitions(table.name, rows, [options.season])
 
 
 @contextmanager

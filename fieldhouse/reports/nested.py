@@ -175,29 +175,26 @@ def team_matchup_tree(tables: Tables, where: str | None = None) -> DataFrame:
 def players_by_pro_team(tables: Tables, limit: int = 10) -> DataFrame:
     """The first players by id of each professional club, with batting and valuations."""
     columns = ["pro_team", "id_espn", "name", "primary_position"]
-    signed = tables[PLAYERS.name].where("pro_team IS NOT NULL").select(*columns)
-    return _player_cards(tables, top_per_group(signed, ["pro_team"], ["id_espn"], limit), columns)
+    chosen = top_per_group(tables[PLAYERS.name], ["pro_team"], ["id_espn"], limit)
+    card = replace(_PLAYER_CARD, columns=columns, where="pro_team IS NOT NULL")
+    return select_nested({**_player_tables(tables), PLAYERS.name: chosen}, card)
 
 
 def top_hitters_nested(tables: Tables, home_runs: float = 30, limit: int = 10) -> DataFrame:
     """Of the hitters over a home-run mark this season, those with the most in any period."""
-    sluggers = (
-        tables[BATTING.name]
-        .selectExpr("player_id AS id_espn", "stat_period", *finite_columns("HR"))
-        .groupBy("id_espn")
-        .agg(F.expr("max(HR) AS max_hr"), F.expr(f"max(HR) FILTER (WHERE {_IS_CURRENT}) AS now"))
-        .where(f"now > {home_runs}")
+    most = f"max({finite('HR')})"
+    runs = Selection(BATTING, [f"{most} AS max_hr", f"{most} FILTER (WHERE {_IS_CURRENT}) AS now"])
+    sluggers = replace(
+        _PLAYER_CARD,
+        columns=[*_PLAYER_CARD.columns, "max_hr"],
+        aggregates=[runs],
+        where=f"now > {home_runs}",
+        order_by=["max_hr"],
+        descending=["max_hr"],
+        limit=limit,
     )
-    columns = [*_PLAYER_CARD.columns, "max_hr"]
-    qualified = tables[PLAYERS.name].join(sluggers, "id_espn").select(*columns)
-    leaders = top_rows(qualified, [F.desc("max_hr"), "id_espn"], limit)
-    return _player_cards(tables, leaders, ["place", *columns]).orderBy("place").limit(limit)
-
-
-def _player_cards(tables: Tables, chosen: DataFrame, columns: list[str]) -> DataFrame:
-    """The `where` marks the players as a selection, so that only their lists are built."""
-    card = replace(_PLAYER_CARD, columns=columns, where="id_espn IS NOT NULL")
-    return select_nested({**_player_tables(tables), PLAYERS.name: chosen}, card)
+    cards = select_nested(tables, sluggers)
+    return top_rows(cards, [F.desc("max_hr"), "id_espn"], limit).select("place", *cards.columns)
 
 
 def _player_tables(tables: Tables) -> dict[str, DataFrame]:

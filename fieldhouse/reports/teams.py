@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.numbers import EXACT_TYPE, exact, finite_columns, is_finite, parse_score
+from fieldhouse.functions.numbers import (
+    EXACT_TYPE,
+    exact,
+    finite_columns,
+    is_finite,
+    is_score,
+    parse_score,
+)
 from fieldhouse.functions.sql import literal, literals, quoted
 from fieldhouse.model.vocabulary import CURRENT_SCENARIO, PRICE_CATEGORIES
 from fieldhouse.operators.joins import lookup
@@ -82,8 +89,7 @@ def roster_value_at_league_prices(
 def standings_by_period(matchups: DataFrame) -> DataFrame:
     """Every team's running category record and place after each regular-season period."""
     played = " AND ".join(
-        f"{parse_score(score)} IS NOT NULL AND {score} RLIKE '[1-9]'"
-        for score in ("team1_score", "team2_score")
+        f"{is_score(score)} AND {score} RLIKE '[1-9]'" for score in ("team1_score", "team2_score")
     )
     regular = matchups.where(
         "is_playoff IS NOT TRUE AND is_bye_week IS NOT TRUE"

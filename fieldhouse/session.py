@@ -74,6 +74,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_down(rows: DataFrame) -> DataFrame:
+    """As `materialize`, for rows that a loop joins with themselves.
+
+    A checkpoint keeps Spark's size estimate, which every such pass raises to a power until
+    planning itself takes hours. A written table has its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def concurrent_jobs(spark: SparkSession, width: int = 32) -> Iterator[Callable[..., Future]]:
     """Yield `submit(function, *args)`, which runs Spark actions side by side.

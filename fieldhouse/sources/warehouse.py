@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
@@ -37,7 +37,7 @@ class StoredTable:
 
     schema: dict
     parts: dict[str, str]
-    partitioned: bool = False
+    partition_column: str | None = None
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -61,25 +61,36 @@ class Snapshot(Mapping[str, DataFrame]):
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        folders = self.folders(name)
+        return self.read(name)
+
+    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """A table, or only some of its parts."""
+        folders = self.folders(name, parts)
         schema = StructType.fromJson(self.tables[name].schema)
         if not folders:
             return literal_rows(self.warehouse.spark, [], schema.toNullable().toDDL())
         reader = self.warehouse.spark.read.schema(schema)
-        if not self.is_partitioned(name):
+        if not self.partition_column(name):
             return reader.parquet(*folders)
         reader = reader.option("basePath", self.warehouse.root.child(name))
         return reader.parquet(*folders).selectExpr(*map(quoted, schema.names))
 
-    def is_partitioned(self, name: str) -> bool:
-        """Whether the table exists and has one folder per value of some column."""
-        return name in self.tables and self.tables[name].partitioned
-
-    def folders(self, name: str) -> list[str]:
-        """The URIs of the folders that hold a table's files."""
+    def folders(self, name: str, parts: Iterable[str] | None = None) -> list[str]:
+        """The URIs of the folders that hold the files of a table, or of some of its parts."""
         if name not in self.tables:
             raise MissingTableError(f"{self.warehouse.root.uri} holds no table {name}")
-        return [self.warehouse.root.child(folder) for folder in self.tables[name].parts.values()]
+        held = self.parts(name)
+        return [
+            self.warehouse.root.child(held[part]) for part in (held if parts is None else parts)
+        ]
+
+    def parts(self, name: str) -> Mapping[str, str]:
+        """Each part's folder within the warehouse; none for a table that does not exist."""
+        return self.tables[name].parts if name in self.tables else {}
+
+    def partition_column(self, name: str) -> str | None:
+        """The column by whose values the table is split into folders, if any."""
+        return self.tables[name].partition_column if name in self.tables else None
 
 
 class Transaction(Snapshot):
@@ -94,22 +105,33 @@ class Transaction(Snapshot):
         """Make `rows` the whole table. An empty table keeps its schema."""
         self.register(name, rows.schema, {WHOLE_TABLE: self._write(name, rows)})
 
-    def append(self, name: str, rows: DataFrame, part: str | None = None) -> None:
-        """Add rows without rewriting the table. A named part replaces its namesake."""
-        folder = self._write(name, rows)
-        self.register(name, rows.schema, {part or folder: folder}, keep_others=True)
+    def append(
+        self, name: str, rows: DataFrame, part: str | None = None, replacing: Iterable[str] = ()
+    ) -> None:
+        """Add rows without rewriting the table, in place of the parts in `replacing`.
+
+        A named part also replaces its namesake.
+        """
+        if column := self.partition_column(name):
+            added = self._write_partitions(name, rows, column)
+        else:
+            folder = self._write(name, rows)
+            added = {part or folder: folder}
+        self.register(name, rows.schema, dict.fromkeys(replacing) | added, keep_others=True)
 
     def replace_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
         """Make `rows` the whole table, with one folder per value of `column`."""
-        self.register(name, rows.schema, self.write_split(name, rows, column), partitioned=True)
+        parts = self._write_partitions(name, rows, column)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), parts, column)
 
-    def replace_partition(self, name: str, rows: DataFrame, column: str, value: int) -> None:
-        """Replace one folder of a partitioned table with the rows that belong in it, if any."""
-        if name in self and not self.is_partitioned(name):
+    def replace_partitions(self, name: str, rows: DataFrame, values: Sequence[int]) -> None:
+        """Make some partitions hold exactly those of `rows` that belong in them, if any."""
+        column = self.partition_column(name)
+        if column is None:
             raise ConfigurationError(f"{name} is not partitioned")
-        written = self.write_split(name, rows.where(rows[column] == value), column)
-        parts = {str(value): written.get(str(value))}
-        self.register(name, rows.schema, parts, keep_others=True, partitioned=True)
+        endings = tuple(f"/{column}={value}" for value in values)
+        outdated = [part for part, folder in self.parts(name).items() if folder.endswith(endings)]
+        self.append(name, rows.where(rows[column].isin(list(values))), replacing=outdated)
 
     def write_split(self, name: str, rows: DataFrame, column: str) -> dict[str, str]:
         """Write one folder per value of `column` in a single pass, for `register` to assign."""
@@ -124,13 +146,13 @@ class Transaction(Snapshot):
         parts: Mapping[str, str | None],
         *,
         keep_others: bool = False,
-        partitioned: bool = False,
     ) -> None:
         """Declare written folders to be parts of a table. A part without a folder is empty."""
         with self._lock:
-            earlier = self.tables[name].parts if keep_others and name in self.tables else {}
+            earlier = self.parts(name) if keep_others else {}
+            column = self.partition_column(name) if keep_others else None
             filled = {part: folder for part, folder in {**earlier, **parts}.items() if folder}
-            self.tables[name] = StoredTable(schema.jsonValue(), filled, partitioned)
+            self.tables[name] = StoredTable(schema.jsonValue(), filled, column)
 
     def clear(self, name: str, ddl: str) -> None:
         """Make the table an empty one with the given schema."""
@@ -164,6 +186,9 @@ class Transaction(Snapshot):
         for folder in self._written:
             self.warehouse.root.discard(folder)
 
+    def _write_partitions(self, name: str, rows: DataFrame, column: str) -> dict[str, str]:
+        return {folder: folder for folder in self.write_split(name, rows, column).values()}
+
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{name}/version={self.version:010d}-{uuid.uuid4().hex[:12]}"
         self._written.append(folder)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -27,25 +28,35 @@ class LiveTable:
     """A table that is upserted by adding each batch's changes as a part of their own.
 
     `merge` reduces any mix of older and newer rows to one per key, and gives the same result in
-    any order and grouping. A batch thus writes only its own rows. The table is rewritten when it
-    has gathered `max_parts` parts, which bounds the work that is left to readers.
+    any order and grouping. Whenever `fan_in` parts of one level have gathered, they are merged
+    into one of the next. So both the parts that a reader meets and the times that a row is
+    rewritten grow only with the logarithm of the number of batches.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame]
-    max_parts: int = 32
+    fan_in: int = 8
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current rows."""
         rows = snapshot[self.name]
-        return self.merge(rows) if len(snapshot.folders(self.name)) > 1 else rows
+        return self.merge(rows) if len(snapshot.parts(self.name)) > 1 else rows
 
     def upsert(self, transaction: Transaction, changes: DataFrame) -> None:
         """Absorb the changes of one batch."""
-        if self.name in transaction and len(transaction.folders(self.name)) >= self.max_parts:
-            transaction.replace(self.name, self.merge(transaction[self.name].unionByName(changes)))
-        else:
-            transaction.append(self.name, self.merge(changes))
+        absorbed: list[str] = []
+        for level in count():
+            peers = [part for part in transaction.parts(self.name) if part.startswith(f"{level}:")]
+            if len(peers) + 1 < self.fan_in:
+                break
+            absorbed += peers
+        if absorbed:
+            changes = changes.unionByName(transaction.read(self.name, absorbed))
+        part = f"{level}:{transaction.version}"
+        transaction.append(self.name, self.merge(changes), part, replacing=absorbed)
+
+
+_LIVE_QUARANTINE = LiveTable(QUARANTINE, lambda rows: rows.hint("rebalance"))
 
 
 def follow(
@@ -86,7 +97,7 @@ def screened(
     def step(batch: DataFrame, transaction: Transaction) -> None:
         derivation = Derivation({SHREDDERS[table].feed: batch}, [table], season)
         with derivation.cached(), concurrent_jobs(batch.sparkSession) as submit:
-            submit(transaction.append, QUARANTINE, all_rejections(derivation).hint("rebalance"))
+            submit(_LIVE_QUARANTINE.upsert, transaction, all_rejections(derivation))
             apply(derivation, transaction)
 
     return step

@@ -150,9 +150,9 @@ def test_a_failure_is_the_exit_status(run, line):
 def test_stages_can_run_on_their_own(run):
     assert run("export --source @main --export @e2 --tables teams") == 0
     assert run("publish --export @e2 --store @s2 --warehouse @m2 --tables teams") == 0
-    assert run("replicate --warehouse @m2 --replica @r2") == 0
+    assert run("replicate --warehouse @m2 --replica @copy2") == 0
     next((run.root / "s2").rglob("part-*")).write_bytes(b"")
-    assert run("verify-artifacts --warehouse @r2") == 1
+    assert run("verify-artifacts --warehouse @copy2") == 1
 
 
 def test_a_warehouse_is_maintained_from_the_command_line(spark, run, folder, tmp_path, capsys):

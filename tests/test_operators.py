@@ -189,6 +189,24 @@ def test_a_selection_can_be_described_as_plain_data(spark):
     ]
 
 
+def test_a_level_can_be_filtered_and_ordered_by_aggregates_of_another(spark):
+    games = [{"matchup_id": n, "winner_id": winner} for n, winner in enumerate([1, 1, 2, 2, 3, 2])]
+    wins = Selection(MATCHUPS, ["count(*) AS won"], where="matchup_id <> 4", via="winner_id")
+    best = Selection(
+        TEAMS,
+        ["team_id", "won"],
+        "won > 0",
+        order_by=["won"],
+        descending=["won"],
+        aggregates=[wins],
+    )
+    tables = {
+        "teams": table_rows(spark, TEAMS, [{"team_id": number} for number in range(4)]),
+        "matchups": table_rows(spark, MATCHUPS, games),
+    }
+    assert select_nested(tables, best).collect() == [(2, 3), (1, 2)]
+
+
 @pytest.mark.parametrize(("inner", "problem"), [(MATCHUPS, "Several"), (PLAYERS, "No foreign key")])
 def test_a_selection_needs_exactly_one_foreign_key(inner, problem):
     with pytest.raises(ValueError, match=problem):

@@ -5,11 +5,13 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from fieldhouse.model.tables import BATTING, QUARANTINE
 from fieldhouse.sources.feeds import stream_feed
 from fieldhouse.sources.warehouse import Transaction
 from fieldhouse.streaming import batting, matchups, monitor, rosters
+from fieldhouse.streaming.live import LiveTable
 from tests.support.build import delivery, drop_off
 from tests.support.compare import assert_same_rows
 from tests.support.plain_streams import (
@@ -63,12 +65,24 @@ def test_delivery_counts_survive_a_rewrite_of_their_table(plain, warehouse, repl
         named = dict(zip(monitor.MONITORED_FEEDS, streams, strict=True))
         return monitor.follow_deliveries(named, warehouse)
 
-    monkeypatch.setattr(monitor, "LIVE_DELIVERIES", replace(monitor.LIVE_DELIVERIES, max_parts=1))
+    monkeypatch.setattr(monitor, "LIVE_DELIVERIES", replace(monitor.LIVE_DELIVERIES, fan_in=2))
     replay(follow, *monitor.MONITORED_FEEDS)
     assert len(warehouse.snapshot().folders(monitor.LIVE_DELIVERIES.name)) == 1
     assert_same_rows(monitor.daily_counts(warehouse.snapshot()), daily_counts(plain))
 
 
+def test_a_live_table_keeps_few_parts_and_rarely_rewrites_old_ones(spark, warehouse):
+    table = LiveTable("numbers", DataFrame.distinct, fan_in=2)
+    folders = []
+    for batch in range(7):
+        with warehouse.transaction() as transaction:
+            table.upsert(transaction, spark.range(batch, batch + 2))
+        folders.append(transaction.folders(table.name))
+    assert [len(held) for held in folders] == [1, 1, 2, 1, 2, 2, 3]
+    assert folders[-1][0] == folders[3][0]
+    assert sorted(row.id for row in table.read(warehouse.snapshot()).collect()) == list(range(8))
+
+
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
 def test_a_batch_counts_once_wherever_the_stream_dies(
     spark, warehouse, tmp_path, monkeypatch, committed

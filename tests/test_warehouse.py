@@ -233,6 +233,23 @@ def test_refreshing_a_season_leaves_the_other_seasons_files_alone(spark, warehou
     assert sorted(refreshed().collect()) == [(2024, 9), (2025, 9)]
 
 
+def test_merges_keep_a_history_split_by_season(spark, warehouse):
+    old = {"id": 1, "player_id": 1, "season_id": 2025, "stat_period": "espn_current", "HR": 9.0}
+    incremental.split_by_season(warehouse, BATTING, table_rows(spark, BATTING, [old]))
+    [last_season] = warehouse.snapshot().folders(BATTING.name)
+    for merge, documents in (
+        (incremental.insert_new_rows, [batter(1, 1)]),
+        (incremental.insert_new_rows, [batter(1, 2), batter(2, 2)]),
+        (incremental.upsert_rows, [batter(2, 3)]),
+    ):
+        merge(feeds_of(spark, player_feed=documents), warehouse, BATTING, LATER)
+    history = warehouse.snapshot()
+    rows = history[BATTING.name].select("id", "season_id", "player_id", "HR")
+    assert sorted(rows.collect()) == [(1, 2025, 1, 9), (2, 2026, 1, 1), (3, 2026, 2, 3)]
+    kept, rewritten = history.folders(BATTING.name)
+    assert kept == last_season and rewritten.endswith("season_id=2026")
+
+
 def test_a_loaded_table_becomes_a_history_with_its_first_refresh(spark, warehouse):
     feeds = feeds_of(spark, player_feed=[batter(1, 3)])
     loaded = load_tables(feeds, warehouse, [BATTING], replace(OPTIONS, season=2025))
