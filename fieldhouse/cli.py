@@ -214,7 +214,7 @@ _OPTIONS = {
     "stream": {"choices": ["batting", "rosters", "matchups", "deliveries"]},
     "every": {"help": "keep running at an interval such as '1 minute'; default: stop when done"},
     "files-per-batch": {"type": int, "help": "most files per batch and feed"},
-    "name": {"choices": sorted(_REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(_REPORTS), "metavar": "NAME", "help": "one of those listed below"},
     "selection": {"type": json.loads, "help": "JSON with the fields of a Selection"},
     "output": {"help": "write the whole result to this new folder instead of showing its start"},
 }
@@ -260,9 +260,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    catalogue = "\n".join(f"{name}\n    {report.__doc__}" for name, report in _REPORTS.items())
     for run, (required, optional) in _COMMANDS.items():
         name = run.__name__.strip("_").replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=catalogue if run is _report else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for option in required.split():
             command.add_argument(f"--{option}", required=True, **_OPTIONS[option])

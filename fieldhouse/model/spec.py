@@ -88,6 +88,11 @@ class Table:
         """The one column that identifies a stored row and that foreign keys point at."""
         return SURROGATE_ID if self.surrogate_id else self.key[0]
 
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """The natural key, and the second unique column if there is one."""
+        return [self.key, (self.also_unique,)] if self.also_unique else [self.key]
+
     @property
     def surrogate_links(self) -> list[ForeignKey]:
         """The foreign keys that hold a parent's surrogate id, which no document can name."""

@@ -36,7 +36,7 @@ def resolve_conflicts(
     `arrival` orders the rows and is unique. A key with a null in it never conflicts. Rows for
     which `exempt` holds pass through and displace nobody.
     """
-    keys = [*table.key, table.also_unique] if table.also_unique else list(table.key)
+    keys = [name for key in table.unique_keys for name in key]
     nulls = [f"{quoted(name)} IS NULL" for name in keys]
     apart = f"{exempt} OR {(' AND ' if table.also_unique else ' OR ').join(nulls)}"
     order = [F.desc(name) for name in arrival] if table.last_wins else arrival

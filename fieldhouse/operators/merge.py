@@ -31,8 +31,7 @@ def insertable(
     stored: DataFrame, offered: DataFrame, table: Table, arrival: Sequence[str]
 ) -> DataFrame:
     """The offered rows that collide neither with a stored row nor with an earlier insert."""
-    unique_keys = [list(table.key), *([[table.also_unique]] if table.also_unique else [])]
-    for key in unique_keys:
+    for key in table.unique_keys:
         offered = lookup(offered, stored.select(*key), key, "left_anti")
     return resolve_conflicts(offered, table, arrival)
 

@@ -37,7 +37,7 @@ _checkpoint_lock = threading.Lock()
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. What is given here or to spark-submit beats the tuning above."""
+    """Start or reuse a session. SQL settings given here or to spark-submit take precedence."""
     builder = SparkSession.builder.appName("fieldhouse")
     if master:
         builder = builder.master(master)

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,7 +90,7 @@ class Database(Mapping[str, DataFrame]):
             return
         declared = literal_rows(self.spark, [], table.ddl)
         chosen = declared.selectExpr(*map(quoted, columns or table.stored_columns))
-        self._write(table.name, nested_as_json(chosen), "errorifexists", DEFAULT_BATCH_SIZE)
+        self.create_from(table.name, chosen, table.key)
         index, keys = _identifier(f"{table.name}_key"), ", ".join(map(_identifier, table.key))
         self.execute(f"CREATE UNIQUE INDEX {index} ON {_identifier(table.name)} ({keys})")
 
@@ -108,7 +109,8 @@ class Database(Mapping[str, DataFrame]):
             added = rows.count() if added is None else added
             try:
                 if added:
-                    self._write(name, rows.sortWithinPartitions(*key), "append", batch_size)
+                    in_key_order = rows.sortWithinPartitions(*key)
+                    self._write(name, in_key_order, "append", batchsize=str(batch_size))
                 break
             except Py4JJavaError:
                 if attempt == _WRITE_ATTEMPTS:
@@ -116,18 +118,41 @@ class Database(Mapping[str, DataFrame]):
                 log.warning("Writing to %s failed; trying again with the rows still missing", name)
         return added
 
-    def replace(self, name: str, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
-        """Make `rows` the whole table. Nested columns become JSON text."""
-        self._write(name, nested_as_json(rows), "overwrite", batch_size)
+    def create_from(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
+        """Create a table that holds `rows`. Nested columns become JSON text.
+
+        Text in `key` gets a bounded type, since some databases cannot index their unbounded one.
+        """
+        texts = (column for column, kind in rows.dtypes if column in key and kind == "string")
+        bounded = ", ".join(f"{quoted(column)} VARCHAR(255)" for column in texts)
+        options = {"createTableColumnTypes": bounded} if bounded else {}
+        self._write(name, nested_as_json(rows), "errorifexists", **options)
+
+    def declare_keys(self, table: Table) -> None:
+        """Add a filled table's unique keys, and its foreign keys to the parents that exist."""
+        alter = f"ALTER TABLE {_identifier(table.name)} ADD"
+        for key in dict.fromkeys([(table.row_id,), *table.unique_keys]):
+            self.execute(f"{alter} UNIQUE ({', '.join(map(_identifier, key))})")
+        for link in table.foreign_keys:
+            if link.parent.name in self:
+                parent = f"{_identifier(link.parent.name)} ({_identifier(link.parent.row_id)})"
+                self.execute(
+                    f"{alter} FOREIGN KEY ({_identifier(link.column)}) REFERENCES {parent}"
+                )
+
+    def drop(self, name: str) -> None:
+        """Drop a table if it exists."""
+        if name in self:
+            self.execute(f"DROP TABLE {_identifier(name)}")
 
     def execute(self, statement: str) -> None:
         """Run one statement that returns no rows."""
         with self._connect() as connection:
             connection.createStatement().executeUpdate(statement)
 
-    def _write(self, name: str, rows: DataFrame, mode: str, batch_size: int) -> None:
-        tuning = {"batchsize": str(batch_size), "numPartitions": str(self._connections)}
-        rows.write.jdbc(self._url, _identifier(name), mode, {**self._properties, **tuning})
+    def _write(self, name: str, rows: DataFrame, mode: str, **options: str) -> None:
+        properties = {**self._properties, "numPartitions": str(self._connections), **options}
+        rows.write.jdbc(self._url, _identifier(name), mode, properties)
 
     def _column_types(self, name: str) -> dict[str, str]:
         """Each quoted column name, in catalog order, and its JDBC type."""
@@ -174,7 +199,7 @@ class Database(Mapping[str, DataFrame]):
         return [f"{column} IS NULL OR {column} <= {cuts[0]}", *inner, f"{column} > {cuts[-1]}"]
 
     @contextmanager
-    def _connect(self) -> Iterator:
+    def _connect(self) -> Iterator[JavaObject]:
         """A connection made the way Spark's own tasks make theirs, so that `--jars` applies."""
         jvm = self.spark._jvm
         settings = {**self._properties, "url": self._url, "dbtable": "none"}
@@ -186,7 +211,7 @@ class Database(Mapping[str, DataFrame]):
             yield connection
 
     @staticmethod
-    def _fetch(results, columns: Sequence[str | int]) -> list[tuple]:
+    def _fetch(results: JavaObject, columns: Sequence[str | int]) -> list[tuple]:
         rows = []
         while results.next():
             rows.append(tuple(results.getObject(column) for column in columns))

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from fieldhouse.errors import MissingTableError
 from fieldhouse.model.spec import Table
-from fieldhouse.model.tables import PLAYERS, POSITION_SUMMARY
+from fieldhouse.model.tables import PLAYERS, POSITION_SUMMARY, VALUATIONS
 from fieldhouse.operators.export_types import nested_as_json
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.plans.export import export_tables
@@ -52,10 +52,10 @@ def test_values_survive_the_database_and_held_keys_are_skipped(spark, database):
 
 
 def test_a_write_that_collides_with_its_own_lost_attempt_completes(spark, database, monkeypatch):
-    def write_after_a_lost_attempt(*arguments):
+    def write_after_a_lost_attempt(*arguments, **options):
         monkeypatch.undo()
         database.execute('INSERT INTO "numbers" VALUES (3)')
-        database._write(*arguments)
+        database._write(*arguments, **options)
 
     database.ensure_table(Table("numbers", fields=(), key=("id",), audit_columns=()))
     monkeypatch.setattr(database, "_write", write_after_a_lost_attempt)
@@ -65,7 +65,7 @@ def test_a_write_that_collides_with_its_own_lost_attempt_completes(spark, databa
 
 def test_a_divided_scan_reads_every_row_once_and_shares_the_work(spark, database):
     ids = [*range(-100, 100), *range(2**62, 2**62 + 200), None, None]
-    database.replace("ids", literal_rows(spark, [(value,) for value in ids], "id bigint"))
+    database.create_from("ids", literal_rows(spark, [(value,) for value in ids], "id bigint"))
     scanned = database["ids"].selectExpr("id", "spark_partition_id() AS task").collect()
     assert sorted((row.id for row in scanned), key=str) == sorted(ids, key=str)
     assert max(sum(row.task == task for row in scanned) for task in range(4)) <= 102
@@ -81,10 +81,16 @@ def test_a_table_is_exported_by_its_name_alone(database, warehouse):
 
 
 def test_a_database_can_be_the_replica(spark, url, database):
+    scenario = {"id": 1, "valuation_type": "current"}
+    valuation = scenario | {"player_id": PLAYER["id_espn"], "primary_position": "C"}
+    prices = scenario | {"position": "C", "budget_K/9": 0.1}
     primary = {
         "players": table_rows(spark, PLAYERS, [PLAYER]),
-        "position_summary": table_rows(spark, POSITION_SUMMARY, [{"budget_K/9": 0.1}]),
+        "player_valuations": table_rows(spark, VALUATIONS, [valuation]),
+        "position_summary": table_rows(spark, POSITION_SUMMARY, [prices]),
     }
     replicate(spark, primary, url)
     replicate(spark, primary, url)
     assert {name: rows.count() for name, rows in database.items()} == dict.fromkeys(primary, 1)
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.execute('INSERT INTO "player_valuations" ("id", "player_id") VALUES (2, 7)')
