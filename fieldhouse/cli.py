@@ -63,7 +63,8 @@ def _load(spark: SparkSession, args: Args) -> None:
         chosen = [table for table in tables.DATA_TABLES if table.name in args.tables]
         load_tables(_open_feeds(spark, args), warehouse, chosen, options)
     else:
-        _show(load_dataset(_open_feeds(spark, args), warehouse, options)[tables.LOAD_REPORT])
+        loaded = load_dataset(_open_feeds(spark, args), warehouse, options)
+        _show(loaded[tables.LOAD_REPORT].orderBy("table_name"))
 
 
 def _reset(spark: SparkSession, args: Args) -> None:
@@ -74,7 +75,7 @@ def _reset(spark: SparkSession, args: Args) -> None:
 
 def _merge(spark: SparkSession, args: Args) -> None:
     """Insert new rows into one table, upsert it, or replace one of its seasons."""
-    table, options = tables.TABLES_BY_NAME[args.table], LoadOptions(args.season)
+    table, options = tables.TABLES_BY_NAME[args.table], _load_options(spark, args)
     _MERGES[args.mode](_open_feeds(spark, args), Warehouse(spark, args.warehouse), table, options)
 
 
@@ -223,7 +224,7 @@ _INPUT = "feeds landing priced-league season"
 _COMMANDS: dict[Callable[[SparkSession, Args], None], tuple[str, str]] = {
     _load: ("warehouse", f"{_INPUT} strict gate tables"),
     _reset: ("warehouse", ""),
-    _merge: ("warehouse table mode", _INPUT),
+    _merge: ("warehouse table mode", f"{_INPUT} strict gate"),
     _delete: ("warehouse requests", ""),
     _export: ("source export", "tables"),
     _publish: ("export store warehouse", "key-prefix tables"),

@@ -58,7 +58,9 @@ def sealed(checked: DataFrame) -> DataFrame:
 def violation(column: str, rule: str, value: str, when: str) -> str:
     """One entry for `violation_list`, which is null unless `when` holds."""
     entry = {
-        "column_name": literal(column), "rule_name": literal(rule), "value": f"string({value})"
+        "column_name": literal(column),
+        "rule_name": literal(rule),
+        "value": f"string({value})",
     }
     return f"IF({when}, {struct_of(entry)}, NULL)"
 

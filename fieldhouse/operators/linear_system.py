@@ -23,14 +23,14 @@ def solve(terms: DataFrame, tolerance: float, task_limit: int = TASK_TERM_LIMIT)
     inside tasks. Larger groups are iterated on across the cluster.
     """
     terms = materialize(terms)
+    # The diagonal is included, so that an equation on its own also gets a group.
     links = terms.where("equation <= unknown").selectExpr("equation AS a", "unknown AS b")
     groups = connected_components(links).toDF("equation", "component")
     terms = materialize(lookup(terms, groups, "equation"))
     large = materialize(terms.groupBy("component").count().where(f"count > {task_limit}"))
 
-    bundles = max(
-        terms.count() // task_limit + 1, terms.sparkSession.sparkContext.defaultParallelism
-    )
+    cores = terms.sparkSession.sparkContext.defaultParallelism
+    bundles = max(terms.count() // task_limit + 1, cores)
     small = lookup(terms, large, "component", "left_anti")
     small = small.withColumn("bundle", F.expr(f"pmod(xxhash64(component), {bundles})"))
     solution = _solve_bundles(small, tolerance)

@@ -16,7 +16,7 @@ from fieldhouse.operators.conform import IS_GOOD, VIOLATIONS, violation
 from fieldhouse.operators.joins import lookup
 from fieldhouse.plans import quarantine
 from fieldhouse.plans.derive import Derivation
-from fieldhouse.plans.load import LoadOptions
+from fieldhouse.plans.load import LoadOptions, validate_feeds
 from fieldhouse.session import concurrent_jobs, materialize
 from fieldhouse.shredding.documents import LOAD_ORDER
 from fieldhouse.sources.feeds import Feeds
@@ -91,14 +91,12 @@ def _merging(
     generated = {link.column for link in table.surrogate_links}
     if any(name in generated or not table.field(name).required for name in table.key):
         raise ConfigurationError(f"{table.name} has no stable key and can only be loaded whole")
-    with (
-        Derivation(feeds, [table], options.season).cached() as derivation,
-        warehouse.transaction() as transaction,
-        concurrent_jobs(warehouse.spark) as submit,
-    ):
-        rejections = quarantine.all_rejections(derivation).hint("rebalance")
-        submit(transaction.append, QUARANTINE, rejections, f"{table.name} merge")
-        yield transaction, derivation
+    with Derivation(feeds, [table], options.season).cached() as derivation:
+        validate_feeds(feeds, derivation, warehouse, options)
+        with warehouse.transaction() as transaction, concurrent_jobs(warehouse.spark) as submit:
+            rejections = quarantine.all_rejections(derivation).hint("rebalance")
+            submit(transaction.append, QUARANTINE, rejections, f"{table.name} merge")
+            yield transaction, derivation
 
 
 def _held_by_another(offered: DataFrame, merged: DataFrame, table: Table) -> DataFrame:

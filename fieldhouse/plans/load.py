@@ -65,7 +65,7 @@ def load_dataset(feeds: Feeds, warehouse: Warehouse, options: LoadOptions) -> Sn
     """
     derivation = Derivation(feeds, DATA_TABLES, options.season, DRIFT_SECTIONS)
     with derivation.cached():
-        _validate(feeds, derivation, warehouse, options)
+        validate_feeds(feeds, derivation, warehouse, options)
         with warehouse.transaction() as transaction:
             reset_tables(transaction)
             with concurrent_jobs(warehouse.spark) as submit:
@@ -82,7 +82,7 @@ def load_tables(
     """Replace some tables in one commit and leave the others. Foreign keys are not enforced."""
     derivation = Derivation(feeds, tables, options.season)
     with derivation.cached():
-        _validate(feeds, derivation, warehouse, options)
+        validate_feeds(feeds, derivation, warehouse, options)
         with warehouse.transaction() as transaction:
             _store_tables(transaction, derivation, options, False)
     return warehouse.snapshot()
@@ -103,9 +103,10 @@ def reset_tables(transaction: Transaction) -> None:
     transaction.notes.pop(PROGRESS_NOTE, None)
 
 
-def _validate(
+def validate_feeds(
     feeds: Feeds, derivation: Derivation, warehouse: Warehouse, options: LoadOptions
 ) -> None:
+    """Apply the schema gate and, if strict, fail on bad input after quarantining it."""
     needed = {
         table.name: [name for name in derivation.shredded(table).columns if name not in LINEAGE]
         for table in derivation.tables

@@ -3,22 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse.model.tables import BATTING
-from fieldhouse.operators.conflicts import keep_first
 from fieldhouse.operators.conform import IS_GOOD, VIOLATIONS
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.sources.warehouse import Transaction, Warehouse
-from fieldhouse.streaming.live import LiveTable, follow, screened
+from fieldhouse.streaming.live import LiveTable, follow, newest_per, screened
 
-
-def _newest(lines: DataFrame) -> DataFrame:
-    return keep_first(lines, BATTING.key, [F.desc("fetched_at"), F.desc("delivery_id")])
-
-
-LIVE_BATTING = LiveTable("live_batting", _newest)
+LIVE_BATTING = LiveTable("live_batting", newest_per(BATTING.key))
 
 
 def follow_batting(

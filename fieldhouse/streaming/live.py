@@ -6,15 +6,17 @@ store. The state lives in the warehouse tables instead, where it can also be que
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse.model.spec import Table
 from fieldhouse.model.tables import QUARANTINE
+from fieldhouse.operators.conflicts import keep_first
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.plans.quarantine import all_rejections
 from fieldhouse.session import concurrent_jobs
@@ -59,6 +61,15 @@ class LiveTable:
 _LIVE_QUARANTINE = LiveTable(QUARANTINE, lambda rows: rows.hint("rebalance"))
 
 
+def newest_per(key: Sequence[str], *tie_breakers: str) -> Callable[[DataFrame], DataFrame]:
+    """A `merge` under which the row fetched last wins, or else the one delivered last."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return keep_first(rows, key, [F.desc("fetched_at"), F.desc("delivery_id"), *tie_breakers])
+
+    return merge
+
+
 def follow(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -7,25 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse.model.tables import MATCHUPS
-from fieldhouse.operators.conflicts import keep_first
 from fieldhouse.operators.conform import IS_GOOD, VIOLATIONS
 from fieldhouse.operators.joins import lookup
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.reports.common import matchup_sides
 from fieldhouse.session import materialize
 from fieldhouse.sources.warehouse import Transaction, Warehouse
-from fieldhouse.streaming.live import LiveTable, follow, screened
+from fieldhouse.streaming.live import LiveTable, follow, newest_per, screened
 
 _TEAM = ["league_id", "season_id", "team_id"]
 _OUTCOMES = ("won", "lost", "undecided", "byes")
 _OUTCOME = """CASE WHEN is_bye_week THEN 'byes' WHEN winner_id IS NULL THEN 'undecided'
     WHEN winner_id = team_id THEN 'won' ELSE 'lost' END"""
-
-
-def _newest(matchups: DataFrame) -> DataFrame:
-    return keep_first(
-        matchups, MATCHUPS.key, [F.desc("fetched_at"), F.desc("delivery_id"), "place"]
-    )
+_newest = newest_per(MATCHUPS.key, "place")
 
 
 def _net_records(changes: DataFrame) -> DataFrame:

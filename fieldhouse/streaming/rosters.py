@@ -3,26 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse.model.tables import ROSTER_SLOTS
-from fieldhouse.operators.conflicts import keep_first
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.reports.rosters import TEAM_SEASON, lineups, snapshots
 from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
-from fieldhouse.streaming.live import LiveTable, follow, screened
+from fieldhouse.streaming.live import LiveTable, follow, newest_per, screened
 
 _SLOT_COLUMNS = [name for name in ROSTER_SLOTS.columns if name not in (*TEAM_SEASON, "league_id")]
 
-
-def _newest(rosters: DataFrame) -> DataFrame:
-    return keep_first(rosters, TEAM_SEASON, [F.desc("fetched_at"), F.desc("delivery_id")])
-
-
 # A team's slots are one value, so they change together, and an empty roster still has a row that
 # holds off older files.
-LIVE_ROSTERS = LiveTable("live_rosters", _newest)
+LIVE_ROSTERS = LiveTable("live_rosters", newest_per(TEAM_SEASON))
 
 
 def follow_rosters(

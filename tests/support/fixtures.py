@@ -18,6 +18,9 @@ from tests.support.awkward import TABLES, write_with_awkward_rows
 from tests.support.compare import local_path
 from tests.support.plain_load import PlainLoad
 
+# The jobs here are too short for the JVM's optimizing compiler to pay off.
+SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 def sample_folder(scale=None):
     return Path(os.environ["TEST_DATA_DIR"]) / (scale or os.environ.get("TEST_SCALE", "sf0.01"))
@@ -38,8 +41,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # The jobs here are too short for the JVM's optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": SHORT_JOB_OPTIONS,
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),

@@ -140,6 +140,8 @@ def test_a_strict_load_writes_the_quarantine_and_no_table(spark, warehouse):
     feeds = feeds_of(spark, player_feed=[batter(1, 3), {"id_espn": 2}, "{"])
     with pytest.raises(RejectedInputError, match="2 documents and rows"):
         load_tables(feeds, warehouse, [PLAYERS], replace(OPTIONS, strict=True))
+    with pytest.raises(RejectedInputError):
+        incremental.upsert_rows(feeds, warehouse, PLAYERS, replace(OPTIONS, strict=True))
     assert list(warehouse.snapshot()) == [QUARANTINE]
 
 
