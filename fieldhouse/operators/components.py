@@ -2,37 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.operators.joins import lookup
-from fieldhouse.session import materialize, write_down
-
-TASK_EDGE_LIMIT = 500_000
+from fieldhouse.session import write_down
 
 
-def connected_components(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` named in the edges `(a, b)` to a `component`, which is one of its nodes.
 
-    In every pass each node merges into the neighbour with the lowest hash. That shrinks any
-    graph by a constant share, so even one long chain takes a logarithmic number of passes, and
-    a hub costs only a pre-aggregated minimum. Once at most `task_limit` edges remain, one task
-    joins up the rest.
+    In every pass each node merges into the neighbour with the lowest hash, until no edge is left.
+    That shrinks any graph by a constant share, so even one long chain takes a logarithmic number
+    of passes, and a hub costs only a pre-aggregated minimum. Each hash serves two passes in a
+    row, which is enough for a star of any size to fall into its lowest node.
     """
-    edges = materialize(edges.select("a", "b"))
-    merges = []
-    for salt in count():
-        merged = materialize(_merge_into_neighbour(edges, salt))
-        merges.append(merged)
-        edges = write_down(_remaining_edges(edges, merged))
-        if edges.count() <= task_limit:
-            break
+    edges = write_down(edges.select("a", "b"))
+    merges: list[DataFrame] = []
+    while not merges or not edges.isEmpty():
+        merges.append(write_down(_merge_into_neighbour(edges, salt=len(merges) // 2)))
+        edges = write_down(_remaining_edges(edges, merges[-1]))
 
-    labels = _label_remainder(edges)
+    labels = merges.pop().toDF("node", "component")
     for merged in reversed(merges):
         labels = lookup(merged, labels.withColumnRenamed("node", "target"), "target", "left")
         labels = labels.selectExpr("node", "coalesce(component, target) AS component")
@@ -56,25 +47,3 @@ def _remaining_edges(edges: DataFrame, merged: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict = {}
-
-        def root(node: object) -> object:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        schema = None
-        for batch in batches:
-            schema = batch.schema
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                lower, higher = sorted((root(a), root(b)))
-                parent[higher] = lower
-        if parent:
-            yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=schema)
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.schema).toDF("node", "component")

@@ -77,19 +77,16 @@ def _losers(rows: DataFrame, task_limit: int) -> DataFrame:
 
 
 def _chain_survivors(chained: DataFrame, task_limit: int) -> DataFrame:
-    """Settle chained rows in order of arrival, with at most `task_limit` of them at a time.
+    """Settle chained rows in order of arrival, at most `task_limit` of one chain at a time.
 
     Chains do not affect each other, so they are settled side by side. An overlong chain is
     taken from its earliest rows onwards, whose fate no later row can change.
     """
-    size = chained.count()
-    if size == 0:
+    if chained.isEmpty():
         return chained
-    if size <= task_limit:
-        return _take_in_order(chained.selectExpr("*", "'' AS chain"))
 
     links = chained.selectExpr("claims[0] AS a", "element_at(claims, -1) AS b")
-    chains = connected_components(links, task_limit).toDF("node", "chain")
+    chains = connected_components(links).toDF("node", "chain")
     pending = materialize(lookup(chained.selectExpr("*", "claims[0] AS node"), chains, "node"))
     settled = []
     while not pending.isEmpty():

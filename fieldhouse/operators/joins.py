@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     types = dict(rows.dtypes)
     ours = [quoted(name) for name in keys]
-    theirs = [f"_key{index}" for index in range(len(keys))]
+    taken = {name.lower() for name in (*rows.columns, *other.columns)}
+    free = (alias for index in count() if (alias := f"_key{index}") not in taken)
+    theirs = list(islice(free, len(keys)))
     other = other.selectExpr(
         *(
             f"CAST({quoted(name)} AS {types[name]}) AS {alias}"

@@ -96,13 +96,13 @@ def rank_within(rows: DataFrame, group: Sequence[str], value: str, name: str) ->
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Keys, limit: int, name: str = "place"
 ) -> DataFrame:
-    """The first `limit` rows of each group, numbered from 1 in `name`."""
+    """The first `limit` rows of each group, numbered from 1 in the int column `name`."""
     if limit <= _MAP_SIDE_LIMIT:
         window = Window.partitionBy(*group).orderBy(*order)
         numbered = rows.withColumn(name, F.row_number().over(window))
     else:
         numbered = number_within(rows, group, order, name)
-    return numbered.where(f"{name} <= {limit}")
+    return numbered.where(f"{name} <= {limit}").withColumn(name, F.col(name).cast("int"))
 
 
 def top_rows(rows: DataFrame, order: Keys, limit: int, name: str = "place") -> DataFrame:

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import io
+import re
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, as_completed, wait
 from contextlib import contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse.errors import ConfigurationError
+from fieldhouse.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Results do not depend on any of these settings; they only make the jobs faster and tidier.
 _START_UP_SETTINGS = {
@@ -32,6 +39,8 @@ _TUNING = {
 }
 
 _checkpoint_lock = threading.Lock()
+_shipping_lock = threading.Lock()
+_supplied_applications: set[str] = set()
 
 
 def create_session(
@@ -48,16 +57,21 @@ def create_session(
     return spark
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the submitting JVM, and so see its memory and its disk."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session that runs in one process may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     with _checkpoint_lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and not context.master.startswith("local"):
+            if not folder and not runs_in_one_process(spark):
                 raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder on shared storage")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fieldhouse-"))
         return context.getCheckpointDir()
@@ -85,6 +99,44 @@ def write_down(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in tasks, whether or not the executors have it installed."""
+    context = spark.sparkContext
+    with _shipping_lock:
+        if context.applicationId in _supplied_applications:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as bundle:
+            for name, module in _modules(resources.files(__package__), __package__):
+                bundle.writestr(name, module.read_bytes())
+        folder, name = Folder(spark, shared_folder(spark)), f"code-{uuid.uuid4().hex[:12]}.zip"
+        folder.create_bytes(name, archive.getvalue())
+        context.addPyFile(folder.child(name))
+        _supplied_applications.add(context.applicationId)
+
+
+def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees each action's shuffle files as soon as the action ends.
+
+    Otherwise they stay until a garbage collection, and a chain of jobs needs disk for them all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def concurrent_jobs(spark: SparkSession, width: int = 32) -> Iterator[Callable[..., Future]]:
     """Yield `submit(function, *args)`, which runs Spark actions side by side.

@@ -49,8 +49,8 @@ def stream_feed(
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(feed: DataFrame) -> DataFrame:
-    """Deal a feed out to all cores if it would leave most of them idle.
+def spread(feed: DataFrame, key: str = "delivery_id") -> DataFrame:
+    """Deal a feed out to all cores by its `key` if it would leave most of them idle.
 
     Documents compress so well that a few megabytes take seconds to parse. A feed of any real
     size has enough splits of its own and is not shuffled.
@@ -58,7 +58,7 @@ def spread(feed: DataFrame) -> DataFrame:
     cores = feed.sparkSession.sparkContext.defaultParallelism
     if feed.rdd.getNumPartitions() * 2 > cores:
         return feed
-    return feed.repartition(cores, "delivery_id")
+    return feed.repartition(cores, key)
 
 
 class FeedFolder(Mapping[str, DataFrame]):

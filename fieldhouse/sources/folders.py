@@ -44,11 +44,15 @@ class Folder:
             stream.close()
 
     def create_text(self, relative: str, text: str) -> bool:
+        """As `create_bytes`, in UTF-8."""
+        return self.create_bytes(relative, text.encode())
+
+    def create_bytes(self, relative: str, content: bytes) -> bool:
         """Make a small file appear complete or not at all. False if it exists already."""
         draft = f"{relative}.{uuid.uuid4().hex}.tmp"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         target = self._path(relative)

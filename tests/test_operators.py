@@ -70,12 +70,11 @@ def test_chains_too_long_for_one_task_are_settled_in_pieces(spark):
     assert_resolves_like_inserts(spark, TWO_KEYS, pairs, task_limit=12)
 
 
-@pytest.mark.parametrize("task_limit", [3, 10_000])
-def test_connected_components(spark, task_limit):
+def test_connected_components(spark):
     groups = [list(range(60)), list(range(1000, 1300)), [2000, 2001], [3000]]
     edges = [(node, node + 1) for node in range(59)] + [(1000, node) for node in groups[1]]
     frame = literal_rows(spark, [*edges, (2001, 2000), (3000, 3000)], "a bigint, b bigint")
-    labelled = grouped(collect(connected_components(frame, task_limit)), "component")
+    labelled = grouped(collect(connected_components(frame)), "component")
     assert sorted(sorted(row["node"] for row in rows) for rows in labelled.values()) == groups
 
 
