@@ -145,7 +145,7 @@ def _covers(rule: Sequence[Condition], features: np.ndarray) -> np.ndarray:
 def _grow(features: np.ndarray, bad: np.ndarray) -> Rule:
     """Add the most informative condition until only bad examples are covered."""
     rule: list[Condition] = []
-    while not bad.all() and (condition := _best_condition(features, bad)):
+    while bad.any() and not bad.all() and (condition := _best_condition(features, bad)):
         rule.append(condition)
         covered = condition.holds(features)
         features, bad = features[covered], bad[covered]
