@@ -99,6 +99,17 @@ def write_down(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def written_for_a_while(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `write_down`, for a large table that nothing reads after the block. It is then removed."""
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "interim"))
+    try:
+        rows.write.parquet(folder.uri)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    finally:
+        folder.discard("")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks, whether or not the executors have it installed."""
     context = spark.sparkContext
