@@ -36,6 +36,7 @@ from fieldhouse.llm.ngrams import (
     END,
     Tokens,
     count_ngrams,
+    mailing_order,
     packets,
     symbol_names,
     symbols_of,
@@ -43,7 +44,13 @@ from fieldhouse.llm.ngrams import (
 )
 from fieldhouse.llm.texts import blocks, run_starts, unused_name
 from fieldhouse.operators.joins import lookup
-from fieldhouse.session import scratch_folder, ship_package, short_lived_shuffles, write_down
+from fieldhouse.session import (
+    scratch_folder,
+    ship_package,
+    short_lived_shuffles,
+    write_down,
+    written_for_a_while,
+)
 from fieldhouse.sources.folders import Folder
 from fieldhouse.sources.transfer import create_file
 
@@ -116,8 +123,8 @@ def fit_language_model(
     if home.exists(_DESCRIPTION):
         raise ConfigurationError(f"{home.uri} holds a model already")
 
-    with short_lived_shuffles(spark):
-        counts = write_down(count_ngrams(documents.select(text).toDF("text"), order, discount))
+    counted = count_ngrams(documents.select(text).toDF("text"), order, discount)
+    with short_lived_shuffles(spark), written_for_a_while(counted) as counts:
         ngrams, tokens, distinct = counts.selectExpr(
             "count(*)", "coalesce(sum(IF(word IS NULL, 0, count)), 0)", "count(word)"
         ).first()
@@ -135,7 +142,7 @@ def fit_language_model(
                 file.write(_encode_shard(entries.filter(pc.field("s0").is_valid()), model).data)
             return pa.table({"shard": [key[0]]})
 
-        entries = _deal_out(_trie_entries(counts, names, discount), busy, shards)
+        entries = _deal_out(_discount_pairs(counts, discount).fillna(ABSENT, names), busy, shards)
         every_shard = spark.range(shards, numPartitions=1).selectExpr("int(id) AS shard")
         entries = entries.unionByName(every_shard, allowMissingColumns=True)
         write_down(entries.groupBy("shard").applyInArrow(write_shard, "shard int"))
@@ -185,29 +192,27 @@ def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text")
     return lookup(documents.withColumn(key, digest).drop(*_SUMS), scores, key, "left").drop(key)
 
 
-def _trie_entries(counts: DataFrame, names: list[str], discount: float) -> DataFrame:
-    """All that the trie's nodes are made from, as rows with their symbols and one of these:
+def _discount_pairs(counts: DataFrame, discount: float) -> DataFrame:
+    """Complete the rows of `count_ngrams`: shares for the pairs, and backoffs for single tokens.
 
-    - a token's `word` and `count`;
-    - a longer n-gram's discounted `share` of its context, and `escape`, that context's backoff;
-    - an n-gram's own `backoff` as a context. Backoffs are logarithms.
+    One word may be the context of very many pairs, so this is an aggregate and a join.
     """
-    own, context = names[:-1], names[1:]
-    longer = counts.where("word IS NULL").selectExpr(*names, f"count - {discount}D AS kept")
+    is_pair = "word IS NULL AND count IS NOT NULL"
+    pairs = counts.where(is_pair).selectExpr("s0", "s1", "backoff", f"count - {discount}D AS kept")
     contexts = write_down(
-        longer.selectExpr(*context, "kept", "0L AS total")
-        .union(counts.where(f"{names[-1]} = {ABSENT}").selectExpr(*own, "0D", "count"))
-        .groupBy(*context)
+        pairs.selectExpr("s1", "kept", "0L AS total")
+        .union(counts.where("word IS NOT NULL").selectExpr("s0", "0D", "count"))
+        .groupBy("s1")
         .agg(F.sum("total").alias("total"), F.sum("kept").alias("all_kept"))
         .where("all_kept > 0")
-        .selectExpr(*context, "total", "float(log10(1 - all_kept / total)) AS backoff")
+        .selectExpr("s1", "total", "float(log10(1 - all_kept / total)) AS escape")
     )
-    shares = lookup(longer, contexts, context).selectExpr(
-        *names, "float(kept / total) AS share", "backoff AS escape"
+    shares = lookup(pairs, contexts, "s1").selectExpr(
+        "s0", "s1", "backoff", "float(kept / total) AS share", "escape"
     )
-    backoffs = contexts.select(*context, F.lit(ABSENT), "backoff").toDF(*names, "backoff")
+    backoffs = contexts.selectExpr("s1 AS s0", "escape AS backoff")
     return (
-        counts.where("word IS NOT NULL")
+        counts.where(f"NOT ({is_pair})")
         .unionByName(shares, allowMissingColumns=True)
         .unionByName(backoffs, allowMissingColumns=True)
     )
@@ -275,15 +280,19 @@ class _Shard:
 def _query_packets(block: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
     """Per shard: its tokens in runs, their contexts, and for each the text that asks."""
     tokens = Tokens.of(block["text"], model.order)
-    shards, tokens = tokens.sorted_for(model.shards_of(*tokens.symbols[:2]))
-    starts = np.flatnonzero(run_starts(shards, tokens.codes))
+    shards = model.shards_of(*tokens.symbols[:2])
+    order = mailing_order(shards, tokens.symbols)
+    shards, codes = shards[order], tokens.codes[order]
+    starts = np.flatnonzero(run_starts(shards, codes))
     repeats = np.diff(starts, append=len(shards)).astype(np.int32)
-    runs = {"words": tokens.words[tokens.codes[starts]], "repeats": repeats}
+    runs = {"words": tokens.words[codes[starts]], "repeats": repeats}
 
-    visit_of, visits = pd.factorize(shards * len(block) + tokens.owners)
+    calls = shards * len(block) + tokens.owners[order]
+    visit_of, visits = pd.factorize(calls, size_hint=len(block))
     visited, visitors = np.divmod(visits, len(block))
     ranks = np.arange(len(visits)) - np.searchsorted(visited, visited)
-    queries = dict(zip(symbol_names(model.order)[1:], tokens.symbols[1:], strict=True))
+    contexts = zip(symbol_names(model.order)[1:], tokens.symbols[1:], strict=True)
+    queries = {name: column[order] for name, column in contexts}
     queries["askers"] = ranks.astype(np.int16)[visit_of]
     texts = {"digests": block["digest"].take(visitors)}
     return packets((shards[starts], runs), (shards, queries), (visited, texts))

@@ -19,14 +19,18 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
 from fieldhouse.llm.texts import Words, as_bytes, blocks, run_starts
 from fieldhouse.session import ship_package
 
 END, ABSENT = 0, -1
+_SYMBOL_BITS = 31
 # One task at a time counts the n-grams of about so much text.
 _BUCKET_BYTES = 6 << 20
+_STATISTICS = [("word", pa.int64()), ("count", pa.int64())]
+_STATISTICS += [(name, pa.float32()) for name in ("share", "escape", "backoff")]
 
 
 def symbol_names(order: int) -> list[str]:
@@ -41,7 +45,10 @@ def symbols_of(words: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tokens:
-    """A block's tokens as `codes` into the hashes `words`, with the n-gram that each one ends."""
+    """A block's tokens as `codes` into the hashes `words`, with the n-gram that each one ends.
+
+    The texts form a ring, so symbols beyond an `END` belong to the text before.
+    """
 
     words: np.ndarray
     codes: np.ndarray
@@ -54,22 +61,26 @@ class Tokens:
         split = Words.of(pc.ascii_lower(texts.fill_null("")))
         hashes = np.fromiter(map(xxh64_intdigest, as_bytes(split.vocabulary)), np.uint64)
         words = np.append(np.maximum((hashes >> np.uint64(1)).astype(np.int64), 1 << 32), END)
-        codes = np.full(len(split.codes) + len(texts), len(hashes))
+        codes = np.full(len(split.codes) + len(texts), len(hashes), np.int32)
         codes[np.arange(len(split.codes)) + split.owners] = split.codes
         sizes = np.bincount(split.owners, minlength=len(texts)) + 1
-        symbols = [symbols_of(words)[codes]]
-        symbols.append(np.roll(symbols[0], 1))
-        while len(symbols) < order:
-            symbols.append(np.where(symbols[1] == END, END, np.roll(symbols[-1], 1)))
-        return cls(words, codes, np.repeat(np.arange(len(texts)), sizes), symbols)
+        stream = symbols_of(words)[codes]
+        symbols = [np.roll(stream, age) for age in range(order)]
+        return cls(words, codes, np.repeat(np.arange(len(texts), dtype=np.int32), sizes), symbols)
+
+
+def mailing_order(destinations: np.ndarray, symbols: Sequence[np.ndarray]) -> np.ndarray:
+    """Positions in order of destination, and then of as many bits of each symbol as fit in a key.
 
-    def sorted_for(self, destinations: np.ndarray) -> tuple[np.ndarray, Tokens]:
-        """Both in order of destination, with equal tokens and mostly equal n-grams adjacent."""
-        order = np.argsort((self.codes << 31 | self.symbols[1]) << 9 | self.symbols[-1] & 511)
-        narrow = destinations.astype(np.min_scalar_type(destinations.max()))
-        order = order[np.argsort(narrow[order], kind="stable")]
-        codes, owners, *symbols = (each[order] for each in (self.codes, self.owners, *self.symbols))
-        return destinations[order], Tokens(self.words, codes, owners, symbols)
+    That brings nearly all equal n-grams together, far faster than a full sort would.
+    """
+    position_bits = len(destinations).bit_length()
+    room = 63 - position_bits - int(destinations.max()).bit_length()
+    keys = destinations.astype(np.int64)
+    for column in symbols:
+        width = min(room if column is symbols[-1] else (room + 1) // 2, _SYMBOL_BITS)
+        keys, room = keys << width | column >> _SYMBOL_BITS - width, room - width
+    return np.sort(keys << position_bits | np.arange(len(keys))) & (1 << position_bits) - 1
 
 
 def packets(*parts: tuple[np.ndarray, Mapping[str, Sequence]]) -> pa.RecordBatch:
@@ -90,71 +101,99 @@ def unpacked(received: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     return np.asarray(pc.list_flatten(received[name]))
 
 
-def count_ngrams(texts: DataFrame, order: int, more_than: float) -> DataFrame:
-    """The `count` of every token in `text`, and of every longer n-gram seen `more_than` so often.
+def count_ngrams(texts: DataFrame, order: int, discount: float) -> DataFrame:
+    """Every token in `text`, and every longer n-gram whose count exceeds the discount.
+
+    A row has an n-gram's symbols, `ABSENT` where it is shorter than the order, and some of these:
 
-    A token's row has its hash in `word`; other rows have a null. Unused symbols are `ABSENT`. Each
-    block adds up its own n-grams first. They then meet by their last two tokens, and single tokens
-    by their hash, so a frequent word is spread over all tasks.
+    - `word`: the hash of a single token; `count`: that of a single token or of a pair;
+    - `share`: for three or more tokens, the discounted count over the context's count;
+    - `escape`: with a share, the log10 of what all n-grams of the context leave over;
+    - `backoff`: for two or more tokens, the same for the n-gram as a context itself.
+
+    Each block adds up its own n-grams first. They then meet by the two tokens before their last,
+    and single tokens by their hash, so the n-grams of a frequent word are spread over all tasks.
     """
     ship_package(texts.sparkSession)
     size = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 8)").first()[0] or 1
     buckets = math.ceil(size / _BUCKET_BYTES)
-    names = symbol_names(order)
+    sent = symbol_names(max(order, 3))
+    schema = pa.schema([*((name, pa.int32()) for name in symbol_names(order)), *_STATISTICS])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                yield _counted_packets(Tokens.of(batch["text"][block], order), buckets)
+                yield _counted_packets(Tokens.of(batch["text"][block], len(sent)), buckets)
 
     def add_up(received: pa.Table) -> pa.Table:
-        return pa.concat_tables(_add_up(received, names, more_than))
-
-    arrays = ", ".join(f"{name} array<int>" for name in ("word_counts", *names, "counts"))
-    counted = ", ".join(f"{name} int" for name in names)
+        words = unpacked(received, "words")
+        _, totals, examples = _add_equals(words, unpacked(received, "word_counts"))
+        singles = [symbols_of(words[examples])], {"word": words[examples], "count": totals}
+        symbols = [unpacked(received, name) for name in sent]
+        longer = _discount(symbols, unpacked(received, "counts"), order, discount)
+        return pa.concat_tables(_as_rows(*part, schema) for part in (singles, *longer))
+
+    arrays = ", ".join(f"{name} array<int>" for name in ("word_counts", *sent, "counts"))
     return (
         texts.select("text")
         .mapInArrow(send, f"destination int, words array<bigint>, {arrays}")
         .groupBy("destination")
-        .applyInArrow(add_up, f"{counted}, word bigint, count bigint")
+        .applyInArrow(add_up, from_arrow_schema(schema))
     )
 
 
 def _counted_packets(tokens: Tokens, buckets: int) -> pa.RecordBatch:
     homes = tokens.words % buckets
-    by_home = np.argsort(homes)
+    by_home = mailing_order(homes, [])
     word_counts = np.bincount(tokens.codes).astype(np.int32)
     singles = {"words": tokens.words[by_home], "word_counts": word_counts[by_home]}
 
-    pairs = tokens.symbols[0].astype(np.int64) * 1_000_003 + tokens.symbols[1]
-    destinations, tokens = tokens.sorted_for(pairs % buckets)
-    starts = np.flatnonzero(run_starts(*tokens.symbols))
-    names = symbol_names(len(tokens.symbols))
-    longest = {name: column[starts] for name, column in zip(names, tokens.symbols, strict=True)}
-    longest["counts"] = np.diff(starts, append=len(destinations)).astype(np.int32)
-    return packets((homes[by_home], singles), (destinations[starts], longest))
-
-
-def _add_up(received: pa.Table, names: list[str], more_than: float) -> Iterator[pa.Table]:
-    def rows(symbols: list[np.ndarray], totals: np.ndarray, words: np.ndarray | None) -> pa.Table:
-        unused = [np.full(len(totals), ABSENT, np.int32)] * (len(names) - len(symbols))
-        hashes = pa.nulls(len(totals), pa.int64()) if words is None else words
-        columns = [*symbols, *unused, hashes, totals.astype(np.int64)]
-        return pa.table(columns, [*names, "word", "count"])
-
-    labels, words = pd.factorize(unpacked(received, "words"))
-    yield rows([symbols_of(words)], np.bincount(labels, unpacked(received, "word_counts")), words)
-
-    symbols, counts = [unpacked(received, name) for name in names], unpacked(received, "counts")
-    labels = symbols[0].astype(np.int64)
-    for length in range(2, len(names) + 1):
-        labels = pd.factorize(labels << 32 | symbols[length - 1])[0]
-        totals = np.bincount(labels, counts)
-        frequent = totals > more_than
-        examples = np.empty(len(totals), np.int64)
-        examples[labels] = np.arange(len(labels))
-        kept = examples[frequent]
-        yield rows([column[kept] for column in symbols[:length]], totals[frequent], None)
-        # No n-gram is more frequent than its ending, and none reaches back beyond a text's start.
-        extend = np.flatnonzero(frequent[labels] & (symbols[length - 1] != END))
-        labels, counts, *symbols = (column[extend] for column in (labels, counts, *symbols))
+    last, *context = tokens.symbols
+    destinations = (context[0].astype(np.int64) * 1_000_003 + context[1]) % buckets
+    order = mailing_order(destinations, [*context, last])
+    symbols = [column[order] for column in tokens.symbols]
+    starts = np.flatnonzero(run_starts(*symbols))
+    names = symbol_names(len(symbols))
+    longest = {name: column[starts] for name, column in zip(names, symbols, strict=True)}
+    longest["counts"] = np.diff(starts, append=len(order)).astype(np.int32)
+    return packets((homes[by_home], singles), (destinations[order[starts]], longest))
+
+
+def _discount(
+    symbols: list[np.ndarray], counts: np.ndarray, order: int, discount: float
+) -> Iterator[tuple[list[np.ndarray], dict[str, np.ndarray]]]:
+    """Symbols and statistics of the contexts of two, three, ... tokens and of their n-grams."""
+    contexts = symbols[1].astype(np.int64)
+    for length in range(2, len(symbols)):
+        contexts, totals, examples = _add_equals(contexts << 32 | symbols[length], counts)
+        frequent = totals > discount
+        # No n-gram is more frequent than its context, and none reaches beyond its text's start.
+        live = np.flatnonzero(frequent[contexts] & (symbols[1] != END) & (length < order))
+        _, seen, grams = _add_equals(contexts[live] << 32 | symbols[0][live], counts[live])
+        grams, kept = live[grams[seen > discount]], seen[seen > discount] - discount
+        owners = contexts[grams]
+        backoffs = np.log10(1 - np.bincount(owners, kept, len(totals)) / totals)
+        if len(grams):
+            shares = {"share": kept / totals[owners], "escape": backoffs[owners]}
+            yield [column[grams] for column in symbols[: length + 1]], shares
+        own = {"backoff": backoffs[frequent]} | ({"count": totals[frequent]} if length == 2 else {})
+        yield [column[examples[frequent]] for column in symbols[1 : length + 1]], own
+        live = live[symbols[length][live] != END]
+        contexts, counts, *symbols = (column[live] for column in (contexts, counts, *symbols))
+
+
+def _add_equals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A label for each key, and for each label the sum of its counts and one of its positions."""
+    labels, distinct = pd.factorize(keys)
+    examples = np.empty(len(distinct), np.int64)
+    examples[labels] = np.arange(len(labels))
+    return labels, np.bincount(labels, counts), examples
+
+
+def _as_rows(
+    symbols: list[np.ndarray], statistics: dict[str, np.ndarray], schema: pa.Schema
+) -> pa.Table:
+    size, unused = len(symbols[0]), len(schema) - len(_STATISTICS) - len(symbols)
+    columns = [*symbols, *[np.full(size, ABSENT, np.int32)] * unused]
+    columns += [statistics.get(name, pa.nulls(size)) for name, _ in _STATISTICS]
+    return pa.table(columns, schema.names).cast(schema)

@@ -71,7 +71,7 @@ def blocks(texts: pa.Array) -> Iterator[slice]:
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 of each text."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def as_strings(texts: pa.Array) -> list[str]:
