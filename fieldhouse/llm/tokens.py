@@ -8,11 +8,13 @@ from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from fieldhouse.llm.texts import annotate, as_bytes
+from fieldhouse.llm.texts import Words, annotate, as_bytes
 
 ID_BYTES = 4
 _CACHED_WORDS = 600_000
@@ -24,12 +26,15 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORDWISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORDWISE_PRE_TOKENIZERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def with_token_ids(
@@ -45,33 +50,26 @@ def with_token_ids(
     end = _pack_ids([end_id])
 
     def encode_block(texts: pa.Array) -> dict[str, list[bytes]]:
-        encode = text_encoder(shared.value)
-        return {"ids": [encode(text) + end for text in as_bytes(texts)]}
+        return {"ids": [ids + end for ids in block_encoder(shared.value)(texts)]}
 
     return annotate(documents, text, encode_block, "ids binary")
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 to packed ids, for the JSON definition of a tokenizer."""
+def block_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
+    """A function from texts to their packed ids, for the JSON definition of a tokenizer."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return _pack_ids(encoding.ids)
-
-    if not _is_wordwise(json.loads(definition)):
-        return encode
-    words = _WordCache(encode)
-    return lambda text: b"".join(map(words.__getitem__, text.split()))
+    if _is_wordwise(json.loads(definition)):
+        return _WordCache(tokenizer).encode_block
+    return lambda texts: [_encode(tokenizer, text) for text in as_bytes(texts)]
 
 
 def _is_wordwise(settings: dict) -> bool:
     return (
         (settings["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
-        and (settings["pre_tokenizer"] or {}).get("pretokenizers", [])[:1] == [_WORDWISE_SPLIT]
+        and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
         and all(_is_bracketed(token["content"]) for token in settings["added_tokens"])
     )
 
@@ -84,21 +82,24 @@ class _WordCache(dict):
     """The packed ids of the words met so far, which saves most of a tokenizer's work.
 
     A wordwise tokenizer ignores case and never joins letters to punctuation, so `Word,` reuses
-    `word`. A full cache forgets its later half: frequent words tend to come early.
+    `word`, which reaches its model unchanged. A full cache forgets its later half, since frequent
+    words tend to come early.
     """
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+    def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
-        self._encode = encode
+        self._tokenizer, self._model = tokenizer, tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(b".,;:!?#$%&*")
-        if stem.isalpha() and stem.lower() != word:
-            ids = self[stem.lower()] + self[word[len(stem) :]]
-        elif stem[-1:].isalpha() and stem != word:
+        if stem != word and stem[-1:].isalpha():
             ids = self[stem] + self[word[len(stem) :]]
+        elif not word.isalpha():
+            ids = _encode(self._tokenizer, word)
+        elif not word.islower():
+            ids = self[word.lower()]
         else:
-            ids = self._encode(word)
+            ids = _pack_ids([token.id for token in self._model.tokenize(word.decode())])
         if len(self) >= _CACHED_WORDS:
             for _ in range(_CACHED_WORDS // 2):
                 self.popitem()
@@ -106,6 +107,18 @@ class _WordCache(dict):
             self[word] = ids
         return ids
 
+    def encode_block(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each text, with one lookup per distinct word of the block."""
+        words = Words.of(texts)
+        known = pa.array([self[word] for word in as_bytes(words.vocabulary)], pa.large_binary())
+        starts = np.searchsorted(words.owners, np.arange(len(texts) + 1))
+        per_text = pa.LargeListArray.from_arrays(starts, known.take(words.codes))
+        return as_bytes(pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())))
+
+
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
 
 def _pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,11 +58,11 @@ def assert_gapless(rows, capacity):
 def test_encoding_equals_the_tokenizers_own_even_with_a_tiny_cache(name, monkeypatch):
     monkeypatch.setattr(tokens, "_CACHED_WORDS", 20)
     definition = Path(support.tokenizer_file(name)).read_text(encoding="utf-8")
-    encode, tokenizer = tokens.text_encoder(definition), Tokenizer.from_str(definition)
-    dice = random.Random(1)
-    for _ in range(5000):
-        text = "".join(dice.choices(FRAGMENTS, k=dice.randrange(9)))
-        assert encode(text.encode()) == packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    tokenizer, dice = Tokenizer.from_str(definition), random.Random(1)
+    texts = ["".join(dice.choices(FRAGMENTS, k=dice.randrange(9))) for _ in range(5000)]
+    expected = [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert tokens.block_encoder(definition)(pa.array(texts)) == expected
+    assert tokens.block_encoder(definition)(pa.array([""])) == [b""]
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
