@@ -1,9 +1,9 @@
-"""A join for rows that may crowd on a few keys."""
+"""A join for rows that may crowd on a few keys, and a filter that narrows a join's input."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count, islice
+from itertools import batched, chain, count, islice, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +37,19 @@ def lookup(
     equal = [f"{left} = {right}" for left, right in zip(ours, theirs, strict=True)]
     equal.append(f"hash({', '.join(ours)}) = hash({', '.join(theirs)})")
     return rows.join(other, F.expr(" AND ".join(equal)), how).drop(*theirs)
+
+
+def covering_ranges(ids: DataFrame, column: str, ranges: int = 32, bins: int = 4096) -> str:
+    """A condition that all ids meet and that a Parquet scan can use to skip pages.
+
+    The ids are summarised in equal `bins`, and the condition leaves out the widest gaps among them.
+    """
+    low, high = ids.selectExpr(f"min({column})", f"max({column})").first()
+    if low is None:
+        return "false"
+    filled = ids.groupBy(F.expr(f"{column} div {(high - low) // bins + 1}L").alias("bin"))
+    spans = sorted(filled.agg(F.min(column), F.max(column)).dropna().drop("bin").collect())
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: ranges - 1]
+    edges = sorted([low, *chain(*widest), high])
+    return " OR ".join(f"{column} >= {a}L AND {column} <= {b}L" for a, b in batched(edges, 2))

@@ -13,9 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldhouse.errors import MissingTableError, VerificationError
-from fieldhouse.functions.sql import literal, quoted, row_of
+from fieldhouse.functions.sql import literal, literals, quoted, row_of
 from fieldhouse.model.tables import APPLIED_UPLOADS, MANIFEST, MANIFEST_FILES
-from fieldhouse.session import concurrent_jobs, materialize
+from fieldhouse.operators.joins import lookup
+from fieldhouse.session import concurrent_jobs, materialize, write_down
 from fieldhouse.sources import transfer
 from fieldhouse.sources.copies import Tables
 from fieldhouse.sources.warehouse import Warehouse
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 
 UPLOAD_MANIFEST = "upload_manifest"
 _ENTRY_KEY = ("key_prefix", "table_name")
+_USUAL_KEY = "concat(key_prefix, table_name, '.parquet')"
 _UPLOAD_COLUMNS = tuple(
     "upload_id object_key bucket endpoint sha256 etag size_bytes row_count uploaded_at".split()
 )
@@ -83,12 +85,25 @@ def verify_objects(manifest: DataFrame, objects: DataFrame) -> DataFrame:
     return _verify(manifest, objects.selectExpr("object_key", *_FINGERPRINT))
 
 
-def verify_files(files: DataFrame) -> DataFrame:
-    """Fetch each file of the per-file manifest from its `location` and check it likewise."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
+def verify_files(files: DataFrame, searched: DataFrame | None = None) -> DataFrame:
+    """Check likewise what the store holds against the per-file manifest of `publish_tables`.
+
+    The store is listed under each table's key, or else under each `key` of an `endpoint` in
+    `searched`, so that files which do not belong there are found as well.
+    """
+    if searched is None:
+        searched = files.selectExpr(
+            "left(location, length(location) - length(object_key) - 1) AS endpoint",
+            f"concat({_USUAL_KEY}, '/') AS key",
+        ).distinct()
+    stems = searched.selectExpr("endpoint", "concat(endpoint, '/', key) AS stem")
     fingerprints = (
-        files.select("object_key", "location")
-        .repartition(cores, "object_key")
+        stems.mapInArrow(transfer.list_folders, transfer.LISTING)
+        .where("is_file")
+        .transform(lookup, stems, "stem")
+        .selectExpr("substring(location, length(endpoint) + 2) AS object_key", "location")
+        .repartition(files.sparkSession.sparkContext.defaultParallelism, "object_key")
+        .distinct()
         .mapInArrow(
             transfer.fingerprint_files,
             "object_key string, actual_size bigint, magic binary, actual_sha256 string",
@@ -97,6 +112,59 @@ def verify_files(files: DataFrame) -> DataFrame:
     return _verify(files, fingerprints)
 
 
+def verify_tables(manifest: DataFrame, verification: DataFrame, expected: DataFrame) -> DataFrame:
+    """Sum up a `verification` for each `key_prefix` and `table_name` that is `expected`.
+
+    A table that the manifest lacks fails as `no_manifest_row`. Its strays are the objects that no
+    entry names and whose key starts like the table's; they do not change its status.
+    """
+    verification = materialize(verification)
+    failures = (
+        verification.where("table_name IS NOT NULL AND NOT ok")
+        .groupBy(*_ENTRY_KEY)
+        .agg(F.expr("min_by(status, object_key) AS failure"))
+    )
+    endings = "sequence(1, regexp_count(object_key, '[.]parquet'))"
+    strays = (
+        verification.where("table_name IS NULL AND contains(object_key, '.parquet')")
+        .selectExpr("*", f"explode({endings}) AS ending")
+        .groupBy(F.expr("concat(substring_index(object_key, '.parquet', ending), '.parquet') key"))
+        .agg(F.expr("count(*) AS stray_objects"), F.expr("sum(actual_size) AS stray_bytes"))
+    )
+    return (
+        expected.selectExpr(*_ENTRY_KEY, f"{_USUAL_KEY} AS key")
+        .join(manifest.select(*_ENTRY_KEY, "object_key"), list(_ENTRY_KEY), "left")
+        .join(failures, list(_ENTRY_KEY), "left")
+        .join(strays, "key", "left")
+        .selectExpr(
+            *_ENTRY_KEY,
+            "object_key",
+            "IF(object_key IS NULL, 'no_manifest_row', coalesce(failure, 'ok')) AS status",
+            "status = 'ok' AS ok",
+            "coalesce(stray_objects, 0) AS stray_objects",
+            "coalesce(stray_bytes, 0) AS stray_bytes",
+        )
+    )
+
+
+def expected_tables(prefixes: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each of the named tables under each distinct `key_prefix`."""
+    listed = f"explode(array({literals(dict.fromkeys(names))})) AS table_name"
+    return prefixes.select("key_prefix").distinct().selectExpr("key_prefix", listed)
+
+
+def verify_published_tables(copy: Tables, names: Sequence[str]) -> DataFrame:
+    """`verify_tables` for the store that `publish_tables` fills, under the manifest's prefixes."""
+    if MANIFEST_FILES not in copy:
+        raise MissingTableError(f"{', '.join(names)} have not been published, nor has any table")
+    manifest = copy[MANIFEST.name]
+    expected = expected_tables(manifest, names)
+    stores = manifest.select("key_prefix", "endpoint").distinct()
+    searched = expected.join(stores, "key_prefix").selectExpr("endpoint", f"{_USUAL_KEY} AS key")
+    files = copy[MANIFEST_FILES].where(f"table_name IN ({literals(names)})")
+    return verify_tables(manifest, verify_files(files, searched), expected)
+
+
 def tally(verification: DataFrame) -> dict[str, int]:
     """The number of objects per status."""
     return dict(sorted(verification.groupBy("status").count().collect()))
@@ -107,19 +175,27 @@ def read_objects(
 ) -> PublishedRows:
     """Read one table under every key prefix, from those objects that pass verification.
 
-    `columns` is the DDL of the columns wanted. The bytes that are decoded are the very bytes
-    that were checked.
+    `columns` is the DDL of the columns wanted. The bucket is first cut down to the keys that end
+    like those wanted, and these are verified by their fingerprints. Only then are contents fetched
+    for decoding, and matched by their digest, so the bytes decoded are the bytes that were checked.
     """
-    fetched = materialize(
-        manifest.where(f"table_name = {literal(table)}")
-        .join(objects.selectExpr("object_key", "content"), "object_key", "left")
-        .selectExpr("*", *_FINGERPRINT)
-        .selectExpr("key_prefix", "object_key", "content", f"{_STATUS} AS status")
+    wanted = write_down(manifest.where(f"table_name = {literal(table)}"))
+    ending = f"right(object_key, {len(table) + len('.parquet')}) AS ending"
+    endings = write_down(wanted.selectExpr(ending).distinct())
+    alike = objects.selectExpr("object_key", "content", ending).join(endings, "ending", "left_semi")
+    checked = write_down(
+        wanted.join(alike.selectExpr("object_key", *_FINGERPRINT), "object_key", "left").selectExpr(
+            "key_prefix", "object_key", "sha256", f"{_STATUS} AS status"
+        )
     )
     decode = partial(transfer.decode_parquet, columns=to_arrow_schema(StructType.fromDDL(columns)))
-    intact = fetched.where("status = 'ok'").select("key_prefix", "content")
-    rows = intact.mapInArrow(decode, f"key_prefix string, {columns}")
-    skipped = fetched.where("status <> 'ok'").drop("content")
+    rows = (
+        alike.withColumn("sha256", F.sha2("content", 256))
+        .join(checked.where("status = 'ok'"), ["object_key", "sha256"])
+        .select("key_prefix", "content")
+        .mapInArrow(decode, f"key_prefix string, {columns}")
+    )
+    skipped = checked.where("status <> 'ok'").drop("sha256")
     for status, objects_skipped in tally(skipped).items():
         log.warning("Skipped %d objects of %s: %s", objects_skipped, table, status)
     return PublishedRows(rows if limit is None else rows.limit(limit), skipped)

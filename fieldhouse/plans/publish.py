@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame
@@ -14,16 +15,17 @@ from fieldhouse.errors import MissingTableError
 from fieldhouse.functions.dates import timestamp_literal, utc_now
 from fieldhouse.functions.sql import literal, literals
 from fieldhouse.model.tables import MANIFEST, MANIFEST_FILES, TABLES_BY_NAME
+from fieldhouse.operators.frames import literal_rows
 from fieldhouse.operators.merge import as_stored
 from fieldhouse.session import concurrent_jobs, materialize
-from fieldhouse.sources.folders import Folder
+from fieldhouse.sources.folders import STAGING, Folder
 from fieldhouse.sources.transfer import copy_parquet_files
 from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
 _FILES_DDL = (
-    "key_prefix string, table_name string, object_key string, location string,"
+    "target string, key_prefix string, table_name string, object_key string, location string,"
     " sha256 string, size_bytes bigint, row_count bigint"
 )
 
@@ -38,20 +40,29 @@ def publish_tables(
 ) -> int:
     """Copy the exported files byte for byte, then replace their entries in the manifest.
 
-    Each upload goes to a new folder `<store>/<key_prefix><table>.parquet/upload=<random>`, so
-    the files that the manifest names never change under a reader. The manifest, with one entry
-    per table and one per file, is kept in `warehouse`. Returns the number of bytes published.
+    A table's key `<key_prefix><table>.parquet` is a folder with exactly the files that its entry
+    describes. They are copied aside first and take its place just before the manifest is committed,
+    so a run that stops earlier changes neither. The manifest, with one entry per table and one per
+    file, is kept in `warehouse`. Returns the number of bytes published.
     """
-    store_uri = Folder(warehouse.spark, store).uri
-    files = materialize(_copy_files(export, names, store_uri, key_prefix))
-    sizes = dict(files.groupBy("table_name").sum("size_bytes").collect())
-    if lost := sorted(set(names) - set(sizes)):
-        raise MissingTableError(f"The export holds no files of {', '.join(lost)}")
-
-    with warehouse.transaction() as transaction, concurrent_jobs(warehouse.spark) as submit:
-        transaction.notes.update(notes or {})
-        submit(_replace_entries, transaction, MANIFEST_FILES, names, files)
-        submit(_replace_entries, transaction, MANIFEST.name, names, _summarize(files, store_uri))
+    home = Folder(warehouse.spark, store)
+    staging = f"{STAGING}/version={uuid.uuid4().hex[:12]}"
+    try:
+        files = materialize(_copy_files(export, names, home, staging, key_prefix))
+        sizes = dict(files.groupBy("table_name").sum("size_bytes").collect())
+        if lost := sorted(set(names) - set(sizes)):
+            raise MissingTableError(f"The export holds no files of {', '.join(lost)}")
+        with ExitStack() as swap, warehouse.transaction() as transaction:
+            transaction.notes.update(notes or {})
+            with concurrent_jobs(warehouse.spark) as submit:
+                submit(_replace_entries, transaction, MANIFEST_FILES, names, files.drop("target"))
+                submit(_replace_entries, transaction, MANIFEST.name, names, _summarize(files, home))
+            staged = {f"{key_prefix}{name}.parquet": f"{staging}/{name}" for name in names}
+            swap.enter_context(home.swapping_in(staged))
+    except Exception:
+        home.discard(staging)
+        raise
+    home.discard(staging)
     log.info("Published %d tables, %d bytes", len(sizes), sum(sizes.values()))
     return sum(sizes.values())
 
@@ -71,40 +82,47 @@ def _table_digests(files: DataFrame) -> DataFrame:
     return combine(combine(digests, "table_name", "lead"), "table_name")
 
 
-def _copy_files(export: Snapshot, names: Sequence[str], store: str, key_prefix: str) -> DataFrame:
+def _copy_files(
+    export: Snapshot, names: Sequence[str], store: Folder, staging: str, key_prefix: str
+) -> DataFrame:
     """Spark's file listing packs the copies into tasks by size; no content is read for it."""
     folders = [folder for name in names for folder in export.folders(name)]
-    upload = literal(f".parquet/upload=u{uuid.uuid4().hex[:16]}/")
     return (
         export.warehouse.spark.read.load(folders, format="binaryFile")
         .selectExpr(
             "path AS source",
+            f"concat({literal(store.child(staging))}, '/', substring_index(path, '/', -2)) target",
             f"{literal(key_prefix)} AS key_prefix",
-            "split_part(path, '/', -3) AS table_name",
+            "split_part(path, '/', -2) AS table_name",
+            "concat(key_prefix, table_name, '.parquet/', split_part(path, '/', -1)) AS object_key",
+            f"concat({literal(store.uri)}, '/', object_key) AS location",
         )
-        .selectExpr(
-            "*",
-            f"concat(key_prefix, table_name, {upload}, split_part(source, '/', -1)) AS object_key",
-        )
-        .selectExpr("*", f"concat({literal(store)}, '/', object_key) AS location")
         .mapInArrow(copy_parquet_files, _FILES_DDL)
     )
 
 
-def _summarize(files: DataFrame, store: str) -> DataFrame:
-    totals = files.groupBy("key_prefix", "table_name").agg(
-        F.expr("regexp_replace(min(location), '/[^/]*$', '') AS location"),
-        F.expr("sum(size_bytes) AS size_bytes"),
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("count(*) AS file_count"),
-    )
-    entries = totals.join(_table_digests(files), "table_name").selectExpr(
-        "*",
-        "concat(key_prefix, table_name, '.parquet') AS object_key",
-        f"{literal(urlsplit(store).netloc)} AS bucket",
-        f"{literal(store)} AS endpoint",
-        "string(NULL) AS etag",
-        f"{timestamp_literal(utc_now())} AS uploaded_at",
+def _summarize(files: DataFrame, store: Folder) -> DataFrame:
+    """One entry per table. A store tags only single objects, so the ETag is the first file's."""
+    firsts = files.groupBy("table_name").agg(F.min("target")).collect()
+    etags = [(name, store.etag(file.removeprefix(f"{store.uri}/"))) for name, file in firsts]
+    tagged = literal_rows(files.sparkSession, etags, "table_name string, etag string")
+    entries = (
+        files.groupBy("key_prefix", "table_name")
+        .agg(
+            F.expr("sum(size_bytes) AS size_bytes"),
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("count(*) AS file_count"),
+        )
+        .join(_table_digests(files), "table_name")
+        .join(tagged, "table_name")
+        .selectExpr(
+            "*",
+            "concat(key_prefix, table_name, '.parquet') AS object_key",
+            f"concat({literal(store.uri)}, '/', object_key) AS location",
+            f"{literal(urlsplit(store.uri).netloc)} AS bucket",
+            f"{literal(store.uri)} AS endpoint",
+            f"{timestamp_literal(utc_now())} AS uploaded_at",
+        )
     )
     return as_stored(entries, MANIFEST)
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Parquet readers pass over names that start with an underscore.
+STAGING, RETIRED = "_staging", "_retired"
+
 
 class Folder:
     """A folder named by a path or URI. All other paths are relative to it."""
@@ -61,10 +65,37 @@ class Folder:
             self.discard(draft)
         return created
 
+    @contextmanager
+    def swapping_in(self, staged: Mapping[str, str]) -> Iterator[None]:
+        """Put each finished folder in the place of its key; all are put back if the block fails.
+
+        What stood in a place is kept under `RETIRED`. Where renaming is atomic, a reader finds the
+        old files or the new ones, or for an instant no folder, but never a mixture.
+        """
+        with ExitStack() as undo:
+            for place, folder in staged.items():
+                retired = f"{RETIRED}/version={uuid.uuid4().hex[:12]}/{place}"
+                moves = [(place, retired)] if self.exists(place) else []
+                for source, target in [*moves, (folder, place)]:
+                    self._move(source, target)
+                    undo.callback(self._move, target, source)
+            yield
+            undo.pop_all()
+
+    def etag(self, relative: str) -> str | None:
+        """The store's ETag of a file or folder, without quotes; None if it gives none."""
+        status = self._system.getFileStatus(self._path(relative))
+        return "getEtag" in dir(status) and (status.getEtag() or "").strip('"') or None
+
     def discard(self, relative: str) -> None:
         """Remove a file or folder that the caller made in this run."""
         self._system.delete(self._path(relative), True)
 
+    def _move(self, source: str, target: str) -> None:
+        self._system.mkdirs(self._path(target).getParent())
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not rename {self.child(source)} to {self.child(target)}")
+
     def _path(self, relative: str) -> JavaObject:
         return self._path_class(self.child(relative))
 

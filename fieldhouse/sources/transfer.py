@@ -1,7 +1,7 @@
-"""File work that runs inside tasks: copying, hashing and decoding, one file at a time.
+"""File work that runs inside tasks: listing, copying, hashing and decoding.
 
-Files are streamed, so their size is no concern. PyArrow supplies the file systems (local, S3,
-GCS, HDFS) and takes credentials from the executor's environment.
+Copies and digests are streamed, so size is no concern. PyArrow supplies the file systems (local,
+S3, GCS, HDFS) and takes credentials from the executor's environment.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate, batched, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,7 +22,10 @@ from pyspark import cloudpickle
 # Ship these functions with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LISTING = "stem string, location string, is_file boolean, modified bigint, size bigint"
+
 _CHUNK_BYTES = 8 << 20
+_LISTED_AT_ONCE = 10_000
 _RENAMING_SYSTEMS = ("local", "hdfs")
 
 Batches = Iterator[pa.RecordBatch]
@@ -58,17 +62,60 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def copy_parquet_files(batches: Batches) -> Batches:
-    """Copy each `source` to its `location`, adding the `sha256`, `size_bytes` and `row_count`."""
+    """Copy each `source` to its `target`, adding the `sha256`, `size_bytes` and `row_count`.
+
+    The digest is also left beside the copy, in a hidden file that `sha256sum --check` can read.
+    """
     for batch in batches:
         for row in batch.to_pylist():
             system, path = locate(row.pop("source"))
-            with system.open_input_file(path) as source, create_file(row["location"]) as target:
+            folder, _, name = row["target"].rpartition("/")
+            with system.open_input_file(path) as source, create_file(f"{folder}/{name}") as target:
                 row["sha256"] = _digest(source, copy_to=target)
                 row["size_bytes"] = source.size()
                 row["row_count"] = pq.read_metadata(source).num_rows
+            with create_file(f"{folder}/_{name}.sha256") as note:
+                note.write(f"{row['sha256']}  {name}\n".encode())
             yield pa.RecordBatch.from_pylist([row])
 
 
+def list_folders(batches: Batches, recursive: bool = True) -> Batches:
+    """The `LISTING` of what starts with each URI in `stem`, such as `folder/` or `folder/name`.
+
+    Hidden names, which start with a dot or an underscore, are left out as Parquet readers do.
+    """
+    for batch in batches:
+        for stem in batch["stem"].to_pylist():
+            folder, _, start = stem.rpartition("/")
+            system, base = locate(folder)
+            pending = [(base, start)]
+            while pending:
+                path, start = pending.pop()
+                listed = system.get_file_info(pafs.FileSelector(path, allow_not_found=True))
+                seen = (e for e in listed if e.base_name.startswith(start) and _is_visible(e))
+                for entries in batched(seen, _LISTED_AT_ONCE):
+                    pending += [(e.path, "") for e in entries if recursive and not e.is_file]
+                    yield pa.record_batch(
+                        {
+                            "stem": [stem] * len(entries),
+                            "location": [folder + e.path[len(base) :] for e in entries],
+                            "is_file": [e.is_file for e in entries],
+                            "modified": [(e.mtime_ns or 0) // 1000 for e in entries],
+                            "size": [e.size or 0 for e in entries],
+                        }
+                    )
+
+
+def read_files(batches: Batches) -> Batches:
+    """Add the `content` at each `location`, given its `size`; a few megabytes at a time."""
+    for batch in batches:
+        turns = [total // _CHUNK_BYTES for total in accumulate(batch["size"].to_pylist())]
+        for _, rows in groupby(range(len(batch)), turns.__getitem__):
+            files = batch.take(list(rows))
+            contents = [_read_whole(location) for location in files["location"].to_pylist()]
+            yield files.append_column("content", pa.array(contents, pa.binary()))
+
+
 def fingerprint_files(batches: Batches) -> Batches:
     """The size, first four bytes and SHA-256 at each `location`. Unreadable files give no row."""
     for batch in batches:
@@ -101,6 +148,16 @@ def decode_parquet(batches: Batches, columns: pa.Schema) -> Batches:
                 yield pa.record_batch([prefixes, *values], names=["key_prefix", *columns.names])
 
 
+def _is_visible(entry: pafs.FileInfo) -> bool:
+    return not entry.base_name.startswith(("_", "."))
+
+
+def _read_whole(location: str) -> bytes:
+    system, path = locate(location)
+    with system.open_input_file(path) as file:
+        return file.read()
+
+
 def _digest(source: pa.NativeFile, copy_to: pa.NativeFile | None = None) -> str:
     digest = hashlib.sha256()
     source.seek(0)

@@ -7,7 +7,8 @@ make up each table:
     <root>/<table>/version=0000000007-<random>/part-*.zstd.parquet
 
 Readers follow the highest commit, so they never see a write in progress or one that stopped.
-Committed files are never changed or removed. A warehouse takes one writer at a time.
+Committed files are never changed or removed, though a `Release` moves them.
+A warehouse takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,7 +26,8 @@ from pyspark.sql.types import StructType
 from fieldhouse.errors import CommitConflictError, ConfigurationError, MissingTableError
 from fieldhouse.functions.sql import quoted
 from fieldhouse.operators.frames import literal_rows
-from fieldhouse.sources.folders import Folder
+from fieldhouse.operators.merge_rule import MergeRule
+from fieldhouse.sources.folders import STAGING, Folder
 
 _COMMITS = "_commits"
 WHOLE_TABLE = "all"
@@ -33,11 +35,15 @@ WHOLE_TABLE = "all"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema and its folders, each under a part name by which it can be replaced."""
+    """A table's schema and its folders, each under a part name by which it can be replaced.
+
+    With the fields of a `MergeRule` in `merge`, the parts hold changes that a reader must merge.
+    """
 
     schema: dict
     parts: dict[str, str]
     partition_column: str | None = None
+    merge: dict | None = None
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -64,12 +70,14 @@ class Snapshot(Mapping[str, DataFrame]):
         return self.read(name)
 
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """A table, or only some of its parts."""
+        """A table's current rows, or those of only some of its parts."""
         folders = self.folders(name, parts)
         schema = StructType.fromJson(self.tables[name].schema)
         if not folders:
             return literal_rows(self.warehouse.spark, [], schema.toNullable().toDDL())
         reader = self.warehouse.spark.read.schema(schema)
+        if len(folders) > 1 and (rule := self.tables[name].merge):
+            return MergeRule(**rule)(reader.parquet(*folders))
         if not self.partition_column(name):
             return reader.parquet(*folders)
         reader = reader.option("basePath", self.warehouse.root.child(name))
@@ -154,6 +162,10 @@ class Transaction(Snapshot):
             filled = {part: folder for part, folder in {**earlier, **parts}.items() if folder}
             self.tables[name] = StoredTable(schema.jsonValue(), filled, column)
 
+    def merge_on_read(self, name: str, rule: MergeRule) -> None:
+        """Declare that the table's parts, each merged in itself, must be merged with each other."""
+        self.tables[name] = replace(self.tables[name], merge=asdict(rule))
+
     def clear(self, name: str, ddl: str) -> None:
         """Make the table an empty one with the given schema."""
         self.register(name, StructType.fromDDL(ddl), {})
@@ -190,12 +202,31 @@ class Transaction(Snapshot):
         return {folder: folder for folder in self.write_split(name, rows, column).values()}
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{name}/version={self.version:010d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self._home(name)}/version={self.version:010d}-{uuid.uuid4().hex[:12]}"
         self._written.append(folder)
         writer = rows.write.option("compression", "zstd")
         writer.parquet(self.warehouse.root.child(folder), partitionBy=list(partition_by) or None)
         return folder
 
+    def _home(self, name: str) -> str:
+        return name
+
+
+class Release(Transaction):
+    """A transaction that leaves each replaced table in `<root>/<table>`, for any Parquet reader."""
+
+    def commit(self) -> None:
+        """Move the staged tables to their unchanging paths, and then commit."""
+        folders = {name: self.parts(name).get(WHOLE_TABLE) for name in self.tables}
+        staged = {name: folder for name, folder in folders.items() if folder in self._written}
+        for name in staged:
+            self.tables[name] = replace(self.tables[name], parts={WHOLE_TABLE: name})
+        with self.warehouse.root.swapping_in(staged):
+            super().commit()
+
+    def _home(self, name: str) -> str:
+        return STAGING
+
 
 class Warehouse:
     """The tables under one root folder."""
@@ -212,9 +243,9 @@ class Warehouse:
         return self._read_commit(latest) if latest else Snapshot(self, 0, {}, {})
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
+    def transaction(self, kind: type[Transaction] = Transaction) -> Iterator[Transaction]:
         """Commit when the block ends, or sweep away what it wrote if it fails."""
-        transaction = Transaction(self.snapshot())
+        transaction = kind(self.snapshot())
         try:
             yield transaction
         except BaseException:

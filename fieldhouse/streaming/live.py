@@ -11,41 +11,35 @@ from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse.model.spec import Table
 from fieldhouse.model.tables import QUARANTINE
-from fieldhouse.operators.conflicts import keep_first
+from fieldhouse.operators.merge_rule import MergeRule
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.plans.quarantine import all_rejections
 from fieldhouse.session import concurrent_jobs
 from fieldhouse.shredding import SHREDDERS
 from fieldhouse.sources.feeds import spread
-from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
+from fieldhouse.sources.warehouse import Transaction, Warehouse
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A table that is upserted by adding each batch's changes as a part of their own.
 
-    `merge` reduces any mix of older and newer rows to one per key, and gives the same result in
-    any order and grouping. Whenever `fan_in` parts of one level have gathered, they are merged
-    into one of the next. So both the parts that a reader meets and the times that a row is
-    rewritten grow only with the logarithm of the number of batches.
+    The commit records the `merge` rule, so every reader of the warehouse gets one row per key.
+    Whenever `fan_in` parts of one level have gathered, they are merged into one of the next. So
+    both the parts that a reader meets and the times that a row is rewritten grow only with the
+    logarithm of the number of batches. Without a rule, rows are just added.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: MergeRule | None = None
     fan_in: int = 8
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The current rows."""
-        rows = snapshot[self.name]
-        return self.merge(rows) if len(snapshot.parts(self.name)) > 1 else rows
-
     def upsert(self, transaction: Transaction, changes: DataFrame) -> None:
-        """Absorb the changes of one batch."""
+        """Absorb the changes of one batch. Files are sorted by key, so lookups skip most pages."""
         absorbed: list[str] = []
         for level in count():
             peers = [part for part in transaction.parts(self.name) if part.startswith(f"{level}:")]
@@ -54,20 +48,19 @@ class LiveTable:
             absorbed += peers
         if absorbed:
             changes = changes.unionByName(transaction.read(self.name, absorbed))
-        part = f"{level}:{transaction.version}"
-        transaction.append(self.name, self.merge(changes), part, replacing=absorbed)
-
-
-_LIVE_QUARANTINE = LiveTable(QUARANTINE, lambda rows: rows.hint("rebalance"))
+        rule, part = self.merge, f"{level}:{transaction.version}"
+        rows = rule(changes).sortWithinPartitions(*rule.key) if rule else changes.hint("rebalance")
+        transaction.append(self.name, rows, part, replacing=absorbed)
+        if rule:
+            transaction.merge_on_read(self.name, rule)
 
 
-def newest_per(key: Sequence[str], *tie_breakers: str) -> Callable[[DataFrame], DataFrame]:
-    """A `merge` under which the row fetched last wins, or else the one delivered last."""
+_LIVE_QUARANTINE = LiveTable(QUARANTINE)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return keep_first(rows, key, [F.desc("fetched_at"), F.desc("delivery_id"), *tie_breakers])
 
-    return merge
+def newest_per(key: Sequence[str], *tie_breakers: str) -> MergeRule:
+    """The rule under which the row fetched last wins, or else the one delivered last."""
+    return MergeRule(key, latest=("fetched_at", "delivery_id"), earliest=tie_breakers)
 
 
 def follow(
@@ -107,7 +100,7 @@ def screened(
 
     def step(batch: DataFrame, transaction: Transaction) -> None:
         derivation = Derivation({SHREDDERS[table].feed: batch}, [table], season)
-        with derivation.cached(), concurrent_jobs(batch.sparkSession) as submit:
+        with derivation.parsed_once(), concurrent_jobs(batch.sparkSession) as submit:
             submit(_LIVE_QUARANTINE.upsert, transaction, all_rejections(derivation))
             apply(derivation, transaction)
 

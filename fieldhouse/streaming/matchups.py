@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse.model.tables import MATCHUPS
 from fieldhouse.operators.conform import IS_GOOD, VIOLATIONS
-from fieldhouse.operators.joins import lookup
+from fieldhouse.operators.joins import covering_ranges, lookup
+from fieldhouse.operators.merge_rule import MergeRule
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.reports.common import matchup_sides
 from fieldhouse.session import materialize
@@ -20,12 +20,11 @@ _OUTCOMES = ("won", "lost", "undecided", "byes")
 _OUTCOME = """CASE WHEN is_bye_week THEN 'byes' WHEN winner_id IS NULL THEN 'undecided'
     WHEN winner_id = team_id THEN 'won' ELSE 'lost' END"""
 _newest = newest_per(MATCHUPS.key, "place")
-
-
-def _net_records(changes: DataFrame) -> DataFrame:
-    totals = changes.groupBy(*_TEAM).agg(*(F.expr(f"sum({name}) AS {name}") for name in _OUTCOMES))
-    return totals.where(" OR ".join(f"{name} <> 0" for name in _OUTCOMES))
-
+_net_records = MergeRule(
+    _TEAM,
+    totals=[f"sum({name}) AS {name}" for name in _OUTCOMES],
+    having=" OR ".join(f"{name} <> 0" for name in _OUTCOMES),
+)
 
 LIVE_MATCHUPS = LiveTable("live_matchups", _newest)
 LIVE_RECORDS = LiveTable("live_team_records", _net_records)
@@ -37,16 +36,16 @@ def follow_matchups(
     """Keep `LIVE_MATCHUPS` and each team's counts in `LIVE_RECORDS` current, in the same commit.
 
     Records are never recounted: a batch subtracts what its matchups said until now and adds what
-    they say from now on.
+    they say from now on. It reads the stored matchups only around its own ids.
     """
 
     def apply(derivation: Derivation, transaction: Transaction) -> None:
         offered = derivation.checked(MATCHUPS).where(IS_GOOD).drop(VIOLATIONS, "file_name")
         before = offered.limit(0)
         if LIVE_MATCHUPS.name in transaction:
-            touched = offered.select("matchup_id").distinct()
-            stored = lookup(transaction[LIVE_MATCHUPS.name], touched, "matchup_id", "left_semi")
-            before = materialize(_newest(stored))
+            touched = materialize(offered.select("matchup_id").distinct())
+            nearby = transaction[LIVE_MATCHUPS.name].where(covering_ranges(touched, "matchup_id"))
+            before = materialize(lookup(nearby, touched, "matchup_id", "left_semi"))
         after = _newest(offered.unionByName(before))
         LIVE_RECORDS.upsert(transaction, _counted(after, 1).union(_counted(before, -1)))
         LIVE_MATCHUPS.upsert(transaction, offered)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse.functions.sql import literal
 from fieldhouse.operators.frames import union_all
+from fieldhouse.operators.merge_rule import MergeRule
 from fieldhouse.shredding.documents import parse_documents
 from fieldhouse.sources.feeds import LEAGUE_FEED, ROSTER_FEED, SCHEDULE_FEED, Feeds
 from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -22,13 +23,8 @@ _TOTALS = (
     "max(last_fetched_at) AS last_fetched_at",
 )
 
-
-def _per_file(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_DAY, "file_name").agg(*map(F.expr, _TOTALS))
-
-
 # Counts are kept per file, so that the number of distinct files stays exact without a set.
-LIVE_DELIVERIES = LiveTable("live_deliveries", _per_file)
+LIVE_DELIVERIES = LiveTable("live_deliveries", MergeRule([*_DAY, "file_name"], totals=_TOTALS))
 
 
 def follow_deliveries(
@@ -57,5 +53,5 @@ def follow_deliveries(
 def daily_counts(snapshot: Snapshot) -> DataFrame:
     """The counts per feed, league and day on which the files were fetched."""
     deliveries, *others = map(F.expr, _TOTALS)
-    per_day = LIVE_DELIVERIES.read(snapshot).groupBy(*_DAY)
+    per_day = snapshot[LIVE_DELIVERIES.name].groupBy(*_DAY)
     return per_day.agg(deliveries, F.expr("count(*) AS files"), *others)

@@ -33,4 +33,4 @@ def follow_rosters(
 
 def current_slots(snapshot: Snapshot) -> DataFrame:
     """One row per slot of each team's current roster."""
-    return LIVE_ROSTERS.read(snapshot).selectExpr("* EXCEPT (slots)", "inline(slots)")
+    return snapshot[LIVE_ROSTERS.name].selectExpr("* EXCEPT (slots)", "inline(slots)")

@@ -4,6 +4,7 @@ import hashlib
 import io
 import json
 from decimal import Decimal
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from fieldhouse.plans.publish import publish_tables
 from fieldhouse.plans.replicate import replicate
 from fieldhouse.queries import publishing
 from fieldhouse.sources.feeds import read_table
-from fieldhouse.sources.warehouse import Transaction, Warehouse
+from fieldhouse.sources.warehouse import Release, Transaction, Warehouse
 from tests.support.build import table_rows
 from tests.support.compare import (
     assert_same_rows,
@@ -135,13 +136,80 @@ def test_a_number_that_does_not_fit_leaves_the_previous_export(spark, warehouse)
 
 
 def test_an_export_abandons_what_a_killed_one_left(spark, warehouse):
-    killed = Transaction(warehouse.snapshot())
+    killed = Release(warehouse.snapshot())
     killed.replace("numbers", spark.range(100))
     export = export_tables({"numbers": spark.range(2)}, warehouse, ["numbers"])
     assert export["numbers"].count() == 2
     assert list(map(warehouse.root.child, export.notes["abandoned"])) == killed.folders("numbers")
 
 
+def test_the_export_path_holds_exactly_the_current_rows(spark, warehouse):
+    def seen_by_any_reader():
+        return pq.read_table(local_path(warehouse.root.child("numbers"))).sort_by("id").to_pydict()
+
+    for rows in (20, 3):
+        export_tables({"numbers": spark.range(rows)}, warehouse, ["numbers"])
+    Release(warehouse.snapshot()).replace("numbers", spark.range(100))
+    assert seen_by_any_reader() == {"id": [0, 1, 2]}
+    export_tables({"numbers": spark.range(2)}, warehouse, ["numbers"])
+    assert seen_by_any_reader() == {"id": [0, 1]}
+    assert len(warehouse.unused_folders()) == 3
+
+
+def test_the_key_matches_the_manifest_after_a_stopped_and_a_second_publish(
+    spark, published, tmp_path, monkeypatch
+):
+    export, warehouse = published
+    store = tmp_path / "a store"
+
+    def assert_key_holds(rows):
+        entry = warehouse.snapshot()[MANIFEST.name].where("table_name = 'four'").first()
+        assert pq.read_table(store / entry.object_key).shape == (rows, 1) == (entry.row_count, 1)
+        assert manifest.verify_files(warehouse.snapshot()[MANIFEST_FILES]).where("NOT ok").isEmpty()
+
+    def fail(transaction):
+        raise OSError("power cut")
+
+    export = export_tables({"four": spark.range(5)}, export.warehouse, ["four"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Transaction, "commit", fail)
+        publish_tables(export, str(store), warehouse, ["four"], key_prefix="v 1/")
+    assert_key_holds(40)
+    publish_tables(export, str(store), warehouse, ["four"], key_prefix="v 1/")
+    assert_key_holds(5)
+    for file in (store / "v 1/four.parquet").glob("part-*"):
+        noted = file.with_name(f"_{file.name}.sha256").read_text().split()[0]
+        assert noted == hashlib.sha256(file.read_bytes()).hexdigest()
+
+
+def test_named_tables_are_checked_for_strays_and_for_being_published(published, tmp_path):
+    # The stray files are made up for the test.
+    for name in ("four.parquet/extra.parquet", "four.parquet.tmp", "five.parquet"):
+        (tmp_path / "a store/v 1" / name).write_bytes(b"abc")
+    copy = published[1].snapshot()
+    assert sorted(manifest.verify_published_tables(copy, ["one", "four", "five"]).collect()) == [
+        ("v 1/", "five", None, "no_manifest_row", False, 1, 3),
+        ("v 1/", "four", "v 1/four.parquet", "ok", True, 2, 6),
+        ("v 1/", "one", "v 1/one.parquet", "ok", True, 0, 0),
+    ]
+    with pytest.raises(VerificationError, match="no_manifest_row"):
+        manifest.read_published_table(copy, "four")
+
+
+def test_verify_expected_tables(spark, data_dir, plain, entries):
+    by_pair, named = indexed(entries, "key_prefix", "table_name"), grouped(entries, "object_key")
+    unnamed = [row for row in plain.file("bucket_objects") if row["object_key"] not in named]
+    names, expected = ["teams", "matchups", "never_sent"], []
+    for prefix, name in product(grouped(entries, "key_prefix"), names):
+        entry = by_pair.get((prefix, name), {"object_key": None, "status": "no_manifest_row"})
+        alike = (row for row in unnamed if row["object_key"].startswith(f"{prefix}{name}.parquet"))
+        sizes = [len(row["content"] or b"") for row in alike]
+        verdict = entry["object_key"], entry["status"], entry["status"] == "ok"
+        expected.append((prefix, name, *verdict, len(sizes), sum(sizes)))
+    checked = publishing.verify_expected_tables(spark, data_dir, names).collect()
+    assert sorted(checked) == sorted(expected) and any(row.stray_bytes for row in checked)
+
+
 def test_publish_artifacts(spark, data_dir, plain, monkeypatch, dataset_copy):
     monkeypatch.setattr(publishing, "loaded_dataset", lambda *_: dataset_copy.snapshot())
     rows = indexed(collect(publishing.publish_artifacts(spark, data_dir)), "table_name")

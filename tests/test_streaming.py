@@ -5,15 +5,16 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
 
+from fieldhouse.audits.health import verify_copies
 from fieldhouse.model.tables import BATTING, QUARANTINE
+from fieldhouse.operators.merge_rule import MergeRule
 from fieldhouse.sources.feeds import stream_feed
 from fieldhouse.sources.warehouse import Transaction
 from fieldhouse.streaming import batting, matchups, monitor, rosters
 from fieldhouse.streaming.live import LiveTable
 from tests.support.build import delivery, drop_off
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, grouped
 from tests.support.plain_streams import (
     current_batting,
     current_records,
@@ -40,7 +41,7 @@ def replay(spark, plain, tmp_path):
 
 def test_live_batting(plain, warehouse, replay):
     replay(lambda stream: batting.follow_batting(stream, warehouse, 2026), "player_feed")
-    live = batting.LIVE_BATTING.read(warehouse.snapshot())
+    live = warehouse.snapshot()[batting.LIVE_BATTING.name]
     assert set(live.columns) > set(BATTING.columns)
     assert_same_rows(live, current_batting(plain))
     assert dict(warehouse.snapshot()[QUARANTINE].groupBy("reason").count().collect()) == {
@@ -57,7 +58,10 @@ def test_live_rosters(plain, warehouse, replay):
 
 def test_live_matchup_records(plain, warehouse, replay):
     replay(lambda stream: matchups.follow_matchups(stream, warehouse), "schedule_feed")
-    assert_same_rows(matchups.LIVE_RECORDS.read(warehouse.snapshot()), current_records(plain))
+    assert_same_rows(warehouse.snapshot()[matchups.LIVE_RECORDS.name], current_records(plain))
+    counted = verify_copies(warehouse.spark, {"live": warehouse.root.uri})
+    counts = dict(counted.select("table_name", "row_count").collect())
+    assert counts[matchups.LIVE_MATCHUPS.name] == len(grouped(plain.good("matchups"), "matchup_id"))
 
 
 def test_delivery_counts_survive_a_rewrite_of_their_table(plain, warehouse, replay, monkeypatch):
@@ -72,7 +76,7 @@ def test_delivery_counts_survive_a_rewrite_of_their_table(plain, warehouse, repl
 
 
 def test_a_live_table_keeps_few_parts_and_rarely_rewrites_old_ones(spark, warehouse):
-    table = LiveTable("numbers", DataFrame.distinct, fan_in=2)
+    table = LiveTable("numbers", MergeRule(["id"], latest=["id"]), fan_in=2)
     folders = []
     for batch in range(7):
         with warehouse.transaction() as transaction:
@@ -80,7 +84,7 @@ def test_a_live_table_keeps_few_parts_and_rarely_rewrites_old_ones(spark, wareho
         folders.append(transaction.folders(table.name))
     assert [len(held) for held in folders] == [1, 1, 2, 1, 2, 2, 3]
     assert folders[-1][0] == folders[3][0]
-    assert sorted(row.id for row in table.read(warehouse.snapshot()).collect()) == list(range(8))
+    assert sorted(row.id for row in warehouse.snapshot()[table.name].collect()) == list(range(8))
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
