@@ -65,7 +65,7 @@ def _stat_table(name: str, sheet: StatSheet) -> Table:
     )
     return Table(
         name,
-        fields=(_PLAYER_ID, _SEASON_ID, _text("stat_period", required=True), *stats),
+        fields=(_PLAYER_ID, _SEASON_ID, _text("stat_period", 50, required=True), *stats),
         key=("player_id", "season_id", "stat_period"),
         last_wins=True,
         foreign_keys=(ForeignKey("player_id", PLAYERS),),
@@ -312,13 +312,15 @@ DATA_TABLES = (
     POSITION_SUMMARY,
 )
 TABLES_BY_NAME = {table.name: table for table in DATA_TABLES}
+# The tables that take their season from the load rather than from their documents.
+PLAYER_FACTS = (BATTING, PITCHING, PROJECTIONS, VALUATIONS, VALUATION_DETAILS)
 
-# One entry per published table. `location` is the folder with the files of its latest upload.
+# One entry per published table. `location` is the URI of its `object_key`.
 MANIFEST = Table(
     "parquet_artifacts",
     fields=(
         _text("key_prefix"),
-        _text("table_name", required=True),
+        _text("table_name", 64, required=True),
         _text("object_key", required=True),
         _text("bucket"),
         _text("endpoint"),
@@ -339,10 +341,12 @@ MANIFEST = Table(
 # Tables in which the jobs account for their work. They are no part of the data set.
 QUARANTINE = "quarantine"
 LOAD_REPORT = "load_report"
+MERGE_REPORT = "merge_report"
 KEY_DRIFT = "key_drift"
 MANIFEST_FILES = "parquet_artifact_files"
 APPLIED_UPLOADS = "applied_uploads"
 REFUSED_DELETES = "refused_deletes"
 BOOKKEEPING = frozenset(
-    {QUARANTINE, LOAD_REPORT, KEY_DRIFT, MANIFEST_FILES, APPLIED_UPLOADS, REFUSED_DELETES}
+    {QUARANTINE, LOAD_REPORT, MERGE_REPORT, KEY_DRIFT, REFUSED_DELETES}
+    | {MANIFEST_FILES, APPLIED_UPLOADS}
 )

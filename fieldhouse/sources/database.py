@@ -4,26 +4,35 @@ from __future__ import annotations
 
 import heapq
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import combinations, pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldhouse.errors import MissingTableError
+from fieldhouse.errors import ConfigurationError, MissingTableError
+from fieldhouse.functions.numbers import finite
 from fieldhouse.functions.sql import quoted
-from fieldhouse.model.spec import Table
+from fieldhouse.model.spec import Field, ForeignKey, OnDelete, Table
 from fieldhouse.operators.export_types import nested_as_json
-from fieldhouse.operators.frames import literal_rows
-from fieldhouse.session import materialize
+from fieldhouse.session import concurrent_jobs, materialize
+from fieldhouse.sources.database_ddl import REPLACE_FUNCTION, Dialect, identifier
 
 log = logging.getLogger(__name__)
 
 SETTINGS = "spark.fieldhouse.jdbc"
 DEFAULT_BATCH_SIZE = 100
 _WRITE_ATTEMPTS = 3
+_TABLES_AT_ONCE = 3
+_STAGED = " (staged)"
+# The SQL states with which Derby refuses a second function of a name, and a delete rule.
+_ALREADY_EXISTS, _INEXPRESSIBLE_KEY = "X0Y68", "42915"
+
+Verifier = Callable[[str, DataFrame, DataFrame], None]
 
 # Names in java.sql.JDBCType. Columns of any other type are read as text.
 _INTEGER_TYPES = frozenset("TINYINT SMALLINT INTEGER BIGINT".split())
@@ -31,10 +40,8 @@ _KNOWN_TYPES = _INTEGER_TYPES | frozenset(
     """BIT BOOLEAN REAL FLOAT DOUBLE NUMERIC DECIMAL CHAR VARCHAR LONGVARCHAR NCHAR NVARCHAR CLOB
     BINARY VARBINARY LONGVARBINARY BLOB DATE TIMESTAMP ARRAY""".split()
 )
-
-
-def _identifier(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
+# Spark knows these types as well, and fetches them as text without a cast when asked to.
+_TEXTUAL_TYPES = frozenset("TIME NCLOB LONGNVARCHAR SQLXML ROWID".split())
 
 
 class Database(Mapping[str, DataFrame]):
@@ -46,6 +53,7 @@ class Database(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, url: str, connections: int | None = None) -> None:
         self.spark = spark
+        self.dialect = Dialect(spark, url)
         self._url = url
         self._properties = {
             name: value
@@ -55,44 +63,77 @@ class Database(Mapping[str, DataFrame]):
         self._connections = connections or int(spark.conf.get(f"{SETTINGS}.connections", "8"))
 
     def __iter__(self) -> Iterator[str]:
-        with self._connect() as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
-            rows = self._fetch(found, ["TABLE_NAME", "TABLE_TYPE"])
-        return iter(sorted(name for name, kind in rows if kind == "TABLE"))
+        return (name for name in self._table_names() if not name.endswith(_STAGED))
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
     def __contains__(self, name: object) -> bool:
-        return any(name == table for table in self)
+        return name in self._table_names(str(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         """Scan a whole table with the columns and types of the database's catalog."""
         types = self._column_types(name)
+        text, readable = self.dialect.type_name("string"), _KNOWN_TYPES | _TEXTUAL_TYPES
         selected = ", ".join(
-            column if kind in _KNOWN_TYPES else f"CAST({column} AS VARCHAR(32000)) AS {column}"
-            for column, kind in types.items()
+            column if kind in readable else f"CAST({column} AS {text}) AS {column}"
+            for column, kind in zip(map(identifier, types), types.values(), strict=True)
         )
+        texts = (f"{quoted(key)} string" for key, kind in types.items() if kind in _TEXTUAL_TYPES)
+        options = {"customSchema": ", ".join(texts), "preferTimestampNTZ": "true"}
         split_by = next((column for column, kind in types.items() if kind in _INTEGER_TYPES), None)
         return self.spark.read.jdbc(
             self._url,
-            f"(SELECT {selected} FROM {_identifier(name)}) scanned",
-            predicates=self._ranges(name, split_by) if split_by else None,
-            properties={**self._properties, "preferTimestampNTZ": "true", "fetchsize": "10000"},
+            f"(SELECT {selected} FROM {identifier(name)}) scanned",
+            predicates=self._ranges(name, identifier(split_by)) if split_by else None,
+            properties={**self._properties, **options, "fetchsize": "10000"},
         )
 
     def ensure_table(self, table: Table, columns: Sequence[str] | None = None) -> None:
-        """Create a declared table, or some of its columns, unique on its key, unless it exists.
+        """Create a declared table, or some of its columns, with all its rules, unless it exists.
 
-        Nested columns become JSON text.
+        Nested columns become JSON text. Foreign keys are declared to the parents that exist.
+        """
+        if table.name not in self:
+            fields = [each for each in table.stored_fields if not columns or each.name in columns]
+            parents = set(self)
+            with self.transaction() as connection:
+                _run(connection, self.dialect.create_table(table.name, table, fields))
+                self._declare_rules(connection, table, fields, parents)
+
+    def replace_tables(self, tables: Mapping[Table, DataFrame], verify: Verifier) -> None:
+        """Replace tables, given parents first, by others with these rows and all declared rules.
+
+        The rows go into staging tables, which `verify(name, rows, copy)` may refuse. One
+        transaction then puts all of them in place, where the database allows that for tables.
         """
-        if table.name in self:
-            return
-        declared = literal_rows(self.spark, [], table.ddl)
-        chosen = declared.selectExpr(*map(quoted, columns or table.stored_columns))
-        self.create_from(table.name, chosen, table.key)
-        index, keys = _identifier(f"{table.name}_key"), ", ".join(map(_identifier, table.key))
-        self.execute(f"CREATE UNIQUE INDEX {index} ON {_identifier(table.name)} ({keys})")
+        fields = {table: _fields_of(table, rows) for table, rows in tables.items()}
+
+        def stage(table: Table) -> None:
+            name, rows = table.name + _STAGED, self._storable(tables[table])
+            self._write(name, rows, "append")
+            verify(table.name, rows, self[name])
+
+        for table in tables:
+            self.drop(table.name + _STAGED)
+            self.execute(self.dialect.create_table(table.name + _STAGED, table, fields[table]))
+        with concurrent_jobs(self.spark, width=_TABLES_AT_ONCE) as submit:
+            for table in tables:
+                submit(stage, table)
+        existing, names = set(self), {table.name for table in tables}
+        with self.transaction() as connection:
+            for table in reversed(tables):
+                if table.name in existing:
+                    _run(connection, f"DROP TABLE {identifier(table.name)}")
+            for table in tables:
+                _run(connection, self.dialect.rename_table(table.name + _STAGED, table.name))
+                self._declare_rules(connection, table, fields[table], existing | names)
+
+    def foreign_keys(self, name: str) -> int:
+        """How many foreign keys of a table the catalog lists."""
+        with self._connect() as connection:
+            found = connection.getMetaData().getImportedKeys(None, connection.getSchema(), name)
+            return len(set(self._fetch(found, ["FK_NAME"])))
 
     def insert_new(
         self, name: str, rows: DataFrame, key: Sequence[str], batch_size: int = DEFAULT_BATCH_SIZE
@@ -105,7 +146,7 @@ class Database(Mapping[str, DataFrame]):
         added = None
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             missing = rows.join(self[name].select(*key), list(key), "left_anti")
-            rows = materialize(nested_as_json(missing).repartition(self._connections, *key))
+            rows = materialize(self._storable(missing).repartition(self._connections, *key))
             added = rows.count() if added is None else added
             try:
                 if added:
@@ -118,52 +159,97 @@ class Database(Mapping[str, DataFrame]):
                 log.warning("Writing to %s failed; trying again with the rows still missing", name)
         return added
 
-    def create_from(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
-        """Create a table that holds `rows`. Nested columns become JSON text.
-
-        Text in `key` gets a bounded type, since some databases cannot index their unbounded one.
-        """
-        texts = (column for column, kind in rows.dtypes if column in key and kind == "string")
-        bounded = ", ".join(f"{quoted(column)} VARCHAR(255)" for column in texts)
-        options = {"createTableColumnTypes": bounded} if bounded else {}
-        self._write(name, nested_as_json(rows), "errorifexists", **options)
-
-    def declare_keys(self, table: Table) -> None:
-        """Add a filled table's unique keys, and its foreign keys to the parents that exist."""
-        alter = f"ALTER TABLE {_identifier(table.name)} ADD"
-        for key in dict.fromkeys([(table.row_id,), *table.unique_keys]):
-            self.execute(f"{alter} UNIQUE ({', '.join(map(_identifier, key))})")
-        for link in table.foreign_keys:
-            if link.parent.name in self:
-                parent = f"{_identifier(link.parent.name)} ({_identifier(link.parent.row_id)})"
-                self.execute(
-                    f"{alter} FOREIGN KEY ({_identifier(link.column)}) REFERENCES {parent}"
-                )
+    def create_from(self, name: str, rows: DataFrame) -> None:
+        """Create a table without rules that holds `rows`. Nested columns become JSON text."""
+        self._write(name, self._storable(rows), "errorifexists")
 
     def drop(self, name: str) -> None:
         """Drop a table if it exists."""
         if name in self:
-            self.execute(f"DROP TABLE {_identifier(name)}")
+            self.execute(f"DROP TABLE {identifier(name)}")
 
     def execute(self, statement: str) -> None:
         """Run one statement that returns no rows."""
         with self._connect() as connection:
-            connection.createStatement().executeUpdate(statement)
+            _run(connection, statement)
+
+    def rehearse(self, statements: Sequence[str], names: Sequence[str]) -> dict[str, int]:
+        """The row counts that the named tables would have after statements that are then undone."""
+        with self.transaction() as connection:
+            for statement in statements:
+                _run(connection, statement)
+            counts = {}
+            for name in names:
+                query = f"SELECT COUNT(*) FROM {identifier(name)}"
+                results = connection.createStatement().executeQuery(query)
+                [(counts[name],)] = self._fetch(results, [1])
+            connection.rollback()
+        return counts
+
+    @contextmanager
+    def transaction(self) -> Iterator[JavaObject]:
+        """A connection whose statements take effect together when the block ends, or not at all."""
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _declare_rules(
+        self, connection: JavaObject, table: Table, fields: Sequence[Field], parents: set[str]
+    ) -> None:
+        if self.dialect.is_derby:
+            _try_to_run(connection, REPLACE_FUNCTION, tolerated=_ALREADY_EXISTS)
+        for statement in self.dialect.add_rules(table, fields):
+            _run(connection, statement)
+        links = [link for link in table.foreign_keys if link.parent.name in parents]
+        for link in self._declare_foreign_keys(connection, table, links):
+            message = "The database cannot %s on delete for %s.%s; it blocks such deletes instead"
+            log.warning(message, link.on_delete.value, table.name, link.column)
+
+    def _declare_foreign_keys(
+        self, connection: JavaObject, table: Table, links: Sequence[ForeignKey]
+    ) -> Sequence[ForeignKey]:
+        """Add all the links, and return the fewest that had to block in place of their own rule.
+
+        Derby wants the same rule on every path by which one delete can reach a table.
+        """
+        for size in range(len(links) + 1):
+            for blocking in combinations(links, size):
+                start = connection.setSavepoint()
+                rules = [OnDelete.BLOCK if link in blocking else link.on_delete for link in links]
+                statements = map(partial(self.dialect.add_foreign_key, table), links, rules)
+                if all(_try_to_run(connection, each, _INEXPRESSIBLE_KEY) for each in statements):
+                    return blocking
+                connection.rollback(start)
+        raise ConfigurationError(f"The database refuses the foreign keys of {table.name}")
+
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        """Nested values as JSON text, and null for NaN and infinities unless they can be held."""
+        doubles = [] if self.dialect.holds_non_finite else rows.dtypes
+        cleaned = {name: F.expr(finite(quoted(name))) for name, kind in doubles if kind == "double"}
+        return nested_as_json(rows).withColumns(cleaned)
 
     def _write(self, name: str, rows: DataFrame, mode: str, **options: str) -> None:
         properties = {**self._properties, "numPartitions": str(self._connections), **options}
-        rows.write.jdbc(self._url, _identifier(name), mode, properties)
+        rows.write.jdbc(self._url, identifier(name), mode, properties)
+
+    def _table_names(self, pattern: str = "%") -> list[str]:
+        with self._connect() as connection:
+            found = connection.getMetaData().getTables(None, connection.getSchema(), pattern, None)
+            rows = self._fetch(found, ["TABLE_NAME", "TABLE_TYPE"])
+        return sorted(name for name, kind in rows if kind == "TABLE")
 
     def _column_types(self, name: str) -> dict[str, str]:
-        """Each quoted column name, in catalog order, and its JDBC type."""
+        """Each column name, in catalog order, and its JDBC type."""
         if name not in self:
             raise MissingTableError(f"The database holds no table {name}")
-        jdbc_types = self.spark._jvm.java.sql.JDBCType.values()
-        type_names = {kind.getVendorTypeNumber(): kind.getName() for kind in jdbc_types}
         with self._connect() as connection:
-            shape = connection.prepareStatement(f"SELECT * FROM {_identifier(name)}").getMetaData()
+            shape = connection.prepareStatement(f"SELECT * FROM {identifier(name)}").getMetaData()
             return {
-                _identifier(shape.getColumnName(index)): type_names.get(shape.getColumnType(index))
+                shape.getColumnName(index): self._type_names.get(shape.getColumnType(index))
                 for index in range(1, shape.getColumnCount() + 1)
             }
 
@@ -179,7 +265,7 @@ class Database(Mapping[str, DataFrame]):
             def measure(condition: str) -> None:
                 summary = connection.createStatement().executeQuery(
                     f"SELECT COUNT(*), MIN({column}), MAX({column})"
-                    f" FROM {_identifier(name)} WHERE {condition}"
+                    f" FROM {identifier(name)} WHERE {condition}"
                 )
                 [(size, low, high)] = self._fetch(summary, [1, 2, 3])
                 if size and low < high:
@@ -201,14 +287,22 @@ class Database(Mapping[str, DataFrame]):
     @contextmanager
     def _connect(self) -> Iterator[JavaObject]:
         """A connection made the way Spark's own tasks make theirs, so that `--jars` applies."""
+        with closing(self._connection_factory.apply(-1)) as connection:
+            yield connection
+
+    @cached_property
+    def _connection_factory(self) -> JavaObject:
         jvm = self.spark._jvm
         settings = {**self._properties, "url": self._url, "dbtable": "none"}
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
             jvm.PythonUtils.toScalaMap(settings)
         )
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
-        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
-            yield connection
+        return self.dialect.jvm.createConnectionFactory(options)
+
+    @cached_property
+    def _type_names(self) -> dict[int, str]:
+        jdbc_types = self.spark._jvm.java.sql.JDBCType.values()
+        return {kind.getVendorTypeNumber(): kind.getName() for kind in jdbc_types}
 
     @staticmethod
     def _fetch(results: JavaObject, columns: Sequence[str | int]) -> list[tuple]:
@@ -216,3 +310,24 @@ class Database(Mapping[str, DataFrame]):
         while results.next():
             rows.append(tuple(results.getObject(column) for column in columns))
         return rows
+
+
+def _fields_of(table: Table, rows: DataFrame) -> list[Field]:
+    """The columns of `rows`, as the table declares them if it does."""
+    declared = {field.name: field for field in table.stored_fields}
+    return [declared.get(name, Field(name, kind)) for name, kind in rows.dtypes]
+
+
+def _run(connection: JavaObject, statement: str) -> None:
+    with closing(connection.createStatement()) as runner:
+        runner.executeUpdate(statement)
+
+
+def _try_to_run(connection: JavaObject, statement: str, tolerated: str) -> bool:
+    try:
+        _run(connection, statement)
+    except Py4JJavaError as error:
+        if error.java_exception.getSQLState() != tolerated:
+            raise
+        return False
+    return True

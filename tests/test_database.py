@@ -8,11 +8,12 @@ from py4j.protocol import Py4JJavaError
 
 from fieldhouse.errors import MissingTableError
 from fieldhouse.model.spec import Table
-from fieldhouse.model.tables import PLAYERS, POSITION_SUMMARY, VALUATIONS
+from fieldhouse.model.tables import DATA_TABLES, PLAYERS, POSITION_SUMMARY, VALUATIONS
 from fieldhouse.operators.export_types import nested_as_json
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.plans.export import export_tables
 from fieldhouse.plans.replicate import replicate
+from fieldhouse.queries import publishing
 from fieldhouse.queries.inputs import database_url
 from fieldhouse.sources.database import Database
 from tests.support.build import table_rows
@@ -41,14 +42,29 @@ def database(spark, url):
 
 
 def test_values_survive_the_database_and_held_keys_are_skipped(spark, database):
-    players = table_rows(spark, PLAYERS, [PLAYER, {"id_espn": 1}])
+    players = table_rows(spark, PLAYERS, [PLAYER, {"id_espn": 1, "name": "😀" * 255}])
     database.ensure_table(PLAYERS)
     assert database.insert_new("players", players.limit(0), PLAYERS.key) == 0
     assert database.insert_new("players", players, PLAYERS.key, batch_size=1) == 2
     assert database.insert_new("players", players.fillna("changed"), PLAYERS.key) == 0
     assert sorted(database["players"].collect()) == sorted(nested_as_json(players).collect())
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        database.execute('INSERT INTO "players" ("id_espn") VALUES (1)')
+        database.execute("""INSERT INTO "players" ("id_espn", "name") VALUES (1, 'Again')""")
+
+
+@pytest.mark.parametrize("values", ["NULL, NULL", f"'{'x' * 256}', NULL", f"'x', '{'x' * 11}'"])
+def test_the_database_itself_refuses_missing_and_overlong_values(database, values):
+    database.ensure_table(PLAYERS)
+    insert = 'INSERT INTO "players" ("id_espn", "name", "bats") VALUES'
+    database.execute(f"{insert} (1, 'x', '{'x' * 10}')")
+    with pytest.raises(Py4JJavaError, match="NULL value|check constraint"):
+        database.execute(f"{insert} (2, {values})")
+
+
+def test_a_column_of_unknown_type_is_read_whole(spark, database, monkeypatch):
+    database.create_from("long", literal_rows(spark, [("x" * 100_000,)], "text string"))
+    monkeypatch.setattr(database, "_column_types", lambda name: {"text": "OTHER"})
+    assert len(database["long"].first().text) == 100_000
 
 
 def test_a_write_that_collides_with_its_own_lost_attempt_completes(spark, database, monkeypatch):
@@ -80,17 +96,39 @@ def test_a_table_is_exported_by_its_name_alone(database, warehouse):
         export_tables(database, warehouse, ["ODD"])
 
 
-def test_a_database_can_be_the_replica(spark, url, database):
-    scenario = {"id": 1, "valuation_type": "current"}
+def test_a_database_replica_enforces_the_rules_and_outlasts_a_failed_copy(spark, url, database):
+    def counts():
+        return {name: rows.count() for name, rows in database.items()}
+
+    scenario = {"id": 1, "season_id": 2026, "valuation_type": "current"}
     valuation = scenario | {"player_id": PLAYER["id_espn"], "primary_position": "C"}
-    prices = scenario | {"position": "C", "budget_K/9": 0.1}
+    prices = {"league_id": 1, "position": "C", "role": "HITTER", "budget_K/9": float("inf")}
     primary = {
         "players": table_rows(spark, PLAYERS, [PLAYER]),
         "player_valuations": table_rows(spark, VALUATIONS, [valuation]),
-        "position_summary": table_rows(spark, POSITION_SUMMARY, [prices]),
+        "position_summary": table_rows(spark, POSITION_SUMMARY, [scenario | prices]),
     }
     replicate(spark, primary, url)
+    with pytest.raises(Py4JJavaError, match="(?i)foreign key"):
+        replicate(spark, primary | {"players": table_rows(spark, PLAYERS, [])}, url)
+    assert counts() == dict.fromkeys(primary, 1)
     replicate(spark, primary, url)
-    assert {name: rows.count() for name, rows in database.items()} == dict.fromkeys(primary, 1)
+    assert counts() == dict.fromkeys(primary, 1)
     with pytest.raises(Py4JJavaError, match="foreign key"):
-        database.execute('INSERT INTO "player_valuations" ("id", "player_id") VALUES (2, 7)')
+        database.execute('UPDATE "player_valuations" SET "player_id" = 7')
+    database.execute('DELETE FROM "players"')
+    assert counts() == {"players": 0, "player_valuations": 0, "position_summary": 1}
+
+
+def test_a_full_load_reaches_a_database(spark, data_dir, plain, dataset, monkeypatch, caplog):
+    monkeypatch.setattr(publishing, "loaded_dataset", lambda *_: dataset)
+    copied = publishing.replicate_to_database(spark, data_dir)
+    report = {row[0]: row[1:] for row in copied.collect()}
+    assert report.pop("parquet_artifacts") == (0, 0, 0, 0)
+    keys = ("player_id", "matchup_id")
+    doomed = {(key, row[key]) for row in plain.file("delete_requests") for key in keys if row[key]}
+    for table in DATA_TABLES:
+        rows = [{"player_id": row.get("id_espn")} | row for row in plain.stored[table.name]]
+        lost = sum(any((key, row.get(key)) in doomed for key in keys) for row in rows)
+        assert report[table.name] == (len(rows), len(rows), len(table.foreign_keys), lost)
+    assert "cannot set null on delete for player_fantasy_assignments.team_id" in caplog.text
