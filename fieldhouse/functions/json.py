@@ -53,11 +53,16 @@ def parse_whole(text: str, shape: Shape) -> str:
     """Parse text that must be exactly one JSON value of the given shape; otherwise null.
 
     `from_json` alone returns what it read of a cut-off text and ignores whatever follows the
-    first value. Inside an envelope that has to close properly, both become visible.
+    first value. Inside an envelope that has to close properly, both become visible. The envelope
+    closes with the text's own hash, which the text cannot imitate. A key of the wrong type reads as
+    null, so whether an object is whole does not depend on which of its keys are asked for.
     """
-    envelope = {"items": [shape], "closed": "boolean", "_damage": "string"}
-    wrapped = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    intact = "envelope._damage IS NULL AND envelope.closed AND size(envelope.items) = 1"
+    envelope = {"items": [shape], "seal": "bigint", "_damage": "string"}
+    wrapped = f"""concat('{{"items":[', {text}, '],"seal":', xxhash64({text}), '}}')"""
+    closed = f"envelope.seal = xxhash64({text}) AND size(envelope.items) = 1"
+    intact = f"{closed} AND envelope._damage IS NULL"
+    if shape and isinstance(shape, Mapping):
+        intact = f"{closed} AND (envelope._damage IS NULL OR {parse_whole(text, {})} IS NOT NULL)"
     return bind("envelope", parse(wrapped, envelope), f"IF({intact}, envelope.items[0], NULL)")
 
 
@@ -65,18 +70,23 @@ def value_texts(text: str, parsed: str, paths: Sequence[Sequence[str]]) -> str:
     """An array with the JSON text of the value at each path, whatever its type.
 
     `parsed` must hold these values as strings. That is their JSON text already, unless a value
-    is itself a string and so lost its quotes; only such documents are parsed a second time.
+    is itself a string and so lost its quotes; only for such a value is the text parsed again.
     """
+
+    def holds_string(*keys: str) -> str:
+        pattern = rf'"(?:{"|".join(map(re.escape, keys))})"\s*:\s*"'
+        return f"{text} RLIKE {literal(pattern)}"
+
     captured, requoted = [], []
     for path in paths:
         access = "".join(f".{quoted(key)}" for key in path)
         shape = reduce(lambda inner, key: {key: inner}, reversed(path), "variant")
         captured.append(parsed + access)
         choice = f"""IF(startswith(encoded, '"'), encoded, {parsed}{access})"""
-        requoted.append(bind("encoded", f"to_json({parse(text, shape)}{access})", choice))
-    keys = "|".join(re.escape(path[-1]) for path in paths)
-    string_value = literal(rf'"(?:{keys})"\s*:\s*"')
-    return f"IF({text} RLIKE {string_value}, {array_of(requoted)}, {array_of(captured)})"
+        again = bind("encoded", f"to_json({parse(text, shape)}{access})", choice)
+        requoted.append(f"IF({holds_string(path[-1])}, {again}, {captured[-1]})")
+    any_string = holds_string(*(path[-1] for path in paths))
+    return f"IF({any_string}, {array_of(requoted)}, {array_of(captured)})"
 
 
 def has_content(json_text: str) -> str:

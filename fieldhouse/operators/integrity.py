@@ -118,12 +118,6 @@ class Deletion:
             f"{literal(root.name)} AS table_name", "root_id AS row_id", "blocked_by"
         )
 
-    def affects(self, table: Table) -> bool:
-        """Whether any stage so far could have changed the table."""
-        return table in self._deleted or any(
-            link.parent in self._deleted for link in table.foreign_keys
-        )
-
     def remaining(self, table: Table) -> DataFrame:
         """The table as the stages so far leave it, plus `nulled` for rows that lost a parent."""
         rows = self._rows[table.name].selectExpr("*", "false AS nulled")

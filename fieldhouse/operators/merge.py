@@ -40,15 +40,19 @@ def _without_keys(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFra
     return rows.join(stored.select(*key), key, "left_anti")
 
 
+def highest_id(stored: DataFrame) -> int:
+    """The largest surrogate id in use, and at least 0."""
+    return max(stored.agg(F.max(SURROGATE_ID)).first()[0] or 0, 0)
+
+
 def with_new_ids(
     rows: DataFrame, stored: DataFrame, table: Table, order: Sequence[str]
 ) -> DataFrame:
     """Give the rows, in the given order, the next surrogate ids above all stored ones."""
     if not table.surrogate_id:
         return rows
-    highest = max(stored.agg(F.max(SURROGATE_ID)).first()[0] or 0, 0)
     numbered = number_rows(rows, order, SURROGATE_ID)
-    return numbered.withColumn(SURROGATE_ID, F.expr(f"{SURROGATE_ID} + {highest}"))
+    return numbered.withColumn(SURROGATE_ID, F.expr(f"{SURROGATE_ID} + {highest_id(stored)}"))
 
 
 def with_identities(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.model.spec import OnDelete, Table
+from fieldhouse.model.spec import Table
 from fieldhouse.model.tables import DATA_TABLES, LEAGUES, MATCHUPS, PLAYERS, REFUSED_DELETES, TEAMS
-from fieldhouse.operators.frames import row_counts, union_all
+from fieldhouse.operators.frames import literal_rows, union_all
 from fieldhouse.operators.integrity import Deletion
 from fieldhouse.operators.merge import as_stored
 from fieldhouse.session import concurrent_jobs
@@ -20,31 +20,29 @@ STAGES = {"player_id": PLAYERS, "matchup_id": MATCHUPS, "league_id": LEAGUES, "t
 def delete_rows(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Apply the requests in one commit and report, per table, what became of its rows.
 
-    Refused deletes are listed in the table `refused_deletes` with the table that blocks them.
+    A table that loses nothing is not rewritten. Refused deletes are listed in the table
+    `refused_deletes` with the table that blocks them.
     """
     with warehouse.transaction() as transaction, concurrent_jobs(warehouse.spark) as submit:
         before = {table.name: transaction[table.name] for table in DATA_TABLES}
         deletion = Deletion(before, DATA_TABLES)
         refusals = [deletion.delete(table, requests.select(name)) for name, table in STAGES.items()]
 
-        def rewrite(table: Table) -> None:
-            transaction.replace(table.name, as_stored(deletion.remaining(table), table))
+        def apply(table: Table) -> tuple[str, int, int, int]:
+            remaining, rows_before = deletion.remaining(table), before[table.name].count()
+            rows_after, nulled = remaining.selectExpr("count(*)", "count_if(nulled)").first()
+            if nulled or rows_after < rows_before:
+                transaction.replace(table.name, as_stored(remaining, table))
+                rows_after = transaction[table.name].count()
+            return table.name, rows_before, nulled, rows_after
 
         submit(transaction.replace, REFUSED_DELETES, union_all(refusals))
-        for table in filter(deletion.affects, DATA_TABLES):
-            submit(rewrite, table)
-
-    after = {name: transaction[name] for name in before}
-    nulled = {
-        table.name: deletion.remaining(table).where("nulled")
-        for table in DATA_TABLES
-        if any(link.on_delete is OnDelete.SET_NULL for link in table.foreign_keys)
-    }
+        outcomes = [submit(apply, table) for table in DATA_TABLES]
+
+    columns = "table_name string, rows_before bigint, nulled bigint, rows_after bigint"
     refused = transaction[REFUSED_DELETES].groupBy("table_name")
     return (
-        row_counts(before, "rows_before")
-        .join(row_counts(after, "rows_after"), "table_name")
-        .join(row_counts(nulled, "nulled"), "table_name", "left")
+        literal_rows(warehouse.spark, [outcome.result() for outcome in outcomes], columns)
         .join(refused.agg(F.expr("count(DISTINCT row_id) AS refused")), "table_name", "left")
         .fillna(0)
         .selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +16,14 @@ from fieldhouse.model.spec import SURROGATE_ID, Table
 from fieldhouse.operators.conflicts import resolve_conflicts
 from fieldhouse.operators.conform import IS_BAD, IS_GOOD, conform
 from fieldhouse.operators.joins import lookup
-from fieldhouse.operators.sequence import number_rows
-from fieldhouse.session import concurrent_jobs, materialize
+from fieldhouse.operators.sequence import running_totals
+from fieldhouse.session import concurrent_jobs, materialize, write_down, written_for_a_while
 from fieldhouse.shredding import SHREDDERS
 from fieldhouse.shredding.documents import LINEAGE, LOAD_ORDER, Section, parse_documents
-from fieldhouse.sources.feeds import Feeds
+from fieldhouse.sources.feeds import PRICING_FEED, Feeds
 
-# Each delivery owns a block of this many ids, which leaves room for 2^39 deliveries.
-IDS_PER_DELIVERY = 1 << 24
+# A document has fewer places than bytes, apart from a few fixed ones such as its stat periods.
+_FIXED_PLACES = 16
 # Two parses that each skip most of a document cost less than writing the parsed documents down.
 _READERS_WORTH_SHARING = 3
 
@@ -58,18 +58,32 @@ class Derivation:
         }
 
     @contextmanager
-    def cached(self) -> Iterator[Derivation]:
-        """Keep the parsed documents while several jobs read them."""
-        for documents in self.documents.values():
-            documents.persist()
-        try:
-            yield self
-        finally:
-            for documents in self.documents.values():
-                documents.unpersist()
+    def parsed_once(self, with_ids: Sequence[Table] = ()) -> Iterator[Derivation]:
+        """Keep the parsed documents as Parquet during the block; each job reads only its columns.
+
+        The ids of the tables in `with_ids` are prepared while the documents are being parsed.
+        """
+        unwritten, spark = self.documents, self._feeds[SHREDDERS[self.tables[0]].feed].sparkSession
+        with ExitStack() as stack:
+            with concurrent_jobs(spark) as submit:
+                for feed in {SHREDDERS[table].feed for table in with_ids if table.surrogate_id}:
+                    submit(self._once, feed, self._first_ids)
+                written = {
+                    feed: submit(stack.enter_context, written_for_a_while(documents))
+                    for feed, documents in unwritten.items()
+                }
+            self.documents = {feed: documents.result() for feed, documents in written.items()}
+            try:
+                yield self
+            finally:
+                self.documents = unwritten
+
+    def use_ids(self, parent: Table, rows: DataFrame) -> None:
+        """Look up the surrogate ids of `parent` in these rows instead of those from the feed."""
+        self._results[parent] = rows.select(*parent.key, SURROGATE_ID)
 
     def materialize_documents(self, feed: str) -> None:
-        """Write a feed's parsed documents down, for results that outlive a `cached` block."""
+        """Write a feed's parsed documents down, for results that outlive `parsed_once`."""
         self.documents[feed] = materialize(self.documents[feed])
 
     def shredded(self, table: Table) -> DataFrame:
@@ -109,22 +123,21 @@ class Derivation:
     def with_ids(self, rows: DataFrame, table: Table) -> DataFrame:
         """Add surrogate ids that rise with load order and repeat for the same feed.
 
-        An id is the rank of the row's delivery followed by its place in the document. Only the
-        narrow list of deliveries is ever sorted, once for all tables of a feed.
+        Each delivery owns as many ids as it could have rows, and a row takes the one at its place.
+        Only the narrow list of deliveries is ever sorted, once for all tables of a feed.
         """
         if not table.surrogate_id:
             return rows
-        ranks = self._once(SHREDDERS[table].feed, self._delivery_ranks)
-        row_id = f"""IF(place < {IDS_PER_DELIVERY},
-            (_delivery_rank - 1) * {IDS_PER_DELIVERY} + place + 1,
-            raise_error(concat('Delivery ', delivery_id, ' holds too many rows')))"""
-        ranked = rows.join(ranks, "delivery_id")
-        return ranked.withColumn(SURROGATE_ID, F.expr(row_id)).drop("_delivery_rank")
-
-    def _delivery_ranks(self, feed: str) -> DataFrame:
+        starts = self._once(SHREDDERS[table].feed, self._first_ids)
+        numbered = lookup(rows, starts, "delivery_id")
+        return numbered.withColumn(SURROGATE_ID, F.expr("_first_id + place")).drop("_first_id")
+
+    def _first_ids(self, feed: str) -> DataFrame:
         order = ["file_name", "delivery_id"]
-        ranks = number_rows(self._feeds[feed].select(*order), order, "_delivery_rank")
-        return ranks.drop("file_name")
+        size = f"coalesce(octet_length({'csv_text' if feed == PRICING_FEED else 'doc'}), 0)"
+        sized = self._feeds[feed].selectExpr(*order, f"{size} + {_FIXED_PLACES}L AS ids")
+        totals = running_totals(sized.hint("rebalance"), [], order, {"through": "ids"})
+        return write_down(totals.selectExpr("delivery_id", "through - ids + 1 AS _first_id"))
 
     def _ids_by_key(self, table: Table) -> DataFrame:
         return materialize(self.kept(table, with_id=True).select(*table.key, SURROGATE_ID))

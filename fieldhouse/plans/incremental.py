@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from fieldhouse.errors import ConfigurationError
 from fieldhouse.model.spec import Table
-from fieldhouse.model.tables import QUARANTINE
+from fieldhouse.model.tables import DATA_TABLES
 from fieldhouse.operators import merge
-from fieldhouse.operators.conform import IS_GOOD, VIOLATIONS, violation
+from fieldhouse.operators.conform import IS_GOOD, VIOLATIONS, violation, violation_list
 from fieldhouse.operators.joins import lookup
 from fieldhouse.plans import quarantine
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.plans.load import LoadOptions, validate_feeds
 from fieldhouse.session import concurrent_jobs, materialize
-from fieldhouse.shredding.documents import LOAD_ORDER
+from fieldhouse.shredding.documents import LINEAGE, LOAD_ORDER
 from fieldhouse.sources.feeds import Feeds
 from fieldhouse.sources.warehouse import Transaction, Warehouse
 
@@ -39,8 +39,9 @@ def insert_new_rows(feeds: Feeds, warehouse: Warehouse, table: Table, options: L
         new = merge.with_audit_times(new, table, options.run_time)
         transaction.append(table.name, merge.as_stored(new, table))
         if table.also_unique:
-            refused = _held_by_another(offered, transaction[table.name], table)
-            transaction.append(QUARANTINE, refused.hint("rebalance"), f"{table.name} conflicts")
+            refused = _flag_held_by_another(offered, transaction[table.name], table)
+            entries = quarantine.rejected_rows(table, refused, "conflict")
+            quarantine.add_entries(transaction, entries)
 
 
 def upsert_rows(
@@ -48,19 +49,31 @@ def upsert_rows(
 ) -> DataFrame:
     """Overwrite stored rows with the feed's and add new ones; returns the keys the feed had.
 
-    Stored rows keep their ids and audit times. Of a history, only the feed's seasons are rewritten.
+    Stored rows keep their ids and audit times. A row whose second unique key another stored row
+    holds is quarantined with the reason `conflict`. Only the feed's seasons are rewritten.
     """
     with _merging(feeds, warehouse, table, options) as (transaction, derivation):
-        fresh = materialize(derivation.kept(table))
-        merged = merge.upsert(transaction[table.name], fresh, table, options.run_time)
-        if column := transaction.partition_column(table.name):
-            seasons = [season for (season,) in fresh.select(column).distinct().collect()]
-            transaction.replace_partitions(table.name, merged, seasons)
-        else:
-            transaction.replace(table.name, merged)
+        stored = transaction[table.name]
+        fresh = materialize(derivation.resolved(table).where(IS_GOOD))
+        if table.also_unique:
+            fresh = _flag_held_by_another(fresh, stored, table)
+            quarantine.add_entries(transaction, quarantine.rejected_rows(table, fresh, "conflict"))
+        fresh = fresh.where(IS_GOOD).drop(*LINEAGE, VIOLATIONS)
+        overwrite(transaction, table, fresh, merge.upsert(stored, fresh, table, options.run_time))
     return fresh.select(*table.key)
 
 
+def overwrite(transaction: Transaction, table: Table, fresh: DataFrame, merged: DataFrame) -> None:
+    """Make `merged` the table. One that is keyed by season keeps the files that `fresh` spares."""
+    if column := transaction.partition_column(table.name):
+        seasons = [season for (season,) in fresh.select(column).distinct().collect()]
+        transaction.replace_partitions(table.name, merged, seasons)
+    elif SEASON_COLUMN in table.key:
+        transaction.replace_partitioned(table.name, merged, SEASON_COLUMN)
+    else:
+        transaction.replace(table.name, merged)
+
+
 def split_by_season(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Store `rows` as the table's history, with one folder per season."""
     with warehouse.transaction() as transaction:
@@ -81,6 +94,7 @@ def refresh_season(feeds: Feeds, warehouse: Warehouse, table: Table, options: Lo
         fresh = materialize(derivation.kept(table))
         rows = merge.with_identities(fresh, transaction[table.name], table, options.run_time)
         transaction.replace_partitions(table.name, rows, [options.season])
+        _drop_stranded_children(transaction, table)
 
 
 @contextmanager
@@ -91,17 +105,27 @@ def _merging(
     generated = {link.column for link in table.surrogate_links}
     if any(name in generated or not table.field(name).required for name in table.key):
         raise ConfigurationError(f"{table.name} has no stable key and can only be loaded whole")
-    with Derivation(feeds, [table], options.season).cached() as derivation:
+    with Derivation(feeds, [table], options.season).parsed_once() as derivation:
         validate_feeds(feeds, derivation, warehouse, options)
         with warehouse.transaction() as transaction, concurrent_jobs(warehouse.spark) as submit:
-            rejections = quarantine.all_rejections(derivation).hint("rebalance")
-            submit(transaction.append, QUARANTINE, rejections, f"{table.name} merge")
+            submit(quarantine.add_entries, transaction, quarantine.all_rejections(derivation))
             yield transaction, derivation
 
 
-def _held_by_another(offered: DataFrame, merged: DataFrame, table: Table) -> DataFrame:
+def _flag_held_by_another(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Give a violation to each row whose second unique key belongs to another stored row."""
     [key], second = table.key, table.also_unique
-    holders = merged.selectExpr(second, f"{key} AS _holder")
-    taken = F.expr(f"array({violation(second, 'held_by', '_holder', when='true')})")
-    refused = lookup(offered, holders, second).where(f"{key} <> _holder")
-    return quarantine.rejected_rows(table, refused.withColumn(VIOLATIONS, taken), "conflict")
+    holders = stored.selectExpr(second, f"{key} AS _holder")
+    taken = violation_list([violation(second, "held_by", "_holder", when=f"{key} <> _holder")])
+    flagged = lookup(rows, holders, second, "left").withColumn(VIOLATIONS, F.expr(taken))
+    return flagged.drop("_holder")
+
+
+def _drop_stranded_children(transaction: Transaction, parent: Table) -> None:
+    """Remove the rows that point at a surrogate id which is gone, before it is given out again."""
+    for child in DATA_TABLES:
+        for link in child.surrogate_links:
+            if link.parent is parent and transaction.parts(child.name):
+                ids = transaction[parent.name].select(parent.row_id).toDF(link.column)
+                linked = lookup(transaction[child.name], ids, link.column, "left_semi")
+                transaction.replace(child.name, linked)

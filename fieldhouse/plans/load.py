@@ -64,7 +64,7 @@ def load_dataset(feeds: Feeds, warehouse: Warehouse, options: LoadOptions) -> Sn
     splits each table's offered rows into bad, superseded, orphaned and stored.
     """
     derivation = Derivation(feeds, DATA_TABLES, options.season, DRIFT_SECTIONS)
-    with derivation.cached():
+    with derivation.parsed_once(DATA_TABLES):
         validate_feeds(feeds, derivation, warehouse, options)
         with warehouse.transaction() as transaction:
             reset_tables(transaction)
@@ -79,9 +79,12 @@ def load_dataset(feeds: Feeds, warehouse: Warehouse, options: LoadOptions) -> Sn
 def load_tables(
     feeds: Feeds, warehouse: Warehouse, tables: Sequence[Table], options: LoadOptions
 ) -> Snapshot:
-    """Replace some tables in one commit and leave the others. Foreign keys are not enforced."""
-    derivation = Derivation(feeds, tables, options.season)
-    with derivation.cached():
+    """Replace some tables in one commit and leave the others. Foreign keys are not enforced.
+
+    Surrogate ids change with the feed, so a stored table that shares them is reloaded as well.
+    """
+    tables = _with_linked_tables(tables, warehouse.snapshot())
+    with Derivation(feeds, tables, options.season).parsed_once(tables) as derivation:
         validate_feeds(feeds, derivation, warehouse, options)
         with warehouse.transaction() as transaction:
             _store_tables(transaction, derivation, options, False)
@@ -90,7 +93,7 @@ def load_tables(
 
 def screen_feeds(feeds: Feeds, warehouse: Warehouse, season: int) -> DataFrame:
     """Write and return the quarantine that a full load would start with, and no table."""
-    with Derivation(feeds, DATA_TABLES, season).cached() as derivation:
+    with Derivation(feeds, DATA_TABLES, season).parsed_once() as derivation:
         return _screen(derivation, warehouse)
 
 
@@ -117,6 +120,13 @@ def validate_feeds(
         raise RejectedInputError(f"{rejected} documents and rows were rejected; see {QUARANTINE}")
 
 
+def _with_linked_tables(tables: Sequence[Table], stored: Snapshot) -> list[Table]:
+    pairs = [{child, link.parent} for child in DATA_TABLES for link in child.surrogate_links]
+    linked = {table for pair in pairs if pair & set(tables) for table in pair}
+    filled = {table for table in linked if stored.parts(table.name)}
+    return [table for table in DATA_TABLES if table in tables or table in filled]
+
+
 def _screen(derivation: Derivation, warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction() as transaction:
         transaction.replace(QUARANTINE, quarantine.all_rejections(derivation).hint("rebalance"))

@@ -57,6 +57,13 @@ def all_rejections(derivation: Derivation) -> DataFrame:
     return union_all([*documents, *rows])
 
 
+def add_entries(transaction: Transaction, entries: DataFrame) -> None:
+    """Add to the quarantine what it does not hold yet, so that a rerun doubles nothing."""
+    if QUARANTINE in transaction:
+        entries = entries.exceptAll(transaction[QUARANTINE].select(*entries.columns))
+    transaction.append(QUARANTINE, entries.hint("rebalance"))
+
+
 def row_as_record(columns: Sequence[str]) -> str:
     """The `record` of a rejected row."""
     return json.encode(row_of(columns), keep_nulls=False)

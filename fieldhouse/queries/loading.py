@@ -149,7 +149,8 @@ def upsert_batting_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored batting table after merging the feed into it, with each row's `action`."""
     table, key = tables.BATTING, list(tables.BATTING.key)
     stored = stored_table(spark, data_dir, table)
-    warehouse = new_warehouse(spark, "batting", {table.name: stored})
+    warehouse = new_warehouse(spark, "batting")
+    incremental.split_by_season(warehouse, table, stored)
     offered = incremental.upsert_rows(FeedFolder(spark, data_dir), warehouse, table, OPTIONS)
     action = "IF(was_offered, IF(was_stored, 'updated', 'inserted'), 'kept') AS action"
     merged = (

@@ -105,6 +105,12 @@ def test_csv_cells(spark):
     check(spark, text.csv_cells("value"), cases)
 
 
+def test_readability_depends_neither_on_the_envelope_nor_on_the_keys_asked_for(spark):
+    cases = {'{"a": 1}],"closed":true} junk': None, '{"a": 1}],"seal":1} junk': None}
+    cases['{"a": 1, "b": {"c": "text"}}'] = {"a": 1.0, "b": None}
+    check(spark, json.parse_whole("value", {"a": "double", "b": "map<string,double>"}), cases)
+
+
 def test_only_one_whole_object_is_readable(spark):
     cases = {' {"a": Infinity, "b": [NaN]}\n': {"a": math.inf}, "{}": {"a": None}}
     check(spark, json.parse_whole("value", {"a": "double"}), cases | dict.fromkeys(UNREADABLE))

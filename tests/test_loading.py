@@ -243,3 +243,14 @@ def test_cascade_delete(spark, data_dir, plain, dataset_copy):
     changed = dataset_copy.snapshot()
     assert set(map(tuple, changed[REFUSED_DELETES].collect())) == refusals
     assert orphan_counts(changed, DATA_TABLES).where("orphans > 0").isEmpty()
+
+
+def test_a_delete_rewrites_only_the_tables_that_lose_rows(spark, data_dir, dataset_copy):
+    before = dataset_copy.snapshot()
+    requests = read_table(spark, data_dir, "delete_requests").selectExpr(
+        "matchup_id", *(f"bigint(NULL) AS {name}" for name in ("player_id", "league_id", "team_id"))
+    )
+    delete_rows(dataset_copy, requests)
+    after = dataset_copy.snapshot()
+    rewritten = {name for name in before if before.parts(name) != after.parts(name)}
+    assert rewritten == {"matchups", "matchup_categories"}

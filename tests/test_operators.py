@@ -122,7 +122,9 @@ def test_ranks_share_ties_and_put_nulls_last(skewed):
 @pytest.mark.parametrize("limit", [2, 1050])
 def test_top_per_group(skewed, limit):
     rows, frame = skewed
-    top = grouped(collect(sequence.top_per_group(frame, ["team"], ["id"], limit)), "team")
+    placed = sequence.top_per_group(frame, ["team"], ["id"], limit)
+    assert placed.dtypes[-1] == ("place", "int")
+    top = grouped(collect(placed), "team")
     for team, chosen in top.items():
         expected = [number for number, group, _ in rows if group == team][:limit]
         assert [row["id"] for row in sorted(chosen, key=lambda row: row["place"])] == expected

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fieldhouse.model.tables import BATTING, MATCHUPS, TEAMS
+from fieldhouse.functions.json import parse_whole
+from fieldhouse.model.tables import BATTING, MATCHUPS, ROSTER_SLOTS, TEAMS
 from fieldhouse.operators.conflicts import keep_first
-from fieldhouse.operators.joins import lookup
+from fieldhouse.operators.joins import covering_ranges, lookup
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.plans.incremental import split_by_season
 from fieldhouse.queries import publishing, reporting
@@ -72,13 +73,16 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(hot_rows, capsys):
 @pytest.mark.parametrize("table", [TEAMS, MATCHUPS], ids=lambda table: table.name)
 def test_filters_do_not_copy_the_parser(spark, data_dir, capsys, table):
     rows = Derivation(FeedFolder(spark, data_dir), [table]).kept(table).where("league_id > 0")
-    assert plan_of(rows, capsys).count("from_json(") == 1
+    one_parse = parse_whole("doc", {"league_id": "bigint"})
+    assert plan_of(rows, capsys).count("from_json(") == one_parse.count("from_json(")
 
 
 def test_a_report_reads_only_its_columns_and_period(spark, dataset, capsys):
     plan = plan_of(reporting.top_hr_hitters(spark, dataset.warehouse.root.uri), capsys)
     assert "EqualTo(stat_period,espn_current)" in plan and "TakeOrderedAndProject" in plan
-    assert "struct<player_id:bigint,stat_period:string,HR:double,RBI:double,AVG:double>" in plan
+    keys = "player_id:bigint,season_id:int,stat_period:string"
+    assert f"struct<{keys},HR:double,RBI:double,AVG:double>" in plan
+    assert "EqualTo(season_id,2026)" in plan
 
 
 def test_a_history_is_pruned_to_the_season_asked_for(spark, data_dir, warehouse, capsys):
@@ -87,8 +91,23 @@ def test_a_history_is_pruned_to_the_season_asked_for(spark, data_dir, warehouse,
     assert re.search(r"PartitionFilters: .*season_id#\d+ = 2025", plan)
 
 
+def test_a_batch_of_ids_is_covered_by_a_few_ranges(spark):
+    ids = spark.sql("SELECT explode(array(-5, 3, 4, 900000, 900010, 5000000000)) AS id")
+    assert covering_ranges(ids, "id", ranges=2) == (
+        "id >= -5L AND id <= 900010L OR id >= 5000000000L AND id <= 5000000000L"
+    )
+    assert covering_ranges(ids.limit(0), "id") == "false"
+
+
+def test_a_load_reads_only_a_tables_own_columns_of_the_parsed_feed(spark, data_dir, capsys):
+    with Derivation(FeedFolder(spark, data_dir), [TEAMS, ROSTER_SLOTS]).parsed_once() as derivation:
+        plan = plan_of(derivation.kept(TEAMS), capsys)
+    assert not re.search("from_json|InMemoryTableScan|entries", plan)
+
+
 def test_object_contents_are_not_shuffled(spark, data_dir, capsys):
     plan = plan_of(publishing.verify_artifacts(spark, data_dir), capsys)
+    plan += plan_of(publishing.read_published(spark, data_dir), capsys)
     shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", plan)
     assert shuffled and not any("content#" in exchange for exchange in shuffled)
 

@@ -24,7 +24,10 @@ from fieldhouse.model.tables import (
     QUARANTINE,
     TEAMS,
 )
+from fieldhouse.operators.frames import literal_rows
 from fieldhouse.plans import incremental
+from fieldhouse.plans.catch_up import merge_deliveries
+from fieldhouse.plans.derive import Derivation
 from fieldhouse.plans.load import LoadOptions, load_dataset, load_tables
 from fieldhouse.session import shared_folder
 from fieldhouse.sources.warehouse import Transaction
@@ -91,8 +94,9 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     assert ids(warehouse.snapshot()) == [0]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -181,6 +185,58 @@ def test_inserting_leaves_stored_rows_alone_and_reports_conflicts(spark, warehou
     assert before.items() <= files_in(warehouse).items()
 
 
+def test_an_upsert_quarantines_a_held_second_id_beside_earlier_rejects(spark, warehouse):
+    first = feeds_of(spark, player_feed=[batter(1, 0, id_xmlbam=7)])
+    load_tables(first, warehouse, [PLAYERS], OPTIONS)
+    for documents in (["{first"], ["{second", batter(2, 0, id_xmlbam=7), batter(3, 0)]):
+        incremental.upsert_rows(feeds_of(spark, player_feed=documents), warehouse, PLAYERS, LATER)
+    merged = warehouse.snapshot()
+    assert dict(merged[PLAYERS.name].select("id_espn", "id_xmlbam").collect()) == {1: 7, 3: None}
+    reasons = sorted(row.reason for row in merged[QUARANTINE].collect())
+    assert reasons == ["conflict", "unreadable", "unreadable"]
+
+
+def test_reloading_valuations_alone_keeps_details_with_their_own_player(spark, warehouse):
+    def feed(*players):
+        valued = {"current": {"primary_position": "C", "z_scores": {"HR": 1}}}
+        return feeds_of(spark, player_feed=[batter(n, 0, valuations=valued) for n in players])
+
+    parent, child = tables.VALUATIONS, tables.VALUATION_DETAILS
+    load_tables(feed(1), warehouse, [parent, child], OPTIONS)
+    loaded = load_tables(feed(2, 1), warehouse, [parent], OPTIONS)
+    owners = dict(loaded[parent.name].select("id", "player_id").collect())
+    assert dict(loaded[child.name].select("valuation_id", "player_id").collect()) == owners
+
+
+def test_a_delivery_has_room_for_as_many_ids_as_it_has_bytes(spark):
+    padded = {"padding": "x" * 2**24}
+    derivation = Derivation(feeds_of(spark, player_feed=[padded, {}]), [BATTING])
+    rows = literal_rows(spark, [(0, 2**24 + 1), (1, 0)], "delivery_id bigint, place int")
+    last, following = derivation.with_ids(rows, BATTING).sort("delivery_id").collect()
+    assert 0 < last.id < following.id
+
+
+def test_merging_the_same_deliveries_again_changes_nothing(spark, warehouse):
+    valued = {"current": {"primary_position": "C", "z_scores": {"HR": 1}}}
+    more = {"current": {"primary_position": "C", "z_scores": {"HR": 2, "SB": 3}}}
+    early = feeds_of(spark, player_feed=["{", batter(1, 1, valuations=valued)])
+    late = [batter(2, 2, valuations=more), batter(1, 9, valuations=more), batter(3, 3, name=None)]
+    loaded = load_dataset(early, warehouse, OPTIONS)
+    report = merge_deliveries(feeds_of(spark, player_feed=late), warehouse, LATER).collect()
+    merged = warehouse.snapshot()
+    assert (BATTING.name, 1, 3, 0, 0, 1, 1, 1, 2) in report
+    [kept] = ids(loaded, BATTING.name)
+    old, new = sorted(merged[BATTING.name].select("player_id", "id", "HR", "created_at").collect())
+    assert old == (1, kept, 9, OPTIONS.run_time) and new.id > kept
+    owners = dict(merged[tables.VALUATIONS.name].select("id", "player_id").collect())
+    details = merged[tables.VALUATION_DETAILS.name].collect()
+    scores = sorted((owners[row.valuation_id], row.z_score) for row in details)
+    assert scores == [(1, 1), (1, 3), (2, 2), (2, 3)]
+    assert {row.reason for row in merged[QUARANTINE].collect()} == {"unreadable", "bad", "orphan"}
+    merge_deliveries(feeds_of(spark, player_feed=late), warehouse, LATER)
+    assert warehouse.snapshot().version == merged.version
+
+
 def test_upserting_twice_changes_nothing_more(spark, warehouse):
     loaded = load_tables(
         feeds_of(spark, player_feed=[batter(1, 10)]), warehouse, [BATTING], OPTIONS
