@@ -17,12 +17,14 @@ from fieldhouse.functions.dates import utc_now
 from fieldhouse.model import tables
 from fieldhouse.operators.nesting import Selection
 from fieldhouse.plans import incremental, manifest, sync
+from fieldhouse.plans.catch_up import merge_deliveries
 from fieldhouse.plans.delete import delete_rows
 from fieldhouse.plans.export import export_tables
 from fieldhouse.plans.load import LoadOptions, load_dataset, load_tables, reset_tables
 from fieldhouse.plans.publish import publish_tables
 from fieldhouse.plans.replicate import replicate
 from fieldhouse.queries import auditing, identities, reporting
+from fieldhouse.queries.inputs import latest_season
 from fieldhouse.reports import leaders
 from fieldhouse.session import create_session, materialize
 from fieldhouse.sources import feeds
@@ -79,6 +81,12 @@ def _merge(spark: SparkSession, args: Args) -> None:
     _MERGES[args.mode](_open_feeds(spark, args), Warehouse(spark, args.warehouse), table, options)
 
 
+def _catch_up(spark: SparkSession, args: Args) -> None:
+    """Merge new deliveries into all tables, keeping stored ids and links."""
+    warehouse, options = Warehouse(spark, args.warehouse), _load_options(spark, args)
+    _show(merge_deliveries(_open_feeds(spark, args), warehouse, options).orderBy("table_name"))
+
+
 def _delete(spark: SparkSession, args: Args) -> None:
     """Delete players, matchups, leagues and teams with everything that depends on them."""
     _show(delete_rows(Warehouse(spark, args.warehouse), spark.read.parquet(args.requests)))
@@ -131,11 +139,16 @@ def _verify(spark: SparkSession, args: Args) -> None:
 
 def _verify_artifacts(spark: SparkSession, args: Args) -> None:
     """Check published files against the manifest of a warehouse or against an upload log."""
-    if args.warehouse:
+    if args.warehouse and args.tables:
+        checked = manifest.verify_published_tables(open_copy(spark, args.warehouse), args.tables)
+    elif args.warehouse:
         checked = manifest.verify_files(open_copy(spark, args.warehouse)[tables.MANIFEST_FILES])
     elif args.upload_log and args.objects:
         entries = manifest.current_manifest(spark.read.parquet(args.upload_log))
         checked = manifest.verify_objects(entries, spark.read.parquet(args.objects))
+        if args.tables:
+            expected = manifest.expected_tables(entries, args.tables)
+            checked = manifest.verify_tables(entries, checked, expected)
     else:
         raise ConfigurationError("Give --warehouse, or --upload-log with --objects")
     checked = materialize(checked)
@@ -145,7 +158,8 @@ def _verify_artifacts(spark: SparkSession, args: Args) -> None:
 
 def _read_published(spark: SparkSession, args: Args) -> None:
     """Find a table in the manifest, verify its published files and read them."""
-    _deliver(manifest.read_published_table(open_copy(spark, args.source), args.table), args.output)
+    copy = open_copy(spark, args.source)
+    _deliver(manifest.read_published_table(copy, args.table, args.columns, args.limit), args.output)
 
 
 def _smoke(spark: SparkSession, args: Args) -> None:
@@ -161,9 +175,8 @@ def _follow(spark: SparkSession, args: Args) -> None:
         return feeds.stream_feed(spark, args.feeds, name, args.files_per_batch)
 
     if args.stream == "batting":
-        query = batting.follow_batting(
-            stream(feeds.PLAYER_FEED), warehouse, args.season, args.every
-        )
+        season = args.season or utc_now().year
+        query = batting.follow_batting(stream(feeds.PLAYER_FEED), warehouse, season, args.every)
     elif args.stream == "rosters":
         query = rosters.follow_rosters(stream(feeds.ROSTER_FEED), warehouse, args.every)
     elif args.stream == "matchups":
@@ -176,13 +189,23 @@ def _follow(spark: SparkSession, args: Args) -> None:
 
 def _report(spark: SparkSession, args: Args) -> None:
     """Run a report, audit or forecast by name."""
-    _deliver(_REPORTS[args.name](spark, args.source), args.output)
+    report = _REPORTS[args.name]
+    accepted = inspect.signature(report).parameters
+    given = {name: getattr(args, name) for name in ("season", "league", "limit")}
+    options = {name: value for name, value in given.items() if value is not None}
+    if unknown := options.keys() - accepted.keys():
+        raise ConfigurationError(f"{args.name} takes no --{' or --'.join(sorted(unknown))}")
+    if "season" in accepted:
+        options["season"] = _reported_season(spark, args)
+    _deliver(report(spark, args.source, **options), args.output)
 
 
 def _nested(spark: SparkSession, args: Args) -> None:
     """Answer a nested query that follows the foreign keys."""
     selection = Selection.from_dict(args.selection, tables.TABLES_BY_NAME)
-    _deliver(reporting.nested_relationship_query(spark, args.source, selection), args.output)
+    season = _reported_season(spark, args)
+    rows = reporting.nested_relationship_query(spark, args.source, selection, season)
+    _deliver(rows, args.output)
 
 
 def _unused(spark: SparkSession, args: Args) -> None:
@@ -201,7 +224,10 @@ _OPTIONS = {
     "store": {"help": "object store folder, such as s3a://bucket/path"},
     "replica": {"help": "warehouse folder or JDBC URL of the replica"},
     "key-prefix": {"default": "", "help": "put in front of every object key"},
-    "season": {"type": int, "default": utc_now().year, "help": "default: the current year"},
+    "season": {"type": int, "help": "default: this year; for reports, the latest stored"},
+    "league": {"type": int, "help": "report on this league only"},
+    "columns": {"nargs": "+", "metavar": "COLUMN", "help": "default: all columns"},
+    "limit": {"type": int, "help": "at most so many rows"},
     "strict": {"action": "store_true", "help": "fail on any unreadable document or bad row"},
     "gate": {"help": "abort unless the tables of this warehouse or database fit the feeds"},
     "tables": {"nargs": "+", "metavar": "TABLE", "help": "default: all data tables"},
@@ -225,6 +251,7 @@ _COMMANDS: dict[Callable[[SparkSession, Args], None], tuple[str, str]] = {
     _load: ("warehouse", f"{_INPUT} strict gate tables"),
     _reset: ("warehouse", ""),
     _merge: ("warehouse table mode", f"{_INPUT} strict gate"),
+    _catch_up: ("warehouse", f"{_INPUT} strict gate"),
     _delete: ("warehouse requests", ""),
     _export: ("source export", "tables"),
     _publish: ("export store warehouse", "key-prefix tables"),
@@ -235,12 +262,12 @@ _COMMANDS: dict[Callable[[SparkSession, Args], None], tuple[str, str]] = {
         f"replica {_INPUT} strict gate key-prefix run-id until",
     ),
     _verify: ("warehouse", "replica"),
-    _verify_artifacts: ("", "warehouse upload-log objects"),
-    _read_published: ("source table", "output"),
+    _verify_artifacts: ("", "warehouse upload-log objects tables"),
+    _read_published: ("source table", "columns limit output"),
     _smoke: ("source", ""),
     _follow: ("stream feeds warehouse", "season every files-per-batch"),
-    _report: ("name source", "output"),
-    _nested: ("selection source", "output"),
+    _report: ("name source", "season league limit output"),
+    _nested: ("selection source", "season output"),
     _unused: ("warehouse", ""),
 }
 
@@ -289,8 +316,13 @@ def _open_feeds(spark: SparkSession, args: Args) -> feeds.Feeds:
 
 def _load_options(spark: SparkSession, args: Args) -> LoadOptions:
     gated = open_copy(spark, args.gate) if args.gate else {}
-    targets = {name: gated[name].columns for name in tables.TABLES_BY_NAME if name in gated}
-    return LoadOptions(args.season, strict=args.strict, targets=targets)
+    names = tables.TABLES_BY_NAME if args.gate else ()
+    targets = {name: gated[name].columns if name in gated else [] for name in names}
+    return LoadOptions(args.season or utc_now().year, strict=args.strict, targets=targets)
+
+
+def _reported_season(spark: SparkSession, args: Args) -> int:
+    return args.season or latest_season(spark, args.source, default=utc_now().year)
 
 
 def _names(args: Args) -> Sequence[str]:

@@ -17,7 +17,7 @@ from fieldhouse.model.vocabulary import (
     StatSheet,
 )
 from fieldhouse.operators.frames import union_all
-from fieldhouse.reports.common import in_period
+from fieldhouse.reports.common import in_period, in_season
 from fieldhouse.session import concurrent_jobs, materialize
 
 _HOLD_OUT_EVERY = 5
@@ -27,7 +27,9 @@ _MIN_COVERAGE = 0.2
 _CLIPPED_TAIL = 0.01
 
 
-def estimate_dollars(batting: DataFrame, pitching: DataFrame, valuations: DataFrame) -> DataFrame:
+def estimate_dollars(
+    batting: DataFrame, pitching: DataFrame, valuations: DataFrame, season: int | None = None
+) -> DataFrame:
     """Actual and predicted dollars for every current stat line, from one ridge model per role.
 
     One player in five is held out as `test`. The models see stats only, and everything they
@@ -42,8 +44,8 @@ def estimate_dollars(batting: DataFrame, pitching: DataFrame, valuations: DataFr
     split = f"""CASE WHEN actual_dollars IS NULL THEN 'unlabeled'
         WHEN player_id % {_HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"""
     examples = materialize(
-        _lines(batting, BATTING_SHEET, "hitter")
-        .union(_lines(pitching, PITCHING_SHEET, "pitcher"))
+        _lines(in_season(batting, season), BATTING_SHEET, "hitter")
+        .union(_lines(in_season(pitching, season), PITCHING_SHEET, "pitcher"))
         .join(labels, ["player_id", "season_id", "role"], "left")
         .selectExpr("player_id", "role", f"{split} AS split", "actual_dollars", "stats")
     )

@@ -167,8 +167,9 @@ def _attach(
     keys = _sort_keys(inner)
     descending = [key_name for key_name, value in keys.items() if value in inner.descending]
     lists = related.groupBy("_link").agg(F.expr(sorted_list("_item", list(keys), descending)))
-    rows = lookup(rows, lists.toDF(key, name), key, how)
-    return rows.withColumn(name, F.expr(f"coalesce({quoted(name)}, array())"))
+    rows = rows.join(lists.toDF(key, name), key, how)
+    # Unlike `coalesce`, this keeps the list nullable, as Arrow needs inside a struct that is null.
+    return rows.withColumn(name, F.expr(f"IF({quoted(name)} IS NULL, array(), {quoted(name)})"))
 
 
 def _relation(outer: Table, inner: Selection) -> _Relation:

@@ -16,10 +16,12 @@ from fieldhouse.queries.inputs import (
     loaded_dataset,
     new_warehouse,
     open_tables,
+    rows_and_season,
     rows_of,
     stored_table,
     stored_tables,
 )
+from fieldhouse.reports.common import in_season
 from fieldhouse.sources.feeds import PLAYER_FEED, FeedFolder, read_feed
 
 
@@ -66,11 +68,11 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.quality_checks(open_tables(spark, data_dir, *checked))
 
 
-def scenario_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players whose valuations lack any of the five scenarios."""
-    return consistency.scenario_coverage(
-        *rows_of(spark, data_dir, tables.PLAYERS, tables.VALUATIONS)
-    )
+def scenario_coverage(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """The players whose valuations for a season lack any of the five scenarios."""
+    inputs = rows_and_season(spark, data_dir, season, tables.PLAYERS, tables.VALUATIONS)
+    players, valuations, season = inputs
+    return consistency.scenario_coverage(players, in_season(valuations, season))
 
 
 def contested_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldhouse.errors import ConfigurationError
 from fieldhouse.functions.sql import quoted, row_of
 from fieldhouse.model.spec import Table
-from fieldhouse.model.tables import BATTING, PLAYERS
+from fieldhouse.model.tables import BATTING, PLAYER_FACTS, PLAYERS
 from fieldhouse.model.vocabulary import StatSheet
+from fieldhouse.operators.frames import union_all
 from fieldhouse.plans.derive import derive_tables
 from fieldhouse.plans.load import LoadOptions, load_dataset
-from fieldhouse.session import scratch_folder
+from fieldhouse.session import runs_in_one_process, scratch_folder
 from fieldhouse.sources import database
 from fieldhouse.sources.copies import open_copy
 from fieldhouse.sources.feeds import FeedFolder, read_table
 from fieldhouse.sources.transfer import locate
 from fieldhouse.sources.warehouse import Snapshot, Warehouse
 
+# The season of the player feeds, unless a caller names another.
 SEASON = 2026
 # The queries stamp a fixed time on the rows they write, so that a rerun gives equal results.
 OPTIONS = LoadOptions(season=SEASON, run_time=datetime(SEASON, 11, 1))
@@ -30,18 +32,49 @@ _STORED_FILES = {PLAYERS: "stored_players", BATTING: "stored_batting"}
 
 
 def open_tables(
-    spark: SparkSession, data_dir: str, *tables: Table, with_ids: Sequence[Table] = ()
+    spark: SparkSession,
+    data_dir: str,
+    *tables: Table,
+    season: int | None = None,
+    with_ids: Sequence[Table] = (),
 ) -> dict[str, DataFrame]:
-    """The tables by name and in the given order, from a stored copy or else from the feeds."""
+    """The tables by name and in the given order, from a stored copy or else from the feeds.
+
+    Players' facts from feeds count for `season`, by default `SEASON`.
+    """
     stored = open_copy(spark, data_dir)
     if stored:
         return {table.name: stored[table.name] for table in tables}
-    return derive_tables(FeedFolder(spark, data_dir), tables, SEASON, with_ids=with_ids)
+    return derive_tables(FeedFolder(spark, data_dir), tables, season or SEASON, with_ids=with_ids)
 
 
-def rows_of(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+def rows_of(
+    spark: SparkSession, data_dir: str, *tables: Table, season: int | None = None
+) -> list[DataFrame]:
     """`open_tables` as a list."""
-    return list(open_tables(spark, data_dir, *tables).values())
+    return list(open_tables(spark, data_dir, *tables, season=season).values())
+
+
+def latest_season(spark: SparkSession, data_dir: str, default: int = SEASON) -> int:
+    """The last season for which a stored copy has players' facts; for feeds, the default."""
+    stored = open_copy(spark, data_dir)
+    seasons = [stored[t.name].select("season_id") for t in PLAYER_FACTS if t.name in stored]
+    return seasons and union_all(seasons).groupBy().max().first()[0] or default
+
+
+def rows_and_season(spark: SparkSession, data_dir: str, season: int | None, *tables: Table) -> list:
+    """What a report on one season takes: `rows_of` the tables, then the season or the latest."""
+    season = season or latest_season(spark, data_dir)
+    return [*rows_of(spark, data_dir, *tables, season=season), season]
+
+
+def tables_and_season(
+    spark: SparkSession, data_dir: str, season: int | None, *tables: Table
+) -> tuple[dict[str, DataFrame], int]:
+    """As `rows_and_season`, with the tables by name."""
+    season = season or latest_season(spark, data_dir)
+    parents = [link.parent for table in tables for link in table.surrogate_links]
+    return open_tables(spark, data_dir, *tables, season=season, with_ids=parents), season
 
 
 def stored_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -78,7 +111,7 @@ def database_url(spark: SparkSession) -> str:
     """
     if url := spark.conf.get(DATABASE_SETTING, None):
         return url
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not runs_in_one_process(spark):
         raise ConfigurationError(f"Set {DATABASE_SETTING} to a database that executors can reach")
     _, path = locate(scratch_folder(spark, "database"))
     spark._jvm.System.setProperty("derby.stream.error.file", f"{path}.log")

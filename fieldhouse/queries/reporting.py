@@ -1,4 +1,8 @@
-"""Reports and forecasts, on a warehouse or straight from the feeds."""
+"""Reports and forecasts, on a warehouse or straight from the feeds.
+
+A `season` says which of a warehouse's seasons to report on, by default the latest, or which one the
+player feed belongs to. Reports with a column `season_id` cover all seasons.
+"""
 
 from __future__ import annotations
 
@@ -28,7 +32,14 @@ from fieldhouse.model.tables import (
 )
 from fieldhouse.operators.nesting import Selection, select_nested
 from fieldhouse.plans.derive import Derivation
-from fieldhouse.queries.inputs import SEASON, new_warehouse, open_tables, rows_of
+from fieldhouse.queries.inputs import (
+    SEASON,
+    new_warehouse,
+    open_tables,
+    rows_and_season,
+    rows_of,
+    tables_and_season,
+)
 from fieldhouse.reports import (
     categories,
     leaders,
@@ -39,23 +50,29 @@ from fieldhouse.reports import (
     scoring,
     teams,
 )
+from fieldhouse.reports.common import of_season
 from fieldhouse.sources.feeds import ROSTER_FEED, FeedFolder
 
+Season = int | None
+
 CURRENT_STATS_VIEW = "player_current_stats"
 # By convention a player's age for a season is their age on June 30.
 _AGE_DAY = date(SEASON, 6, 30)
 _PLAYER_TABLES = (PLAYERS, BATTING, VALUATIONS)
+_PRICING_TABLES = (ASSIGNMENTS, VALUATION_DETAILS, POSITION_SUMMARY)
 _SCORING_TABLES = (ASSIGNMENTS, SCORING_CATEGORIES, BATTING, PITCHING)
 
 
-def top_hr_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_hr_hitters(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """The five hitters with the most home runs this season."""
-    return leaders.top_home_run_hitters(*rows_of(spark, data_dir, PLAYERS, BATTING))
+    inputs = rows_and_season(spark, data_dir, season, PLAYERS, BATTING)
+    return leaders.top_home_run_hitters(*inputs)
 
 
-def top_strikeout_pitchers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_strikeout_pitchers(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """The five pitchers with the most strikeouts this season."""
-    return leaders.top_strikeout_pitchers(*rows_of(spark, data_dir, PLAYERS, PITCHING))
+    inputs = rows_and_season(spark, data_dir, season, PLAYERS, PITCHING)
+    return leaders.top_strikeout_pitchers(*inputs)
 
 
 def top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +80,23 @@ def top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.top_teams(*rows_of(spark, data_dir, TEAMS))
 
 
-def hitters_over_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def hitters_over_threshold(
+    spark: SparkSession, data_dir: str, season: Season = None, limit: int | None = None
+) -> DataFrame:
     """Every hitter with more than 30 home runs this season."""
-    return leaders.hitters_over_threshold(*rows_of(spark, data_dir, PLAYERS, BATTING))
+    inputs = rows_and_season(spark, data_dir, season, PLAYERS, BATTING)
+    return leaders.hitters_over_threshold(*inputs, limit=limit)
 
 
-def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_standings(spark: SparkSession, data_dir: str, league: int | None = None) -> DataFrame:
     """The teams of every league in order of win percentage."""
-    return leaders.league_standings(*rows_of(spark, data_dir, TEAMS))
+    return leaders.league_standings(*rows_of(spark, data_dir, TEAMS), league)
 
 
-def positional_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def positional_rankings(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """Players ranked by dollars within season, scenario and position."""
-    return leaders.positional_rankings(*rows_of(spark, data_dir, PLAYERS, VALUATIONS))
+    inputs = rows_of(spark, data_dir, PLAYERS, VALUATIONS, season=season)
+    return leaders.positional_rankings(*inputs)
 
 
 def player_ages(spark: SparkSession, data_dir: str, on: date = _AGE_DAY) -> DataFrame:
@@ -83,31 +104,34 @@ def player_ages(spark: SparkSession, data_dir: str, on: date = _AGE_DAY) -> Data
     return players.player_ages(*rows_of(spark, data_dir, PLAYERS), on)
 
 
-def player_current_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_current_stats(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """Write and read back the view of players with current batting and all valuations."""
-    view = players.player_current_stats(*rows_of(spark, data_dir, *_PLAYER_TABLES))
+    view = players.player_current_stats(*rows_and_season(spark, data_dir, season, *_PLAYER_TABLES))
     return new_warehouse(spark, "views", {CURRENT_STATS_VIEW: view}).snapshot()[CURRENT_STATS_VIEW]
 
 
-def position_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_averages(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """The mean of the main stats per position and period."""
-    return players.position_averages(*rows_of(spark, data_dir, PLAYERS, BATTING, PITCHING))
+    inputs = rows_and_season(spark, data_dir, season, PLAYERS, BATTING, PITCHING)
+    return players.position_averages(*inputs)
 
 
-def projection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def projection_accuracy(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """The errors of preseason and updated projections against this season's stats."""
-    return players.projection_accuracy(*rows_of(spark, data_dir, PROJECTIONS, BATTING, PITCHING))
+    inputs = rows_and_season(spark, data_dir, season, PROJECTIONS, BATTING, PITCHING)
+    return players.projection_accuracy(*inputs)
 
 
-def json_field_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_field_access(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """Typed fields out of the JSON columns of players and projections."""
-    return players.json_fields(*rows_of(spark, data_dir, PLAYERS, PROJECTIONS))
+    inputs = rows_and_season(spark, data_dir, season, PLAYERS, PROJECTIONS)
+    return players.json_fields(*inputs)
 
 
-def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_profiles(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """Each player with batting, valuations and the teams that roster them."""
-    inputs = open_tables(spark, data_dir, *_PLAYER_TABLES, ROSTER_SLOTS, TEAMS)
-    return nested.player_profiles(inputs)
+    inputs = tables_and_season(spark, data_dir, season, *_PLAYER_TABLES, ROSTER_SLOTS, TEAMS)
+    return nested.player_profiles(*inputs)
 
 
 def player_roster_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
@@ -115,9 +139,10 @@ def player_roster_pages(spark: SparkSession, data_dir: str, page_size: int = 100
     return nested.player_roster_pages(open_tables(spark, data_dir, ROSTER_SLOTS, TEAMS), page_size)
 
 
-def team_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_rosters(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """Each team with its slots, their players and those players' batting."""
-    return nested.team_rosters(open_tables(spark, data_dir, TEAMS, ROSTER_SLOTS, PLAYERS, BATTING))
+    inputs = tables_and_season(spark, data_dir, season, TEAMS, ROSTER_SLOTS, PLAYERS, BATTING)
+    return nested.team_rosters(*inputs)
 
 
 def league_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,39 +151,52 @@ def league_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.league_overview(inputs)
 
 
+def league_overview_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """All teams and matchups of each league, in pages of a fixed size."""
+    inputs = open_tables(spark, data_dir, LEAGUES, TEAMS, MATCHUPS)
+    return nested.league_overview_pages(inputs, page_size)
+
+
 def team_matchup_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team with its league and its matchups by role."""
     return nested.team_matchup_tree(open_tables(spark, data_dir, TEAMS, LEAGUES, MATCHUPS))
 
 
-def players_by_pro_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_by_pro_team(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """Up to ten players of each professional club, with batting and valuations."""
-    return nested.players_by_pro_team(open_tables(spark, data_dir, *_PLAYER_TABLES))
+    inputs = tables_and_season(spark, data_dir, season, *_PLAYER_TABLES)
+    return nested.players_by_pro_team(*inputs)
 
 
-def top_hitters_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_hitters_nested(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """The ten biggest sluggers among those over 30 home runs, with batting and valuations."""
-    return nested.top_hitters_nested(open_tables(spark, data_dir, *_PLAYER_TABLES))
+    inputs = tables_and_season(spark, data_dir, season, *_PLAYER_TABLES)
+    return nested.top_hitters_nested(*inputs)
 
 
 def nested_relationship_query(
-    spark: SparkSession, data_dir: str, selection: Selection = nested.LEAGUE_HIGHLIGHTS
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = nested.LEAGUE_HIGHLIGHTS,
+    season: Season = None,
 ) -> DataFrame:
     """Any nested selection; by default each league's best teams, their wins and sluggers."""
-    needed = selection.tables()
-    parents = [link.parent for table in needed for link in table.surrogate_links]
-    return select_nested(open_tables(spark, data_dir, *needed, with_ids=parents), selection)
+    tables, season = tables_and_season(spark, data_dir, season, *selection.tables())
+    return select_nested(of_season(tables, selection.tables(), season), selection)
 
 
-def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_totals(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """The summed counting stats of each team's roster."""
-    return teams.team_totals(*rows_of(spark, data_dir, ROSTER_SLOTS, BATTING, PITCHING))
+    inputs = rows_of(spark, data_dir, ROSTER_SLOTS, BATTING, PITCHING, season=season)
+    return teams.team_totals(*inputs)
 
 
-def roster_value_at_league_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_value_at_league_prices(
+    spark: SparkSession, data_dir: str, season: Season = None
+) -> DataFrame:
     """Each team's worth by category at its own league's prices."""
-    inputs = rows_of(spark, data_dir, ASSIGNMENTS, VALUATION_DETAILS, POSITION_SUMMARY)
-    return teams.roster_value_at_league_prices(*inputs, SEASON)
+    inputs = rows_and_season(spark, data_dir, season, *_PRICING_TABLES)
+    return teams.roster_value_at_league_prices(*inputs)
 
 
 def standings_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,26 +212,32 @@ def roster_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fantasy_points(
-    spark: SparkSession, data_dir: str, weights: Mapping[str, float] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    weights: Mapping[str, float] | None = None,
+    season: Season = None,
 ) -> DataFrame:
     """Every owned player's points under the categories of the owning league."""
-    return scoring.fantasy_points(*rows_of(spark, data_dir, *_SCORING_TABLES), weights)
+    inputs = rows_of(spark, data_dir, *_SCORING_TABLES, season=season)
+    return scoring.fantasy_points(*inputs, weights)
 
 
-def stat_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stat_leaders(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """Each league's five leading owned players per scoring category."""
-    return scoring.stat_leaders(*rows_of(spark, data_dir, *_SCORING_TABLES), SEASON)
+    inputs = rows_and_season(spark, data_dir, season, *_SCORING_TABLES)
+    return scoring.stat_leaders(*inputs)
 
 
-def player_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_ownership(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """How widely each player is owned, and at what prices."""
-    return ownership.player_ownership(*rows_of(spark, data_dir, PLAYERS, ASSIGNMENTS), SEASON)
+    inputs = rows_and_season(spark, data_dir, season, PLAYERS, ASSIGNMENTS)
+    return ownership.player_ownership(*inputs)
 
 
-def best_free_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_free_agents(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """The three most valuable unowned players per league and position."""
-    inputs = rows_of(spark, data_dir, LEAGUES, ASSIGNMENTS, PLAYERS, VALUATIONS)
-    return ownership.best_free_agents(*inputs, SEASON)
+    inputs = rows_and_season(spark, data_dir, season, LEAGUES, ASSIGNMENTS, PLAYERS, VALUATIONS)
+    return ownership.best_free_agents(*inputs)
 
 
 def approx_player_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,9 +255,10 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_ratings(*rows_of(spark, data_dir, MATCHUPS))
 
 
-def learn_player_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_player_dollars(spark: SparkSession, data_dir: str, season: Season = None) -> DataFrame:
     """Dollar values predicted from current stats."""
-    return estimate_dollars(*rows_of(spark, data_dir, BATTING, PITCHING, VALUATIONS))
+    inputs = rows_and_season(spark, data_dir, season, BATTING, PITCHING, VALUATIONS)
+    return estimate_dollars(*inputs)
 
 
 def learn_matchup_winner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldhouse.functions.sql import array_of, literal, struct_of
+from fieldhouse.model.spec import Table
+from fieldhouse.model.tables import PLAYER_FACTS
 from fieldhouse.model.vocabulary import CURRENT_PERIOD
+from fieldhouse.sources.copies import Tables
 
 _MATCHUP_COLUMNS = "matchup_id league_id season_id period_id is_bye_week winner_id".split()
 
 
+def in_season(facts: DataFrame, season: int | None) -> DataFrame:
+    """A player table's rows of one season; by default, of the latest that it has."""
+    wanted = facts.agg(F.max("season_id")).scalar() if season is None else season
+    return facts.where(F.col("season_id") == wanted)
+
+
+def of_season(tables: Tables, names: Iterable[Table], season: int | None) -> dict[str, DataFrame]:
+    """The named tables, with those that keep players' facts by season cut to one."""
+    rows = {table.name: tables[table.name] for table in names}
+    seasonal = (table.name for table in PLAYER_FACTS if table.name in rows)
+    return rows | {name: in_season(rows[name], season) for name in seasonal}
+
+
 def in_period(stats: DataFrame, period: str = CURRENT_PERIOD) -> DataFrame:
     """The batting or pitching rows of one stat period."""
     return stats.where(f"stat_period = {literal(period)}")

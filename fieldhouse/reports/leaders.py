@@ -1,4 +1,4 @@
-"""Leaderboards and rankings. Ties go to the lower id."""
+"""Leaderboards and rankings. Ties go to the lower id, and the season defaults to the latest."""
 
 from __future__ import annotations
 
@@ -9,15 +9,19 @@ from fieldhouse.functions.numbers import finite, finite_columns, is_finite, try_
 from fieldhouse.model.vocabulary import CURRENT_PERIOD
 from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import number_rows, number_within, rank_within, top_rows
-from fieldhouse.reports.common import in_period
+from fieldhouse.reports.common import in_period, in_season
 from fieldhouse.session import materialize
 
 
 def top_home_run_hitters(
-    players: DataFrame, batting: DataFrame, period: str = CURRENT_PERIOD, limit: int = 5
+    players: DataFrame,
+    batting: DataFrame,
+    season: int | None = None,
+    period: str = CURRENT_PERIOD,
+    limit: int = 5,
 ) -> DataFrame:
     """The hitters with the most home runs."""
-    lines = _named_lines(players, batting, period).where(is_finite("HR"))
+    lines = _named_lines(players, batting, season, period).where(is_finite("HR"))
     shown = lines.selectExpr(
         "id_espn",
         "name",
@@ -29,10 +33,14 @@ def top_home_run_hitters(
 
 
 def top_strikeout_pitchers(
-    players: DataFrame, pitching: DataFrame, period: str = CURRENT_PERIOD, limit: int = 5
+    players: DataFrame,
+    pitching: DataFrame,
+    season: int | None = None,
+    period: str = CURRENT_PERIOD,
+    limit: int = 5,
 ) -> DataFrame:
     """The pitchers with the most strikeouts."""
-    lines = _named_lines(players, pitching, period).where(is_finite("K"))
+    lines = _named_lines(players, pitching, season, period).where(is_finite("K"))
     rates = (f"{try_decimal(rate, 'decimal(4,2)')} AS {rate}" for rate in ("ERA", "WHIP"))
     shown = lines.selectExpr("id_espn", "name", "K", *rates)
     return top_rows(shown, [F.desc("K"), "id_espn"], limit).select("place", *shown.columns)
@@ -52,20 +60,28 @@ def top_teams(teams: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def hitters_over_threshold(
-    players: DataFrame, batting: DataFrame, home_runs: float = 30, period: str = CURRENT_PERIOD
+    players: DataFrame,
+    batting: DataFrame,
+    season: int | None = None,
+    home_runs: float = 30,
+    period: str = CURRENT_PERIOD,
+    limit: int | None = None,
 ) -> DataFrame:
     """Every hitter with more than the given number of home runs, numbered best first."""
     hitters = (
-        _named_lines(players, batting, period)
+        _named_lines(players, batting, season, period)
         .where(f"{finite('HR')} > {home_runs}")
         .selectExpr("id_espn", "name", "primary_position", "HR", *finite_columns("AVG", "RBI"))
     )
-    placed = number_rows(hitters, [F.desc("HR"), "id_espn"], "place")
+    order = [F.desc("HR"), "id_espn"]
+    best = hitters if limit is None else hitters.orderBy(*order).limit(limit)
+    placed = number_rows(best, order, "place")
     return placed.select("place", *hitters.columns)
 
 
-def league_standings(teams: DataFrame) -> DataFrame:
-    """The teams of each league by win percentage. Teams without one are listed first."""
+def league_standings(teams: DataFrame, league_id: int | None = None) -> DataFrame:
+    """The teams of each league, or of one, by win percentage. Teams without one come first."""
+    teams = teams if league_id is None else teams.where(F.col("league_id") == league_id)
     record = ["team_id", "team_name", "wins", "losses", "ties", "win_percentage", "games_back"]
     order = [F.desc_nulls_first("win_percentage"), "team_id"]
     placed = number_within(teams.select("league_id", *record), ["league_id"], order, "place")
@@ -85,6 +101,8 @@ def positional_rankings(players: DataFrame, valuations: DataFrame) -> DataFrame:
     )
 
 
-def _named_lines(players: DataFrame, stats: DataFrame, period: str) -> DataFrame:
-    lines = in_period(stats, period).withColumnRenamed("player_id", "id_espn")
+def _named_lines(
+    players: DataFrame, stats: DataFrame, season: int | None, period: str
+) -> DataFrame:
+    lines = in_period(in_season(stats, season), period).withColumnRenamed("player_id", "id_espn")
     return lines.join(players.select("id_espn", "name", "primary_position"), "id_espn")

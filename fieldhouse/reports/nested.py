@@ -1,4 +1,7 @@
-"""The nested documents that applications ask for: players, rosters, leagues and matchups."""
+"""The nested documents that applications ask for: players, rosters, leagues and matchups.
+
+Stats and valuations are those of one season, by default the latest.
+"""
 
 from __future__ import annotations
 
@@ -23,6 +26,7 @@ from fieldhouse.model.vocabulary import CURRENT_PERIOD
 from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.nesting import Selection, select_nested, sorted_list
 from fieldhouse.operators.sequence import number_within, top_per_group, top_rows
+from fieldhouse.reports.common import of_season
 from fieldhouse.session import materialize
 from fieldhouse.sources.copies import Tables
 
@@ -87,7 +91,9 @@ LEAGUE_HIGHLIGHTS = Selection(
 )
 
 
-def player_profiles(tables: Tables, where: str | None = None) -> DataFrame:
+def player_profiles(
+    tables: Tables, season: int | None = None, where: str | None = None
+) -> DataFrame:
     """Each player with current batting, valuations and every fantasy team that rosters them.
 
     A star's list of teams grows with the number of leagues; `player_roster_pages` is the same
@@ -97,23 +103,17 @@ def player_profiles(tables: Tables, where: str | None = None) -> DataFrame:
         ROSTER_SLOTS, ["team_id", "season_id", "team_name"], order_by=["team_id", "season_id"]
     )
     include = {**_PLAYER_CARD.include, "roster_slots": rosters}
-    named = {**_player_tables(tables), ROSTER_SLOTS.name: _slots_with_team_names(tables)}
+    named = {**_player_tables(tables, season), ROSTER_SLOTS.name: _slots_with_team_names(tables)}
     return select_nested(named, replace(_PLAYER_CARD, where=where, include=include))
 
 
 def player_roster_pages(tables: Tables, page_size: int = 100) -> DataFrame:
     """The fantasy teams that roster each player, in numbered pages that no task outgrows."""
-    order = ["team_id", "season_id"]
-    slots = _slots_with_team_names(tables).select("player_id", *order, "team_name")
-    listed = sorted_list("struct(team_id, season_id, team_name)", ["position"])
-    return (
-        number_within(slots, ["player_id"], order, "position")
-        .groupBy("player_id", F.expr(f"(position - 1) div {page_size} + 1 AS page"))
-        .agg(F.expr(f"{listed} AS roster_slots"))
-    )
+    slots = _slots_with_team_names(tables).select("player_id", "team_id", "season_id", "team_name")
+    return _pages(slots, "roster_slots", page_size)
 
 
-def team_rosters(tables: Tables, where: str | None = None) -> DataFrame:
+def team_rosters(tables: Tables, season: int | None = None, where: str | None = None) -> DataFrame:
     """Each team with its record and its slots, each with the player and their current batting."""
     batting = replace(_CURRENT_BATTING, columns=finite_columns("AVG", "HR", "RBI"))
     player = Selection(PLAYERS, ["name", "primary_position"], include={"batting": batting})
@@ -124,7 +124,8 @@ def team_rosters(tables: Tables, where: str | None = None) -> DataFrame:
         include={"player": player},
     )
     record = ["team_id", "team_name", "wins", "losses", "ties"]
-    return select_nested(tables, Selection(TEAMS, record, where, include={"roster_slots": slots}))
+    teams = Selection(TEAMS, record, where, include={"roster_slots": slots})
+    return select_nested(of_season(tables, teams.tables(), season), teams)
 
 
 def league_overview(tables: Tables, where: str | None = None) -> DataFrame:
@@ -150,6 +151,21 @@ def league_overview(tables: Tables, where: str | None = None) -> DataFrame:
     return overview.withColumn("periods", F.expr("coalesce(periods, array())"))
 
 
+def league_overview_pages(tables: Tables, page_size: int = 100) -> DataFrame:
+    """The two lists of `league_overview` that grow with a league, in pages of a fixed size.
+
+    A league has as many pages as its longer list needs; the shorter one is then empty.
+    """
+    teams = tables[TEAMS.name].select("league_id", "team_id", "team_name")
+    matchups = tables[MATCHUPS.name].select("league_id", "period_id", "matchup_id")
+    return (
+        _pages(teams, "teams", page_size)
+        .join(_pages(matchups, "matchups", page_size), ["league_id", "page"], "full")
+        .transform(lookup, tables[LEAGUES.name].select("league_id"), "league_id", "left_semi")
+        .withColumns({name: F.expr(f"coalesce({name}, array())") for name in ("teams", "matchups")})
+    )
+
+
 def team_matchup_tree(tables: Tables, where: str | None = None) -> DataFrame:
     """Each team with its league and its matchups as first side, second side and winner."""
     game = ["period_id", "matchup_id"]
@@ -172,15 +188,17 @@ def team_matchup_tree(tables: Tables, where: str | None = None) -> DataFrame:
     return select_nested(inputs, Selection(TEAMS, ["team_id", "team_name"], where, include=include))
 
 
-def players_by_pro_team(tables: Tables, limit: int = 10) -> DataFrame:
+def players_by_pro_team(tables: Tables, season: int | None = None, limit: int = 10) -> DataFrame:
     """The first players by id of each professional club, with batting and valuations."""
     columns = ["pro_team", "id_espn", "name", "primary_position"]
     chosen = top_per_group(tables[PLAYERS.name], ["pro_team"], ["id_espn"], limit)
     card = replace(_PLAYER_CARD, columns=columns, where="pro_team IS NOT NULL")
-    return select_nested({**_player_tables(tables), PLAYERS.name: chosen}, card)
+    return select_nested({**_player_tables(tables, season), PLAYERS.name: chosen}, card)
 
 
-def top_hitters_nested(tables: Tables, home_runs: float = 30, limit: int = 10) -> DataFrame:
+def top_hitters_nested(
+    tables: Tables, season: int | None = None, home_runs: float = 30, limit: int = 10
+) -> DataFrame:
     """Of the hitters over a home-run mark this season, those with the most in any period."""
     most = f"max({finite('HR')})"
     runs = Selection(BATTING, [f"{most} AS max_hr", f"{most} FILTER (WHERE {_IS_CURRENT}) AS now"])
@@ -193,12 +211,23 @@ def top_hitters_nested(tables: Tables, home_runs: float = 30, limit: int = 10) -
         descending=["max_hr"],
         limit=limit,
     )
-    cards = select_nested(tables, sluggers)
+    cards = select_nested(_player_tables(tables, season), sluggers)
     return top_rows(cards, [F.desc("max_hr"), "id_espn"], limit).select("place", *cards.columns)
 
 
-def _player_tables(tables: Tables) -> dict[str, DataFrame]:
-    return {table.name: tables[table.name] for table in _PLAYER_CARD.tables()}
+def _player_tables(tables: Tables, season: int | None) -> dict[str, DataFrame]:
+    return of_season(tables, _PLAYER_CARD.tables(), season)
+
+
+def _pages(rows: DataFrame, name: str, page_size: int) -> DataFrame:
+    """Per value of the first column, the other columns in their order, in lists of `page_size`."""
+    parent, *shown = rows.columns
+    listed = sorted_list(f"struct({', '.join(shown)})", ["position"])
+    return (
+        number_within(rows, [parent], shown, "position")
+        .groupBy(parent, F.expr(f"(position - 1) div {page_size} + 1 AS page"))
+        .agg(F.expr(f"{listed} AS {name}"))
+    )
 
 
 def _slots_with_team_names(tables: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from fieldhouse.functions.numbers import is_finite
 from fieldhouse.functions.sql import literal
 from fieldhouse.model.vocabulary import CURRENT_SCENARIO
 from fieldhouse.operators.joins import lookup
-from fieldhouse.operators.sequence import number_rows, number_within, running_totals, top_per_group
+from fieldhouse.operators.sequence import number_within, running_totals, top_per_group
 from fieldhouse.session import materialize
 
 # 2^13 buckets give a standard error of about 1.2% in at most 4 KB per player.
@@ -124,7 +124,6 @@ def best_free_agents(
 
 def _markets(league_ids: DataFrame, ranked: DataFrame) -> DataFrame:
     """The groups of the report: each league with each position that has a ranked player."""
-    positions = ranked.where("rank = 1").select("primary_position")
-    positions = number_rows(positions, ["primary_position"], "number")
-    numbers = f"explode(sequence(1L, {max(positions.count(), 1)}L)) AS number"
-    return lookup(league_ids.selectExpr("league_id", numbers), positions, "number")
+    positions = ranked.where("rank = 1").agg(F.collect_list("primary_position")).scalar()
+    listed = league_ids.withColumn("positions", positions)
+    return listed.selectExpr("league_id", "explode(positions) AS primary_position")

@@ -1,4 +1,7 @@
-"""Flat reports about players: ages, current stats, averages and projections."""
+"""Flat reports about players: ages, current stats, averages and projections.
+
+Each covers one season, by default the latest.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from fieldhouse.functions.dates import age_on
 from fieldhouse.functions.numbers import exact, finite_columns, is_finite
 from fieldhouse.functions.sql import array_of, literal, literals, struct_of
 from fieldhouse.operators.export_types import nested_as_json
-from fieldhouse.reports.common import in_period
+from fieldhouse.reports.common import in_period, in_season
 
 AVERAGED_BATTING = ("HR", "RBI", "SB", "AVG", "OBP", "SLG")
 AVERAGED_PITCHING = ("K", "ERA", "WHIP")
@@ -29,13 +32,13 @@ def player_ages(players: DataFrame, on: date) -> DataFrame:
 
 
 def player_current_stats(
-    players: DataFrame, batting: DataFrame, valuations: DataFrame
+    players: DataFrame, batting: DataFrame, valuations: DataFrame, season: int | None = None
 ) -> DataFrame:
     """Every player with their current batting, once per valuation or once if they have none."""
-    lines = in_period(batting).selectExpr(
+    lines = in_period(in_season(batting, season)).selectExpr(
         "player_id AS id_espn", *finite_columns("AVG", "HR", "RBI", "SB")
     )
-    values = valuations.selectExpr(
+    values = in_season(valuations, season).selectExpr(
         "player_id AS id_espn",
         "valuation_type",
         "primary_position AS valuation_position",
@@ -49,14 +52,16 @@ def player_current_stats(
     )
 
 
-def position_averages(players: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
+def position_averages(
+    players: DataFrame, batting: DataFrame, pitching: DataFrame, season: int | None = None
+) -> DataFrame:
     """The plain mean of the main stats per primary position and stat period.
 
     Values are summed as the exact decimals of the export, so the result never depends on how
     the rows are partitioned.
     """
-    values = _stat_values(batting, AVERAGED_BATTING).union(
-        _stat_values(pitching, AVERAGED_PITCHING)
+    values = _stat_values(in_season(batting, season), AVERAGED_BATTING).union(
+        _stat_values(in_season(pitching, season), AVERAGED_PITCHING)
     )
     total = f"sum({exact('value', 'decimal(38,3)')})"
     return (
@@ -69,7 +74,7 @@ def position_averages(players: DataFrame, batting: DataFrame, pitching: DataFram
 
 
 def projection_accuracy(
-    projections: DataFrame, batting: DataFrame, pitching: DataFrame
+    projections: DataFrame, batting: DataFrame, pitching: DataFrame, season: int | None = None
 ) -> DataFrame:
     """How far preseason and updated projections lie from this season's stats."""
     hitters = _stat_values(in_period(batting), PROJECTED_BATTING)
@@ -77,7 +82,7 @@ def projection_accuracy(
     actual = hitters.selectExpr("*", "'hitter' AS player_type").union(
         pitchers.selectExpr("*", "'pitcher'")
     )
-    forecasts = projections.where(
+    forecasts = in_season(projections, season).where(
         f"projection_source = 'fangraphs' AND projection_period IN ({literals(_FORECAST_PERIODS)})"
     ).withColumn("blob", F.expr("try_parse_json(projections)"))
     lookups = " ".join(
@@ -100,7 +105,7 @@ def projection_accuracy(
     )
 
 
-def json_fields(players: DataFrame, projections: DataFrame) -> DataFrame:
+def json_fields(players: DataFrame, projections: DataFrame, season: int | None = None) -> DataFrame:
     """Typed fields from the JSON columns of players and projections, loaded or exported."""
     biographies = nested_as_json(players.select("id_espn", "eligible_slots", "birth_place"))
     biographies = biographies.selectExpr(
@@ -109,6 +114,7 @@ def json_fields(players: DataFrame, projections: DataFrame) -> DataFrame:
         "json_array_length(eligible_slots) AS slot_count",
         f"{json.text_at('try_parse_json(birth_place)', '$.country')} AS birth_country",
     )
+    projections = in_season(projections, season)
     blobs = projections.withColumn("blob", F.expr("try_parse_json(projections)")).selectExpr(
         "player_id",
         "projection_source",

@@ -147,6 +147,17 @@ def test_a_failure_is_the_exit_status(run, line):
     assert run(line) == 1
 
 
+def test_a_gate_without_the_tables_stops_the_load(run, tmp_path):
+    drop_off(tmp_path, "roster_feed", [delivery(1, FILES["team_1_roster.json"])])
+    assert run("load --warehouse @gated --tables teams --gate @nowhere --feeds", str(tmp_path)) == 1
+    assert not (run.root / "gated").exists()
+
+
+def test_an_unpublished_table_fails_its_check(run):
+    assert run("verify-artifacts --warehouse @replica --tables teams") == 0
+    assert run("verify-artifacts --warehouse @replica --tables teams mascots") == 1
+
+
 def test_stages_can_run_on_their_own(run):
     assert run("export --source @main --export @e2 --tables teams") == 0
     assert run("publish --export @e2 --store @s2 --warehouse @m2 --tables teams") == 0
@@ -173,11 +184,17 @@ def test_a_warehouse_is_maintained_from_the_command_line(spark, run, folder, tmp
 def test_a_published_table_is_read_through_the_replica(run, capsys):
     assert run("read-published --source @replica --table player_valuation_details") == 0
     assert capsys.readouterr().out.count("1.500") == 5
+    assert run("read-published --source @replica --table teams --columns season_id --limit 1") == 0
+    assert capsys.readouterr().out.count("2026") == 1
 
 
 def test_reports_and_nested_queries(spark, run, capsys):
     assert run("report --name top_teams --source @main --output @top") == 0
     assert spark.read.parquet(f"{run.root}/top").count() == 2
+    assert run("report --name top_teams --source @main --season 2026") == 1
+    for season in (2025, 2026):
+        assert run(f"report --name hitters_over_threshold --source @main --season {season}") == 0
+        assert ("Åsa" in capsys.readouterr().out) == (season == 2026)
     details = {"table": "player_valuation_details", "columns": ["stat_category", "z_score"]}
     selection = {
         "table": "player_valuations", "columns": ["valuation_type"], "include": {"z": details}

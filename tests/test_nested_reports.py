@@ -191,3 +191,13 @@ def test_filters_order_and_limits_apply_on_every_level(spark, data_dir, plain, c
         row | {"best_teams": best.get(row["league_id"], [])} for row in plain.kept("leagues")
     ]
     assert_same_rows(reporting.nested_relationship_query(spark, data_dir), expected)
+
+
+def test_league_overview_pages_hold_every_team_and_matchup_in_order(spark, dataset, plain):
+    pages = reporting.league_overview_pages(spark, dataset.warehouse.root.uri, page_size=7)
+    rows = pages.sort("league_id", "page").collect()
+    for name, shown in (("teams", "team_id team_name"), ("matchups", "period_id matchup_id")):
+        listed = [(row.league_id, *item) for row in rows for item in row[name]]
+        keys = ["league_id", *shown.split()]
+        assert listed == sorted(tuple(row[key] for key in keys) for row in plain.stored[name])
+        assert max(len(row[name]) for row in rows) == 7
