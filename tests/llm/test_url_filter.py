@@ -50,7 +50,8 @@ def test_the_automaton_agrees_with_one_regular_expression_per_pattern(patterns):
 def test_a_pattern_may_span_several_words_and_hold_special_characters():
     text = "a[b]*?!-" * 30
     automaton = GlobAutomaton(["", f"*{escape(text)}", "**"])
-    assert automaton.first_matches([b"", f"x{text}".encode(), text[1:].encode()]).tolist() == [0, 1, 2]
+    matches = automaton.first_matches([b"", f"x{text}".encode(), text[1:].encode()])
+    assert matches.tolist() == [0, 1, 2]
 
 
 def test_canonical_urls():
