@@ -48,7 +48,7 @@ def find_near_duplicates(
     Other columns are ignored.
     """
     prints = _write_fingerprints(documents.select("doc_id", "text"), shingle_words)
-    grouped = write_down(lookup(prints, group_fingerprints(prints, max_distance), "fingerprint"))
+    grouped = write_down(with_families(prints, max_distance))
     names = grouped.groupBy("family").agg(F.min("doc_id").alias("component_id"))
     return lookup(grouped, names, "family").drop("family")
 
@@ -64,7 +64,7 @@ def drop_near_duplicates(
     key, turn = unused_name(documents, "key"), unused_name(documents, "turn")
     keyed = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     prints = _write_fingerprints(keyed.select(key, "text"), shingle_words)
-    grouped = lookup(prints, group_fingerprints(prints, max_distance), "fingerprint")
+    grouped = with_families(prints, max_distance)
     keepers = keep_first(grouped, ["family"], [F.col(key)["doc_id"].asc_nulls_last(), key])
     return (
         keyed.join(keepers.select(key), key, "left_semi")
@@ -102,12 +102,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > shingles).tobytes(), signed=True)
 
 
-def group_fingerprints(
+def with_families(
     rows: DataFrame, max_distance: int = MAX_DISTANCE, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
-    """Each distinct `fingerprint` with its `family`, one fingerprint of the same component.
+    """Add `family`: one fingerprint that stands for the whole component of the row's own.
 
-    `bucket_limit` only bounds what one task compares; it has no effect on the result.
+    `rows` is read twice. `bucket_limit` only bounds what one task compares; it has no effect on
+    the result.
     """
     if max_distance < 0 or 2**max_distance > bucket_limit:
         raise ValueError("max_distance must lie between 0 and the binary logarithm of bucket_limit")
@@ -127,10 +128,9 @@ def group_fingerprints(
         .groupBy("cell")
         .applyInArrow(link, "a bigint, b bigint")
     )
-    families = connected_components(links).toDF("fingerprint", "family")
-    return lookup(distinct, families, "fingerprint", "left").selectExpr(
-        "fingerprint", "coalesce(family, fingerprint) AS family"
-    )
+    families = write_down(connected_components(links).toDF("fingerprint", "family"))
+    linked = lookup(rows, families, "fingerprint", "left")
+    return linked.withColumn("family", F.coalesce("family", "fingerprint"))
 
 
 def _write_fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:

@@ -10,7 +10,7 @@ import xxhash
 
 from fieldhouse.llm import queries
 from fieldhouse.llm.gray_index import GrayIndex, gray_rank
-from fieldhouse.llm.simhash import drop_near_duplicates, find_near_duplicates, group_fingerprints
+from fieldhouse.llm.simhash import drop_near_duplicates, find_near_duplicates, with_families
 from fieldhouse.operators.frames import literal_rows
 from tests.llm import support
 from tests.support.compare import collect, grouped
@@ -69,7 +69,7 @@ def test_the_index_finds_exactly_the_close_pairs(size, distance):
 def test_families_are_exact_even_when_crowded_buckets_are_split(spark, distance, bucket_limit):
     codes = clustered_codes(1)
     rows = literal_rows(spark, zip(np.array(codes, np.uint64).view(np.int64)), "fingerprint bigint")
-    families = grouped(collect(group_fingerprints(rows, distance, bucket_limit)), "family")
+    families = grouped(collect(with_families(rows, distance, bucket_limit)), "family")
     found = {frozenset(row["fingerprint"] % 2**64 for row in rows) for rows in families.values()}
     assert found == set(plain_components(codes, distance).values())
 
