@@ -30,12 +30,16 @@ def flat(rows):
     ]
 
 
-def assert_same_rows(actual, expected, json_columns=()):
-    """Equal as multisets in the columns of `actual`; doubles are compared to nine digits."""
+def assert_same_rows(actual, expected, json_columns=(), width=None):
+    """Equal as multisets in the columns of `actual`; doubles are compared to nine digits.
+
+    Expected rows often carry working values too, so `width` says how many columns there must be.
+    """
     actual = actual if isinstance(actual, list) else collect(actual)
     expected = list(expected)
     assert expected, "the sample gives this test nothing to compare"
     assert actual, f"no rows, but {len(expected)} expected"
+    assert width in (None, len(actual[0])), f"{width} columns expected, not {list(actual[0])}"
 
     def counted(rows):
         return Counter(

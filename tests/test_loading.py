@@ -51,7 +51,9 @@ STAMPS = {"created_at": OPTIONS.run_time, "updated_at": OPTIONS.run_time}
     ],
 )
 def test_single_table(spark, data_dir, plain, query, table):
-    assert_same_rows(query(spark, data_dir), plain.kept(table), JSON_COLUMNS)
+    rows = query(spark, data_dir)
+    assert rows.columns == TABLES_BY_NAME[table].columns
+    assert_same_rows(rows, plain.kept(table), JSON_COLUMNS)
 
 
 @pytest.mark.parametrize(
@@ -73,7 +75,7 @@ def test_position_summary(spark, data_dir, plain):
         for measure in PRICE_MEASURES:
             for category, value in row.pop(measure).items():
                 row[f"{measure}_{category.replace('k_per_9', 'K/9')}"] = value
-    assert_same_rows(rows, plain.kept("position_summary"))
+    assert_same_rows(rows, plain.kept("position_summary"), width=55)
 
 
 def test_valuation_ids_follow_load_order_and_link_the_details(spark, data_dir, plain):
@@ -83,7 +85,7 @@ def test_valuation_ids_follow_load_order_and_link_the_details(spark, data_dir, p
     expected = plain.kept("player_valuations")
     ids = {theirs["id"]: ours["id"] for ours, theirs in zip(valuations, expected, strict=True)}
     assert len(set(ids.values())) == len(ids) and min(ids.values()) > 0
-    assert_same_rows(valuations, [row | {"id": ids[row["id"]]} for row in expected])
+    assert_same_rows(valuations, [row | {"id": ids[row["id"]]} for row in expected], width=8)
 
     details = plain.kept("player_valuation_details")
     assert_same_rows(
@@ -145,7 +147,7 @@ def test_insert_new_players(spark, data_dir, plain):
     holders = {row["id_xmlbam"]: row["id_espn"] for row in expected if row["id_xmlbam"] is not None}
     claims = [row | {"held_by": holders.get(row["id_xmlbam"], row["id_espn"])} for row in offered]
     refused = [row for row in claims if row["held_by"] != row["id_espn"]]
-    assert_same_rows(loading.refused_players(spark, data_dir), refused)
+    assert_same_rows(loading.refused_players(spark, data_dir), refused, width=5)
 
 
 def test_upsert_batting_stats(spark, data_dir, plain):
@@ -172,7 +174,7 @@ def test_refresh_season_partition(spark, data_dir, plain):
         runs = [rounded(row["HR"]) for row in rows]
         counts = {"row_count": len(rows), "hr_rows": len(runs) - runs.count(None)}
         expected.append(rows[0] | counts | {"hr_total": total(runs)})
-    assert_same_rows(loading.refresh_season_partition(spark, data_dir), expected)
+    assert_same_rows(loading.refresh_season_partition(spark, data_dir), expected, width=5)
 
 
 def test_database_batch_write(spark, data_dir, plain):
@@ -187,7 +189,7 @@ def test_database_batch_write(spark, data_dir, plain):
         }
         for rows in grouped(plain.kept("roster_slots"), "season_id", "lineup_slot").values()
     ]
-    assert_same_rows(loading.database_batch_write(spark, data_dir), expected)
+    assert_same_rows(loading.database_batch_write(spark, data_dir), expected, width=7)
 
 
 def _delete_one_by_one(stored, requests):

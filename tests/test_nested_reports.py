@@ -52,7 +52,7 @@ def test_player_profiles(spark, data_dir, cards, rostered_by):
     expected = [
         card | {"roster_slots": rostered_by.get(player, [])} for player, card in cards.items()
     ]
-    assert_same_rows(reporting.player_profiles(spark, data_dir), expected)
+    assert_same_rows(reporting.player_profiles(spark, data_dir), expected, width=7)
 
 
 def test_player_roster_pages(spark, data_dir, rostered_by):
@@ -71,7 +71,7 @@ def test_players_by_pro_team(spark, data_dir, cards):
         for card in sorted(players, key=lambda card: card["id_espn"])[:10]
         if club is not None
     ]
-    assert_same_rows(reporting.players_by_pro_team(spark, data_dir), expected)
+    assert_same_rows(reporting.players_by_pro_team(spark, data_dir), expected, width=6)
 
 
 def test_top_hitters_nested(spark, data_dir, plain, cards):
@@ -83,7 +83,7 @@ def test_top_hitters_nested(spark, data_dir, plain, cards):
     ]
     qualified.sort(key=lambda card: (-card["max_hr"], card["id_espn"]))
     expected = [card | {"place": place} for place, card in enumerate(qualified[:10], start=1)]
-    assert_same_rows(reporting.top_hitters_nested(spark, data_dir), expected)
+    assert_same_rows(reporting.top_hitters_nested(spark, data_dir), expected, width=8)
 
 
 def test_team_rosters(spark, data_dir, plain, cards):
@@ -102,7 +102,7 @@ def test_team_rosters(spark, data_dir, plain, cards):
         }
         for team in plain.kept("teams")
     ]
-    assert_same_rows(reporting.team_rosters(spark, data_dir), expected)
+    assert_same_rows(reporting.team_rosters(spark, data_dir), expected, width=6)
 
 
 def test_league_overview(spark, data_dir, plain):
@@ -123,7 +123,7 @@ def test_league_overview(spark, data_dir, plain):
             ],
         }
         expected.append(league | lists)
-    assert_same_rows(reporting.league_overview(spark, data_dir), expected)
+    assert_same_rows(reporting.league_overview(spark, data_dir), expected, width=6)
 
 
 def test_team_matchup_tree(spark, data_dir, plain):
@@ -151,7 +151,7 @@ def test_team_matchup_tree(spark, data_dir, plain):
         }
         for team_id, team in indexed(plain.kept("teams"), "team_id").items()
     ]
-    assert_same_rows(reporting.team_matchup_tree(spark, data_dir), expected)
+    assert_same_rows(reporting.team_matchup_tree(spark, data_dir), expected, width=6)
 
 
 def test_filters_order_and_limits_apply_on_every_level(spark, data_dir, plain, cards):
@@ -190,7 +190,7 @@ def test_filters_order_and_limits_apply_on_every_level(spark, data_dir, plain, c
     expected = [
         row | {"best_teams": best.get(row["league_id"], [])} for row in plain.kept("leagues")
     ]
-    assert_same_rows(reporting.nested_relationship_query(spark, data_dir), expected)
+    assert_same_rows(reporting.nested_relationship_query(spark, data_dir), expected, width=3)
 
 
 def test_league_overview_pages_hold_every_team_and_matchup_in_order(spark, dataset, plain):

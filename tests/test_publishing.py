@@ -287,7 +287,7 @@ def test_export_and_publish(spark, data_dir, plain):
 
 def test_manifest_upsert(spark, data_dir, entries):
     listed = collect(publishing.manifest_upsert(spark, data_dir))
-    assert_same_rows(listed, entries)
+    assert_same_rows(listed, entries, width=11)
     assert listed == sorted(listed, key=lambda row: (row["key_prefix"], row["table_name"]))
 
 
@@ -295,7 +295,7 @@ def test_overlapping_pieces_of_the_log_give_the_same_manifest(spark, data_dir, e
     upload_log = read_table(spark, data_dir, "upload_log")
     for piece in ("hash(upload_id) > -1e9", "hash(upload_id) < 1e9"):
         merged = manifest.apply_upload_log(warehouse, upload_log.where(piece))
-    assert_same_rows(merged, entries)
+    assert_same_rows(merged, entries, width=12)
 
 
 def test_verify_artifacts(spark, data_dir, plain, entries):
@@ -312,7 +312,7 @@ def test_verify_artifacts(spark, data_dir, plain, entries):
         | {"actual_size": None if row["content"] is None else len(row["content"])}
         for row in entries + strays
     ]
-    assert_same_rows(publishing.verify_artifacts(spark, data_dir), expected)
+    assert_same_rows(publishing.verify_artifacts(spark, data_dir), expected, width=7)
 
 
 def test_read_published(spark, data_dir, entries):
@@ -322,7 +322,7 @@ def test_read_published(spark, data_dir, entries):
         if (entry["table_name"], entry["status"]) == ("teams", "ok")
         for row in pq.read_table(io.BytesIO(entry["content"])).to_pylist()
     ]
-    assert_same_rows(publishing.read_published(spark, data_dir), expected)
+    assert_same_rows(publishing.read_published(spark, data_dir), expected, width=7)
     some = publishing.read_published(spark, data_dir, columns="wins bigint, motto string", limit=3)
     assert some.columns == ["key_prefix", "wins", "motto"] and len(some.collect()) == 3
 

@@ -56,12 +56,14 @@ def test_top_hr_hitters(spark, data_dir, plain):
         row | {"AVG": rounded(row["AVG"], 3, 4), "RBI": finite(row["RBI"])}
         for row in leaders(plain, BATTING, "HR", 5)
     ]
-    assert_same_rows(reporting.top_hr_hitters(spark, data_dir), expected)
+    assert_same_rows(reporting.top_hr_hitters(spark, data_dir), expected, width=6)
 
 
 def test_reports_also_run_on_a_warehouse(spark, plain, dataset):
     report = reporting.top_hr_hitters(spark, dataset.warehouse.root.uri)
-    assert_same_rows(report.select("place", "id_espn", "HR"), leaders(plain, BATTING, "HR", 5))
+    assert_same_rows(
+        report.select("place", "id_espn", "HR"), leaders(plain, BATTING, "HR", 5), width=3
+    )
 
 
 def test_top_strikeout_pitchers(spark, data_dir, plain):
@@ -69,13 +71,13 @@ def test_top_strikeout_pitchers(spark, data_dir, plain):
         row | {rate: rounded(row[rate], 2, 4) for rate in ("ERA", "WHIP")}
         for row in leaders(plain, PITCHING, "K", 5)
     ]
-    assert_same_rows(reporting.top_strikeout_pitchers(spark, data_dir), expected)
+    assert_same_rows(reporting.top_strikeout_pitchers(spark, data_dir), expected, width=6)
 
 
 def test_hitters_over_threshold(spark, data_dir, plain):
     hitters = [row for row in leaders(plain, BATTING, "HR") if row["HR"] > 30]
     expected = [row | finite_stats(row, "AVG RBI") for row in hitters]
-    assert_same_rows(reporting.hitters_over_threshold(spark, data_dir), expected)
+    assert_same_rows(reporting.hitters_over_threshold(spark, data_dir), expected, width=7)
 
 
 def test_top_teams(spark, data_dir, plain):
@@ -84,7 +86,7 @@ def test_top_teams(spark, data_dir, plain):
 
     best = placed((team for team in plain.kept("teams") if team["wins"] is not None), order, 5)
     expected = [team | {"win_percentage": rounded(team["win_percentage"])} for team in best]
-    assert_same_rows(reporting.top_teams(spark, data_dir), expected)
+    assert_same_rows(reporting.top_teams(spark, data_dir), expected, width=6)
 
 
 def test_league_standings(spark, data_dir, plain):
@@ -93,7 +95,7 @@ def test_league_standings(spark, data_dir, plain):
 
     leagues = grouped(plain.kept("teams"), "league_id").values()
     expected = [team for teams in leagues for team in placed(teams, order)]
-    assert_same_rows(reporting.league_standings(spark, data_dir), expected)
+    assert_same_rows(reporting.league_standings(spark, data_dir), expected, width=9)
 
 
 def test_positional_rankings(spark, data_dir, plain):

@@ -43,7 +43,7 @@ def test_live_batting(plain, warehouse, replay):
     replay(lambda stream: batting.follow_batting(stream, warehouse, 2026), "player_feed")
     live = warehouse.snapshot()[batting.LIVE_BATTING.name]
     assert set(live.columns) > set(BATTING.columns)
-    assert_same_rows(live, current_batting(plain))
+    assert_same_rows(live, current_batting(plain), width=77)
     assert dict(warehouse.snapshot()[QUARANTINE].groupBy("reason").count().collect()) == {
         "bad": len(plain.offered(BATTING.name)) - len(plain.good(BATTING.name)),
         "unreadable": len(plain.deliveries("player_feed")) - len(plain.readable("player_feed")),
@@ -53,7 +53,7 @@ def test_live_batting(plain, warehouse, replay):
 def test_live_rosters(plain, warehouse, replay):
     replay(lambda stream: rosters.follow_rosters(stream, warehouse), "roster_feed")
     slots = rosters.current_slots(warehouse.snapshot())
-    assert_same_rows(slots, current_slots(plain), ["eligible_date_by_position"])
+    assert_same_rows(slots, current_slots(plain), ["eligible_date_by_position"], width=11)
 
 
 def test_live_matchup_records(plain, warehouse, replay):
@@ -72,7 +72,7 @@ def test_delivery_counts_survive_a_rewrite_of_their_table(plain, warehouse, repl
     monkeypatch.setattr(monitor, "LIVE_DELIVERIES", replace(monitor.LIVE_DELIVERIES, fan_in=2))
     replay(follow, *monitor.MONITORED_FEEDS)
     assert len(warehouse.snapshot().folders(monitor.LIVE_DELIVERIES.name)) == 1
-    assert_same_rows(monitor.daily_counts(warehouse.snapshot()), daily_counts(plain))
+    assert_same_rows(monitor.daily_counts(warehouse.snapshot()), daily_counts(plain), width=8)
 
 
 def test_a_live_table_keeps_few_parts_and_rarely_rewrites_old_ones(spark, warehouse):
