@@ -59,19 +59,27 @@ def drop_near_duplicates(
     """Exactly one row of each component, with all its columns: that with the smallest `doc_id`.
 
     A null id stays only if its component has no other. Of repeated rows, one stays. All null and
-    wordless texts are in one component.
+    wordless texts are in one component. The texts meet only the keys of the rows that must go, in
+    a join that Spark can split, and only repeated rows are ranked.
     """
-    key, turn = unused_name(documents, "key"), unused_name(documents, "turn")
+    key, turn = unused_name(documents, "row"), unused_name(documents, "turn")
     keyed = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     prints = _write_fingerprints(keyed.select(key, "text"), shingle_words)
-    grouped = with_families(prints, max_distance)
+    grouped = with_families(prints, max_distance).groupBy("family", key).count()
     keepers = keep_first(grouped, ["family"], [F.col(key)["doc_id"].asc_nulls_last(), key])
-    return (
-        keyed.join(keepers.select(key), key, "left_semi")
+    surplus = write_down(
+        lookup(grouped, keepers.select(key, F.lit(True).alias("stays")), key, "left")
+        .where("stays IS NULL OR count > 1")
+        .select(key, "stays")
+    )
+    repeated = write_down(surplus.where("stays"))
+    single = lookup(keyed, surplus, key, "left_anti")
+    first_repeats = (
+        lookup(keyed, repeated, key, "left_semi")
         .withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(turn) == 1)
-        .drop(key, turn)
     )
+    return single.union(first_repeats.drop(turn)).drop(key)
 
 
 def with_fingerprints(
