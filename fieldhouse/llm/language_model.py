@@ -34,6 +34,7 @@ from fieldhouse.llm.ngram_trie import NgramTrie, encode_level, map_file
 from fieldhouse.llm.ngrams import (
     ABSENT,
     END,
+    MAILING_BYTES,
     Tokens,
     count_ngrams,
     mailing_order,
@@ -162,7 +163,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], MAILING_BYTES):
                 yield _query_packets(batch[block], model)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,8 @@ from fieldhouse.llm.texts import Words, as_bytes, blocks, run_starts
 from fieldhouse.session import ship_package
 
 END, ABSENT = 0, -1
+# The more text a block has, the more of its n-grams are added up before they travel.
+MAILING_BYTES = 4 << 20
 _SYMBOL_BITS = 31
 # One task at a time counts the n-grams of about so much text.
 _BUCKET_BYTES = 6 << 20
@@ -122,7 +124,7 @@ def count_ngrams(texts: DataFrame, order: int, discount: float) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], MAILING_BYTES):
                 yield _counted_packets(Tokens.of(batch["text"][block], len(sent)), buckets)
 
     def add_up(received: pa.Table) -> pa.Table:

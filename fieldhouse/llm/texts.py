@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from fieldhouse.session import ship_package
 
 # The arrays that describe a block's words take some twenty times the block's size.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 10_000
 
 BlockFunction = Callable[[pa.Array], Mapping[str, Sequence]]
@@ -34,6 +35,7 @@ def annotate(
     fields = to_arrow_schema(schema)
 
     def apply(texts: pa.Array) -> pa.Array:
+        turn_to(columns)
         results = (function(texts[block].fill_null("")) for block in blocks(texts))
         batches = (pa.RecordBatch.from_pydict(result, fields) for result in results)
         return pa.concat_arrays([batch.to_struct_array() for batch in batches])
@@ -48,6 +50,21 @@ def annotate(
     )
 
 
+@lru_cache(maxsize=1)
+def kept_between_tasks[T](build: Callable[[str], T], definition: str) -> T:
+    """What `build` makes of a definition, kept by a Python worker until it turns to other work."""
+    return build(definition)
+
+
+@lru_cache(maxsize=1)
+def turn_to(work: str) -> None:
+    """Free what this worker kept, unless its `work` is the same as at the last call.
+
+    Spark reuses Python workers, so one stage's caches would otherwise burden all later stages.
+    """
+    kept_between_tasks.cache_clear()
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a helper column that no column of `rows` has, in any case."""
     taken = {name.lower() for name in rows.columns}
@@ -57,16 +74,23 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
-def blocks(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows within `BLOCK_ROWS` and `BLOCK_BYTES`; a longer text is a run of its own."""
+def blocks(texts: pa.Array, limit: int | None = None) -> Iterator[slice]:
+    """Runs of rows within `BLOCK_ROWS` and `limit` bytes; a longer text is a run of its own.
+
+    The limit is `BLOCK_BYTES` by default. Before and after the runs, Arrow hands its spare memory
+    back to the system, since NumPy and Python cannot use it.
+    """
+    limit = limit or BLOCK_BYTES
+    pa.default_memory_pool().release_unused()
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(texts):
-        fitting = np.searchsorted(ends, ends[start] - sizes[start] + BLOCK_BYTES, "right")
+        fitting = np.searchsorted(ends, ends[start] - sizes[start] + limit, "right")
         stop = min(max(int(fitting), start + 1), start + BLOCK_ROWS)
         yield slice(start, stop)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from fieldhouse.llm.texts import Words, annotate, as_bytes
+from fieldhouse.llm.texts import Words, annotate, as_bytes, kept_between_tasks
 
 ID_BYTES = 4
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 340_000
 _LONGEST_CACHED_WORD = 32
 
 # Settings under which white space only separates tokens, so that words can be encoded one by one.
@@ -50,12 +49,12 @@ def with_token_ids(
     end = _pack_ids([end_id])
 
     def encode_block(texts: pa.Array) -> dict[str, list[bytes]]:
-        return {"ids": [ids + end for ids in block_encoder(shared.value)(texts)]}
+        encode = kept_between_tasks(block_encoder, shared.value)
+        return {"ids": [ids + end for ids in encode(texts)]}
 
     return annotate(documents, text, encode_block, "ids binary")
 
 
-@lru_cache(maxsize=1)
 def block_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
     """A function from texts to their packed ids, for the JSON definition of a tokenizer."""
     tokenizer = Tokenizer.from_str(definition)
