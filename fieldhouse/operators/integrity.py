@@ -12,23 +12,39 @@ from fieldhouse.model.spec import ForeignKey, OnDelete, Table
 from fieldhouse.operators.conform import IS_BAD, VIOLATIONS, violation, violation_list
 from fieldhouse.operators.frames import literal_rows, union_all
 from fieldhouse.operators.joins import lookup
-from fieldhouse.session import materialize
+from fieldhouse.session import materialize, write_down
 
 NO_PARENT = "no_parent"
 
 
-def flag_orphans(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Give otherwise good rows a `no_parent` violation for each foreign key that finds none."""
+def flag_orphans(
+    rows: DataFrame,
+    table: Table,
+    parents: Mapping[str, DataFrame],
+    offered: DataFrame | None = None,
+) -> DataFrame:
+    """Give otherwise good rows a `no_parent` violation for each foreign key that finds none.
+
+    Joining each of several large parents would shuffle whole rows once per key. Such rows meet only
+    the values that lack a parent, which are written down first so that Spark knows their size.
+    They are sought in `offered`, if given: any superset of `rows` whose keys are cheaper to read.
+    """
     if not table.foreign_keys:
         return rows
+    listed, lacks_parent = _parent_keys(parents, table.foreign_keys), "IS NULL"
+    if len(table.foreign_keys) > 1:
+        key = ["parent_table", "value"]
+        used = _key_values(rows if offered is None else offered, table).select(key).dropna()
+        listed = write_down(used.distinct().join(listed, key, "left_anti"))
+        lacks_parent = "IS NOT NULL"
     checks, markers = [], []
     for link in table.foreign_keys:
-        marker = f"_found_{link.column}"
-        keys = parents[link.parent.name].selectExpr(
-            f"{link.parent.row_id} AS {link.column}", f"true AS {marker}"
+        marker = f"_listed_{link.column}"
+        keys = listed.where(f"parent_table = {literal(link.parent.name)}").selectExpr(
+            f"value AS {link.column}", f"true AS {marker}"
         )
         rows = lookup(rows, keys, link.column, "left")
-        orphaned = f"{link.column} IS NOT NULL AND {marker} IS NULL"
+        orphaned = f"{link.column} IS NOT NULL AND {marker} {lacks_parent}"
         checks.append(violation(link.column, NO_PARENT, link.column, when=orphaned))
         markers.append(marker)
     flagged = f"IF({IS_BAD}, {VIOLATIONS}, {violation_list(checks)})"
@@ -48,12 +64,7 @@ def orphan_counts(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> Dat
         .groupBy(*described, "value")
         .agg(F.expr("count(*) AS uses"))
     )
-    present = union_all(
-        rows[parent.name].selectExpr(
-            f"{literal(parent.name)} AS parent_table", f"{parent.row_id} AS value", "true AS found"
-        )
-        for parent in dict.fromkeys(link.parent for _, link in links)
-    )
+    present = _parent_keys(rows, [link for _, link in links])
     every_link = literal_rows(
         used.sparkSession,
         [(table.name, link.column, link.parent.name, 0, True) for table, link in links],
@@ -72,6 +83,15 @@ def orphan_counts(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> Dat
     )
 
 
+def _parent_keys(parents: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -> DataFrame:
+    return union_all(
+        parents[parent.name].selectExpr(
+            f"{literal(parent.name)} AS parent_table", f"{parent.row_id} AS value", "true AS found"
+        )
+        for parent in dict.fromkeys(link.parent for link in links)
+    )
+
+
 def _key_values(rows: DataFrame, table: Table) -> DataFrame:
     values = array_of(
         struct_of(

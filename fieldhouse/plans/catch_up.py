@@ -80,7 +80,7 @@ def _merge_table(
     else:
         winners = merge.insertable(stored, good, table, LOAD_ORDER)
     winners = merge.with_audit_times(derivation.with_ids(winners, table), table, options.run_time)
-    judged = write_down(flag_orphans(_identified(winners, stored, table), table, transaction))
+    judged = write_down(flag_orphans(_identified(winners, stored, table), table, transaction, good))
     if table.surrogate_id:
         derivation.use_ids(table, stored.unionByName(merge.as_stored(judged, table)))
 

@@ -144,7 +144,7 @@ def _store_tables(
         if drop_orphans:
             for link in table.foreign_keys:
                 stored[link.parent].result()
-            rows = flag_orphans(rows, table, transaction)
+            rows = flag_orphans(rows, table, transaction, derivation.offered(table))
         quarantine.store_and_quarantine(
             transaction,
             table.name,

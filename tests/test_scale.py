@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.json import parse_whole
 from fieldhouse.model.tables import BATTING, MATCHUPS, ROSTER_SLOTS, TEAMS
 from fieldhouse.operators.conflicts import keep_first
+from fieldhouse.operators.conform import IS_BAD, VIOLATIONS, violation, violation_list
+from fieldhouse.operators.integrity import flag_orphans
 from fieldhouse.operators.joins import covering_ranges, lookup
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.plans.incremental import split_by_season
@@ -105,6 +107,20 @@ def test_a_load_reads_only_a_tables_own_columns_of_the_parsed_feed(spark, data_d
     assert not re.search("from_json|InMemoryTableScan|entries", plan)
 
 
+def test_rows_are_not_shuffled_to_meet_parents_too_large_to_broadcast(spark, capsys):
+    links = ROSTER_SLOTS.foreign_keys
+    parents = {link.parent.name: spark.range(2_000_000).toDF(link.parent.row_id) for link in links}
+    rows = spark.range(-2, 8).selectExpr(
+        "id",
+        *(f"nullif(id, 0) AS {link.column}" for link in links),
+        f"{violation_list([violation('id', 'none', 'id', when='false')])} AS {VIOLATIONS}",
+    )
+    flagged = flag_orphans(rows.union(rows), ROSTER_SLOTS, parents)
+    assert "hashpartitioning" not in plan_of(flagged, capsys)
+    orphans = flagged.where(IS_BAD).select("id", F.size(VIOLATIONS)).collect()
+    assert sorted(orphans) == [(key, len(links)) for key in (-2, -2, -1, -1)]
+
+
 def test_object_contents_are_not_shuffled(spark, data_dir, capsys):
     plan = plan_of(publishing.verify_artifacts(spark, data_dir), capsys)
     plan += plan_of(publishing.read_published(spark, data_dir), capsys)
