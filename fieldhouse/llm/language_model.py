@@ -5,8 +5,8 @@ The model is interpolated absolute discounting over a unigram model with additiv
     P(w | context) = max(c(context, w) - D, 0) / c(context) + backoff(context) * P(w | shorter)
     P(w) = (c(w) + 0.1) / (N + 0.1 * (V + 1))
 
-With the default discount D = 1, an n-gram that was seen once has no weight of its own, so the trie
-can leave it out without changing any probability. Words with the same symbol share their n-grams.
+The default discount D is below 1, so even an n-gram that was seen once has a weight of its own, and
+the trie holds them all. Words with the same symbol share their n-grams.
 
 The trie reads n-grams backwards. A node holds the logarithm of P(w | context) / P(w), with the
 backoffs that the next token may need already folded in (Heafield, Koehn and Lavie, EMNLP 2012), so
@@ -56,7 +56,7 @@ from fieldhouse.sources.folders import Folder
 from fieldhouse.sources.transfer import create_file
 
 ORDER = 3
-DISCOUNT = 1.0
+DISCOUNT = 0.75
 PSEUDO_COUNT = 0.1
 SHARD_NGRAMS = 750_000
 
