@@ -6,7 +6,7 @@ The model is interpolated absolute discounting over a unigram model with additiv
     P(w) = (c(w) + 0.1) / (N + 0.1 * (V + 1))
 
 The default discount D is below 1, so even an n-gram that was seen once has a weight of its own, and
-the trie holds them all. Words with the same symbol share their n-grams.
+the trie holds them all.
 
 The trie reads n-grams backwards. A node holds the logarithm of P(w | context) / P(w), with the
 backoffs that the next token may need already folded in (Heafield, Koehn and Lavie, EMNLP 2012), so
@@ -40,7 +40,6 @@ from fieldhouse.llm.ngrams import (
     mailing_order,
     packets,
     symbol_names,
-    symbols_of,
     unpacked,
 )
 from fieldhouse.llm.texts import blocks, run_starts, unused_name
@@ -96,7 +95,8 @@ class LanguageModel:
         """The shard of each n-gram, given its last two symbols."""
         busy, spreads = np.array([ABSENT, *self.busy_symbols]), np.array([1, *self.spreads])
         nearest = np.searchsorted(busy, last, "right") - 1
-        return (last + before % np.where(busy[nearest] == last, spreads[nearest], 1)) % self.shards
+        steps = before % np.where(busy[nearest] == last, spreads[nearest], 1)
+        return (last % self.shards + steps) % self.shards
 
     def unigram_probabilities(self, counts: np.ndarray) -> np.ndarray:
         """P(w) for tokens with these counts."""
@@ -178,7 +178,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text")
                     yield _sum_up(batch.take(rows[turns == turn]), stored, model)
 
     digest = F.unhex(F.md5(F.coalesce(text, F.lit(""))))
-    contexts = ", ".join(f"{name} array<int>" for name in symbol_names(model.order)[1:])
+    contexts = ", ".join(f"{name} array<bigint>" for name in symbol_names(model.order)[1:])
     sent = f"words array<bigint>, repeats array<int>, {contexts}, askers array<smallint>"
     key = unused_name(documents, "digest")
     # All copies of a text are summed together, and each of them brings one end token.
@@ -226,7 +226,7 @@ def _deal_out(entries: DataFrame, busy: DataFrame, shards: int) -> DataFrame:
         lookup(entries, busy, "s0", "left")
         .withColumn("spread", F.expr("coalesce(spread, 1)"))
         .selectExpr(*entries.columns, f"explode({steps}) AS step")
-        .selectExpr(*entries.columns, f"int((bigint(s0) + step) % {shards}) AS shard")
+        .selectExpr(*entries.columns, f"int((s0 % {shards} + step) % {shards}) AS shard")
     )
 
 
@@ -305,7 +305,7 @@ def _sum_up(received: pa.RecordBatch, shard: _Shard, model: LanguageModel) -> pa
     counts = shard.counts(words)
     base = np.repeat(np.log10(model.unigram_probabilities(counts)), repeats)
     contexts = [unpacked(received, name) for name in symbol_names(model.order)[1:]]
-    lifts = shard.trie.deepest_values([np.repeat(symbols_of(words), repeats), *contexts])
+    lifts = shard.trie.deepest_values([np.repeat(words, repeats), *contexts])
     per_token = {
         "ends": np.repeat(words == END, repeats),
         "n_tokens": np.ones(len(base)),

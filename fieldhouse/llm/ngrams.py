@@ -1,8 +1,8 @@
 """The tokens of a corpus as n-grams, and their exact counts.
 
 Tokens are the words of a text, with A to Z in lower case, and then an end token, which is also
-the context of the first word. A token is known by its 64-bit hash, and within longer n-grams by
-31 bits of that, its symbol. An n-gram is written backwards: `s0` is its last token.
+the context of the first word. A token is known by its symbol, a 63-bit hash, both alone and within
+longer n-grams. An n-gram is written backwards: `s0` is its last token.
 
 Tasks exchange n-grams in packets, one row of arrays per block and destination, because a row per
 token would be several times as large.
@@ -28,7 +28,7 @@ from fieldhouse.session import ship_package
 END, ABSENT = 0, -1
 # The more text a block has, the more of its n-grams are added up before they travel.
 MAILING_BYTES = 4 << 20
-_SYMBOL_BITS = 31
+_SYMBOL_BITS = 63
 # One task at a time counts the n-grams of about so much text.
 _BUCKET_BYTES = 6 << 20
 _STATISTICS = [("word", pa.int64()), ("count", pa.int64())]
@@ -40,11 +40,6 @@ def symbol_names(order: int) -> list[str]:
     return [f"s{age}" for age in range(order)]
 
 
-def symbols_of(words: np.ndarray) -> np.ndarray:
-    """The symbols of tokens, given their hashes. Only the end token has the symbol `END`."""
-    return (words >> 32).astype(np.int32)
-
-
 @dataclass(frozen=True)
 class Tokens:
     """A block's tokens as `codes` into the hashes `words`, with the n-gram that each one ends.
@@ -62,11 +57,11 @@ class Tokens:
         """Tokenize a block of texts; nulls are empty."""
         split = Words.of(pc.ascii_lower(texts.fill_null("")))
         hashes = np.fromiter(map(xxh64_intdigest, as_bytes(split.vocabulary)), np.uint64)
-        words = np.append(np.maximum((hashes >> np.uint64(1)).astype(np.int64), 1 << 32), END)
+        words = np.append(np.maximum((hashes >> np.uint64(1)).astype(np.int64), END + 1), END)
         codes = np.full(len(split.codes) + len(texts), len(hashes), np.int32)
         codes[np.arange(len(split.codes)) + split.owners] = split.codes
         sizes = np.bincount(split.owners, minlength=len(texts)) + 1
-        stream = symbols_of(words)[codes]
+        stream = words[codes]
         symbols = [np.roll(stream, age) for age in range(order)]
         return cls(words, codes, np.repeat(np.arange(len(texts), dtype=np.int32), sizes), symbols)
 
@@ -120,7 +115,7 @@ def count_ngrams(texts: DataFrame, order: int, discount: float) -> DataFrame:
     size = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 8)").first()[0] or 1
     buckets = math.ceil(size / _BUCKET_BYTES)
     sent = symbol_names(max(order, 3))
-    schema = pa.schema([*((name, pa.int32()) for name in symbol_names(order)), *_STATISTICS])
+    schema = pa.schema([*((name, pa.int64()) for name in symbol_names(order)), *_STATISTICS])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,12 +125,13 @@ def count_ngrams(texts: DataFrame, order: int, discount: float) -> DataFrame:
     def add_up(received: pa.Table) -> pa.Table:
         words = unpacked(received, "words")
         _, totals, examples = _add_equals(words, unpacked(received, "word_counts"))
-        singles = [symbols_of(words[examples])], {"word": words[examples], "count": totals}
+        singles = [words[examples]], {"word": words[examples], "count": totals}
         symbols = [unpacked(received, name) for name in sent]
         longer = _discount(symbols, unpacked(received, "counts"), order, discount)
         return pa.concat_tables(_as_rows(*part, schema) for part in (singles, *longer))
 
-    arrays = ", ".join(f"{name} array<int>" for name in ("word_counts", *sent, "counts"))
+    symbols = ", ".join(f"{name} array<bigint>" for name in sent)
+    arrays = f"word_counts array<int>, {symbols}, counts array<int>"
     return (
         texts.select("text")
         .mapInArrow(send, f"destination int, words array<bigint>, {arrays}")
@@ -151,7 +147,7 @@ def _counted_packets(tokens: Tokens, buckets: int) -> pa.RecordBatch:
     singles = {"words": tokens.words[by_home], "word_counts": word_counts[by_home]}
 
     last, *context = tokens.symbols
-    destinations = (context[0].astype(np.int64) * 1_000_003 + context[1]) % buckets
+    destinations = (context[0] // 1_000_003 + context[1] % buckets) % buckets
     order = mailing_order(destinations, [*context, last])
     symbols = [column[order] for column in tokens.symbols]
     starts = np.flatnonzero(run_starts(*symbols))
@@ -165,13 +161,13 @@ def _discount(
     symbols: list[np.ndarray], counts: np.ndarray, order: int, discount: float
 ) -> Iterator[tuple[list[np.ndarray], dict[str, np.ndarray]]]:
     """Symbols and statistics of the contexts of two, three, ... tokens and of their n-grams."""
-    contexts = symbols[1].astype(np.int64)
+    contexts, _ = pd.factorize(symbols[1])
     for length in range(2, len(symbols)):
-        contexts, totals, examples = _add_equals(contexts << 32 | symbols[length], counts)
+        contexts, totals, examples = _add_equals(_extended(contexts, symbols[length]), counts)
         frequent = totals > discount
         # No n-gram is more frequent than its context, and none reaches beyond its text's start.
         live = np.flatnonzero(frequent[contexts] & (symbols[1] != END) & (length < order))
-        _, seen, grams = _add_equals(contexts[live] << 32 | symbols[0][live], counts[live])
+        _, seen, grams = _add_equals(_extended(contexts[live], symbols[0][live]), counts[live])
         grams, kept = live[grams[seen > discount]], seen[seen > discount] - discount
         owners = contexts[grams]
         backoffs = np.log10(1 - np.bincount(owners, kept, len(totals)) / totals)
@@ -184,6 +180,11 @@ def _discount(
         contexts, counts, *symbols = (column[live] for column in (contexts, counts, *symbols))
 
 
+def _extended(labels: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """A key for each pair of a label and a symbol; only equal pairs share one."""
+    return labels << 32 | pd.factorize(symbols)[0]
+
+
 def _add_equals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A label for each key, and for each label the sum of its counts and one of its positions."""
     labels, distinct = pd.factorize(keys)
@@ -196,6 +197,6 @@ def _as_rows(
     symbols: list[np.ndarray], statistics: dict[str, np.ndarray], schema: pa.Schema
 ) -> pa.Table:
     size, unused = len(symbols[0]), len(schema) - len(_STATISTICS) - len(symbols)
-    columns = [*symbols, *[np.full(size, ABSENT, np.int32)] * unused]
+    columns = [*symbols, *[np.full(size, ABSENT, np.int64)] * unused]
     columns += [statistics.get(name, pa.nulls(size)) for name, _ in _STATISTICS]
     return pa.table(columns, schema.names).cast(schema)
