@@ -2,13 +2,14 @@
 
 Prose has many characters per tag and a page's frame has few. The ratios of the lines are smoothed
 with a Gaussian, so that a short line amid prose counts as prose, and split into two clusters. The
-upper cluster is the core. The region that holds most of the core is the article, short lines
-included. Whatever the markup itself calls a menu, advert, comment and so on counts as no text.
+upper cluster is the core. Each box with dense lines of the core is a region of the article, short
+lines included. Lying in an `article` or `main` element adds weight to a line and takes none from
+any other. Whatever the markup itself calls a menu, advert, comment and so on counts as no text.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -19,7 +20,7 @@ from fieldhouse.llm.html_lines import BOXES, HEADINGS, Element, read_lines
 from fieldhouse.llm.texts import annotate, as_strings
 
 _GAUSSIAN = np.exp(-0.5 * np.arange(-3, 4) ** 2)
-# A box that holds the title or lies in an `article` element counts so many times its text.
+# Text in an `article` or `main` element, or in the box of the title, counts so many times.
 _DECLARED_WEIGHT = 4
 # So many lines in a row that are nearly all links make a menu.
 _MENU_LINES = 3
@@ -50,9 +51,12 @@ def main_text(html: str) -> str:
     # The root keeps one very long paragraph from forming the upper cluster on its own.
     heights = np.sqrt(ratios)
     smoothed = smooth(heights)
-    dense = np.maximum(smoothed, heights) >= cluster_threshold(smoothed)
-    region = page.region(np.flatnonzero(dense & (ratios > 0)).tolist())
-    return "\n".join(page.prose(region))
+    threshold = cluster_threshold(smoothed)
+    # Weights apply after the clustering, so that they push no other line out of the core.
+    weighted = np.maximum(smoothed, heights) * np.where(page.declared, _DECLARED_WEIGHT**0.5, 1)
+    core = np.flatnonzero((weighted >= threshold) & (ratios > 0))
+    dense = np.flatnonzero(np.minimum(smoothed, heights) >= threshold)
+    return "\n".join(page.prose(page.content(core.tolist(), set(dense.tolist()))))
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -62,12 +66,15 @@ def smooth(values: np.ndarray) -> np.ndarray:
 
 
 def cluster_threshold(values: np.ndarray) -> float:
-    """The boundary of the two clusters with the least variance. The lower one also holds a zero."""
+    """The boundary of the two clusters with the least variance. The lower one also holds a zero.
+
+    Its centre must be nearer to zero than to the other, or a page of pure prose would be divided.
+    """
     ordered = np.sort(np.append(values, 0))
     below = np.arange(1, len(ordered))
     sums = np.cumsum(ordered)[:-1]
     low, high = sums / below, (ordered.sum() - sums) / below[::-1]
-    best = np.argmax(below * below[::-1] * (high - low) ** 2)
+    best = np.argmax(below * below[::-1] * (high - low) ** 2 * (2 * low < high))
     return float(low[best] + high[best]) / 2
 
 
@@ -79,71 +86,98 @@ class _Page:
         self._chars = [0, *accumulate(len(line.text) - line.link_chars for line in self.lines)]
         self._titles = [0, *accumulate(line.block.tag == "h1" for line in self.lines)]
         self._main = next((block for block in blocks if block.tag == "main"), None)
-        # Whether it is in the frame; its box; its nearest box of several lines; its article.
+        # Whether it is in the frame; its box; its article or box of several lines; its article.
         self._framed, self._box, self._holder = {root: False}, {root: root}, {root: root}
         self._article: dict[Element, Element | None] = {root: None}
         for block in blocks:
             outer, is_box = block.parent, block.tag in BOXES
             self._box[block] = block if is_box else self._box[outer]
-            several = block.end - block.first > 1
-            self._holder[block] = block if is_box and several else self._holder[outer]
             self._article[block] = block if block.tag == "article" else self._article[outer]
+            holder = block if is_box and block.end - block.first > 1 else self._holder[outer]
+            self._holder[block] = self._article[block] or holder
             self._framed[block] = self._is_framed(block)
+        main = range(self._main.first, self._main.end) if self._main else ()
+        self.declared = [
+            number in main or self._article[line.block] is not None
+            for number, line in enumerate(self.lines)
+        ]
 
     def ratios(self) -> np.ndarray:
-        """Per line, the characters outside links for each tag; 0 where no article can be."""
+        """Per line, the characters outside links for each tag; 0 in the page's frame."""
         ratios = np.zeros(len(self.lines))
         for number, line in enumerate(self.lines):
             if not self._framed[line.block]:
                 ratios[number] = (len(line.text) - line.link_chars) / max(line.tags, 1)
-        titled = {self._article[line.block] for line in self.lines if line.block.tag == "h1"}
-        for elements in (titled, {self._main}):
-            declared = np.zeros(len(ratios))
-            for element in elements - {None}:
-                declared[element.first : element.end] = ratios[element.first : element.end]
-            if declared.any():
-                return declared
         return ratios
 
-    def region(self, core: list[int]) -> range:
-        """The lines of the box with most of the core, and of boxes just like it beside it."""
+    def content(self, core: list[int], dense: set[int]) -> list[int]:
+        """The lines of the heaviest region and of all that have a `dense` line, with a title.
+
+        A dense line is in the upper cluster both by itself and smoothed: it is neither a lone
+        notice nor just the neighbour of prose.
+        """
+        groups: defaultdict[tuple, list[int]] = defaultdict(list)
         weights: Counter[Element] = Counter()
-        for line in map(self.lines.__getitem__, core):
-            holder = self._article[line.block] or self._holder[line.block]
-            declared = holder.tag == "article" or self._has_title(holder)
-            weights[holder] += len(line.text) * (_DECLARED_WEIGHT if declared else 1)
-        [(best, _)] = weights.most_common(1)
-        if best.tag == "article":
-            return range(best.first, best.end)
-
-        parts = {holder for holder in weights if _kind(holder) == _kind(best)}
-        if not self._has_title(best) and not _is_page(outer := self._holder[best.parent or best]):
-            parts.add(outer)
-        own = [number for number in core if self._holder[self.lines[number].block] in parts]
+        for number in core:
+            holder = self._holder[self.lines[number].block]
+            weight = _DECLARED_WEIGHT if self.declared[number] or self._has_title(holder) else 1
+            weights[holder] += len(self.lines[number].text) * weight
+            groups[_family(holder)].append(number)
+        heaviest = max(weights, key=weights.get, default=None)
+        selected = [self._holder[self.lines[number].block] for number in core if number in dense]
+        selected = {heaviest, *selected} - {None}
+        families = {_family(box) for holder in selected for box in (holder, self._setting(holder))}
+        chosen = np.zeros(len(self.lines), bool)
+        for own in map(groups.get, families & groups.keys()):
+            parts = [self._holder[self.lines[number].block] for number in own]
+            best = max(parts, key=weights.get)
+            chosen[self._region(best, {*parts, self._setting(best)}, own)] = True
+
+        # A title and its teaser may stand in a box of their own, too short to reach the core.
+        titles = [number for number, line in enumerate(self.lines) if line.block.tag == "h1"]
+        titles = [n for n in titles if self.declared[n] and not self._framed[self.lines[n].block]]
+        if titles and not chosen[titles].any():
+            title = self.lines[titles[0]].block
+            lead = self._article[title] or self._box[title]
+            chosen[self._region(lead, {lead}, titles[:1])] = True
+        return np.flatnonzero(chosen).tolist()
+
+    def _setting(self, box: Element) -> Element:
+        """Where a box's introduction is: in itself, or, if it has no title, in the box around."""
+        outer = self._holder[box.parent or box]
+        return box if self._has_title(box) or _is_page(outer) else outer
+
+    def _region(self, best: Element, parts: set[Element], own: list[int]) -> slice:
+        """The span of the core lines `own` in the boxes `parts`, and the lines that continue it."""
         kinds = {_kind(self._box[self.lines[number].block]) for number in own} | {_kind(best)}
 
         def continues(number: int, leading: bool) -> bool:
             """Whether a line beyond the core's edge is made like the core, or introduces it."""
             block = self.lines[number].block
-            if self._framed[block] or self._is_link(number):
-                return self._framed[block]
             box, holder = self._box[block], self._holder[block]
+            if self._framed[block]:
+                return True
+            if holder in parts and holder.tag == "article":
+                return leading or box.tag != "div" or _kind(box) in kinds
+            if self._is_link(number):
+                return False
             if holder in parts:
                 return _kind(box) in kinds or leading and not _is_page(holder) or block.tag == "h1"
             title = leading and block.tag in HEADINGS and not self._has_title(best)
-            return title or _kind(box) in kinds and (box.tag == "section" or bool(box.classes))
+            named = box.tag in ("article", "section") or bool(box.classes)
+            return title or _kind(box) in kinds and named
 
         first, last = own[0], own[-1]
         while first > 0 and continues(first - 1, leading=True):
             first -= 1
         while last + 1 < len(self.lines) and continues(last + 1, leading=False):
             last += 1
-        return range(first, last + 1)
+        return slice(first, last + 1)
 
-    def prose(self, region: range) -> list[str]:
-        """The texts in a region, without parts of the frame and menus that lie inside it."""
+    def prose(self, content: list[int]) -> list[str]:
+        """The texts of these lines, without parts of the frame and menus that lie among them."""
         texts = []
-        unframed = (number for number in region if not self._framed[self.lines[number].block])
+        unframed = (number for number in content if not self._framed[self.lines[number].block])
         for links, numbers in groupby(unframed, self._is_link):
             run = [self.lines[number].text for number in numbers]
             if not links or len(run) < _MENU_LINES:
@@ -180,3 +214,8 @@ def _is_page(element: Element) -> bool:
 
 def _kind(element: Element) -> tuple:
     return element.parent, element.tag, element.classes
+
+
+def _family(box: Element) -> tuple:
+    """What the boxes of one region share. The classes of articles often differ by a number."""
+    return (box.parent, box.tag) if box.tag == "article" else _kind(box)

@@ -52,6 +52,15 @@ LAYOUTS = {
     f"<article>{CHATTER}</article></article>",
     "unclosed": f"<head><title>Site</title><body><nav>{LINKS}</nav>{TITLE}"
     f"<p><b>{'<p>'.join(BLOCKS[1:])}",
+    "body outside the article": f"<article>{TITLE}{each('p', BLOCKS[1:2])}</article>"
+    f"<div class=story>{each('p', BLOCKS[2:])}</div>{LINKS}<div>Imprint</div>",
+    "body outside main": f"<main>{TITLE}{each('p', BLOCKS[1:2])}</main>{LINKS}"
+    f"<div class=story>{each('p', BLOCKS[2:])}</div><div>Imprint</div>",
+    "sibling articles": f"{LINKS}<article>{TITLE}{each('p', BLOCKS[1:4])}</article>"
+    f"{each('article', [each('p', BLOCKS[4:6]), each('p', BLOCKS[6:])])}<div>Imprint</div>",
+    "unlike sibling articles": f"<article class=one>{TITLE}{each('p', BLOCKS[1:4])}</article>"
+    f"<article class=two>{each('p', BLOCKS[4:])}</article>{LINKS}<article>Imprint</article>",
+    "sparse end of an article": f"<article>{TITLE}{BODY}<div>{LINKS}Imprint</div></article>",
     "deep": "<div>" * 20_000 + TITLE + BODY + "</span>" * 20_000,
 }
 
@@ -61,6 +70,19 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_dense_prose_is_kept_beside_a_heavier_box(tag):
+    blocks = [sentences(seed, 60) for seed in range(12)]
+    page = each(tag, [TITLE + each("p", blocks[:10])]) + LINKS
+    page += f"<div class=rest>{each('p', blocks[10:])}</div>{LINKS}"
+    assert main_text(page).split("\n") == ["Title", *blocks]
+
+
+def test_a_page_of_nothing_but_prose_is_kept_whole():
+    page = "".join(f"<div class=part{n}>{each('p', [NOTICE] * 3)}</div>" for n in range(500))
+    assert main_text(page).split("\n") == [NOTICE] * 1500
+
+
 def test_references_inline_markup_and_white_space():
     page = "<article><p>  A&amp;B &lt;i&gt;\n\tcaf&#233;&nbsp; un<b>bro</b>ken "
     page += "<a href=x>link</a><!-- no --><ul><li>one<li><a href=x>two</a></ul>"
