@@ -1,9 +1,9 @@
 """Find the training documents that give away items of a benchmark.
 
 The items are indexed and every passage of every document is a query. An item is retrieved when
-its BM25 score reaches what its cheapest telling quotation would score, so no verbatim leak is
-missed. The words around the passage are then compared with the item's question and answer. Case,
-punctuation and line breaks play no part, and the documents are not shuffled.
+its BM25 score reaches the least that a leak, verbatim or edited, can give a passage. The words
+around the passage are then compared with the item, its question and its answer. Case, punctuation
+and line breaks play no part, and the documents are not shuffled.
 """
 
 from __future__ import annotations
@@ -40,11 +40,12 @@ _ASCII_PUNCTUATION_TO_SPACE = bytes(
 
 @dataclass(frozen=True)
 class Criteria:
-    """When an item counts as leaked: by a long quotation, or by its question or answer.
+    """When an item counts as leaked: by a long quotation, by its question or answer, or whole.
 
     A question or answer is given away if at least `min_overlap` of its words lie in phrases of
     three that the document has too. Those words must be at least `min_words`, or the whole item.
-    Items of under `shortest_item` words cannot be told from ordinary prose and are ignored.
+    That share of question and answer together is a leak too. Fewer than `shortest_item` words
+    cannot be told from ordinary prose, so such items and such overlaps are ignored.
     """
 
     quote_words: int = 13
@@ -136,8 +137,12 @@ class LeakFinder:
             if end - start >= max(criteria.shortest_item, 1)
         ]
         contents = [item.terms for item in self._items]
-        scores = word_scores(contents) if contents else []
-        thresholds = [self._threshold(item_scores) for item_scores in scores]
+        self._scores = scores = word_scores(contents) if contents else []
+        thresholds = [*map(self._threshold, self._items, scores)]
+        self._phrase_words = min(_PHRASE_WORDS, criteria.quote_words)
+        self._phrase_keys = pa.array(np.unique(_phrase_keys(terms, self._phrase_words)))
+        self._short_part_terms = terms[np.diff(starts)[owners] < _PHRASE_WORDS]
+        self._passage_words = _PASSAGE_STRIDE + criteria.min_words - 1
         self._segments = {}
         for first in range(0, len(contents), _SEGMENT_ITEMS):
             own = slice(first, first + _SEGMENT_ITEMS)
@@ -149,12 +154,14 @@ class LeakFinder:
         terms = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         best: defaultdict[tuple[int, int], tuple] = defaultdict(lambda: ((), 0.0))
-        for start, number, score in self._retrieve(terms, owners, bounds):
+        for start, number in self._retrieve(terms, owners, bounds):
             owner, item = int(owners[start]), self._items[number]
             reach = len(item.terms) + self._criteria.min_words
             first = max(start - reach, bounds[owner])
             end = min(start + _PASSAGE_STRIDE + reach, bounds[owner + 1])
             if evidence := self._verify(item, terms[first:end].tolist()):
+                passage = terms[start : min(start + self._passage_words, end)]
+                score = float(self._scores[number][np.isin(item.terms, passage)].sum())
                 known = best[owner, number]
                 best[owner, number] = max(known[0], evidence), max(known[1], score)
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
@@ -162,19 +169,40 @@ class LeakFinder:
             leaks[owner].append((self._items[number].item_id, score, *evidence))
         return leaks
 
-    def _threshold(self, scores: np.ndarray) -> float:
-        """The score of an item's cheapest run of `min_words`, or of `min_overlap` of it all."""
-        width = min(self._criteria.min_words, self._criteria.quote_words, len(scores))
-        cheapest = np.convolve(scores, np.ones(width), "valid").min()
-        return min(cheapest, self._criteria.min_overlap * scores.sum())
+    def _threshold(self, item: _Item, scores: np.ndarray) -> float:
+        """The least score of the best passage of a leak up to `min_words` longer than its item.
+
+        A quotation has a run of words in one passage. Any other leak may consist of the cheapest
+        words that suffice, divided evenly among the passages that it touches.
+        """
+        criteria = self._criteria
+        width = min(criteria.min_words, criteria.quote_words, len(scores))
+        quoted = np.convolve(scores, np.ones(width), "valid").min()
+        totals = [np.sort(scores)[: self._needed(len(scores), criteria.shortest_item)].sum()]
+        for part in np.split(scores, [item.question_words]):
+            if (needed := self._needed(len(part), criteria.min_words)) <= len(part):
+                totals.append(np.sort(part)[:needed].sum())
+        return min(quoted, min(totals) / (1 + math.ceil(len(scores) / _PASSAGE_STRIDE)))
+
+    def _needed(self, words: int, at_least: int) -> int:
+        """How many of so many words make up `min_overlap`."""
+        return max(math.ceil(self._criteria.min_overlap * words - 1e-9), at_least)
+
+    def _telling(self, terms: np.ndarray) -> np.ndarray:
+        """The places of the words in a phrase of any item. No other word counts towards a leak."""
+        telling = np.isin(terms, self._short_part_terms)
+        keys = pa.array(_phrase_keys(terms, self._phrase_words))
+        starts = np.flatnonzero(pc.is_in(keys, self._phrase_keys))
+        for step in range(self._phrase_words):
+            telling[starts + step] = True
+        return np.flatnonzero(telling & (terms >= 0))
 
     def _retrieve(
         self, terms: np.ndarray, owners: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[tuple[int, int, float]]:
-        """(First word of a passage, item, score). Any `min_words` in a row share a passage."""
-        places = np.flatnonzero(terms >= 0)
+    ) -> Iterator[tuple[int, int]]:
+        """(First word of a passage, item). Any `min_words` in a row share a passage."""
+        places, passage_words = self._telling(terms), self._passage_words
         offsets = places - bounds[owners[places]]
-        passage_words = _PASSAGE_STRIDE + self._criteria.min_words - 1
         pairs = []
         for earlier in range(0, passage_words, _PASSAGE_STRIDE):
             depths = offsets % _PASSAGE_STRIDE + earlier
@@ -183,8 +211,8 @@ class LeakFinder:
         ordered = np.sort(np.concatenate(pairs))
         distinct = ordered[run_starts(ordered)]
         for first, segment in self._segments.items():
-            for start, item, score in segment.search(distinct >> 32, distinct & 0xFFFFFFFF):
-                yield start, first + item, score
+            for start, item, _ in segment.search(distinct >> 32, distinct & 0xFFFFFFFF):
+                yield start, first + item
 
     def _verify(self, item: _Item, region: list[int]) -> tuple[float, float, int] | None:
         """Question overlap, answer overlap and longest quotation, if they amount to a leak."""
@@ -195,8 +223,13 @@ class LeakFinder:
         given_away = sum(
             count for count, share in zip(shared, overlaps) if share >= criteria.min_overlap
         )
-        quote = _longest_quote(terms, region) if any(shared) else 0
-        if quote >= criteria.quote_words or given_away >= min(criteria.min_words, len(terms)):
+        whole = _shared_words(terms, region)
+        quote = _longest_quote(terms, region) if whole or any(shared) else 0
+        if (
+            quote >= criteria.quote_words
+            or given_away >= min(criteria.min_words, len(terms))
+            or whole >= self._needed(len(terms), criteria.shortest_item)
+        ):
             return *overlaps, quote
         return None
 
@@ -209,6 +242,14 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pa.array(spaced, pa.large_binary()).view(pa.large_string()))
 
 
+def _phrase_keys(terms: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the phrase that begins at each place."""
+    keys = np.zeros(max(len(terms) - width + 1, 0), np.int64)
+    for step in range(width):
+        keys = keys * 1_000_003 + terms[step : step + len(keys)]
+    return keys
+
+
 def _phrases(terms: list[int], width: int) -> Iterator[tuple[int, ...]]:
     return zip(*(terms[start:] for start in range(width)), strict=False)
 

@@ -84,6 +84,23 @@ def test_disguised_edited_and_partial_leaks():
     assert leaks_in(f"请问{ITEMS[601][1]}？水星。") == {601: (1, 1, 18)}
 
 
+def test_a_short_item_leaks_whichever_word_is_changed():
+    words = [f"word{n}" for n in range(15)]
+    finder = LeakFinder([(1, " ".join(words[:8]), " ".join(words[8:]))], Criteria())
+    texts = [" ".join([*words[:at], "other", *words[at + 1 :]]) for at in range(len(words))]
+    assert all(finder.leaks(pa.array(texts)))
+
+
+def test_a_question_without_its_rarest_word_is_retrieved_wherever_it_lies():
+    # The items are made up for the test.
+    question = "a b c d rare e f g h i j"
+    edited = question.replace("rare", "other")
+    others = [(n, edited[::-1], "") for n in range(2, 30)]
+    finder = LeakFinder([(1, question, "k l m n o"), *others], Criteria())
+    texts = pa.array(["filler " * lead + edited for lead in range(70)])
+    assert all([entry[0] for entry in found] == [1] for found in finder.leaks(texts))
+
+
 def test_shared_words_and_phrases_are_no_leak():
     words = ITEMS[7][1].split()
     assert leaks_in(" ".join(words[:8])) == leaks_in(" ".join(words[::-1])) == {}
