@@ -158,8 +158,11 @@ KINDS = {
         r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{1,4}){2,7})",
         _iban,
     ),
+    # Of five groups, a first one that begins like few cards is a year or the like before the card.
     "card": Kind(
-        r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card
+        r"(?![017-9]\d{3}(?:[ -]\d{4}){4}\b)"
+        r"\d{4}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        _card,
     ),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}", _ssn),
     "phone": Kind(
