@@ -1,6 +1,6 @@
 """Each corpus operator with its production settings, as a function of (spark, data_dir).
 
-The folder holds the Parquet tables `documents` (doc_id, text, ...), `labels` (doc_id, quality),
+The folder holds the Parquet tables `documents` (doc_id, text, source), `labels` (doc_id, quality),
 `benchmark` (item_id, text) and `pages` (page_id, url, html).
 """
 
@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.llm import settings
+from fieldhouse.llm.curriculum import count_words, deal_schedules, order_curriculum
 from fieldhouse.llm.decontamination import find_leaks
 from fieldhouse.llm.identifiers import KINDS
 from fieldhouse.llm.language_model import fit_language_model, score_texts
+from fieldhouse.llm.lexical_search import build_index, search
 from fieldhouse.llm.main_text import extract_main_text
 from fieldhouse.llm.packing import cut_into_pieces, pack_pieces
 from fieldhouse.llm.pseudonyms import pseudonymize
@@ -130,6 +132,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *REPORTED_COUNTS, "base_failed", "kept", "rule")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a curriculum takes, and at which steps of training."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    sized = write_down(spread(documents, "doc_id").withColumn("size", count_words()).drop("text"))
+    schedules = deal_schedules(sized, settings.MIX_SCHEDULES)
+    return (
+        order_curriculum(sized, schedules, settings.MIX_KNOTS)
+        .groupBy("doc_id", "size", "source_size", "target", "source", "draw")
+        .agg(
+            F.sum("words").alias("taken"),
+            F.sort_array(F.collect_list("position")).alias("positions"),
+            F.sort_array(F.collect_list("step")).alias("steps"),
+        )
+        .drop("source", "draw")
+    )
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents with the highest BM25 score."""
+    index = build_index(_documents(spark, data_dir))
+    return search(index, read_table(spark, data_dir, "benchmark"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 

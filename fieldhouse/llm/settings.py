@@ -25,6 +25,9 @@ SITE_RULES = (
     SiteRule(ALLOW, "com", "/fr/"),
     SiteRule(BLOCK, "com", "/de/"),
 )
+# Training starts on a flatter mix and ends on a steeper one. On average, sources weigh 5, 2 and 1.
+MIX_KNOTS = (0.0, 0.25, 0.75, 1.0)
+MIX_SCHEDULES = ((4.0, 4.0, 6.0, 6.0), (2.5, 2.5, 1.5, 1.5), (1.5, 1.5, 0.5, 0.5))
 
 _TRIAL_KEY = "a public key for trial runs"
 _log = logging.getLogger(__name__)
