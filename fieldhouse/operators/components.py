@@ -1,27 +1,53 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+
+Before anything is shuffled, each task contracts the edges that it holds into stars. Components
+that lie within one task are finished at once, and the others have far fewer edges left.
+"""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.operators.joins import lookup
 from fieldhouse.session import write_down
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task contracts so many edges at a time.
+TASK_EDGES = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Map each `node` named in the edges `(a, b)` to a `component`, which is one of its nodes.
 
-    In every pass each node merges into the neighbour with the lowest hash, until no edge is left.
-    That shrinks any graph by a constant share, so even one long chain takes a logarithmic number
-    of passes, and a hub costs only a pre-aggregated minimum. Each hash serves two passes in a
-    row, which is enough for a star of any size to fall into its lowest node.
+    In every pass each node merges into the lowest hash that any task finds it connected to, until
+    the tasks agree on all nodes. That shrinks any graph by a constant share, so even a chain that
+    is scattered over all tasks takes a logarithmic number of passes, and a hub costs only one row
+    per task. `task_edges` bounds the memory and has no effect on the groups.
     """
-    edges = write_down(edges.select("a", "b"))
     merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        merges.append(write_down(_merge_into_neighbour(edges, salt=len(merges) // 2)))
-        edges = write_down(_remaining_edges(edges, merges[-1]))
+    while True:
+        # Each hash serves two passes, which is enough for a star to fall into its lowest node.
+        salt = len(merges) // 2
+        stars = write_down(_contract_in_tasks(edges, salt, task_edges))
+        merged = write_down(
+            stars.groupBy(F.col("a").alias("node")).agg(
+                F.expr(f"min_by(b, xxhash64(b, {salt})) AS target"),
+                F.expr("min(b) <> max(b) AS disputed"),
+            )
+        )
+        merges.append(merged.drop("disputed"))
+        if merged.where("disputed").isEmpty():
+            break
+        edges = _remaining_edges(stars, merges[-1])
 
     labels = merges.pop().toDF("node", "component")
     for merged in reversed(merges):
@@ -30,13 +56,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_into_neighbour(edges: DataFrame, salt: int) -> DataFrame:
-    lower_end = f"IF(xxhash64(a, {salt}) <= xxhash64(b, {salt}), a, b)"
-    return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS near")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(near, xxhash64(near, {salt})) AS target"))
-    )
+def _contract_in_tasks(edges: DataFrame, salt: int, task_edges: int) -> DataFrame:
+    """An edge from each node `a` to the node `b` with the lowest hash that its task links it to."""
+    edges = edges.selectExpr("array(a, b) AS ends").selectExpr("ends[0] AS a", "ends[1] AS b")
+    hashed = edges.selectExpr("*", *(f"xxhash64({end}, {salt}) AS hash_{end}" for end in "ab"))
+    return hashed.mapInArrow(partial(_contract, limit=task_edges), edges.schema.toNullable())
+
+
+def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, len(batch), limit):
+            held.append(batch[start : start + limit])
+            if sum(map(len, held)) >= limit:
+                yield _stars(pa.Table.from_batches(held))
+                held = []
+    if held:
+        yield _stars(pa.Table.from_batches(held))
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """Union-find on whole arrays: hook each root under its lowest neighbour, then flatten."""
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode("encode")
+    codes = ends.indices.to_numpy()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[codes] = np.concatenate([edges["hash_a"], edges["hash_b"]])
+    by_hash = np.argsort(hashes)
+    links = np.argsort(by_hash)[codes].reshape(2, -1)
+    roots = np.arange(len(hashes))
+    while links.size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(roots, above := roots[roots]):
+            roots = above
+        links = roots[links]
+        links = links[:, links[0] != links[1]]
+    nodes = ends.dictionary.take(by_hash)
+    return pa.record_batch({"a": nodes, "b": nodes.take(roots)})
 
 
 def _remaining_edges(edges: DataFrame, merged: DataFrame) -> DataFrame:

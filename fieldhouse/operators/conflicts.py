@@ -14,9 +14,10 @@ from fieldhouse.model.spec import Table
 from fieldhouse.operators.components import connected_components
 from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import Keys, top_per_group
-from fieldhouse.session import materialize
+from fieldhouse.session import materialize, write_down
 
 TASK_ROW_LIMIT = 500_000
+LOSERS, DISPLACED = "losers", "displaced"
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Keys) -> DataFrame:
@@ -36,21 +37,55 @@ def resolve_conflicts(
     `arrival` orders the rows and is unique. A key with a null in it never conflicts. Rows for
     which `exempt` holds pass through and displace nobody.
     """
+    order = [F.desc(name) for name in arrival] if table.last_wins else arrival
+    marked, keys = _with_contest(rows, table, arrival, exempt)
+    winners = _flag_displaced(keep_first(marked, keys, order), table, arrival, task_limit)
+    return winners.where(f"NOT {DISPLACED}").drop(DISPLACED)
+
+
+def tally_conflicts(
+    rows: DataFrame, table: Table, arrival: Sequence[str], exempt: str = "false"
+) -> DataFrame:
+    """As `resolve_conflicts`, in a form that accounts for every row that lost.
+
+    Each row carries the number of `losers` that had all its keys, which tasks add up before the
+    shuffle. One that then loses a single one of two unique keys stays in, as `displaced`.
+    """
+    marked, keys = _with_contest(rows, table, arrival, exempt)
+    payload = row_of(name for name in rows.columns if name not in keys)
+    winner = f"{'max_by' if table.last_wins else 'min_by'}({payload}, {row_of(arrival)})"
+    winners = (
+        marked.groupBy(*keys)
+        .agg(F.expr(f"{winner} AS _winner"), F.expr(f"count(*) - 1 AS {LOSERS}"))
+        .select(*keys, "_winner.*", LOSERS)
+    )
+    return _flag_displaced(winners, table, arrival, TASK_ROW_LIMIT)
+
+
+def _with_contest(
+    rows: DataFrame, table: Table, arrival: Sequence[str], exempt: str
+) -> tuple[DataFrame, list[str]]:
+    """The rows and the columns in which rivals agree; `_apart` is unique for rows without any."""
     keys = [name for key in table.unique_keys for name in key]
     nulls = [f"{quoted(name)} IS NULL" for name in keys]
     apart = f"{exempt} OR {(' AND ' if table.also_unique else ' OR ').join(nulls)}"
-    order = [F.desc(name) for name in arrival] if table.last_wins else arrival
-    marked = rows.withColumn("_apart", F.expr(f"IF({apart}, {row_of(arrival)}, NULL)"))
-    survivors = keep_first(marked, [*keys, "_apart"], order).drop("_apart")
-    if not table.also_unique:
-        return survivors
+    marked = rows.selectExpr("*", f"IF({apart}, {row_of(arrival)}, NULL) AS _apart")
+    return marked, [*keys, "_apart"]
+
 
-    survivors = materialize(survivors).withColumn("_arrival", F.expr(row_of(arrival)))
+def _flag_displaced(
+    rows: DataFrame, table: Table, arrival: Sequence[str], task_limit: int
+) -> DataFrame:
+    if not table.also_unique:
+        return rows.selectExpr("* EXCEPT (_apart)", f"false AS {DISPLACED}")
+    rows = materialize(rows).withColumn("_arrival", F.expr(row_of(arrival)))
+    keys = (*table.key, table.also_unique)
     values = array_of(f"concat('{index}:', {quoted(name)})" for index, name in enumerate(keys))
-    claims = survivors.where(f"NOT ({apart})").selectExpr(
-        "_arrival", f"array_compact({values}) AS claims"
-    )
-    return survivors.join(_losers(claims, task_limit), "_arrival", "left_anti").drop("_arrival")
+    rivals = rows.where("_apart IS NULL")
+    claims = rivals.selectExpr("_arrival", f"array_compact({values}) AS claims")
+    lost = _losers(claims, task_limit).selectExpr("_arrival", f"true AS {DISPLACED}")
+    flagged = rows.join(lost, "_arrival", "left").fillna({DISPLACED: False})
+    return flagged.drop("_arrival", "_apart")
 
 
 def _losers(rows: DataFrame, task_limit: int) -> DataFrame:
@@ -67,7 +102,7 @@ def _losers(rows: DataFrame, task_limit: int) -> DataFrame:
     )
     behind = lookup(each_claim, shared, "claim").where("_arrival > ahead")
     also_behind = behind.selectExpr("_arrival AS ahead", "true AS may_lose")
-    outranked = materialize(
+    outranked = write_down(
         lookup(behind, also_behind, "ahead", "left")
         .groupBy("_arrival", "claims")
         .agg(F.expr("every(may_lose IS NOT NULL) AS chained"))
@@ -82,20 +117,17 @@ def _chain_survivors(chained: DataFrame, task_limit: int) -> DataFrame:
     Chains do not affect each other, so they are settled side by side. An overlong chain is
     taken from its earliest rows onwards, whose fate no later row can change.
     """
-    if chained.isEmpty():
-        return chained
-
     links = chained.selectExpr("claims[0] AS a", "element_at(claims, -1) AS b")
-    chains = connected_components(links).toDF("node", "chain")
-    pending = materialize(lookup(chained.selectExpr("*", "claims[0] AS node"), chains, "node"))
+    chains = connected_components(links, task_limit).toDF("node", "chain")
+    pending = lookup(chained.selectExpr("*", "claims[0] AS node"), chains, "node")
     settled = []
-    while not pending.isEmpty():
+    while not pending.groupBy("chain").count().where(f"count > {task_limit}").isEmpty():
         earliest = top_per_group(pending, ["chain"], ["_arrival"], task_limit)
-        settled.append(materialize(_take_in_order(earliest)))
+        settled.append(write_down(_take_in_order(earliest)))
         taken = settled[-1].selectExpr("explode(claims) AS claim")
         done = lookup(pending.selectExpr("_arrival", "explode(claims) AS claim"), taken, "claim")
-        pending = materialize(pending.join(done, "_arrival", "left_anti"))
-    return reduce(DataFrame.unionByName, settled)
+        pending = write_down(pending.join(done, "_arrival", "left_anti"))
+    return reduce(DataFrame.unionByName, settled, _take_in_order(pending))
 
 
 def _take_in_order(rows: DataFrame) -> DataFrame:

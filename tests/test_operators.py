@@ -14,7 +14,7 @@ from fieldhouse.model.spec import Field, Table
 from fieldhouse.model.tables import MATCHUPS, PLAYERS, TABLES_BY_NAME, TEAMS
 from fieldhouse.operators import sequence
 from fieldhouse.operators.components import connected_components
-from fieldhouse.operators.conflicts import resolve_conflicts
+from fieldhouse.operators.conflicts import resolve_conflicts, tally_conflicts
 from fieldhouse.operators.conform import conform
 from fieldhouse.operators.export_types import as_exported
 from fieldhouse.operators.frames import checksum, compare_rows, literal_rows
@@ -60,6 +60,19 @@ def test_conflicts_resolve_as_if_rows_were_inserted_one_by_one(spark, table, pai
     assert_resolves_like_inserts(spark, table, pairs)
 
 
+@pytest.mark.parametrize("table", POLICIES, ids=lambda table: table.name)
+def test_tallied_conflicts_have_the_same_winners_and_count_every_loser(spark, table):
+    dice = random.Random(5)
+    pairs = [tuple(dice.choices([None, *range(8)], k=2)) for _ in range(200)] + [(1, 1)] * 100
+    rows = [{"arrival": arrival, "a": a, "b": b} for arrival, (a, b) in enumerate(pairs)]
+    frame = literal_rows(spark, [row.values() for row in rows], "arrival int, a bigint, b bigint")
+    tallied = tally_conflicts(frame.repartition(5), table, ["arrival"]).collect()
+    expected = [row["arrival"] for row in insert_one_by_one(table, rows)]
+    assert sorted(row.arrival for row in tallied if not row.displaced) == expected
+    assert sum(row.losers + row.displaced for row in tallied) == len(rows) - len(expected)
+    assert [row.losers for row in tallied if (row.a, row.b) == (1, 1)] == [pairs.count((1, 1)) - 1]
+
+
 def test_a_dropped_row_blocks_nothing_however_long_the_chain(spark):
     hot_key = [(100_000 + number, 7) for number in range(3000)]
     assert_resolves_like_inserts(spark, TWO_KEYS, chain(5000) + hot_key)
@@ -78,6 +91,21 @@ def test_connected_components(spark):
     assert sorted(sorted(row["node"] for row in rows) for rows in labelled.values()) == groups
 
 
+@pytest.mark.parametrize("task_edges", [3, 200])
+def test_components_are_the_same_however_little_a_task_contracts(spark, task_edges):
+    dice = random.Random(task_edges)
+    edges = [(dice.randrange(300), dice.randrange(300)) for _ in range(170)]
+    edges += [(1000, 1001 + number) for number in range(85)]
+    groups = {node: {node} for edge in edges for node in edge}
+    for a, b in edges:
+        united = groups[a] | groups[b]
+        groups |= dict.fromkeys(united, united)
+    frame = literal_rows(spark, edges, "a int, b bigint").repartition(3)
+    labels = dict(connected_components(frame, task_edges).collect())
+    assert {node: {n for n in labels if labels[n] == labels[node]} for node in labels} == groups
+    assert all(label in groups[node] for node, label in labels.items())
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Half of the rows lie in one group, and many of those tie."""

@@ -13,9 +13,11 @@ from fieldhouse.operators.integrity import flag_orphans
 from fieldhouse.operators.joins import covering_ranges, lookup
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.plans.incremental import split_by_season
-from fieldhouse.queries import publishing, reporting
+from fieldhouse.queries import loading, publishing, reporting
 from fieldhouse.queries.inputs import stored_table
 from fieldhouse.sources.feeds import FeedFolder
+from tests.support.fixtures import sample_folder
+from tests.support.measure import jobs_of
 
 # With these, Spark treats a few megabytes the way it treats terabytes by default.
 MINIATURE_CLUSTER = {
@@ -121,6 +123,10 @@ def test_rows_are_not_shuffled_to_meet_parents_too_large_to_broadcast(spark, cap
     assert sorted(orphans) == [(key, len(links)) for key in (-2, -2, -1, -1)]
 
 
+def test_chains_of_shared_ids_cost_a_load_only_a_few_jobs(spark):
+    assert jobs_of(spark, lambda: loading.load_players(spark, str(sample_folder("sf0.1")))) < 30
+
+
 def test_object_contents_are_not_shuffled(spark, data_dir, capsys):
     plan = plan_of(publishing.verify_artifacts(spark, data_dir), capsys)
     plan += plan_of(publishing.read_published(spark, data_dir), capsys)
