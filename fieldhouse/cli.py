@@ -15,9 +15,11 @@ from fieldhouse.audits import health
 from fieldhouse.errors import ConfigurationError, FieldhouseError, VerificationError
 from fieldhouse.functions.dates import utc_now
 from fieldhouse.model import tables
+from fieldhouse.model.spec import Table
 from fieldhouse.operators.nesting import Selection
 from fieldhouse.plans import incremental, manifest, sync
 from fieldhouse.plans.catch_up import merge_deliveries
+from fieldhouse.plans.changes import compact_tables
 from fieldhouse.plans.delete import delete_rows
 from fieldhouse.plans.export import export_tables
 from fieldhouse.plans.load import LoadOptions, load_dataset, load_tables, reset_tables
@@ -25,7 +27,7 @@ from fieldhouse.plans.publish import publish_tables
 from fieldhouse.plans.replicate import replicate
 from fieldhouse.queries import auditing, identities, reporting
 from fieldhouse.queries.inputs import latest_season
-from fieldhouse.reports import leaders
+from fieldhouse.reports import leaders, lookups
 from fieldhouse.session import create_session, materialize
 from fieldhouse.sources import feeds
 from fieldhouse.sources.copies import Tables, open_copy
@@ -59,10 +61,8 @@ _TOP_LISTS = {
 def _load(spark: SparkSession, args: Args) -> None:
     """Rebuild all tables from the feeds, or only some of them."""
     warehouse, options = Warehouse(spark, args.warehouse), _load_options(spark, args)
-    if unknown := set(args.tables or ()) - set(tables.TABLES_BY_NAME):
-        raise ConfigurationError(f"There is no table {', '.join(sorted(unknown))}")
     if args.tables:
-        chosen = [table for table in tables.DATA_TABLES if table.name in args.tables]
+        chosen = _declared(args.tables)
         load_tables(_open_feeds(spark, args), warehouse, chosen, options)
     else:
         loaded = load_dataset(_open_feeds(spark, args), warehouse, options)
@@ -92,6 +92,22 @@ def _delete(spark: SparkSession, args: Args) -> None:
     _show(delete_rows(Warehouse(spark, args.warehouse), spark.read.parquet(args.requests)))
 
 
+def _compact(spark: SparkSession, args: Args) -> None:
+    """Fit the tables' buckets to their present size, and merge the files that inserts added."""
+    warehouse = Warehouse(spark, args.warehouse)
+    stored = [name for name in warehouse.snapshot() if name in tables.TABLES_BY_NAME]
+    compact_tables(warehouse, _declared(args.tables or stored))
+
+
+def _lookup(spark: SparkSession, args: Args) -> None:
+    """Show the roster slots of one player or one team, without reading the tables whole."""
+    asked = [kind for kind in lookups.KINDS if getattr(args, kind) is not None]
+    if len(asked) != 1:
+        raise ConfigurationError("Give either --player or --team")
+    stored, wanted = Warehouse(spark, args.warehouse).snapshot(), getattr(args, asked[0])
+    _deliver(lookups.roster_slots_of(stored, asked[0], wanted, args.season), args.output)
+
+
 def _export(spark: SparkSession, args: Args) -> None:
     """Export the tables of a warehouse or database as typed Parquet."""
     export_tables(open_copy(spark, args.source), Warehouse(spark, args.export), _names(args))
@@ -226,6 +242,8 @@ _OPTIONS = {
     "key-prefix": {"default": "", "help": "put in front of every object key"},
     "season": {"type": int, "help": "default: this year; for reports, the latest stored"},
     "league": {"type": int, "help": "report on this league only"},
+    "player": {"type": int, "help": "id of the player to look up"},
+    "team": {"type": int, "help": "id of the team to look up"},
     "columns": {"nargs": "+", "metavar": "COLUMN", "help": "default: all columns"},
     "limit": {"type": int, "help": "at most so many rows"},
     "strict": {"action": "store_true", "help": "fail on any unreadable document or bad row"},
@@ -253,6 +271,8 @@ _COMMANDS: dict[Callable[[SparkSession, Args], None], tuple[str, str]] = {
     _merge: ("warehouse table mode", f"{_INPUT} strict gate"),
     _catch_up: ("warehouse", f"{_INPUT} strict gate"),
     _delete: ("warehouse requests", ""),
+    _compact: ("warehouse", "tables"),
+    _lookup: ("warehouse", "player team season output"),
     _export: ("source export", "tables"),
     _publish: ("export store warehouse", "key-prefix tables"),
     _export_and_publish: ("warehouse export store", "key-prefix tables"),
@@ -329,6 +349,12 @@ def _names(args: Args) -> Sequence[str]:
     return args.tables or list(tables.TABLES_BY_NAME)
 
 
+def _declared(names: Sequence[str]) -> list[Table]:
+    if unknown := set(names) - set(tables.TABLES_BY_NAME):
+        raise ConfigurationError(f"There is no table {', '.join(sorted(unknown))}")
+    return [table for table in tables.DATA_TABLES if table.name in names]
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=80)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from enum import Enum
 
 SURROGATE_ID = "id"
+SEASON_COLUMN = "season_id"
 AUDIT_COLUMNS = ("created_at", "updated_at")
 
 
@@ -46,7 +47,8 @@ class Table:
     """A table's columns, unique keys, conflict policy and parents.
 
     `also_unique` names a second unique column beside a one-column `key`. Of rows that collide,
-    the first to arrive stays, or the last if `last_wins`.
+    the first to arrive stays, or the last if `last_wins`. `found_by` names the ids by which rows
+    are looked up, if the key's first column is not all; the key must decide them.
     """
 
     name: str
@@ -57,6 +59,7 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     surrogate_id: bool = True
     audit_columns: tuple[str, ...] = AUDIT_COLUMNS
+    found_by: tuple[str, ...] = ()
 
     def __repr__(self) -> str:
         return f"Table({self.name})"
@@ -93,6 +96,11 @@ class Table:
         """The natural key, and the second unique column if there is one."""
         return [self.key, (self.also_unique,)] if self.also_unique else [self.key]
 
+    @property
+    def bucket_keys(self) -> tuple[str, ...]:
+        """The ids whose hashes decide in which folder a row is stored."""
+        return self.found_by or self.key[:1]
+
     @property
     def surrogate_links(self) -> list[ForeignKey]:
         """The foreign keys that hold a parent's surrogate id, which no document can name."""

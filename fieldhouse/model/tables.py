@@ -121,6 +121,7 @@ VALUATION_DETAILS = Table(
     key=("valuation_id", "stat_category"),
     foreign_keys=(ForeignKey("valuation_id", VALUATIONS),),
     audit_columns=(),
+    found_by=("player_id",),
 )
 
 LEAGUES = Table(
@@ -205,6 +206,7 @@ ROSTER_SLOTS = Table(
         ForeignKey("player_id", PLAYERS),
         ForeignKey("team_id", TEAMS),
     ),
+    found_by=("team_id", "player_id"),
 )
 
 ASSIGNMENTS = Table(
@@ -224,6 +226,7 @@ ASSIGNMENTS = Table(
         ForeignKey("player_id", PLAYERS),
         ForeignKey("team_id", TEAMS, OnDelete.SET_NULL),
     ),
+    found_by=("league_id", "player_id"),
 )
 
 MATCHUPS = Table(

@@ -12,7 +12,7 @@ from fieldhouse.model.spec import ForeignKey, OnDelete, Table
 from fieldhouse.operators.conform import IS_BAD, VIOLATIONS, violation, violation_list
 from fieldhouse.operators.frames import literal_rows, union_all
 from fieldhouse.operators.joins import lookup
-from fieldhouse.session import materialize, write_down
+from fieldhouse.session import write_down
 
 NO_PARENT = "no_parent"
 
@@ -138,15 +138,19 @@ class Deletion:
             f"{literal(root.name)} AS table_name", "root_id AS row_id", "blocked_by"
         )
 
-    def remaining(self, table: Table) -> DataFrame:
-        """The table as the stages so far leave it, plus `nulled` for rows that lost a parent."""
-        rows = self._rows[table.name].selectExpr("*", "false AS nulled")
-        if table in self._deleted:
-            rows = rows.join(self._deleted[table].toDF(table.row_id), table.row_id, "left_anti")
-        else:
-            for link in _links(table, OnDelete.CASCADE, self._deleted):
-                gone = self._deleted[link.parent].toDF(link.column)
-                rows = lookup(rows, gone, link.column, "left_anti")
+    def affected(self, table: Table) -> DataFrame:
+        """The rows that the stages so far delete or change, once for each reason."""
+        rows, causes = self._rows[table.name], self._fatal_ids(table)
+        for link in _links(table, OnDelete.SET_NULL, self._deleted):
+            causes.append(self._deleted[link.parent].toDF(link.column))
+        hits = (lookup(rows, gone, gone.columns, "left_semi") for gone in causes)
+        return union_all([rows.limit(0), *hits])
+
+    def remaining(self, table: Table, rows: DataFrame | None = None) -> DataFrame:
+        """What is left of the table or of some of its `rows`; `nulled` ones lost a parent."""
+        rows = (self._rows[table.name] if rows is None else rows).selectExpr("*", "false AS nulled")
+        for gone in self._fatal_ids(table):
+            rows = lookup(rows, gone, gone.columns, "left_anti")
         for link in _links(table, OnDelete.SET_NULL, self._deleted):
             gone = self._deleted[link.parent].distinct()
             gone = gone.selectExpr(f"row_id AS {link.column}", "true AS _gone")
@@ -157,14 +161,21 @@ class Deletion:
             rows = lookup(rows, gone, link.column, "left").withColumns(cleared).drop("_gone")
         return rows
 
+    def _fatal_ids(self, table: Table) -> list[DataFrame]:
+        """Lists of ids, each named like the column in which such an id dooms a row."""
+        if table in self._deleted:
+            return [self._deleted[table].toDF(table.row_id)]
+        links = _links(table, OnDelete.CASCADE, self._deleted)
+        return [self._deleted[link.parent].toDF(link.column) for link in links]
+
     def _reach(self, root: Table, requested: DataFrame) -> dict[Table, DataFrame]:
         """Per table, each `row_id` that the delete of some `root_id` would remove."""
-        reached = {root: materialize(requested)}
+        reached = {root: write_down(requested)}
         for table in self._tables:
             links = _links(table, OnDelete.CASCADE, reached)
             if links:
                 doomed = self._children(table, links, reached)
-                reached[table] = materialize(doomed) if table in self._parents else doomed
+                reached[table] = write_down(doomed) if table in self._parents else doomed
         return reached
 
     def _refusals(self, reached: Mapping[Table, DataFrame]) -> DataFrame:
@@ -181,7 +192,7 @@ class Deletion:
         if not blocked:
             spark = next(iter(reached.values())).sparkSession
             return literal_rows(spark, [], "root_id bigint, blocked_by string")
-        return materialize(union_all(blocked).distinct())
+        return write_down(union_all(blocked).distinct())
 
     def _children(
         self, table: Table, links: Sequence[ForeignKey], reached: Mapping[Table, DataFrame]

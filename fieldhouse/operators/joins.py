@@ -1,4 +1,4 @@
-"""A join for rows that may crowd on a few keys, and a filter that narrows a join's input."""
+"""A join for rows that may crowd on a few keys, and filters that narrow a join's input."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.sql import quoted
 
+# A Bloom filter has at most so many words of 64 bits, which bounds its broadcast. With four bits
+# per key, it lets through 1 row in 200 for four million keys, and 1 in 30 for eight million.
+BLOOM_WORDS = 1 << 20
+_BLOOM_BITS_PER_KEY = 4
+
 
 def lookup(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -39,6 +44,28 @@ def lookup(
     return rows.join(other, F.expr(" AND ".join(equal)), how).drop(*theirs)
 
 
+def narrowed(
+    rows: DataFrame, batch: DataFrame, key: Sequence[str], words: int = BLOOM_WORDS
+) -> DataFrame:
+    """All `rows` whose key occurs in `batch`, and few others, without shuffling `rows`.
+
+    A join of the result with the batch then shuffles about as much as the batch holds, however
+    large `rows` is. The filter is a table of the words that the batch sets bits in, so it is small
+    for a small batch; an outsize batch only makes it let more rows through.
+    """
+    types = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'CAST({quoted(name)} AS {types[name]})' for name in key)})"
+    word = f"shiftrightunsigned({hashed}, {6 * _BLOOM_BITS_PER_KEY}) % {words}"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({hashed}, {6 * probe}) & 63))"
+        for probe in range(_BLOOM_BITS_PER_KEY)
+    )
+    filled = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in key)
+    per_word = batch.where(filled).groupBy(F.expr(f"{word} AS _word"))
+    bloom = F.broadcast(per_word.agg(F.expr(f"bit_or({bits}) AS _bits")))
+    return rows.join(bloom, F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def covering_ranges(ids: DataFrame, column: str, ranges: int = 32, bins: int = 4096) -> str:
     """A condition that all ids meet and that a Parquet scan can use to skip pages.
 

@@ -12,7 +12,7 @@ from fieldhouse.functions.dates import timestamp_literal
 from fieldhouse.functions.sql import quoted
 from fieldhouse.model.spec import SURROGATE_ID, Table
 from fieldhouse.operators.conflicts import resolve_conflicts
-from fieldhouse.operators.joins import lookup
+from fieldhouse.operators.joins import lookup, narrowed
 from fieldhouse.operators.sequence import number_rows
 
 
@@ -30,14 +30,21 @@ def as_stored(rows: DataFrame, table: Table) -> DataFrame:
 def insertable(
     stored: DataFrame, offered: DataFrame, table: Table, arrival: Sequence[str]
 ) -> DataFrame:
-    """The offered rows that collide neither with a stored row nor with an earlier insert."""
+    """The offered rows that collide neither with a stored row nor with an earlier insert.
+
+    Only those stored keys are shuffled that a Bloom filter of the offered keys lets through.
+    """
+    free = offered
     for key in table.unique_keys:
-        offered = lookup(offered, stored.select(*key), key, "left_anti")
-    return resolve_conflicts(offered, table, arrival)
+        free = lookup(free, narrowed(stored.select(*key), offered, key), key, "left_anti")
+    return resolve_conflicts(free, table, arrival)
 
 
-def _without_keys(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    return rows.join(stored.select(*key), key, "left_anti")
+def stored_identities(stored: DataFrame, fresh: DataFrame, table: Table) -> DataFrame:
+    """Key, bucket keys, id and audit times of the stored rows whose key occurs in `fresh`."""
+    payload = set(table.columns) - {*table.key, *table.bucket_keys}
+    candidates = narrowed(stored.drop(*payload), fresh, table.key)
+    return candidates.join(fresh.select(*table.key).distinct(), list(table.key), "left_semi")
 
 
 def highest_id(stored: DataFrame) -> int:
@@ -56,21 +63,15 @@ def with_new_ids(
 
 
 def with_identities(
-    fresh: DataFrame, stored: DataFrame, table: Table, run_time: datetime
+    fresh: DataFrame, known: DataFrame, stored: DataFrame, table: Table, run_time: datetime
 ) -> DataFrame:
     """Complete `fresh`, which has one row per key, with surrogate ids and audit times.
 
-    A key that is already stored keeps both. A new key gets the run time and the next id above
-    all stored ones. Only keys are sorted for that, never the payload.
+    A key that is among the `known` identities keeps both. A new key gets the run time and the next
+    id above all `stored` ones. Only keys are sorted for that, never the payload.
     """
     key = list(table.key)
-    new_keys = _without_keys(fresh.select(*key), stored, key)
+    new_keys = fresh.select(*key).join(known, key, "left_anti")
     new_keys = with_audit_times(with_new_ids(new_keys, stored, table, key), table, run_time)
-    identities = stored.select(*new_keys.columns).union(new_keys)
+    identities = known.select(*new_keys.columns).union(new_keys)
     return as_stored(fresh.join(identities, key), table)
-
-
-def upsert(stored: DataFrame, fresh: DataFrame, table: Table, run_time: datetime) -> DataFrame:
-    """The table after each fresh row has replaced the payload of its key, nulls included."""
-    untouched = as_stored(_without_keys(stored, fresh, list(table.key)), table)
-    return untouched.unionByName(with_identities(fresh, stored, table, run_time))

@@ -15,9 +15,11 @@ from fieldhouse.operators.conflicts import resolve_conflicts
 from fieldhouse.operators.conform import IS_BAD, IS_GOOD
 from fieldhouse.operators.frames import checksum, literal_rows, union_all
 from fieldhouse.operators.integrity import flag_orphans
+from fieldhouse.operators.joins import narrowed
 from fieldhouse.plans import quarantine
+from fieldhouse.plans.changes import apply_changes
 from fieldhouse.plans.derive import Derivation
-from fieldhouse.plans.incremental import overwrite
+from fieldhouse.plans.incremental import rivals_of
 from fieldhouse.plans.load import LoadOptions, validate_feeds
 from fieldhouse.session import concurrent_jobs, write_down
 from fieldhouse.shredding import SHREDDERS
@@ -27,7 +29,7 @@ from fieldhouse.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The commit note with a checksum of the deliveries that were merged last.
+# The commit note on the last merge: a checksum of its deliveries, its options and its commit.
 _MERGED_NOTE = "merged_deliveries"
 _COUNTS = "rows_before offered bad superseded orphaned updated inserted rows_after".split()
 
@@ -37,13 +39,16 @@ def merge_deliveries(feeds: Feeds, warehouse: Warehouse, options: LoadOptions) -
 
     Stored rows come before all new ones, so they win their keys, except in the tables where the
     last row wins. There they take the new values but keep their ids and audit times. A parent may
-    be stored or new. Rejects join those of earlier runs in the quarantine. Only tables with updates
-    are rewritten, and only in the seasons concerned. Repeating the last merge changes nothing.
+    be stored or new. Rejects join those of earlier runs in the quarantine. Only the buckets of
+    updated rows are rewritten. Repeating a merge changes nothing and returns its report again, as
+    long as the options are the same and nothing has been committed since.
     """
     used = sorted({SHREDDERS[table].feed for table in DATA_TABLES})
     deliveries = str(union_all(checksum(feeds[name]) for name in used).collect())
     before = warehouse.snapshot()
-    if MERGE_REPORT in before and before.notes.get(_MERGED_NOTE) == deliveries:
+    request = {"deliveries": deliveries, "season": options.season, "strict": options.strict}
+    request["targets"] = {name: list(columns) for name, columns in options.targets.items()}
+    if before.notes.get(_MERGED_NOTE) == request | {"version": before.version}:
         log.info("These deliveries have been merged already")
         return before[MERGE_REPORT]
 
@@ -65,7 +70,7 @@ def merge_deliveries(feeds: Feeds, warehouse: Warehouse, options: LoadOptions) -
             quarantine.add_entries(transaction, union_all([*unreadable, *rejects]))
             columns = ", ".join(["table_name string", *(f"{name} bigint" for name in _COUNTS)])
             transaction.replace(MERGE_REPORT, literal_rows(warehouse.spark, counts, columns))
-            transaction.notes[_MERGED_NOTE] = deliveries
+            transaction.notes[_MERGED_NOTE] = request | {"version": transaction.version}
     return transaction[MERGE_REPORT]
 
 
@@ -74,15 +79,17 @@ def _merge_table(
 ) -> tuple[list, DataFrame]:
     """Merge one table whose parents are done; returns its line of the report and its rejects."""
     stored, checked = transaction[table.name], write_down(derivation.checked(table))
-    good = checked.where(IS_GOOD)
+    good, rivals = checked.where(IS_GOOD), rivals_of(transaction, table, checked)
+    namesakes = narrowed(rivals, checked, table.key)
     if table.last_wins:
         winners = resolve_conflicts(good, table, LOAD_ORDER)
     else:
-        winners = merge.insertable(stored, good, table, LOAD_ORDER)
+        winners = merge.insertable(rivals, good, table, LOAD_ORDER)
     winners = merge.with_audit_times(derivation.with_ids(winners, table), table, options.run_time)
-    judged = write_down(flag_orphans(_identified(winners, stored, table), table, transaction, good))
+    winners = _identified(winners, namesakes, stored, table)
+    judged = write_down(flag_orphans(winners, table, _parents_of(transaction, table, good), good))
     if table.surrogate_id:
-        derivation.use_ids(table, stored.unionByName(merge.as_stored(judged, table)))
+        derivation.use_ids(table, namesakes.unionByName(merge.as_stored(judged, table)))
 
     offered, bad = checked.selectExpr("count(*)", f"count_if({IS_BAD})").first()
     orphaned, updated, inserted = judged.selectExpr(
@@ -90,12 +97,10 @@ def _merge_table(
         f"count_if({IS_GOOD} AND was_stored)",
         f"count_if({IS_GOOD} AND NOT was_stored)",
     ).first()
-    accepted = merge.as_stored(judged.where(IS_GOOD), table)
-    if updated:
-        spared = merge.as_stored(stored.join(accepted, list(table.key), "left_anti"), table)
-        overwrite(transaction, table, accepted, spared.unionByName(accepted))
-    elif inserted:
-        transaction.append(table.name, accepted)
+    if updated or inserted:
+        accepted = judged.where(IS_GOOD)
+        outdated = accepted.where("was_stored") if updated else None
+        apply_changes(transaction, table.name, outdated, accepted, table.key)
 
     superseded = offered - bad - orphaned - updated - inserted
     counts = [stored.count(), offered, bad, superseded, orphaned, updated, inserted]
@@ -104,7 +109,19 @@ def _merge_table(
     return line, quarantine.rejected_rows(table, checked).union(orphans)
 
 
-def _identified(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+def _parents_of(transaction: Transaction, table: Table, rows: DataFrame) -> dict[str, DataFrame]:
+    """Of each parent table, little more than the rows that `rows` point at."""
+    parents = {}
+    for parent in {link.parent for link in table.foreign_keys}:
+        columns = [link.column for link in table.foreign_keys if link.parent is parent]
+        ids = rows.select(F.explode(F.array(*columns)).alias(parent.row_id))
+        parents[parent.name] = narrowed(transaction[parent.name], ids, [parent.row_id])
+    return parents
+
+
+def _identified(
+    rows: DataFrame, namesakes: DataFrame, stored: DataFrame, table: Table
+) -> DataFrame:
     """Lift new ids above all stored ones. A row that `was_stored` keeps its id and audit times."""
     if table.surrogate_id:
         highest = merge.highest_id(stored)
@@ -112,7 +129,7 @@ def _identified(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     if not table.last_wins:
         return rows.withColumn("was_stored", F.lit(False))
     kept = [name for name in table.stored_columns if name not in table.columns]
-    earlier = stored.select(*table.key, F.struct(*kept).alias("earlier"))
+    earlier = namesakes.select(*table.key, F.struct(*kept).alias("earlier"))
     return (
         rows.join(earlier, list(table.key), "left")
         .withColumns({name: F.expr(f"nvl2(earlier, earlier.{name}, {name})") for name in kept})

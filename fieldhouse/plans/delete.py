@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.model.spec import Table
+from fieldhouse.model.spec import OnDelete, Table
 from fieldhouse.model.tables import DATA_TABLES, LEAGUES, MATCHUPS, PLAYERS, REFUSED_DELETES, TEAMS
-from fieldhouse.operators.frames import literal_rows, union_all
+from fieldhouse.operators.frames import literal_rows, row_counts, union_all
 from fieldhouse.operators.integrity import Deletion
 from fieldhouse.operators.merge import as_stored
+from fieldhouse.plans.changes import replace_parts
 from fieldhouse.session import concurrent_jobs
 from fieldhouse.sources.warehouse import Warehouse
 
@@ -20,29 +21,32 @@ STAGES = {"player_id": PLAYERS, "matchup_id": MATCHUPS, "league_id": LEAGUES, "t
 def delete_rows(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Apply the requests in one commit and report, per table, what became of its rows.
 
-    A table that loses nothing is not rewritten. Refused deletes are listed in the table
-    `refused_deletes` with the table that blocks them.
+    Only the buckets in which a row goes or changes are rewritten; of all others, only ids are read.
+    Refused deletes are listed in the table `refused_deletes` with the table that blocks them.
     """
     with warehouse.transaction() as transaction, concurrent_jobs(warehouse.spark) as submit:
         before = {table.name: transaction[table.name] for table in DATA_TABLES}
         deletion = Deletion(before, DATA_TABLES)
         refusals = [deletion.delete(table, requests.select(name)) for name, table in STAGES.items()]
 
-        def apply(table: Table) -> tuple[str, int, int, int]:
-            remaining, rows_before = deletion.remaining(table), before[table.name].count()
-            rows_after, nulled = remaining.selectExpr("count(*)", "count_if(nulled)").first()
-            if nulled or rows_after < rows_before:
-                transaction.replace(table.name, as_stored(remaining, table))
-                rows_after = transaction[table.name].count()
-            return table.name, rows_before, nulled, rows_after
+        def apply(table: Table) -> tuple[str, int]:
+            parts = transaction.locate(table.name, deletion.affected(table)).parts
+            if not parts:
+                return table.name, 0
+            remaining = deletion.remaining(table, transaction.read(table.name, parts))
+            replace_parts(transaction, table.name, parts, as_stored(remaining, table))
+            clears = any(link.on_delete is OnDelete.SET_NULL for link in table.foreign_keys)
+            return table.name, remaining.where("nulled").count() if clears else 0
 
         submit(transaction.replace, REFUSED_DELETES, union_all(refusals))
         outcomes = [submit(apply, table) for table in DATA_TABLES]
 
-    columns = "table_name string, rows_before bigint, nulled bigint, rows_after bigint"
+    nulled = [outcome.result() for outcome in outcomes]
     refused = transaction[REFUSED_DELETES].groupBy("table_name")
     return (
-        literal_rows(warehouse.spark, [outcome.result() for outcome in outcomes], columns)
+        literal_rows(warehouse.spark, nulled, "table_name string, nulled bigint")
+        .join(row_counts(before, "rows_before"), "table_name")
+        .join(row_counts({name: transaction[name] for name in before}, "rows_after"), "table_name")
         .join(refused.agg(F.expr("count(DISTINCT row_id) AS refused")), "table_name", "left")
         .fillna(0)
         .selectExpr(

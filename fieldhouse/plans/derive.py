@@ -7,13 +7,13 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.dates import utc_now
 from fieldhouse.functions.sql import quoted
 from fieldhouse.model.spec import SURROGATE_ID, Table
-from fieldhouse.operators.conflicts import resolve_conflicts
+from fieldhouse.operators.conflicts import resolve_conflicts, tally_conflicts
 from fieldhouse.operators.conform import IS_BAD, IS_GOOD, conform
 from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import running_totals
@@ -45,7 +45,7 @@ class Derivation:
         self.tables = tuple(tables)
         self.season = utc_now().year if season is None else season
         self._feeds = feeds
-        self._results: dict[object, DataFrame] = {}
+        self._results: dict[object, object] = {}
         self._locks: dict[object, threading.Lock] = {}
 
         sections: dict[str, list[Section]] = {}
@@ -113,6 +113,17 @@ class Derivation:
         """The good rows that win their keys, and beside them all bad rows."""
         return resolve_conflicts(self.checked(table), table, LOAD_ORDER, exempt=IS_BAD)
 
+    def tallied(self, table: Table, offered: Observation) -> DataFrame:
+        """As `resolved`, with every loser accounted for; `offered` counts the rows going in."""
+        rows = self.checked(table).observe(offered, F.count("*").alias("rows"))
+        return tally_conflicts(rows, table, LOAD_ORDER, exempt=IS_BAD)
+
+    def expected_rows(self, table: Table) -> int:
+        """A rough size of the table, from the number of its feed's deliveries."""
+        shredder = SHREDDERS[table]
+        deliveries = self.documents.get(shredder.feed, self._feeds[shredder.feed])
+        return self._once((shredder.feed, "size"), lambda _: deliveries.count()) * shredder.fan_out
+
     def kept(self, table: Table, *, with_id: bool = False) -> DataFrame:
         """The table's rows, before foreign keys are enforced."""
         rows, columns = self.resolved(table).where(IS_GOOD), table.columns
@@ -142,7 +153,7 @@ class Derivation:
     def _ids_by_key(self, table: Table) -> DataFrame:
         return materialize(self.kept(table, with_id=True).select(*table.key, SURROGATE_ID))
 
-    def _once(self, subject: object, compute: Callable[..., DataFrame]) -> DataFrame:
+    def _once[T](self, subject: object, compute: Callable[..., T]) -> T:
         with self._locks.setdefault(subject, threading.Lock()):
             if subject not in self._results:
                 self._results[subject] = compute(subject)

@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.errors import ConfigurationError
-from fieldhouse.model.spec import Table
+from fieldhouse.model.spec import SEASON_COLUMN, Table
 from fieldhouse.model.tables import DATA_TABLES
 from fieldhouse.operators import merge
 from fieldhouse.operators.conform import IS_GOOD, VIOLATIONS, violation, violation_list
-from fieldhouse.operators.joins import lookup
+from fieldhouse.operators.frames import literal_rows
+from fieldhouse.operators.joins import lookup, narrowed
 from fieldhouse.plans import quarantine
+from fieldhouse.plans.changes import apply_changes, replace_parts, store_table
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.plans.load import LoadOptions, validate_feeds
-from fieldhouse.session import concurrent_jobs, materialize
+from fieldhouse.session import concurrent_jobs, write_down
 from fieldhouse.shredding.documents import LINEAGE, LOAD_ORDER
 from fieldhouse.sources.feeds import Feeds
 from fieldhouse.sources.warehouse import Transaction, Warehouse
 
-SEASON_COLUMN = "season_id"
-
 
 def insert_new_rows(feeds: Feeds, warehouse: Warehouse, table: Table, options: LoadOptions) -> None:
     """Add the rows whose unique keys are all free. Stored files are not rewritten.
@@ -34,10 +34,10 @@ def insert_new_rows(feeds: Feeds, warehouse: Warehouse, table: Table, options: L
     with _merging(feeds, warehouse, table, options) as (transaction, derivation):
         stored = transaction[table.name]
         offered = derivation.checked(table).where(IS_GOOD)
-        new = merge.insertable(stored, offered, table, LOAD_ORDER)
+        new = merge.insertable(rivals_of(transaction, table, offered), offered, table, LOAD_ORDER)
         new = merge.with_new_ids(new, stored, table, LOAD_ORDER)
         new = merge.with_audit_times(new, table, options.run_time)
-        transaction.append(table.name, merge.as_stored(new, table))
+        apply_changes(transaction, table.name, None, new)
         if table.also_unique:
             refused = _flag_held_by_another(offered, transaction[table.name], table)
             entries = quarantine.rejected_rows(table, refused, "conflict")
@@ -50,34 +50,30 @@ def upsert_rows(
     """Overwrite stored rows with the feed's and add new ones; returns the keys the feed had.
 
     Stored rows keep their ids and audit times. A row whose second unique key another stored row
-    holds is quarantined with the reason `conflict`. Only the feed's seasons are rewritten.
+    holds is quarantined with the reason `conflict`. Only the buckets of updated rows are rewritten.
     """
     with _merging(feeds, warehouse, table, options) as (transaction, derivation):
         stored = transaction[table.name]
-        fresh = materialize(derivation.resolved(table).where(IS_GOOD))
+        fresh = write_down(derivation.resolved(table).where(IS_GOOD))
         if table.also_unique:
             fresh = _flag_held_by_another(fresh, stored, table)
             quarantine.add_entries(transaction, quarantine.rejected_rows(table, fresh, "conflict"))
         fresh = fresh.where(IS_GOOD).drop(*LINEAGE, VIOLATIONS)
-        overwrite(transaction, table, fresh, merge.upsert(stored, fresh, table, options.run_time))
+        known = _known_identities(transaction, table, fresh)
+        merged = merge.with_identities(fresh, known, stored, table, options.run_time)
+        apply_changes(transaction, table.name, known, merged, table.key)
     return fresh.select(*table.key)
 
 
-def overwrite(transaction: Transaction, table: Table, fresh: DataFrame, merged: DataFrame) -> None:
-    """Make `merged` the table. One that is keyed by season keeps the files that `fresh` spares."""
-    if column := transaction.partition_column(table.name):
-        seasons = [season for (season,) in fresh.select(column).distinct().collect()]
-        transaction.replace_partitions(table.name, merged, seasons)
-    elif SEASON_COLUMN in table.key:
-        transaction.replace_partitioned(table.name, merged, SEASON_COLUMN)
-    else:
-        transaction.replace(table.name, merged)
+def rivals_of(transaction: Transaction, table: Table, offered: DataFrame) -> DataFrame:
+    """The stored rows that offered ones may collide with. A second unique key can be anywhere."""
+    return transaction[table.name] if table.also_unique else transaction.near(table.name, offered)
 
 
 def split_by_season(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Store `rows` as the table's history, with one folder per season."""
     with warehouse.transaction() as transaction:
-        transaction.replace_partitioned(table.name, rows, SEASON_COLUMN)
+        store_table(transaction, table, rows)
 
 
 def refresh_season(feeds: Feeds, warehouse: Warehouse, table: Table, options: LoadOptions) -> None:
@@ -89,11 +85,13 @@ def refresh_season(feeds: Feeds, warehouse: Warehouse, table: Table, options: Lo
     if SEASON_COLUMN not in table.key:
         raise ConfigurationError(f"{table.name} does not keep its rows by season")
     with _merging(feeds, warehouse, table, options) as (transaction, derivation):
-        if not transaction.partition_column(table.name):
-            transaction.replace_partitioned(table.name, transaction[table.name], SEASON_COLUMN)
-        fresh = materialize(derivation.kept(table))
-        rows = merge.with_identities(fresh, transaction[table.name], table, options.run_time)
-        transaction.replace_partitions(table.name, rows, [options.season])
+        if not transaction.layout(table.name).partition_column:
+            store_table(transaction, table, transaction[table.name])
+        fresh = write_down(derivation.kept(table))
+        known = _known_identities(transaction, table, fresh)
+        rows = merge.with_identities(fresh, known, transaction[table.name], table, options.run_time)
+        season = literal_rows(warehouse.spark, [(options.season,)], f"{SEASON_COLUMN} int")
+        replace_parts(transaction, table.name, transaction.locate(table.name, season).parts, rows)
         _drop_stranded_children(transaction, table)
 
 
@@ -112,10 +110,14 @@ def _merging(
             yield transaction, derivation
 
 
+def _known_identities(transaction: Transaction, table: Table, fresh: DataFrame) -> DataFrame:
+    return write_down(merge.stored_identities(transaction.near(table.name, fresh), fresh, table))
+
+
 def _flag_held_by_another(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """Give a violation to each row whose second unique key belongs to another stored row."""
     [key], second = table.key, table.also_unique
-    holders = stored.selectExpr(second, f"{key} AS _holder")
+    holders = narrowed(stored.selectExpr(second, f"{key} AS _holder"), rows, [second])
     taken = violation_list([violation(second, "held_by", "_holder", when=f"{key} <> _holder")])
     flagged = lookup(rows, holders, second, "left").withColumn(VIOLATIONS, F.expr(taken))
     return flagged.drop("_holder")
@@ -127,5 +129,6 @@ def _drop_stranded_children(transaction: Transaction, parent: Table) -> None:
         for link in child.surrogate_links:
             if link.parent is parent and transaction.parts(child.name):
                 ids = transaction[parent.name].select(parent.row_id).toDF(link.column)
-                linked = lookup(transaction[child.name], ids, link.column, "left_semi")
-                transaction.replace(child.name, linked)
+                rows = transaction[child.name].select(*child.key, *child.found_by)
+                stranded = write_down(lookup(rows, ids, link.column, "left_anti"))
+                apply_changes(transaction, child.name, stranded, None, child.key)

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fieldhouse.audits.drift import DRIFT_SECTIONS, unknown_keys
 from fieldhouse.audits.schema_gate import Columns, enforce_schema_gate
-from fieldhouse.errors import RejectedInputError
+from fieldhouse.errors import RejectedInputError, VerificationError
 from fieldhouse.functions.dates import utc_now
 from fieldhouse.model.spec import Table
 from fieldhouse.model.tables import (
@@ -24,12 +24,14 @@ from fieldhouse.model.tables import (
     MANIFEST,
     QUARANTINE,
 )
-from fieldhouse.operators.frames import row_counts
+from fieldhouse.operators.conflicts import DISPLACED, LOSERS
+from fieldhouse.operators.frames import literal_rows
 from fieldhouse.operators.integrity import flag_orphans
 from fieldhouse.operators.merge import with_audit_times
 from fieldhouse.plans import quarantine
+from fieldhouse.plans.changes import layout_for
 from fieldhouse.plans.derive import Derivation
-from fieldhouse.session import concurrent_jobs, materialize
+from fieldhouse.session import concurrent_jobs, observed
 from fieldhouse.shredding.documents import LINEAGE
 from fieldhouse.sources.feeds import Feeds
 from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -38,6 +40,13 @@ log = logging.getLogger(__name__)
 
 # The commit note that says how far the stored tables have got in a refresh.
 PROGRESS_NOTE = "refresh"
+# What can become of an offered row, and how to count it in the files that a load wrote.
+_OUTCOMES = {
+    "bad": "count_if(reason = 'bad')",
+    "superseded": f"sum({LOSERS}) + count_if({DISPLACED})",
+    "orphaned": "count_if(reason = 'orphan')",
+    "stored": f"count_if(reason IS NULL AND NOT {DISPLACED})",
+}
 
 
 @dataclass(frozen=True)
@@ -61,18 +70,20 @@ def load_dataset(feeds: Feeds, warehouse: Warehouse, options: LoadOptions) -> Sn
     """Rebuild all data tables without orphans and empty the manifest, in one commit.
 
     The commit also holds the quarantine, the unknown document keys and `load_report`, which
-    splits each table's offered rows into bad, superseded, orphaned and stored.
+    splits each table's offered rows into bad, superseded, orphaned and stored. Each of these is
+    measured on its own, and nothing is committed unless they add up.
     """
     derivation = Derivation(feeds, DATA_TABLES, options.season, DRIFT_SECTIONS)
     with derivation.parsed_once(DATA_TABLES):
         validate_feeds(feeds, derivation, warehouse, options)
         with warehouse.transaction() as transaction:
             reset_tables(transaction)
+            offered = {table: Observation() for table in DATA_TABLES}
             with concurrent_jobs(warehouse.spark) as submit:
-                submit(_store_tables, transaction, derivation, options, True)
+                written = submit(_store_tables, transaction, derivation, options, offered)
                 submit(_report_drift, transaction, derivation)
-                offered = submit(_count_offered, derivation)
-            transaction.replace(LOAD_REPORT, _account(transaction, offered.result()))
+            report = _account(warehouse, derivation, offered, written.result())
+            transaction.replace(LOAD_REPORT, report)
     return warehouse.snapshot()
 
 
@@ -87,7 +98,7 @@ def load_tables(
     with Derivation(feeds, tables, options.season).parsed_once(tables) as derivation:
         validate_feeds(feeds, derivation, warehouse, options)
         with warehouse.transaction() as transaction:
-            _store_tables(transaction, derivation, options, False)
+            _store_tables(transaction, derivation, options)
     return warehouse.snapshot()
 
 
@@ -134,34 +145,49 @@ def _screen(derivation: Derivation, warehouse: Warehouse) -> DataFrame:
 
 
 def _store_tables(
-    transaction: Transaction, derivation: Derivation, options: LoadOptions, drop_orphans: bool
-) -> None:
-    """Write the tables side by side. To find its orphans, a table waits for its parents."""
+    transaction: Transaction,
+    derivation: Derivation,
+    options: LoadOptions,
+    offered: Mapping[Table, Observation] | None = None,
+) -> list[str]:
+    """Write the tables side by side, and return the folders written.
+
+    A full load counts what is `offered` and drops orphans, for which a table waits for its parents.
+    """
+    spark = transaction.warehouse.spark
     stored: dict[Table, Future] = {}
 
-    def store(table: Table) -> None:
-        rows = derivation.with_ids(derivation.resolved(table), table)
-        if drop_orphans:
-            for link in table.foreign_keys:
-                stored[link.parent].result()
-            rows = flag_orphans(rows, table, transaction, derivation.offered(table))
-        quarantine.store_and_quarantine(
+    def without_orphans(table: Table) -> DataFrame:
+        rows = derivation.with_ids(derivation.tallied(table, offered[table]), table)
+        for link in table.foreign_keys:
+            stored[link.parent].result()
+        return flag_orphans(rows, table, transaction, derivation.offered(table))
+
+    def store(table: Table, size: Future) -> list[str]:
+        if offered:
+            rows = without_orphans(table)
+        else:
+            rows = derivation.with_ids(derivation.resolved(table), table)
+        folders = quarantine.store_and_quarantine(
             transaction,
             table.name,
             with_audit_times(rows, table, options.run_time),
             table.stored_columns,
             reason=quarantine.BAD_OR_ORPHAN,
             record=quarantine.row_as_record(table.columns),
+            layout=layout_for(spark, table, size.result()),
         )
         log.info("Wrote %s", table.name)
+        return folders
 
     transaction.notes.update(options.notes)
-    with concurrent_jobs(transaction.warehouse.spark) as submit:
+    with concurrent_jobs(spark) as submit:
         for feed, documents in derivation.documents.items():
             unreadable = quarantine.unreadable_documents(feed, documents).hint("rebalance")
             submit(transaction.append, QUARANTINE, unreadable, feed)
         for table in derivation.tables:
-            stored[table] = submit(store, table)
+            stored[table] = submit(store, table, submit(derivation.expected_rows, table))
+    return [folder for folders in stored.values() for folder in folders.result()]
 
 
 def _report_drift(transaction: Transaction, derivation: Derivation) -> None:
@@ -171,33 +197,33 @@ def _report_drift(transaction: Transaction, derivation: Derivation) -> None:
         log.warning("%d files have unknown %s keys; see table %s", files, level, KEY_DRIFT)
 
 
-def _count_offered(derivation: Derivation) -> DataFrame:
-    """Counted by a job of its own, since accumulators count twice when a stage is retried."""
-    offered = {table.name: derivation.offered(table) for table in derivation.tables}
-    return materialize(row_counts(offered, "offered"))
-
+def _account(
+    warehouse: Warehouse,
+    derivation: Derivation,
+    offered: Mapping[Table, Observation],
+    folders: Sequence[str],
+) -> DataFrame:
+    """Hold what went into each table against the outcomes that are read back from the files.
 
-def _account(transaction: Transaction, offered: DataFrame) -> DataFrame:
-    stored = row_counts({table.name: transaction[table.name] for table in DATA_TABLES}, "stored")
-    rejected = (
-        transaction[QUARANTINE]
-        .groupBy("table_name")
-        .agg(
-            F.expr("count_if(reason = 'bad') AS bad"),
-            F.expr("count_if(reason = 'orphan') AS orphaned"),
-        )
-    )
-    return (
-        offered.join(stored, "table_name")
-        .join(rejected, "table_name", "left")
-        .fillna(0)
-        .selectExpr(
-            "table_name",
-            "offered",
-            "bad",
-            "offered - bad - orphaned - stored AS superseded",
-            "orphaned",
-            "stored",
-        )
-        .hint("rebalance")
-    )
+    Spark counts rows twice if it repeats a stage, so on a mismatch they are counted once more by a
+    job of their own. If the sum still fails, rows were lost or doubled.
+    """
+    files = warehouse.spark.read.schema(quarantine.OUTCOME_DDL).parquet(*folders)
+    counted = files.groupBy("table_name").agg(*map(F.expr, _OUTCOMES.values()))
+    outcomes = {name: counts for name, *counts in counted.collect()}
+
+    def balanced(table: Table) -> tuple:
+        counts = outcomes.get(table.name, [0] * len(_OUTCOMES))
+        rows = observed(offered[table]).get("rows")
+        if rows != sum(counts):
+            rows = derivation.offered(table).count()
+        if rows != sum(counts):
+            found = dict(zip(_OUTCOMES, counts, strict=True))
+            raise VerificationError(f"{table.name} was offered {rows} rows but has {found}")
+        return table.name, rows, *counts
+
+    with concurrent_jobs(warehouse.spark) as submit:
+        lines = [submit(balanced, table) for table in DATA_TABLES]
+    columns = ", ".join(f"{name} bigint" for name in ("offered", *_OUTCOMES))
+    report = [line.result() for line in lines]
+    return literal_rows(warehouse.spark, report, f"table_name string, {columns}").coalesce(1)

@@ -12,17 +12,21 @@ from fieldhouse.functions import json
 from fieldhouse.functions.sql import aliased, literal, quoted, row_of
 from fieldhouse.model.spec import Table
 from fieldhouse.model.tables import QUARANTINE
+from fieldhouse.operators.conflicts import DISPLACED, LOSERS
 from fieldhouse.operators.conform import IS_BAD, VIOLATIONS, VIOLATIONS_TYPE, violation
 from fieldhouse.operators.frames import union_all
 from fieldhouse.operators.integrity import NO_PARENT
 from fieldhouse.plans.derive import Derivation
-from fieldhouse.sources.warehouse import WHOLE_TABLE, Transaction
+from fieldhouse.sources.layout import Layout
+from fieldhouse.sources.warehouse import Transaction
 
 # `record` is the rejected row as JSON, or the text of an unreadable document.
 QUARANTINE_DDL = (
     f"table_name string, delivery_id bigint, reason string, {VIOLATIONS} {VIOLATIONS_TYPE},"
     " record string"
 )
+# What every file of `store_and_quarantine` says of its rows, if their conflicts were tallied.
+OUTCOME_DDL = f"table_name string, reason string, {LOSERS} bigint, {DISPLACED} boolean"
 BAD_OR_ORPHAN = f"""CASE
     WHEN get({VIOLATIONS}, 0).rule_name = '{NO_PARENT}' THEN 'orphan'
     WHEN {IS_BAD} THEN 'bad' END"""
@@ -76,29 +80,35 @@ def store_and_quarantine(
     columns: Sequence[str],
     reason: str,
     record: str,
-) -> None:
+    layout: Layout | None = None,
+) -> list[str]:
     """Replace a table with `rows`, except that those with a `reason` go to the quarantine.
 
-    Both outputs come from one write, so the rows are neither cached nor computed twice.
+    Both outputs come from one write, so the rows are neither cached nor computed twice. Rows that
+    are `displaced` go into neither. Returns the URIs of all folders written.
     """
     rejected = f"({reason}) IS NOT NULL"
-    outputs = {column: quoted(column) for column in [*columns, "delivery_id"]} | {
-        "table_name": f"IF({rejected}, {literal(name)}, NULL)",
+    tallies = [column for column in (LOSERS, DISPLACED) if column in rows.columns]
+    outputs = {column: quoted(column) for column in [*columns, "delivery_id", *tallies]} | {
+        "table_name": literal(name),
         "reason": reason,
         VIOLATIONS: f"IF({rejected}, {VIOLATIONS}, NULL)",
         "record": f"IF({rejected}, {record}, NULL)",
-        "verdict": f"IF({rejected}, 'rejected', 'kept')",
     }
     judged = rows.selectExpr(*aliased(outputs))
-    folders = transaction.write_split(name, judged, "verdict")
+    lost = f"IF({DISPLACED}, '{DISPLACED}', NULL)" if tallies else "NULL"
+    aside = f"IF(reason IS NULL, {lost}, 'rejected')"
+    folders = transaction.write_split(name, judged, layout or Layout(), aside)
+    kept = {path: path for path in folders if not path.endswith(("=rejected", f"={DISPLACED}"))}
     schema = StructType([judged.schema[column] for column in columns])
-    transaction.register(name, schema, {WHOLE_TABLE: folders.get("kept")})
+    transaction.register(name, schema, kept, layout=layout)
     transaction.register(
         QUARANTINE,
         StructType.fromDDL(QUARANTINE_DDL),
-        {name: folders.get("rejected")},
+        {name: next((path for path in folders if path.endswith("=rejected")), None)},
         keep_others=True,
     )
+    return [transaction.warehouse.root.child(path) for path in folders]
 
 
 def violation_counts(quarantine: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from fieldhouse.model.vocabulary import (
     PRICE_CATEGORIES,
     PRICE_MEASURES,
 )
+from fieldhouse.operators.frames import union_all
 from fieldhouse.plans import incremental
 from fieldhouse.plans.delete import delete_rows
 from fieldhouse.plans.load import load_tables
@@ -29,7 +30,8 @@ from fieldhouse.queries.inputs import (
     rows_of,
     stored_table,
 )
-from fieldhouse.session import materialize
+from fieldhouse.reports import lookups
+from fieldhouse.session import concurrent_jobs, materialize
 from fieldhouse.shredding.players import classify
 from fieldhouse.sources.database import Database
 from fieldhouse.sources.feeds import PLAYER_FEED, FeedFolder, read_feed, read_table
@@ -184,6 +186,22 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return delete_rows(warehouse, read_table(spark, data_dir, "delete_requests"))
 
 
+def lookup_player_or_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster slots of the lowest, highest and busiest player and team, each asked for alone."""
+    warehouse = new_warehouse(spark, "rosters")
+    stored = load_tables(FeedFolder(spark, data_dir), warehouse, lookups.LOOKUP_TABLES, OPTIONS)
+    requests = lookups.telling_requests(stored[tables.ROSTER_SLOTS.name])
+
+    def answer(kind: str, request: str, wanted: int) -> DataFrame:
+        slots = lookups.roster_slots_of(stored, kind, wanted)
+        return slots.select(F.lit(kind).alias("kind"), F.lit(request).alias("request"), "*")
+
+    # Without slots there is no id to ask for, and any id gives the empty answer.
+    with concurrent_jobs(spark) as submit:
+        answers = [submit(answer, *request) for request in requests or [("team", "lowest", 0)]]
+    return union_all(found.result() for found in answers)
+
+
 def database_batch_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the roster slots to a database, offer them again, and summarize what it holds."""
     table, database = tables.ROSTER_SLOTS, Database(spark, database_url(spark))

@@ -10,12 +10,13 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, as_completed, wait
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from importlib import resources
 from importlib.resources.abc import Traversable
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from fieldhouse.errors import ConfigurationError
 from fieldhouse.sources.folders import Folder
@@ -110,6 +111,23 @@ def written_for_a_while(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard("")
 
 
+def observed(observation: Observation, patience: float = 10) -> dict:
+    """What Spark measured during an action that has ended; nothing if it has no figures.
+
+    It has none if it optimised the measured rows away, or if its report was lost on the way.
+    """
+    figures = {}
+
+    def fetch() -> None:
+        with suppress(Py4JJavaError):
+            figures.update(observation.get)
+
+    waiting = threading.Thread(target=fetch, daemon=True)
+    waiting.start()
+    waiting.join(patience)
+    return dict(figures)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks, whether or not the executors have it installed."""
     context = spark.sparkContext

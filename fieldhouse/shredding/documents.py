@@ -40,13 +40,15 @@ class Shredder:
     """How the readable documents of a feed offer rows to a table.
 
     `offer(documents, season)` returns the `LINEAGE` columns and the table's, not yet checked.
-    A shredder without sections gets the feed unparsed.
+    A shredder without sections gets the feed unparsed. `fan_out` is the order of magnitude of the
+    rows that one delivery leaves in the table, from which a load sizes the table's buckets.
     """
 
     table: Table
     feed: str
     sections: tuple[Section, ...]
     offer: Callable[[DataFrame, int], DataFrame]
+    fan_out: int = 1
 
 
 def parse_documents(feed: DataFrame, *sections: Section) -> DataFrame:

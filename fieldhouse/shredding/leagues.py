@@ -73,5 +73,5 @@ def _offer_scoring_categories(documents: DataFrame, _season: int) -> DataFrame:
 
 SHREDDERS = (
     Shredder(LEAGUES, LEAGUE_FEED, (SETTINGS, ROSTER_SETTINGS), _offer_leagues),
-    Shredder(SCORING_CATEGORIES, LEAGUE_FEED, (CATEGORIES,), _offer_scoring_categories),
+    Shredder(SCORING_CATEGORIES, LEAGUE_FEED, (CATEGORIES,), _offer_scoring_categories, fan_out=6),
 )

@@ -189,15 +189,16 @@ def _offer_valuation_details(documents: DataFrame, season: int) -> DataFrame:
     ).selectExpr(*LINEAGE, "id_espn AS player_id", f"{season} AS season_id", "detail.*")
 
 
+_VALUED = (PLAYER_ID, VALUATIONS)
 SHREDDERS = (
     Shredder(tables.PLAYERS, PLAYER_FEED, (BIOGRAPHY,), _offer_biographies),
     *(
-        Shredder(table, PLAYER_FEED, STAT_SECTIONS, partial(_offer_stat_lines, sheet))
+        Shredder(table, PLAYER_FEED, STAT_SECTIONS, partial(_offer_stat_lines, sheet), fan_out=3)
         for table, sheet in tables.STAT_SHEETS.items()
     ),
-    Shredder(tables.PROJECTIONS, PLAYER_FEED, (PLAYER_ID, ROUTING, BLOBS), _offer_projections),
-    Shredder(tables.VALUATIONS, PLAYER_FEED, (PLAYER_ID, VALUATIONS), _offer_valuations),
     Shredder(
-        tables.VALUATION_DETAILS, PLAYER_FEED, (PLAYER_ID, VALUATIONS), _offer_valuation_details
+        tables.PROJECTIONS, PLAYER_FEED, (PLAYER_ID, ROUTING, BLOBS), _offer_projections, fan_out=3
     ),
+    Shredder(tables.VALUATIONS, PLAYER_FEED, _VALUED, _offer_valuations, fan_out=3),
+    Shredder(tables.VALUATION_DETAILS, PLAYER_FEED, _VALUED, _offer_valuation_details, fan_out=12),
 )

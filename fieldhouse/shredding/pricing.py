@@ -50,4 +50,4 @@ def _offer_prices(files: DataFrame, _season: int) -> DataFrame:
     )
 
 
-SHREDDERS = (Shredder(POSITION_SUMMARY, PRICING_FEED, (), _offer_prices),)
+SHREDDERS = (Shredder(POSITION_SUMMARY, PRICING_FEED, (), _offer_prices, fan_out=10),)

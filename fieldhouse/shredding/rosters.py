@@ -100,6 +100,6 @@ def _offer_assignments(documents: DataFrame, _season: int) -> DataFrame:
 
 SHREDDERS = (
     Shredder(TEAMS, ROSTER_FEED, (TEAM_IDS, TEAM), _offer_teams),
-    Shredder(ROSTER_SLOTS, ROSTER_FEED, (TEAM_IDS, ENTRIES), _offer_roster_slots),
-    Shredder(ASSIGNMENTS, ROSTER_FEED, (TEAM_IDS, ENTRIES), _offer_assignments),
+    Shredder(ROSTER_SLOTS, ROSTER_FEED, (TEAM_IDS, ENTRIES), _offer_roster_slots, fan_out=20),
+    Shredder(ASSIGNMENTS, ROSTER_FEED, (TEAM_IDS, ENTRIES), _offer_assignments, fan_out=20),
 )

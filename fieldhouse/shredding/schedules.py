@@ -86,6 +86,6 @@ def _offer_matchup_categories(documents: DataFrame, _season: int) -> DataFrame:
 
 
 SHREDDERS = (
-    Shredder(MATCHUPS, SCHEDULE_FEED, (SCHEDULE,), _offer_matchups),
-    Shredder(MATCHUP_CATEGORIES, SCHEDULE_FEED, (RESULTS,), _offer_matchup_categories),
+    Shredder(MATCHUPS, SCHEDULE_FEED, (SCHEDULE,), _offer_matchups, fan_out=50),
+    Shredder(MATCHUP_CATEGORIES, SCHEDULE_FEED, (RESULTS,), _offer_matchup_categories, fan_out=400),
 )

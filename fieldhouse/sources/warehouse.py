@@ -4,7 +4,7 @@ Spark writes every table into a new folder, and a numbered commit file then name
 make up each table:
 
     <root>/_commits/0000000007.json
-    <root>/<table>/version=0000000007-<random>/part-*.zstd.parquet
+    <root>/<table>/version=0000000007-<random>/[<folders of its Layout>/]part-*.zstd.parquet
 
 Readers follow the highest commit, so they never see a write in progress or one that stopped.
 Committed files are never changed or removed, though a `Release` moves them.
@@ -16,9 +16,10 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +29,7 @@ from fieldhouse.functions.sql import quoted
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.operators.merge_rule import MergeRule
 from fieldhouse.sources.folders import STAGING, Folder
+from fieldhouse.sources.layout import Layout, Whereabouts
 
 _COMMITS = "_commits"
 WHOLE_TABLE = "all"
@@ -43,6 +45,7 @@ class StoredTable:
     schema: dict
     parts: dict[str, str]
     partition_column: str | None = None
+    buckets: dict[str, int] = field(default_factory=dict)
     merge: dict | None = None
 
 
@@ -69,19 +72,31 @@ class Snapshot(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
-    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+    def read(self, name: str, parts: Iterable[str] | None = None, where: str = "") -> DataFrame:
         """A table's current rows, or those of only some of its parts."""
-        folders = self.folders(name, parts)
+        folders, layout = self.folders(name, parts), self.layout(name)
         schema = StructType.fromJson(self.tables[name].schema)
         if not folders:
             return literal_rows(self.warehouse.spark, [], schema.toNullable().toDDL())
+        columns = [quoted(column) for column in schema.names]
+        for column in layout.hash_columns.values():
+            schema.add(column, "integer")
         reader = self.warehouse.spark.read.schema(schema)
+        if layout.partition_column:
+            reader = reader.option("basePath", self.warehouse.root.child(name))
+        rows = reader.parquet(*folders)
         if len(folders) > 1 and (rule := self.tables[name].merge):
-            return MergeRule(**rule)(reader.parquet(*folders))
-        if not self.partition_column(name):
-            return reader.parquet(*folders)
-        reader = reader.option("basePath", self.warehouse.root.child(name))
-        return reader.parquet(*folders).selectExpr(*map(quoted, schema.names))
+            rows = MergeRule(**rule)(rows)
+        rows = rows.where(where) if where else rows
+        return rows.selectExpr(*columns) if layout.partition_column or layout.hash_columns else rows
+
+    def locate(self, name: str, keys: DataFrame) -> Whereabouts:
+        """Where those rows can be that agree with one of `keys` in the layout's columns."""
+        return self.layout(name).locate(self.parts(name), keys)
+
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """Those rows and some others, read from only the folders and pages where they can be."""
+        return self.read(name, *self.locate(name, keys))
 
     def folders(self, name: str, parts: Iterable[str] | None = None) -> list[str]:
         """The URIs of the folders that hold the files of a table, or of some of its parts."""
@@ -96,9 +111,10 @@ class Snapshot(Mapping[str, DataFrame]):
         """Each part's folder within the warehouse; none for a table that does not exist."""
         return self.tables[name].parts if name in self.tables else {}
 
-    def partition_column(self, name: str) -> str | None:
-        """The column by whose values the table is split into folders, if any."""
-        return self.tables[name].partition_column if name in self.tables else None
+    def layout(self, name: str) -> Layout:
+        """How the table is split into folders, if at all."""
+        table = self.tables.get(name)
+        return Layout(table.partition_column, table.buckets) if table else Layout()
 
 
 class Transaction(Snapshot):
@@ -120,32 +136,34 @@ class Transaction(Snapshot):
 
         A named part also replaces its namesake.
         """
-        if column := self.partition_column(name):
-            added = self._write_partitions(name, rows, column)
-        else:
-            folder = self._write(name, rows)
-            added = {part or folder: folder}
+        written = self.write_split(name, rows, self.layout(name))
+        added = {part or folder: folder for folder in written}
         self.register(name, rows.schema, dict.fromkeys(replacing) | added, keep_others=True)
 
-    def replace_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
-        """Make `rows` the whole table, with one folder per value of `column`."""
-        parts = self._write_partitions(name, rows, column)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), parts, column)
-
-    def replace_partitions(self, name: str, rows: DataFrame, values: Sequence[int]) -> None:
-        """Make some partitions hold exactly those of `rows` that belong in them, if any."""
-        column = self.partition_column(name)
-        if column is None:
-            raise ConfigurationError(f"{name} is not partitioned")
-        endings = tuple(f"/{column}={value}" for value in values)
-        outdated = [part for part, folder in self.parts(name).items() if folder.endswith(endings)]
-        self.append(name, rows.where(rows[column].isin(list(values))), replacing=outdated)
-
-    def write_split(self, name: str, rows: DataFrame, column: str) -> dict[str, str]:
-        """Write one folder per value of `column` in a single pass, for `register` to assign."""
-        folder = self._write(name, rows, column)
-        written = self.warehouse.root.glob(f"{folder}/{column}=*")
-        return {path.rpartition("=")[2]: path for path in written}
+    def lay_out(self, name: str, rows: DataFrame, layout: Layout, gathered: bool = False) -> None:
+        """Make `rows` the whole table, in a layout that later writes keep; see `Layout.arrange`."""
+        written = self.write_split(name, rows, layout, None, gathered)
+        self.register(name, rows.schema, {folder: folder for folder in written}, layout=layout)
+
+    def write_split(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout,
+        aside: str | None = None,
+        gathered: bool = False,
+    ) -> list[str]:
+        """Write the folders of a layout in a single pass, for `register` to assign.
+
+        Rows for which the SQL `aside` gives a word go to a folder that ends in it instead.
+        """
+        levels = layout.levels(rows.columns)
+        if aside:
+            levels = levels or {"verdict": "'kept'"}
+            levels = {level: f"coalesce({aside}, string({sql}))" for level, sql in levels.items()}
+        rows = layout.arrange(rows, levels, gathered)
+        folder = self._write(name, rows, *levels, **layout.write_options)
+        return self.warehouse.root.glob("/".join([folder, *(f"{level}=*" for level in levels)]))
 
     def register(
         self,
@@ -153,14 +171,15 @@ class Transaction(Snapshot):
         schema: StructType,
         parts: Mapping[str, str | None],
         *,
+        layout: Layout | None = None,
         keep_others: bool = False,
     ) -> None:
         """Declare written folders to be parts of a table. A part without a folder is empty."""
         with self._lock:
             earlier = self.parts(name) if keep_others else {}
-            column = self.partition_column(name) if keep_others else None
+            layout = self.layout(name) if keep_others else layout or Layout()
             filled = {part: folder for part, folder in {**earlier, **parts}.items() if folder}
-            self.tables[name] = StoredTable(schema.jsonValue(), filled, column)
+            self.tables[name] = StoredTable(schema.jsonValue(), filled, **asdict(layout))
 
     def merge_on_read(self, name: str, rule: MergeRule) -> None:
         """Declare that the table's parts, each merged in itself, must be merged with each other."""
@@ -198,13 +217,10 @@ class Transaction(Snapshot):
         for folder in self._written:
             self.warehouse.root.discard(folder)
 
-    def _write_partitions(self, name: str, rows: DataFrame, column: str) -> dict[str, str]:
-        return {folder: folder for folder in self.write_split(name, rows, column).values()}
-
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+    def _write(self, name: str, rows: DataFrame, *partition_by: str, **options: object) -> str:
         folder = f"{self._home(name)}/version={self.version:010d}-{uuid.uuid4().hex[:12]}"
         self._written.append(folder)
-        writer = rows.write.option("compression", "zstd")
+        writer = rows.write.options(compression="zstd", **options)
         writer.parquet(self.warehouse.root.child(folder), partitionBy=list(partition_by) or None)
         return folder
 
@@ -258,9 +274,17 @@ class Warehouse:
 
         Readers of older snapshots may still need some, so removal is left to a retention policy.
         """
-        tables = self.snapshot().tables.values()
-        used = {"/".join(path.split("/")[:2]) for table in tables for path in table.parts.values()}
-        return [self.root.child(path) for path in self.root.glob("*/version=*") if path not in used]
+        used = {path for table in self.snapshot().tables.values() for path in table.parts.values()}
+        partly_used = {str(parent) for path in used for parent in PurePosixPath(path).parents}
+
+        def unused(pattern: str) -> Iterator[str]:
+            for path in self.root.glob(pattern):
+                if path in partly_used:
+                    yield from unused(f"{path}/*=*")
+                elif path not in used:
+                    yield self.root.child(path)
+
+        return list(unused("*/version=*"))
 
     def _read_commit(self, path: str) -> Snapshot:
         commit = json.loads(self.root.read_text(path))

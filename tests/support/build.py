@@ -54,3 +54,13 @@ def evaluate(spark, expression, values, data_type="string"):
     rows = literal_rows(spark, list(enumerate(values)), f"position int, value {data_type}")
     results = rows.repartition(2).selectExpr("position", f"{expression} AS result").collect()
     return [row.asDict(recursive=True)["result"] for row in sorted(results, key=lambda row: row[0])]
+
+
+def many_rows(spark, table, count, **columns):
+    """So many rows of a table, with columns given as SQL over the number `n`; others are null."""
+    given = {"id": "n + 1", "season_id": "2026", **columns}
+    values = (
+        f"CAST({given.get(field.name, 'NULL')} AS {field.type}) AS `{field.name}`"
+        for field in table.stored_fields
+    )
+    return spark.range(count).toDF("n").selectExpr(*values)

@@ -14,6 +14,7 @@ from fieldhouse.errors import (
     MissingTableError,
     RejectedInputError,
     SchemaMismatchError,
+    VerificationError,
 )
 from fieldhouse.model import tables
 from fieldhouse.model.tables import (
@@ -25,8 +26,9 @@ from fieldhouse.model.tables import (
     TEAMS,
 )
 from fieldhouse.operators.frames import literal_rows
-from fieldhouse.plans import incremental
+from fieldhouse.plans import incremental, load
 from fieldhouse.plans.catch_up import merge_deliveries
+from fieldhouse.plans.changes import apply_changes
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.plans.load import LoadOptions, load_dataset, load_tables
 from fieldhouse.session import shared_folder
@@ -237,6 +239,37 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, warehouse):
     assert warehouse.snapshot().version == merged.version
 
 
+def test_the_same_deliveries_are_merged_again_for_a_new_season_or_after_a_change(spark, warehouse):
+    feeds, next_year = feeds_of(spark, player_feed=[batter(1, 1)]), replace(LATER, season=2027)
+
+    def inserted(options):
+        report = merge_deliveries(feeds, warehouse, options).collect()
+        return {row.table_name: (row.rows_before, row.rows_after) for row in report if row.inserted}
+
+    with warehouse.transaction() as transaction:
+        load.reset_tables(transaction)
+    assert inserted(LATER) == {PLAYERS.name: (0, 1), BATTING.name: (0, 1)}
+    assert inserted(next_year) == {BATTING.name: (1, 2)}
+    with warehouse.transaction() as transaction:
+        apply_changes(transaction, PLAYERS.name, transaction[PLAYERS.name], None, PLAYERS.key)
+    assert inserted(next_year) == {PLAYERS.name: (0, 1)}
+
+
+def test_a_load_recounts_after_repeated_stages_and_fails_if_rows_vanish(
+    spark, warehouse, monkeypatch
+):
+    def lossy(rows, table, *rest, stamp=load.with_audit_times):
+        return stamp(rows.where("HR <> 5") if table is BATTING else rows, table, *rest)
+
+    feeds = feeds_of(spark, player_feed=[batter(1, 3), batter(1, 4), batter(2, 5)])
+    monkeypatch.setattr(load, "observed", lambda _: {"rows": 99})
+    monkeypatch.setattr(load, "with_audit_times", lossy)
+    found = "{'bad': 0, 'superseded': 1, 'orphaned': 0, 'stored': 1}"
+    with pytest.raises(VerificationError, match=f"^{BATTING.name} was offered 3 rows .*{found}"):
+        load_dataset(feeds, warehouse, OPTIONS)
+    assert not warehouse.snapshot()
+
+
 def test_upserting_twice_changes_nothing_more(spark, warehouse):
     loaded = load_tables(
         feeds_of(spark, player_feed=[batter(1, 10)]), warehouse, [BATTING], OPTIONS
