@@ -25,6 +25,8 @@ from fieldhouse.plans.export import export_tables
 from fieldhouse.plans.load import LoadOptions, load_dataset, load_tables, reset_tables
 from fieldhouse.plans.publish import publish_tables
 from fieldhouse.plans.replicate import replicate
+from fieldhouse.plans.restore import import_published
+from fieldhouse.plans.resync import resync
 from fieldhouse.queries import auditing, identities, reporting
 from fieldhouse.queries.inputs import latest_season
 from fieldhouse.reports import leaders, lookups
@@ -110,13 +112,14 @@ def _lookup(spark: SparkSession, args: Args) -> None:
 
 def _export(spark: SparkSession, args: Args) -> None:
     """Export the tables of a warehouse or database as typed Parquet."""
-    export_tables(open_copy(spark, args.source), Warehouse(spark, args.export), _names(args))
+    source, export = open_copy(spark, args.source), Warehouse(spark, args.export)
+    export_tables(source, export, _names(args), by_season=args.by_season)
 
 
 def _publish(spark: SparkSession, args: Args) -> None:
     """Copy an export to the object store and record it in the manifest."""
     export, home = Warehouse(spark, args.export).snapshot(), Warehouse(spark, args.warehouse)
-    publish_tables(export, args.store, home, _names(args), args.key_prefix)
+    publish_tables(export, args.store, home, _names(args), args.key_prefix, resend=args.resend)
     _show(manifest.list_artifacts(home.snapshot()[tables.MANIFEST.name]))
 
 
@@ -126,6 +129,24 @@ def _export_and_publish(spark: SparkSession, args: Args) -> None:
     sync.export_and_publish(spark, open_copy(spark, args.warehouse), locations, _names(args))
 
 
+def _publish_seasons(spark: SparkSession, args: Args) -> None:
+    """Export and publish tables by season, sending only the seasons that changed."""
+    locations = sync.Locations(args.warehouse, args.export, args.store, key_prefix=args.key_prefix)
+    source = open_copy(spark, args.source or args.warehouse)
+    changes = sync.publish_seasons(spark, source, locations, args.tables, args.resend)
+    _show(changes.orderBy("table_name", "season_id"))
+
+
+def _import_published(spark: SparkSession, args: Args) -> None:
+    """Rebuild all tables of a warehouse from a manifest and its verified published files."""
+    import_published(open_copy(spark, args.source), Warehouse(spark, args.warehouse), args.store)
+
+
+def _resync(spark: SparkSession, args: Args) -> None:
+    """Find the differences between the warehouse and a replica folder, and apply only those."""
+    _show(resync(spark, open_copy(spark, args.warehouse), args.replica, args.tables))
+
+
 def _replicate(spark: SparkSession, args: Args) -> None:
     """Replace the replica with the warehouse's tables and manifest."""
     replicate(spark, open_copy(spark, args.warehouse), args.replica)
@@ -240,6 +261,8 @@ _OPTIONS = {
     "store": {"help": "object store folder, such as s3a://bucket/path"},
     "replica": {"help": "warehouse folder or JDBC URL of the replica"},
     "key-prefix": {"default": "", "help": "put in front of every object key"},
+    "by-season": {"action": "store_true", "help": "a folder per season; unchanged ones stay"},
+    "resend": {"action": "store_true", "help": "send unchanged seasons too, to repair the store"},
     "season": {"type": int, "help": "default: this year; for reports, the latest stored"},
     "league": {"type": int, "help": "report on this league only"},
     "player": {"type": int, "help": "id of the player to look up"},
@@ -273,10 +296,13 @@ _COMMANDS: dict[Callable[[SparkSession, Args], None], tuple[str, str]] = {
     _delete: ("warehouse requests", ""),
     _compact: ("warehouse", "tables"),
     _lookup: ("warehouse", "player team season output"),
-    _export: ("source export", "tables"),
-    _publish: ("export store warehouse", "key-prefix tables"),
+    _export: ("source export", "tables by-season"),
+    _publish: ("export store warehouse", "key-prefix tables resend"),
     _export_and_publish: ("warehouse export store", "key-prefix tables"),
+    _publish_seasons: ("warehouse export store", "source key-prefix tables resend"),
+    _import_published: ("source warehouse", "store"),
     _replicate: ("warehouse replica", ""),
+    _resync: ("warehouse replica", "tables"),
     _load_and_sync: (
         "warehouse export store",
         f"replica {_INPUT} strict gate key-prefix run-id until",

@@ -27,5 +27,9 @@ class CommitConflictError(FieldhouseError):
     """Another writer committed to the same warehouse first."""
 
 
+class UnfinishedCommitError(FieldhouseError):
+    """A commit is decided, but its folders are not all in place. The next command finishes it."""
+
+
 class VerificationError(FieldhouseError):
     """A copy of the data differs from what it was copied from."""

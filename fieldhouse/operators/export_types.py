@@ -1,12 +1,14 @@
-"""Convert a table to the types that every Parquet reader understands the same way."""
+"""Convert a table to the types that every Parquet reader understands the same way, and back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from fieldhouse.errors import SchemaMismatchError
 from fieldhouse.functions import json, numbers
-from fieldhouse.functions.sql import aliased, quoted
+from fieldhouse.functions.sql import aliased, array_of, quoted, row_of
+from fieldhouse.model.spec import Table
 
 _NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 _FRACTIONAL = (T.DoubleType, T.DecimalType)
@@ -30,6 +32,50 @@ def as_exported(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*aliased({field.name: _exported(field) for field in rows.schema}))
 
 
+def as_imported(rows: DataFrame, table: Table) -> DataFrame:
+    """Exported rows in the table's stored types again; a number that no longer fits is null."""
+    if lacking := [name for name in table.stored_columns if name not in rows.columns]:
+        raise SchemaMismatchError(f"The export of {table.name} lacks {', '.join(lacking)}")
+    columns = {}
+    for field in T.StructType.fromDDL(table.ddl):
+        value, kind = quoted(field.name), field.dataType.simpleString()
+        nested = isinstance(field.dataType, _NESTED)
+        columns[field.name] = json.parse(value, kind) if nested else f"try_cast({value} AS {kind})"
+    return rows.selectExpr(*aliased(columns))
+
+
+def round_trip_losses(loaded: DataFrame, imported: DataFrame, row_id: str) -> DataFrame:
+    """One row: `imported_rows`, `identical_rows`, `rounded_values` and `nulled_values`.
+
+    Exporting may only round fractions or make them null. Any other difference, or a row that only
+    one side has, fails the job.
+    """
+    fractions = [field.name for field in loaded.schema if isinstance(field.dataType, _FRACTIONAL)]
+    others = row_of(name for name in loaded.columns if name not in fractions)
+    values = f"CAST({array_of(f'double({quoted(name)})' for name in fractions)} AS array<double>)"
+    before = loaded.selectExpr(row_id, f"{others} AS others", f"{values} AS before")
+    after = imported.selectExpr(row_id, f"{others} AS others_after", f"{values} AS after")
+
+    def counted(condition: str) -> str:
+        return f"size(filter(zip_with(before, after, (was, now) -> {condition}), holds -> holds))"
+
+    altered = f"raise_error(concat('The row with {row_id} ', {row_id}, ' did not come back'))"
+    return (
+        before.join(after, row_id, "full")
+        .selectExpr(
+            f"IF(others <=> others_after, {counted('NOT was <=> now')}, {altered}) AS changed",
+            f"{counted('was <> now')} AS rounded",
+            f"{counted('was IS NOT NULL AND now IS NULL')} AS nulled",
+        )
+        .selectExpr(
+            "count(*) AS imported_rows",
+            "count_if(changed = 0) AS identical_rows",
+            "coalesce(sum(rounded), 0) AS rounded_values",
+            "coalesce(sum(nulled), 0) AS nulled_values",
+        )
+    )
+
+
 def nested_as_json(rows: DataFrame) -> DataFrame:
     """Lists, maps and structs as JSON text, and everything else as it is."""
     columns = {

@@ -1,4 +1,4 @@
-"""Small helpers for building and comparing DataFrames."""
+"""Small helpers for building and profiling DataFrames."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,32 +51,3 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "CAST(totals[index] AS decimal(38,3)) AS total",
         )
     )
-
-
-def checksum(rows: DataFrame) -> DataFrame:
-    """One row: `row_count` and a `checksum` that ignores row order and needs no wide shuffle."""
-    # A hash passes over nulls, so their places are hashed as well.
-    values = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in rows.columns)
-    total = f"sum(CAST(xxhash64({values}) AS decimal(28,0)))"
-    return rows.selectExpr("count(*) AS row_count", f"{total} AS checksum")
-
-
-def compare_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: `left_rows`, `right_rows`, `only_left` and `only_right`, counting repeats.
-
-    Null equals null and NaN equals NaN. Both directions come from a single shuffle.
-    """
-    columns = [quoted(name) for name in left.columns]
-    both = left.selectExpr(*columns, "1 AS _left", "0 AS _right").union(
-        right.selectExpr(*columns, "0", "1")
-    )
-    return (
-        both.groupBy(*columns)
-        .agg(F.expr("sum(_left) AS _left"), F.expr("sum(_right) AS _right"))
-        .selectExpr(
-            "coalesce(sum(_left), 0) AS left_rows",
-            "coalesce(sum(_right), 0) AS right_rows",
-            "coalesce(sum(greatest(_left - _right, 0)), 0) AS only_left",
-            "coalesce(sum(greatest(_right - _left, 0)), 0) AS only_right",
-        )
-    )

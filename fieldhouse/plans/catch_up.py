@@ -13,7 +13,8 @@ from fieldhouse.model.tables import DATA_TABLES, MERGE_REPORT
 from fieldhouse.operators import merge
 from fieldhouse.operators.conflicts import resolve_conflicts
 from fieldhouse.operators.conform import IS_BAD, IS_GOOD
-from fieldhouse.operators.frames import checksum, literal_rows, union_all
+from fieldhouse.operators.digests import checksum
+from fieldhouse.operators.frames import literal_rows, union_all
 from fieldhouse.operators.integrity import flag_orphans
 from fieldhouse.operators.joins import narrowed
 from fieldhouse.plans import quarantine

@@ -5,29 +5,34 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.errors import MissingTableError
+from fieldhouse.errors import MissingTableError, UnfinishedCommitError
 from fieldhouse.functions.dates import timestamp_literal, utc_now
 from fieldhouse.functions.sql import literal, literals
 from fieldhouse.model.tables import MANIFEST, MANIFEST_FILES, TABLES_BY_NAME
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.operators.merge import as_stored
+from fieldhouse.plans.export import season_digests
 from fieldhouse.session import concurrent_jobs, materialize
 from fieldhouse.sources.folders import STAGING, Folder
-from fieldhouse.sources.transfer import copy_parquet_files
+from fieldhouse.sources.swaps import plan_swaps
+from fieldhouse.sources.transfer import LISTING, copy_parquet_files, list_folders
 from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+# `part` is the file's season folder, if any, and `rows_digest` stands for all rows in that folder.
+# `sent_by` names the run that copied the file.
 _FILES_DDL = (
     "target string, key_prefix string, table_name string, object_key string, location string,"
-    " sha256 string, size_bytes bigint, row_count bigint"
+    " part string, rows_digest string, sent_by string, sha256 string, size_bytes bigint,"
+    " row_count bigint"
 )
+_PATH_IN_EXPORT = "([^/]+)/(?:([^/]+=[^/]+)/)?([^/]+)$"
 
 
 def publish_tables(
@@ -37,36 +42,109 @@ def publish_tables(
     names: Sequence[str] = tuple(TABLES_BY_NAME),
     key_prefix: str = "",
     notes: Mapping | None = None,
+    resend: bool = False,
 ) -> int:
     """Copy the exported files byte for byte, then replace their entries in the manifest.
 
     A table's key `<key_prefix><table>.parquet` is a folder with exactly the files that its entry
-    describes. They are copied aside first and take its place just before the manifest is committed,
-    so a run that stops earlier changes neither. The manifest, with one entry per table and one per
-    file, is kept in `warehouse`. Returns the number of bytes published.
+    describes. They are copied aside first, so a run that stops then changes nothing. They take the
+    key's place as part of the manifest's commit, which the next command finishes if this run is
+    killed. The manifest, with one entry per table and one per file, is kept in `warehouse`.
+
+    Of a table that is split by season, a season stays untouched if its rows are those last sent and
+    the store still lists its files in their sizes, unless `resend` is set. Returns the bytes sent.
     """
-    home = Folder(warehouse.spark, store)
-    staging = f"{STAGING}/version={uuid.uuid4().hex[:12]}"
+    home, run_id = Folder(warehouse.spark, store), uuid.uuid4().hex[:12]
+    staging = f"{STAGING}/version={run_id}"
+    recorded = warehouse.snapshot(patience=0)
+    keys = {name: f"{key_prefix}{name}.parquet" for name in names}
+    kept = set() if resend else _unchanged_seasons(export, recorded, home, keys)
     try:
-        files = materialize(_copy_files(export, names, home, staging, key_prefix))
-        sizes = dict(files.groupBy("table_name").sum("size_bytes").collect())
+        files = _copy_files(export, names, kept, home, run_id, key_prefix)
+        if kept:
+            is_kept = F.concat_ws("/", "table_name", "part").isin(list(map("/".join, kept)))
+            earlier = recorded[MANIFEST_FILES].where(is_kept)
+            files = files.unionByName(earlier.selectExpr("*", "location AS target"))
+        files = materialize(files)
+        sent = F.expr(f"sum(IF(sent_by = '{run_id}', size_bytes, 0))")
+        sizes = dict(files.groupBy("table_name").agg(sent).collect())
         if lost := sorted(set(names) - set(sizes)):
             raise MissingTableError(f"The export holds no files of {', '.join(lost)}")
-        with ExitStack() as swap, warehouse.transaction() as transaction:
+        with warehouse.transaction() as transaction, concurrent_jobs(warehouse.spark) as submit:
             transaction.notes.update(notes or {})
-            with concurrent_jobs(warehouse.spark) as submit:
-                submit(_replace_entries, transaction, MANIFEST_FILES, names, files.drop("target"))
-                submit(_replace_entries, transaction, MANIFEST.name, names, _summarize(files, home))
-            staged = {f"{key_prefix}{name}.parquet": f"{staging}/{name}" for name in names}
-            swap.enter_context(home.swapping_in(staged))
+            submit(_replace_entries, transaction, MANIFEST_FILES, names, files.drop("target"))
+            submit(_replace_entries, transaction, MANIFEST.name, names, _summarize(files, home))
+            for name, key in keys.items():
+                staying = [part for table, part in kept if table == name]
+                transaction.swaps += plan_swaps(home, key, f"{staging}/{name}", staying)
+    except UnfinishedCommitError:
+        raise
     except Exception:
         home.discard(staging)
         raise
     home.discard(staging)
-    log.info("Published %d tables, %d bytes", len(sizes), sum(sizes.values()))
+    log.info("Published %d tables, %d bytes sent", len(sizes), sum(sizes.values()))
     return sum(sizes.values())
 
 
+def season_changes(before: Snapshot, after: Snapshot, names: Sequence[str]) -> DataFrame:
+    """What became of each published season of some tables between two states of the manifest.
+
+    Its `action` is `sent`, with the `bytes_sent`, or `kept` or `removed`.
+    """
+
+    def seasons(records: Snapshot) -> DataFrame:
+        files = _season_files(records).where(f"table_name IN ({literals(names)})")
+        return files.groupBy("table_name", "part").agg(
+            F.expr("struct(max(sent_by) AS run, sum(size_bytes) AS size, sum(row_count) AS rows)")
+        )
+
+    key = ["table_name", "part"]
+    return (
+        seasons(before)
+        .toDF(*key, "was")
+        .join(seasons(after).toDF(*key, "now"), key, "full")
+        .selectExpr(
+            "table_name",
+            "try_cast(substring_index(part, '=', -1) AS int) AS season_id",
+            "IF(now IS NULL, 'removed', IF(now.run <=> was.run, 'kept', 'sent')) AS action",
+            "IF(action = 'sent', now.size, 0) AS bytes_sent",
+            "coalesce(now.rows, 0) AS manifest_rows",
+        )
+    )
+
+
+def _season_files(records: Snapshot) -> DataFrame:
+    if MANIFEST_FILES in records and "part" in (files := records[MANIFEST_FILES]).columns:
+        return files.where("part IS NOT NULL")
+    return literal_rows(records.warehouse.spark, [], _FILES_DDL)
+
+
+def _unchanged_seasons(
+    export: Snapshot, recorded: Snapshot, store: Folder, keys: Mapping[str, str]
+) -> set[tuple[str, str]]:
+    """The tables and season folders whose recorded digest and listed files both still hold."""
+    exported = [
+        (name, part, digest, store.child(f"{key}/{part}/"))
+        for name, key in keys.items()
+        for part, digest in season_digests(export, name).items()
+    ]
+    if not exported:
+        return set()
+    columns = "table_name string, part string, rows_digest string, stem string"
+    seasons = literal_rows(export.warehouse.spark, exported, columns)
+    expected = _season_files(recorded).join(seasons, seasons.columns[:-1])
+    listed = seasons.select("stem").mapInArrow(list_folders, LISTING).where("is_file")
+    unmatched = (
+        expected.selectExpr("stem", "location", "size_bytes AS size", "sha256")
+        .join(listed, ["stem", "location", "size"], "full")
+        .groupBy("stem")
+        .agg(F.expr("count_if(sha256 IS NULL OR is_file IS NULL) AS files"))
+    )
+    intact = {row.stem for row in unmatched.where("files = 0").collect()}
+    return {(name, part) for name, part, _, stem in exported if stem in intact}
+
+
 def _table_digests(files: DataFrame) -> DataFrame:
     """Per `table_name`, a `sha256` that depends on every file; for one file, its own.
 
@@ -83,19 +161,37 @@ def _table_digests(files: DataFrame) -> DataFrame:
 
 
 def _copy_files(
-    export: Snapshot, names: Sequence[str], store: Folder, staging: str, key_prefix: str
+    export: Snapshot,
+    names: Sequence[str],
+    kept: set[tuple[str, str]],
+    store: Folder,
+    run_id: str,
+    key_prefix: str,
 ) -> DataFrame:
     """Spark's file listing packs the copies into tasks by size; no content is read for it."""
-    folders = [folder for name in names for folder in export.folders(name)]
+    spark, folders, digests = export.warehouse.spark, [], []
+    for name in names:
+        folders += export.folders(name, [p for p in export.parts(name) if (name, p) not in kept])
+        for part, digest in season_digests(export, name).items():
+            digests += [f"{name}/{part}", digest]
+    if not folders:
+        return literal_rows(spark, [], _FILES_DDL)
+    table, part, file = (f"regexp_extract(path, '{_PATH_IN_EXPORT}', {n})" for n in (1, 2, 3))
+    within = f"concat_ws('/', nullif({part}, ''), {file})"
+    known = f"CAST(map({literals(digests)}) AS map<string,string>)"
+    staging = literal(store.child(f"{STAGING}/version={run_id}"))
     return (
-        export.warehouse.spark.read.load(folders, format="binaryFile")
+        spark.read.load(folders, format="binaryFile")
         .selectExpr(
             "path AS source",
-            f"concat({literal(store.child(staging))}, '/', substring_index(path, '/', -2)) target",
+            f"concat_ws('/', {staging}, {table}, {within}) AS target",
             f"{literal(key_prefix)} AS key_prefix",
-            "split_part(path, '/', -2) AS table_name",
-            "concat(key_prefix, table_name, '.parquet/', split_part(path, '/', -1)) AS object_key",
+            f"{table} AS table_name",
+            f"concat(key_prefix, table_name, '.parquet/', {within}) AS object_key",
             f"concat({literal(store.uri)}, '/', object_key) AS location",
+            f"nullif({part}, '') AS part",
+            f"{known}[concat(table_name, '/', part)] AS rows_digest",
+            f"'{run_id}' AS sent_by",
         )
         .mapInArrow(copy_parquet_files, _FILES_DDL)
     )
@@ -132,5 +228,5 @@ def _replace_entries(
 ) -> None:
     if manifest in transaction:
         others = transaction[manifest].where(f"table_name NOT IN ({literals(names)})")
-        entries = entries.unionByName(others)
+        entries = entries.unionByName(others, allowMissingColumns=True)
     transaction.replace(manifest, entries.hint("rebalance"))

@@ -9,12 +9,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse.errors import ConfigurationError
+from fieldhouse.model.spec import SEASON_COLUMN
 from fieldhouse.model.tables import MANIFEST, TABLES_BY_NAME
 from fieldhouse.operators.frames import row_counts
 from fieldhouse.plans.export import export_tables
 from fieldhouse.plans.load import PROGRESS_NOTE, LoadOptions, load_dataset
 from fieldhouse.plans.manifest import published_tables
-from fieldhouse.plans.publish import publish_tables
+from fieldhouse.plans.publish import publish_tables, season_changes
 from fieldhouse.plans.replicate import replicate
 from fieldhouse.sources.copies import Tables, dataset_names, is_database, open_copy
 from fieldhouse.sources.feeds import Feeds
@@ -48,6 +49,28 @@ def export_and_publish(
     return publish_tables(exported, locations.store, manifest_home, names, locations.key_prefix)
 
 
+def publish_seasons(
+    spark: SparkSession,
+    source: Tables,
+    locations: Locations,
+    names: Sequence[str] | None = None,
+    resend: bool = False,
+) -> DataFrame:
+    """Export and publish tables with a folder per season, sending only the seasons that changed.
+
+    By default these are all tables that have seasons. Returns what became of each season.
+    """
+    candidates = names or dataset_names(source)
+    seasonal = [name for name in candidates if SEASON_COLUMN in source[name].columns]
+    if not seasonal or (names and len(seasonal) < len(names)):
+        raise ConfigurationError(f"Only tables with a {SEASON_COLUMN} can be published by season")
+    home = Warehouse(spark, locations.warehouse)
+    before = home.snapshot(patience=0)
+    export = export_tables(source, Warehouse(spark, locations.export), seasonal, by_season=True)
+    publish_tables(export, locations.store, home, seasonal, locations.key_prefix, resend=resend)
+    return season_changes(before, home.snapshot(), seasonal)
+
+
 def load_and_sync(
     spark: SparkSession,
     feeds: Feeds,

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +33,12 @@ class Folder:
         """The relative paths that match a pattern, sorted."""
         return [self._relative(status) for status in self._matches(pattern)]
 
+    def names(self, relative: str) -> list[str]:
+        """The names in a subfolder, sorted; none if it is a file or does not exist."""
+        path = self._path(relative)
+        listed = self._system.listStatus(path) if self._system.isDirectory(path) else []
+        return sorted(status.getPath().getName() for status in listed)
+
     def last_match(self, pattern: str) -> str | None:
         """The last entry of `glob`, without fetching the others."""
         found = self._matches(pattern)
@@ -65,22 +70,15 @@ class Folder:
             self.discard(draft)
         return created
 
-    @contextmanager
-    def swapping_in(self, staged: Mapping[str, str]) -> Iterator[None]:
-        """Put each finished folder in the place of its key; all are put back if the block fails.
-
-        What stood in a place is kept under `RETIRED`. Where renaming is atomic, a reader finds the
-        old files or the new ones, or for an instant no folder, but never a mixture.
-        """
-        with ExitStack() as undo:
-            for place, folder in staged.items():
-                retired = f"{RETIRED}/version={uuid.uuid4().hex[:12]}/{place}"
-                moves = [(place, retired)] if self.exists(place) else []
-                for source, target in [*moves, (folder, place)]:
-                    self._move(source, target)
-                    undo.callback(self._move, target, source)
-            yield
-            undo.pop_all()
+    def create_folder(self, relative: str) -> None:
+        """Make an empty subfolder."""
+        self._system.mkdirs(self._path(relative))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or subfolder to a path that is free."""
+        self._system.mkdirs(self._path(target).getParent())
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not rename {self.child(source)} to {self.child(target)}")
 
     def etag(self, relative: str) -> str | None:
         """The store's ETag of a file or folder, without quotes; None if it gives none."""
@@ -91,11 +89,6 @@ class Folder:
         """Remove a file or folder that the caller made in this run."""
         self._system.delete(self._path(relative), True)
 
-    def _move(self, source: str, target: str) -> None:
-        self._system.mkdirs(self._path(target).getParent())
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not rename {self.child(source)} to {self.child(target)}")
-
     def _path(self, relative: str) -> JavaObject:
         return self._path_class(self.child(relative))
 

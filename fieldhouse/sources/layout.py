@@ -28,8 +28,6 @@ MAX_BUCKETS = 4096
 _HASH_BITS = 16
 _Z_ORDER_PAGE_ROWS = 512
 _MAX_RANGES = 32
-# What Spark calls the folder of a null.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Whereabouts(NamedTuple):
@@ -95,7 +93,7 @@ class Layout:
         levels = self.levels(keys.columns)
         sorted_by = {key: key for key in self.buckets if key in keys.columns}
         sorted_by |= {self.hash_columns[k]: _hashed(k) for k in sorted_by if self.hash_columns}
-        folder = array_of(f"coalesce(string({sql}), '{_NULL_FOLDER}')" for sql in levels.values())
+        folder = array_of(map(folder_value, levels.values()))
         spans = (f"struct(min({sql}), max({sql})) AS {name}" for name, sql in sorted_by.items())
         per_folder = keys.groupBy(F.expr(folder).alias("folder"))
         found = per_folder.agg(F.count("*"), *map(F.expr, spans)).collect()
@@ -106,6 +104,11 @@ class Layout:
         return Whereabouts(touched, " AND ".join(["true", *conditions]))
 
 
+def folder_value(number: str) -> str:
+    """How Spark spells a whole number, or null, in the name of a partition folder."""
+    return f"coalesce(string({number}), '__HIVE_DEFAULT_PARTITION__')"
+
+
 def cell(folder: str) -> dict[str, str]:
     """The value of each level in a part's folder, whichever commit wrote it."""
     levels = dict(name.split("=", 1) for name in folder.split("/") if "=" in name)

@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING = "stem string, location string, is_file boolean, modified bigint, size bigint"
+PARQUET_TYPE = "application/vnd.apache.parquet"
 
 _CHUNK_BYTES = 8 << 20
 _LISTED_AT_ONCE = 10_000
@@ -41,11 +42,14 @@ def locate(uri: str) -> tuple[pafs.FileSystem, str]:
 
 
 @contextmanager
-def create_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears only when complete, even if two attempts of a task race."""
+def create_file(uri: str, metadata: dict[str, str] | None = None) -> Iterator[pa.NativeFile]:
+    """Write a file that appears only when complete, even if two attempts of a task race.
+
+    An object store puts those entries of `metadata` on the object that PyArrow can set there.
+    """
     system, path = locate(uri)
     if system.type_name not in _RENAMING_SYSTEMS:
-        with system.open_output_stream(path, compression=None) as stream:
+        with system.open_output_stream(path, compression=None, metadata=metadata) as stream:
             yield stream
         return
     folder, _, name = path.rpartition("/")
@@ -64,19 +68,26 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 def copy_parquet_files(batches: Batches) -> Batches:
     """Copy each `source` to its `target`, adding the `sha256`, `size_bytes` and `row_count`.
 
-    The digest is also left beside the copy, in a hidden file that `sha256sum --check` can read.
+    An object gets Parquet's content type. Since a folder store has no metadata, the type and the
+    digest are also left in hidden files beside the copy, the latter for `sha256sum --check`.
     """
     for batch in batches:
-        for row in batch.to_pylist():
-            system, path = locate(row.pop("source"))
+        for index, row in enumerate(batch.to_pylist()):
+            system, path = locate(row["source"])
             folder, _, name = row["target"].rpartition("/")
-            with system.open_input_file(path) as source, create_file(f"{folder}/{name}") as target:
-                row["sha256"] = _digest(source, copy_to=target)
-                row["size_bytes"] = source.size()
-                row["row_count"] = pq.read_metadata(source).num_rows
-            with create_file(f"{folder}/_{name}.sha256") as note:
-                note.write(f"{row['sha256']}  {name}\n".encode())
-            yield pa.RecordBatch.from_pylist([row])
+            with (
+                system.open_input_file(path) as source,
+                create_file(row["target"], {"Content-Type": PARQUET_TYPE}) as target,
+            ):
+                sha256, size = _digest(source, copy_to=target), source.size()
+                rows = pq.read_metadata(source).num_rows
+            for kind, text in (("sha256", f"{sha256}  {name}"), ("content-type", PARQUET_TYPE)):
+                with create_file(f"{folder}/_{name}.{kind}") as note:
+                    note.write(f"{text}\n".encode())
+            copied = batch.slice(index, 1).drop_columns("source")
+            for column, value in {"sha256": sha256, "size_bytes": size, "row_count": rows}.items():
+                copied = copied.append_column(column, [value])
+            yield copied
 
 
 def list_folders(batches: Batches, recursive: bool = True) -> Batches:

@@ -9,14 +9,18 @@ make up each table:
 Readers follow the highest commit, so they never see a write in progress or one that stopped.
 Committed files are never changed or removed, though a `Release` moves them.
 A warehouse takes one writer at a time.
+
+A commit that also swaps folders, here or in an object store, is first written as `<number>.intent`
+and gets its final name after the last swap. Whoever finds an intent rolls it forward.
 """
 
 from __future__ import annotations
 
 import json
 import threading
+import time
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from pathlib import PurePosixPath
@@ -24,15 +28,23 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fieldhouse.errors import CommitConflictError, ConfigurationError, MissingTableError
+from fieldhouse.errors import (
+    CommitConflictError,
+    ConfigurationError,
+    MissingTableError,
+    UnfinishedCommitError,
+)
 from fieldhouse.functions.sql import quoted
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.operators.merge_rule import MergeRule
 from fieldhouse.sources.folders import STAGING, Folder
 from fieldhouse.sources.layout import Layout, Whereabouts
+from fieldhouse.sources.swaps import Swap, plan_swaps
 
 _COMMITS = "_commits"
 WHOLE_TABLE = "all"
+# For so many seconds, a reader leaves an intent to a writer that may still be alive.
+PATIENCE_SETTING = "spark.fieldhouse.swapPatience"
 
 
 @dataclass(frozen=True)
@@ -122,6 +134,7 @@ class Transaction(Snapshot):
 
     def __init__(self, base: Snapshot) -> None:
         super().__init__(base.warehouse, base.version + 1, base.tables, base.notes)
+        self.swaps: list[Swap] = []
         self._written: list[str] = []
         self._lock = threading.Lock()
 
@@ -205,12 +218,16 @@ class Transaction(Snapshot):
         return leftovers
 
     def commit(self) -> None:
-        """Make all writes visible at once."""
+        """Make all writes visible at once, after carrying out the `swaps`."""
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
-        text = json.dumps({"tables": tables, "notes": self.notes})
-        if not self.warehouse.root.create_text(f"{_COMMITS}/{self.version:010d}.json", text):
+        text = json.dumps({"tables": tables, "notes": self.notes, "swaps": self.swaps})
+        final, intent = (f"{_COMMITS}/{self.version:010d}.{kind}" for kind in ("json", "intent"))
+        ours, rival = (intent, final) if self.swaps else (final, intent)
+        if self.warehouse.root.exists(rival) or not self.warehouse.root.create_text(ours, text):
             self.abandon()
             raise CommitConflictError(f"{self.warehouse.root.uri} changed during the transaction")
+        if self.swaps:
+            self.warehouse.roll_forward(intent)
 
     def abandon(self) -> None:
         """Sweep away the folders that this transaction wrote."""
@@ -231,14 +248,35 @@ class Transaction(Snapshot):
 class Release(Transaction):
     """A transaction that leaves each replaced table in `<root>/<table>`, for any Parquet reader."""
 
+    def __init__(self, base: Snapshot) -> None:
+        super().__init__(base)
+        self._staged: dict[str, tuple[str, Collection[str]]] = {}
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Stage the whole table."""
+        super().replace(name, rows)
+        self._staged[name] = self.parts(name)[WHOLE_TABLE], ()
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, kept: Collection[str]
+    ) -> DataFrame:
+        """Stage a folder per value of `column`, in place of all but the `kept`; reads them back."""
+        root, staged = self.warehouse.root, self._write(name, rows, column)
+        fresh = [part for part in root.names(staged) if part.startswith(f"{column}=")]
+        parts = {part: f"{name}/{part}" for part in sorted([*kept, *fresh])}
+        self.register(name, rows.schema, parts, layout=Layout(column))
+        self._staged[name] = staged, kept
+        written = rows.sparkSession.read.schema(rows.schema).parquet(root.child(staged))
+        return written.selectExpr(*map(quoted, rows.columns))
+
     def commit(self) -> None:
-        """Move the staged tables to their unchanging paths, and then commit."""
-        folders = {name: self.parts(name).get(WHOLE_TABLE) for name in self.tables}
-        staged = {name: folder for name, folder in folders.items() if folder in self._written}
-        for name in staged:
-            self.tables[name] = replace(self.tables[name], parts={WHOLE_TABLE: name})
-        with self.warehouse.root.swapping_in(staged):
-            super().commit()
+        """Move the staged tables to their unchanging paths."""
+        for name, (staged, kept) in sorted(self._staged.items()):
+            self.swaps += plan_swaps(self.warehouse.root, name, staged, kept)
+            if WHOLE_TABLE in self.parts(name):
+                self.tables[name] = replace(self.tables[name], parts={WHOLE_TABLE: name})
+        super().commit()
+        self.abandon()
 
     def _home(self, name: str) -> str:
         return STAGING
@@ -253,15 +291,35 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, location)
 
-    def snapshot(self) -> Snapshot:
-        """The latest committed state; it has no tables if nothing was ever committed."""
-        latest = self.root.last_match(f"{_COMMITS}/*.json")
+    def snapshot(self, patience: float | None = None) -> Snapshot:
+        """The latest committed state; it has no tables if nothing was ever committed.
+
+        A commit whose writer was killed while swapping is finished first. Since that writer might
+        also just be slow, this waits for `patience` seconds, by default as the session says.
+        """
+        started, pattern = time.monotonic(), f"{_COMMITS}/*.{{intent,json}}"
+        while (latest := self.root.last_match(pattern)) and latest.endswith(".intent"):
+            if patience is None:
+                patience = float(self.spark.conf.get(PATIENCE_SETTING, "10"))
+            if time.monotonic() - started < patience:
+                time.sleep(0.1)
+            else:
+                self.roll_forward(latest)
         return self._read_commit(latest) if latest else Snapshot(self, 0, {}, {})
 
+    def roll_forward(self, intent: str) -> None:
+        """Carry out what is left of an intent's swaps, and make it a commit."""
+        try:
+            for swap in json.loads(self.root.read_text(intent))["swaps"]:
+                Swap(*swap).carry_out(self.spark)
+            self.root.move(intent, intent.replace(".intent", ".json"))
+        except Exception as error:
+            raise UnfinishedCommitError(f"{self.root.child(intent)} stopped: {error}") from error
+
     @contextmanager
     def transaction(self, kind: type[Transaction] = Transaction) -> Iterator[Transaction]:
         """Commit when the block ends, or sweep away what it wrote if it fails."""
-        transaction = kind(self.snapshot())
+        transaction = kind(self.snapshot(patience=0))
         try:
             yield transaction
         except BaseException:

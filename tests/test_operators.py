@@ -16,8 +16,9 @@ from fieldhouse.operators import sequence
 from fieldhouse.operators.components import connected_components
 from fieldhouse.operators.conflicts import resolve_conflicts, tally_conflicts
 from fieldhouse.operators.conform import conform
+from fieldhouse.operators.digests import checksum, compare_rows
 from fieldhouse.operators.export_types import as_exported
-from fieldhouse.operators.frames import checksum, compare_rows, literal_rows
+from fieldhouse.operators.frames import literal_rows
 from fieldhouse.operators.nesting import Selection, select_nested
 from tests.support.build import table_rows
 from tests.support.compare import collect, grouped
