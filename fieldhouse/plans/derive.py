@@ -72,6 +72,7 @@ class Derivation:
                     feed: submit(stack.enter_context, written_for_a_while(documents))
                     for feed, documents in unwritten.items()
                 }
+                self.offered_columns()
             self.documents = {feed: documents.result() for feed, documents in written.items()}
             try:
                 yield self
@@ -93,6 +94,15 @@ class Derivation:
             return shredder.offer(self.documents[shredder.feed].where("readable"), self.season)
         return shredder.offer(self._feeds[shredder.feed], self.season)
 
+    def offered_columns(self) -> dict[str, list[str]]:
+        """Per table, the columns that its shredder fills. No data is read for this."""
+
+        def plan(_: str) -> dict[str, list[str]]:
+            columns = {table.name: self.shredded(table).columns for table in self.tables}
+            return {name: [c for c in own if c not in LINEAGE] for name, own in columns.items()}
+
+        return self._once("columns", plan)
+
     def offered(self, table: Table) -> DataFrame:
         """The rows on offer, before any check.
 

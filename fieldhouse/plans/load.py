@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -25,14 +26,14 @@ from fieldhouse.model.tables import (
     QUARANTINE,
 )
 from fieldhouse.operators.conflicts import DISPLACED, LOSERS
+from fieldhouse.operators.conform import IS_GOOD
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.operators.integrity import flag_orphans
 from fieldhouse.operators.merge import with_audit_times
 from fieldhouse.plans import quarantine
 from fieldhouse.plans.changes import layout_for
 from fieldhouse.plans.derive import Derivation
-from fieldhouse.session import concurrent_jobs, observed
-from fieldhouse.shredding.documents import LINEAGE
+from fieldhouse.session import concurrent_jobs, observed, write_down, written_for_a_while
 from fieldhouse.sources.feeds import Feeds
 from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -121,12 +122,8 @@ def validate_feeds(
     feeds: Feeds, derivation: Derivation, warehouse: Warehouse, options: LoadOptions
 ) -> None:
     """Apply the schema gate and, if strict, fail on bad input after quarantining it."""
-    needed = {
-        table.name: [name for name in derivation.shredded(table).columns if name not in LINEAGE]
-        for table in derivation.tables
-    }
     declared = {table.name: table.stored_columns for table in derivation.tables}
-    enforce_schema_gate(feeds, needed, {**declared, **options.targets})
+    enforce_schema_gate(feeds, derivation.offered_columns(), {**declared, **options.targets})
     if options.strict and (rejected := _screen(derivation, warehouse).count()):
         raise RejectedInputError(f"{rejected} documents and rows were rejected; see {QUARANTINE}")
 
@@ -155,19 +152,28 @@ def _store_tables(
     A full load counts what is `offered` and drops orphans, for which a table waits for its parents.
     """
     spark = transaction.warehouse.spark
+    numbered = {link.parent for table in derivation.tables for link in table.surrogate_links}
+    resolved: dict[Table, Future] = {}
     stored: dict[Table, Future] = {}
 
-    def without_orphans(table: Table) -> DataFrame:
-        rows = derivation.with_ids(derivation.tallied(table, offered[table]), table)
-        for link in table.foreign_keys:
-            stored[link.parent].result()
-        return flag_orphans(rows, table, transaction, derivation.offered(table))
-
-    def store(table: Table, size: Future) -> list[str]:
+    def resolve(table: Table) -> DataFrame:
+        """Rows whose keys are needed ahead of their write are kept, not shredded twice."""
+        for link in table.surrogate_links:
+            if link.parent in resolved:
+                derivation.use_ids(link.parent, resolved[link.parent].result().where(IS_GOOD))
+        rows = derivation.tallied(table, offered[table]) if offered else derivation.resolved(table)
+        rows = derivation.with_ids(rows, table)
+        if offered and len(table.foreign_keys) > 1:
+            return interim.enter_context(written_for_a_while(rows))
+        return write_down(rows) if table in numbered else rows
+
+    def store(table: Table) -> list[str]:
+        layout = layout_for(spark, table, derivation.expected_rows(table))
+        rows = resolved[table].result()
         if offered:
-            rows = without_orphans(table)
-        else:
-            rows = derivation.with_ids(derivation.resolved(table), table)
+            for link in table.foreign_keys:
+                stored[link.parent].result()
+            rows = flag_orphans(rows, table, transaction)
         folders = quarantine.store_and_quarantine(
             transaction,
             table.name,
@@ -175,18 +181,19 @@ def _store_tables(
             table.stored_columns,
             reason=quarantine.BAD_OR_ORPHAN,
             record=quarantine.row_as_record(table.columns),
-            layout=layout_for(spark, table, size.result()),
+            layout=layout,
         )
         log.info("Wrote %s", table.name)
         return folders
 
     transaction.notes.update(options.notes)
-    with concurrent_jobs(spark) as submit:
+    with ExitStack() as interim, concurrent_jobs(spark) as submit:
         for feed, documents in derivation.documents.items():
             unreadable = quarantine.unreadable_documents(feed, documents).hint("rebalance")
             submit(transaction.append, QUARANTINE, unreadable, feed)
         for table in derivation.tables:
-            stored[table] = submit(store, table, submit(derivation.expected_rows, table))
+            resolved[table] = submit(resolve, table)
+            stored[table] = submit(store, table)
     return [folder for folders in stored.values() for folder in folders.result()]
 
 

@@ -82,8 +82,11 @@ class Layout:
         rows = rows.withColumns({name: F.expr(sql) for name, sql in {**hashes, **levels}.items()})
         if math.prod(self.buckets.values()) > 1 and not gathered:
             rows = rows.hint("rebalance", *levels)
-        order = [*levels, *([_z_order(list(hashes))] if hashes else self.buckets)]
-        return rows.sortWithinPartitions(*map(F.expr, order)) if order else rows
+        if hashes:
+            # As a column of its own, it is not worked out anew for every comparison.
+            rows = rows.withColumn("_z_order", F.expr(_z_order(list(hashes))))
+            return rows.sortWithinPartitions(*levels, "_z_order").drop("_z_order")
+        return rows.sortWithinPartitions(*levels, *self.buckets) if self.buckets else rows
 
     def locate(self, parts: Mapping[str, str], keys: DataFrame) -> Whereabouts:
         """Where the `keys` lie among parts with these folders. They may lack some of the columns.
