@@ -11,7 +11,7 @@ import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import accumulate, batched, groupby
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -103,7 +103,7 @@ def list_folders(batches: Batches, recursive: bool = True) -> Batches:
             while pending:
                 path, start = pending.pop()
                 listed = system.get_file_info(pafs.FileSelector(path, allow_not_found=True))
-                seen = (e for e in listed if e.base_name.startswith(start) and _is_visible(e))
+                seen = (e for e in listed if e.base_name.startswith(start) and is_visible(e))
                 for entries in batched(seen, _LISTED_AT_ONCE):
                     pending += [(e.path, "") for e in entries if recursive and not e.is_file]
                     yield pa.record_batch(
@@ -117,16 +117,6 @@ def list_folders(batches: Batches, recursive: bool = True) -> Batches:
                     )
 
 
-def read_files(batches: Batches) -> Batches:
-    """Add the `content` at each `location`, given its `size`; a few megabytes at a time."""
-    for batch in batches:
-        turns = [total // _CHUNK_BYTES for total in accumulate(batch["size"].to_pylist())]
-        for _, rows in groupby(range(len(batch)), turns.__getitem__):
-            files = batch.take(list(rows))
-            contents = [_read_whole(location) for location in files["location"].to_pylist()]
-            yield files.append_column("content", pa.array(contents, pa.binary()))
-
-
 def fingerprint_files(batches: Batches) -> Batches:
     """The size, first four bytes and SHA-256 at each `location`. Unreadable files give no row."""
     for batch in batches:
@@ -159,16 +149,11 @@ def decode_parquet(batches: Batches, columns: pa.Schema) -> Batches:
                 yield pa.record_batch([prefixes, *values], names=["key_prefix", *columns.names])
 
 
-def _is_visible(entry: pafs.FileInfo) -> bool:
+def is_visible(entry: pafs.FileInfo) -> bool:
+    """False for a name that starts with a dot or an underscore, which Spark passes over too."""
     return not entry.base_name.startswith(("_", "."))
 
 
-def _read_whole(location: str) -> bytes:
-    system, path = locate(location)
-    with system.open_input_file(path) as file:
-        return file.read()
-
-
 def _digest(source: pa.NativeFile, copy_to: pa.NativeFile | None = None) -> str:
     digest = hashlib.sha256()
     source.seek(0)
