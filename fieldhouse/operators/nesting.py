@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.sql import quoted
 from fieldhouse.model.spec import ForeignKey, Table
 from fieldhouse.operators.joins import lookup
-from fieldhouse.operators.sequence import top_per_group
+from fieldhouse.operators.sequence import number_within, top_per_group
 from fieldhouse.session import materialize
 
 
@@ -30,6 +31,9 @@ class Selection:
 
     Each of `aggregates` selects aggregate `columns`, such as `max(HR) AS best`, from a related
     table. This level can use them like columns of its own; they are null without related rows.
+
+    A list with a `page_size` comes whole but in pieces: its parent appears once per `page`, from 1.
+    Lists of one parent turn their pages together, and the shorter ones are then empty.
     """
 
     table: Table
@@ -42,6 +46,7 @@ class Selection:
     via: str | None = None
     required: bool = False
     aggregates: Sequence[Selection] = ()
+    page_size: int | None = None
 
     @classmethod
     def from_dict(cls, described: Mapping, tables: Mapping[str, Table]) -> Selection:
@@ -75,7 +80,7 @@ def select_nested(tables: Mapping[str, DataFrame], selection: Selection) -> Data
 
     Each related table is reduced to one row per parent before it is joined, so lists never
     multiply each other. A list is a single value and so must fit into a task: give a level a
-    `limit` where one parent can have millions of children.
+    `page_size` or a `limit` where one parent can have millions of children.
     """
     rows = _level(tables, selection, link_column=None, wanted=None)
     if selection.order_by:
@@ -114,6 +119,7 @@ def _level(
     rows = rows.selectExpr(
         f"struct({', '.join(selection.columns)}) AS _item",
         f"{link_column or 'NULL'} AS _link",
+        "CAST(array() AS array<int>) AS _pages",
         *(f"{value} AS {name}" for name, value in _sort_keys(selection).items()),
         *(f"{link.outer_column} AS {quoted(f'_to_{name}')}" for name, link in relations.items()),
     )
@@ -123,20 +129,26 @@ def _level(
         rows = lookup(rows, wanted, "_link", "left_semi")
 
     for name, inner in selection.include.items():
-        if inner.required:
+        if inner.required and inner.page_size:
+            owners = _level(tables, inner, relations[name].inner_column, None).select("_link")
+            rows = lookup(rows, owners.distinct().toDF(f"_to_{name}"), f"_to_{name}", "left_semi")
+        elif inner.required:
             rows = _attach(tables, rows, name, inner, relations[name], parents=None)
     if selection.limit is not None and link_column:
         rows = top_per_group(rows, ["_link"], _sort_columns(selection), selection.limit, "_place")
     elif selection.limit is not None:
         rows = rows.orderBy(*_sort_columns(selection)).limit(selection.limit)
 
-    optional = {name: inner for name, inner in selection.include.items() if not inner.required}
+    paged = {name: inner for name, inner in selection.include.items() if inner.page_size}
+    optional = {n: it for n, it in selection.include.items() if not (it.required or it.page_size)}
     parents = None
     if optional and (selection.where or selection.limit is not None or wanted is not None):
         rows = parents = materialize(rows)
     for name, inner in optional.items():
         rows = _attach(tables, rows, name, inner, relations[name], parents)
-    fields = ", ".join(["_item.*", *map(quoted, selection.include)])
+    if paged:
+        rows = _attach_pages(tables, rows, paged, relations)
+    fields = ", ".join(["_item.*", *(["page"] if paged else []), *map(quoted, selection.include)])
     return rows.withColumn("_item", F.expr(f"struct({fields})"))
 
 
@@ -163,15 +175,46 @@ def _attach(
     related = _level(tables, inner, relation.inner_column, wanted)
     how = "inner" if inner.required else "left"
     if not relation.to_many:
-        return lookup(rows, related.select("_link", "_item").toDF(key, name), key, how)
+        related = related.select("_link", "_item", "_pages").toDF(key, name, "_inner_pages")
+        pages = F.expr("concat(_pages, coalesce(_inner_pages, array()))")
+        return lookup(rows, related, key, how).withColumn("_pages", pages).drop("_inner_pages")
     keys = _sort_keys(inner)
     descending = [key_name for key_name, value in keys.items() if value in inner.descending]
-    lists = related.groupBy("_link").agg(F.expr(sorted_list("_item", list(keys), descending)))
+    order = [*keys, *_page_order(inner)]
+    lists = related.groupBy("_link").agg(F.expr(sorted_list("_item", order, descending)))
     rows = rows.join(lists.toDF(key, name), key, how)
     # Unlike `coalesce`, this keeps the list nullable, as Arrow needs inside a struct that is null.
     return rows.withColumn(name, F.expr(f"IF({quoted(name)} IS NULL, array(), {quoted(name)})"))
 
 
+def _attach_pages(
+    tables: Mapping[str, DataFrame],
+    rows: DataFrame,
+    lists: Mapping[str, Selection],
+    relations: Mapping[str, _Relation],
+) -> DataFrame:
+    """No step holds more than a page of one parent's list, and its pages are spread over tasks."""
+    rows, key = materialize(rows), f"_to_{next(iter(lists))}"
+    wanted = rows.selectExpr(f"{quoted(key)} AS _link").distinct()
+    books = []
+    for name, inner in lists.items():
+        if not relations[name].to_many:
+            raise ValueError(f"{name} is no list, and so has no pages")
+        related = _level(tables, inner, relations[name].inner_column, wanted)
+        numbered = number_within(related, ["_link"], _sort_columns(inner), "_number")
+        page = F.expr(f"int((_number - 1) div {inner.page_size}) + 1")
+        pages = numbered.groupBy("_link", page).agg(F.expr(sorted_list("_item", ["_number"])))
+        books.append(pages.toDF(key, "page", name))
+    book = reduce(lambda left, right: left.join(right, [key, "page"], "full"), books)
+    childless = lookup(rows, book.where("page = 1").select(quoted(key)), key, "left_anti")
+    filled = {name: F.expr(f"nvl2({quoted(name)}, {quoted(name)}, array())") for name in lists}
+    return (
+        lookup(book, rows, key)
+        .unionByName(childless.selectExpr("*", "1 AS page"), allowMissingColumns=True)
+        .withColumns({**filled, "_pages": F.expr("array_append(_pages, page)")})
+    )
+
+
 def _relation(outer: Table, inner: Selection) -> _Relation:
     def links(child: Table, parent: Table) -> list[ForeignKey]:
         return [
@@ -199,4 +242,10 @@ def _sort_columns(selection: Selection) -> list[Column]:
     return [
         F.desc(name) if value in selection.descending else F.asc(name)
         for name, value in _sort_keys(selection).items()
-    ]
+    ] + [*map(F.asc, _page_order(selection))]
+
+
+def _page_order(selection: Selection) -> list[str]:
+    """Pages repeat a row, and `_pages` then holds the page numbers that tell its copies apart."""
+    levels = (level for inner in selection.include.values() for level in inner._levels())
+    return ["_pages"] if any(level.page_size for level in levels) else []

@@ -157,6 +157,11 @@ def league_overview_pages(spark: SparkSession, data_dir: str, page_size: int = 1
     return nested.league_overview_pages(inputs, page_size)
 
 
+def league_roster_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All teams of each league with all their slots, in pages of a fixed size on both levels."""
+    return nested.league_roster_pages(open_tables(spark, data_dir, LEAGUES, TEAMS, ROSTER_SLOTS))
+
+
 def team_matchup_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team with its league and its matchups by role."""
     return nested.team_matchup_tree(open_tables(spark, data_dir, TEAMS, LEAGUES, MATCHUPS))

@@ -128,6 +128,19 @@ def team_rosters(tables: Tables, season: int | None = None, where: str | None =
     return select_nested(of_season(tables, teams.tables(), season), teams)
 
 
+def league_roster_pages(tables: Tables, teams: int = 50, slots: int = 40) -> DataFrame:
+    """Each league with all its teams and each team with all its slots, so many to a page."""
+    roster = Selection(
+        ROSTER_SLOTS,
+        ["player_id", "season_id", "lineup_slot"],
+        order_by=["player_id", "season_id"],
+        page_size=slots,
+    )
+    members = Selection(TEAMS, ["team_id", "team_name"], include={"slots": roster}, page_size=teams)
+    leagues = Selection(LEAGUES, ["league_id", "league_name"], include={"teams": members})
+    return select_nested(tables, leagues)
+
+
 def league_overview(tables: Tables, where: str | None = None) -> DataFrame:
     """Each league with its teams, its scoring categories and its matchup ids by period."""
     category_order = ["stat_type", "sort_order", "stat_id"]

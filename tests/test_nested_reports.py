@@ -201,3 +201,13 @@ def test_league_overview_pages_hold_every_team_and_matchup_in_order(spark, datas
         keys = ["league_id", *shown.split()]
         assert listed == sorted(tuple(row[key] for key in keys) for row in plain.stored[name])
         assert max(len(row[name]) for row in rows) == 7
+
+
+def test_league_roster_pages(spark, dataset, plain):
+    pages = reporting.league_roster_pages(spark, dataset.warehouse.root.uri).toArrow().to_pylist()
+    teams = [team for league in pages for team in league["teams"]]
+    assert len(grouped(pages, "league_id")) == len(plain.stored["leagues"]) < len(pages)
+    assert max(len(league["teams"]) for league in pages) == 50
+    assert all(len(team["slots"]) <= 40 for team in teams)
+    slots = [slot | {"team_id": team["team_id"]} for team in teams for slot in team["slots"]]
+    assert_same_rows(slots, plain.stored["roster_slots"], width=4)

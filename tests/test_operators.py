@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from itertools import accumulate
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.errors import SchemaMismatchError
 from fieldhouse.model.spec import Field, Table
-from fieldhouse.model.tables import MATCHUPS, PLAYERS, TABLES_BY_NAME, TEAMS
+from fieldhouse.model.tables import LEAGUES, MATCHUPS, PLAYERS, ROSTER_SLOTS, TABLES_BY_NAME, TEAMS
 from fieldhouse.operators import sequence
 from fieldhouse.operators.components import connected_components
 from fieldhouse.operators.conflicts import resolve_conflicts, tally_conflicts
@@ -241,3 +242,30 @@ def test_a_level_can_be_filtered_and_ordered_by_aggregates_of_another(spark):
 def test_a_selection_needs_exactly_one_foreign_key(inner, problem):
     with pytest.raises(ValueError, match=problem):
         select_nested({}, Selection(TEAMS, ["team_id"], include={"x": Selection(inner, ["1"])}))
+
+
+def test_lists_on_any_level_come_whole_in_pages(spark):
+    teams = [{"team_id": n, "league_id": min(n // 5, 1)} for n in range(6)]
+    slots = [{"team_id": 0, "player_id": n} for n in range(7)] + [{"team_id": 5, "player_id": 1}]
+    games = [{"matchup_id": n, "league_id": 1} for n in range(3)]
+    leagues = [{"league_id": n} for n in range(3)]
+    stored = {LEAGUES: leagues, TEAMS: teams, ROSTER_SLOTS: slots, MATCHUPS: games}
+    tables = {table.name: table_rows(spark, table, rows) for table, rows in stored.items()}
+    downwards = {"order_by": ["player_id"], "descending": ["player_id"]}
+    roster = Selection(ROSTER_SLOTS, ["player_id"], page_size=3, **downwards)
+    lists = {
+        "teams": Selection(TEAMS, ["team_id"], include={"slots": roster}, page_size=4),
+        "games": Selection(MATCHUPS, ["matchup_id"], page_size=2),
+    }
+    pages = select_nested(tables, Selection(LEAGUES, ["league_id"], include=lists))
+    first_team = [(0, 1, [(6,), (5,), (4,)]), (0, 2, [(3,), (2,), (1,)]), (0, 3, [(0,)])]
+    assert pages.columns == ["league_id", "page", "teams", "games"]
+    assert sorted(pages.collect()) == [
+        (0, 1, [*first_team, (1, 1, [])], []),
+        (0, 2, [(2, 1, []), (3, 1, []), (4, 1, [])], []),
+        (1, 1, [(5, 1, [(1,)])], [(0,), (1,)]),
+        (1, 2, [], [(2,)]),
+        (2, 1, [], []),
+    ]
+    filled = Selection(TEAMS, ["team_id"], include={"slots": replace(roster, required=True)})
+    assert sorted(select_nested(tables, filled).collect()) == [*first_team, (5, 1, [(1,)])]
