@@ -18,31 +18,32 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.errors import ConfigurationError
-from fieldhouse.llm.elias_fano import EliasFano, PackedNumbers, bundle, unbundle
-from fieldhouse.llm.ngram_trie import NgramTrie, encode_level, map_file
+from fieldhouse.llm import packets
+from fieldhouse.llm.elias_fano import bundle, unbundle
+from fieldhouse.llm.lexicon import PSEUDO_COUNT, Batches, Lexicon, by_destination, tokenize, turns
+from fieldhouse.llm.ngram_trie import QUANTUM, NgramTrie, encode_level, map_file
 from fieldhouse.llm.ngrams import (
-    ABSENT,
-    END,
-    MAILING_BYTES,
-    Tokens,
-    count_ngrams,
-    mailing_order,
-    packets,
+    MAX_DISCOUNT,
+    Level,
+    NgramCounts,
+    Sharding,
+    Totals,
+    block_ngrams,
     symbol_names,
-    unpacked,
 )
-from fieldhouse.llm.texts import blocks, run_starts, unused_name
+from fieldhouse.llm.texts import unused_name
+from fieldhouse.operators.frames import union_all
 from fieldhouse.operators.joins import lookup
 from fieldhouse.session import (
     scratch_folder,
@@ -56,30 +57,24 @@ from fieldhouse.sources.transfer import create_file
 
 ORDER = 3
 DISCOUNT = 0.75
-PSEUDO_COUNT = 0.1
-SHARD_NGRAMS = 750_000
+SHARD_TOKENS = 1_000_000
+WAVES = 2
 
-_MIN_SHARDS = 24
-_TOKENS_AT_ONCE = 300_000
+_MIN_SHARDS, _MIN_LEXICON_PARTS = 24, 4
+_SHARDS_PER_TASK = 4
 _DESCRIPTION = "model.json"
-_SUMS = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+_SUMS = ("n_tokens", "n_known", "base_score", "score")
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A fitted model: so many shard files in a `folder`, from N `tokens` of V `distinct_tokens`.
-
-    An n-gram's shard follows from its last symbol. Those that end in one of the `busy_symbols`
-    are divided, by the symbol before, among as many neighbouring shards as its entry in `spreads`.
-    """
+class LanguageModel(Sharding):
+    """A fitted model: a lexicon and shards in a `folder`, from N `tokens`, V of them distinct."""
 
     folder: str
     order: int
-    shards: int
+    lexicon_parts: int
     tokens: int
     distinct_tokens: int
-    busy_symbols: list[int]
-    spreads: list[int]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
@@ -87,21 +82,15 @@ class LanguageModel:
         home = Folder(spark, folder)
         return cls(**{**json.loads(home.read_text(_DESCRIPTION)), "folder": home.uri})
 
+    @property
+    def smoothed_tokens(self) -> float:
+        """The denominator of P(w)."""
+        return self.tokens + PSEUDO_COUNT * (self.distinct_tokens + 1)
+
     def shard_file(self, shard: int) -> str:
         """The URI of one shard."""
         return f"{self.folder}/shard-{shard:06d}.trie"
 
-    def shards_of(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """The shard of each n-gram, given its last two symbols."""
-        busy, spreads = np.array([ABSENT, *self.busy_symbols]), np.array([1, *self.spreads])
-        nearest = np.searchsorted(busy, last, "right") - 1
-        steps = before % np.where(busy[nearest] == last, spreads[nearest], 1)
-        return (last % self.shards + steps) % self.shards
-
-    def unigram_probabilities(self, counts: np.ndarray) -> np.ndarray:
-        """P(w) for tokens with these counts."""
-        return (counts + PSEUDO_COUNT) / (self.tokens + PSEUDO_COUNT * (self.distinct_tokens + 1))
-
 
 def fit_language_model(
     documents: DataFrame,
@@ -109,212 +98,150 @@ def fit_language_model(
     order: int = ORDER,
     discount: float = DISCOUNT,
     text: str = "text",
-    shard_ngrams: int = SHARD_NGRAMS,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> LanguageModel:
     """Count every token of every text and write the model to a new `folder` on shared storage.
 
-    A null text is empty and so has only its end token. Repeated rows count again. With no rows at
-    all, every token is the one unknown token and has probability 1. `shard_ngrams` sets the size of
-    a shard, which one task builds in memory, and has no effect on any score.
+    A null text is empty and so has only its end token; a text of any length counts whole. Repeated
+    rows count again. With no rows at all, every token is the one unknown token and has probability
+    1. `shard_tokens` sets the size of a shard, which one task builds in memory, and has no effect
+    on any score. Each step removes the files of the one before, so that they never add up.
     """
-    if order < 2 or discount <= 0:
-        raise ValueError("The order must be at least 2 and the discount positive")
-    spark, names = documents.sparkSession, symbol_names(order)
+    if order < 2 or not 0 < discount <= MAX_DISCOUNT:
+        raise ValueError(f"The order must be at least 2, and the discount in (0, {MAX_DISCOUNT}]")
+    spark = documents.sparkSession
+    ship_package(spark)
     home = Folder(spark, folder or scratch_folder(spark, "language-model"))
     if home.exists(_DESCRIPTION):
         raise ConfigurationError(f"{home.uri} holds a model already")
 
-    counted = count_ngrams(documents.select(text).toDF("text"), order, discount)
-    with short_lived_shuffles(spark), written_for_a_while(counted) as counts:
-        ngrams, tokens, distinct = counts.selectExpr(
-            "count(*)", "coalesce(sum(IF(word IS NULL, 0, count)), 0)", "count(word)"
-        ).first()
-        shards = max(math.ceil(ngrams / shard_ngrams), _MIN_SHARDS)
-        # No symbol keeps more than a quarter of a shard, so at most four per shard are busy.
-        spread = f"int(least(ceil(4 * {shards} * count / {max(ngrams, 1)}), {shards})) AS spread"
-        busy = write_down(counts.groupBy("s0").count().selectExpr("s0", spread).where("spread > 1"))
-        spreads = dict(sorted(busy.collect()))
-        model = LanguageModel(
-            home.uri, order, shards, tokens, distinct, list(spreads), list(spreads.values())
-        )
-
-        def write_shard(key: tuple[pa.Scalar], entries: pa.Table) -> pa.Table:
-            with create_file(model.shard_file(key[0].as_py())) as file:
-                file.write(_encode_shard(entries.filter(pc.field("s0").is_valid()), model).data)
-            return pa.table({"shard": [key[0]]})
-
-        entries = _deal_out(_discount_pairs(counts, discount).fillna(ABSENT, names), busy, shards)
-        every_shard = spark.range(shards, numPartitions=1).selectExpr("int(id) AS shard")
-        entries = entries.unionByName(every_shard, allowMissingColumns=True)
-        write_down(entries.groupBy("shard").applyInArrow(write_shard, "shard int"))
+    texts = documents.select(F.lit(b"").alias("digest"), F.col(text).alias("text"))
+    drafts = Folder(spark, scratch_folder(spark, "ngram-counts"))
+    with short_lived_shuffles(spark), ExitStack() as until_done, ExitStack() as until_counted:
+        until_done.callback(drafts.discard, "")
+        with written_for_a_while(tokenize(texts)) as blocks:
+            tokens, asked = blocks.groupBy().sum("tokens", "distinct").fillna(0).first()
+            lexicon = Lexicon(home.uri, max(math.ceil(asked / shard_tokens), _MIN_LEXICON_PARTS))
+            numbered = until_counted.enter_context(written_for_a_while(lexicon.build(blocks)))
+        distinct = numbered.groupBy().sum("new_words").first()[0] or 0
+        shards = max(math.ceil(tokens / shard_tokens), _MIN_SHARDS)
+        sharding = Sharding.sampled(numbered, order, tokens, shards)
+        described = home.uri, order, lexicon.parts, tokens, distinct
+        model = LanguageModel(shards, sharding.busy_endings, sharding.spreads, *described)
+        counts = NgramCounts(drafts.uri, order, discount, sharding)
+        counts.count(numbered)
+        until_counted.close()
+        _write_shards(spark, counts, model)
     home.create_text(_DESCRIPTION, json.dumps(asdict(model)))
     return model
 
 
-def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def score_texts(
+    documents: DataFrame, model: LanguageModel, text: str = "text", waves: int = WAVES
+) -> DataFrame:
     """Add the log10 probability of each whole text: `score`, and `base_score` from P(w) alone.
 
     `n_tokens` counts the text's tokens, its end included, and `n_known` those seen in training, so
     the perplexity is 10 ** (-score / n_tokens). A null text scores like an empty one. Only the text
     counts, so repeated rows score alike. Columns of those four names are replaced; others pass
-    through, and are shuffled once, so select only those that are needed.
+    through, and are shuffled once, so select only those that are needed. The texts are scored in so
+    many `waves`, of which only one needs disk at a time.
     """
     ship_package(documents.sparkSession)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch["text"], MAILING_BYTES):
-                yield _query_packets(batch[block], model)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            destinations = batch["destination"].to_numpy()
-            sizes = pc.list_value_length(batch["askers"]).to_numpy()
-            for shard in np.unique(destinations):
-                stored = _Shard(map_file(model.shard_file(shard)))
-                rows = np.flatnonzero(destinations == shard)
-                turns = np.cumsum(sizes[rows]) // _TOKENS_AT_ONCE
-                for turn in np.unique(turns):
-                    yield _sum_up(batch.take(rows[turns == turn]), stored, model)
-
     digest = F.unhex(F.md5(F.coalesce(text, F.lit(""))))
-    contexts = ", ".join(f"{name} array<bigint>" for name in symbol_names(model.order)[1:])
-    sent = f"words array<bigint>, repeats array<int>, {contexts}, askers array<smallint>"
+    texts = documents.select(digest.alias("digest"), F.col(text).alias("text"))
+    with short_lived_shuffles(documents.sparkSession):
+        shares = (texts.where(f"pmod(xxhash64(text), {waves}) = {wave}") for wave in range(waves))
+        scores = union_all(_score_wave(share, model) for share in shares)
     key = unused_name(documents, "digest")
-    # All copies of a text are summed together, and each of them brings one end token.
-    scores = (
-        documents.select(digest.alias("digest"), F.col(text).alias("text"))
-        .mapInArrow(send, f"destination int, {sent}, digests array<binary>")
-        .hint("rebalance", "destination")
-        .mapInArrow(answer, f"digest binary, {', '.join(f'{n} double' for n in ('ends', *_SUMS))}")
-        .groupBy(F.col("digest").alias(key))
-        .agg(*((F.sum(n) / F.sum("ends")).cast(kind).alias(n) for n, kind in _SUMS.items()))
-    )
+    scores = scores.dropDuplicates(["digest"]).withColumnRenamed("digest", key)
     return lookup(documents.withColumn(key, digest).drop(*_SUMS), scores, key, "left").drop(key)
 
 
-def _discount_pairs(counts: DataFrame, discount: float) -> DataFrame:
-    """Complete the rows of `count_ngrams`: shares for the pairs, and backoffs for single tokens.
-
-    One word may be the context of very many pairs, so this is an aggregate and a join.
-    """
-    is_pair = "word IS NULL AND count IS NOT NULL"
-    pairs = counts.where(is_pair).selectExpr("s0", "s1", "backoff", f"count - {discount}D AS kept")
-    contexts = write_down(
-        pairs.selectExpr("s1", "kept", "0L AS total")
-        .union(counts.where("word IS NOT NULL").selectExpr("s0", "0D", "count"))
-        .groupBy("s1")
-        .agg(F.sum("total").alias("total"), F.sum("kept").alias("all_kept"))
-        .where("all_kept > 0")
-        .selectExpr("s1", "total", "float(log10(1 - all_kept / total)) AS escape")
-    )
-    shares = lookup(pairs, contexts, "s1").selectExpr(
-        "s0", "s1", "backoff", "float(kept / total) AS share", "escape"
-    )
-    backoffs = contexts.selectExpr("s1 AS s0", "escape AS backoff")
-    return (
-        counts.where(f"NOT ({is_pair})")
-        .unionByName(shares, allowMissingColumns=True)
-        .unionByName(backoffs, allowMissingColumns=True)
-    )
+def _write_shards(spark: SparkSession, counts: NgramCounts, model: LanguageModel) -> None:
+    def write_shard(replies: pa.Table) -> pa.Table:
+        shard = replies["destination"][0].as_py()
+        encoded = _encode_shard(counts.with_totals(shard, replies), counts.discount, model)
+        with create_file(model.shard_file(shard)) as file:
+            file.write(encoded.data)
+        return replies.select(["destination"]).slice(0, 1)
+
+    tasks = max(model.shards // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism)
+    shards = spark.range(model.shards, numPartitions=tasks)
+    with written_for_a_while(counts.exchange_totals(shards)) as replies:
+        everyone = replies.union(shards.coalesce(1).selectExpr("id", "-1L", "0L", "X''", "X''"))
+        written = everyone.groupBy("destination").applyInArrow(write_shard, "destination long")
+        written.write.format("noop").mode("append").save()
+
+
+def _encode_shard(
+    levels: Iterable[tuple[Level, Totals, Totals | None]], discount: float, model: LanguageModel
+) -> np.ndarray:
+    encoded, values, probabilities = [], np.zeros(1), np.ones(1)
+    for level, own, context in levels:
+        if context is None:
+            gains, probabilities = 1, (own.counts + PSEUDO_COUNT) / model.smoothed_tokens
+        else:
+            shorter = probabilities[level.parents]
+            gains = 1 + np.maximum(own.counts - discount, 0) / (context.freed * shorter)
+            probabilities = context.freed / context.counts * shorter * gains
+        backoffs = np.where(own.freed > 0, own.freed / own.counts, 1)
+        parent_count, values = len(values), values[level.parents] + np.log10(gains * backoffs)
+        encoded.append(encode_level(parent_count, level.parents, level.symbols[-1], values))
+    return bundle(encoded)
+
+
+def _score_wave(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    lexicon = Lexicon(model.folder, model.lexicon_parts)
+    with ExitStack() as stack:
+        with written_for_a_while(tokenize(texts)) as blocks:
+            numbered = stack.enter_context(written_for_a_while(lexicon.look_up(blocks)))
+        per_text = "posexplode(arrays_zip(digests, n_tokens, n_known, log_counts)) AS (asker, it)"
+        return write_down(
+            numbered.selectExpr("block", per_text)
+            .join(_lifts(numbered, model), ["block", "asker"])
+            .selectExpr(
+                "it.digests AS digest",
+                "it.n_tokens",
+                "it.n_known",
+                f"it.log_counts - it.n_tokens * log10({model.smoothed_tokens!r}D) AS base_score",
+                f"base_score + quanta * {QUANTUM}D AS score",
+            )
+        )
 
 
-def _deal_out(entries: DataFrame, busy: DataFrame, shards: int) -> DataFrame:
-    """Add the `shard`, as `LanguageModel.shards_of` does. A busy symbol's root is in all of its."""
-    steps = f"IF(s1 = {ABSENT}, sequence(0, spread - 1), array(s1 % spread))"
+def _lifts(numbered: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each `block` and `asker` in it, the `quanta` that the contexts add to its base score."""
+    names = symbol_names(model.order)
+
+    def ask(batches: Batches) -> Batches:
+        for block, symbols in block_ngrams(batches, model.order):
+            askers = np.repeat(np.arange(len(block["n_tokens"]), dtype=np.int32), block["n_tokens"])
+            shards = model.shards_of(symbols)
+            order = packets.mailing_order(shards, symbols)
+            columns = zip([*names, "asker"], [*symbols, askers], strict=True)
+            yield packets.pack(shards[order], block["block"], {n: own[order] for n, own in columns})
+
+    def answer(batches: Batches) -> Batches:
+        opened = lru_cache(maxsize=1)(lambda file: NgramTrie(unbundle(map_file(file))))
+        for shard, received in turns(batches):
+            paths = [packets.unpack(received, name) for name in names]
+            quanta = opened(model.shard_file(shard)).deepest_values(paths)
+            sources = np.repeat(np.arange(len(received)), received["size"])
+            mailing = packets.Mailing(sources, {"asker": packets.unpack(received, "asker")})
+            sums = mailing.packets(shard, {"up": quanta.clip(0), "down": (-quanta).clip(0)})
+            yield sums.set_column(0, "destination", received["sender"].take(sums["destination"]))
+
+    def add_up(sums: pa.Table) -> pa.Table:
+        askers, up, down = (packets.unpack(sums, name) for name in ("asker", "up", "down"))
+        quanta = np.bincount(askers, up - down)
+        blocks = pa.repeat(sums["destination"][0], len(quanta))
+        return pa.table({"block": blocks, "asker": np.arange(len(quanta)), "quanta": quanta})
+
+    blocks = numbered.select("block", "n_tokens", "ids")
     return (
-        lookup(entries, busy, "s0", "left")
-        .withColumn("spread", F.expr("coalesce(spread, 1)"))
-        .selectExpr(*entries.columns, f"explode({steps}) AS step")
-        .selectExpr(*entries.columns, f"int((s0 % {shards} + step) % {shards}) AS shard")
+        by_destination(blocks.mapInArrow(ask, packets.packet_ddl([*names, "asker"])))
+        .mapInArrow(answer, packets.packet_ddl(["asker", "up", "down"]))
+        .groupBy("destination")
+        .applyInArrow(add_up, "block long, asker long, quanta double")
     )
-
-
-def _encode_shard(entries: pa.Table, model: LanguageModel) -> np.ndarray:
-    """A shard's file: the hashes of its tokens, their counts, and the levels of its trie."""
-    lexicon = entries.select(["word", "count"]).drop_null().sort_by("word")
-    hashes = np.append(lexicon["word"], np.iinfo(np.int64).max)
-    parts = [EliasFano.encode(hashes), PackedNumbers.encode(lexicon["count"].to_numpy())]
-
-    # In this order each node follows its parent, and the rows about one node are adjacent.
-    symbols = [entries[name].to_numpy() for name in symbol_names(model.order)]
-    order = np.lexsort(symbols[::-1])
-    firsts = run_starts(*(column[order] for column in symbols))
-    symbols, node_of = [column[order[firsts]] for column in symbols], np.cumsum(firsts) - 1
-
-    def per_node(values: np.ndarray) -> np.ndarray:
-        return np.bincount(node_of, np.nan_to_num(values)[order])
-
-    shares = per_node(model.unigram_probabilities(entries["count"].to_numpy()))
-    shares = shares + per_node(entries["share"].to_numpy())
-    escapes, backoffs = (per_node(entries[name].to_numpy()) for name in ("escape", "backoff"))
-    depths = sum((column != ABSENT).view(np.int8) for column in symbols)
-
-    roots = depths == 1
-    probabilities, values = shares[roots], backoffs[roots]
-    parts.append(encode_level(1, np.zeros(len(values), np.int64), symbols[0][roots], values))
-    for depth in range(2, model.order + 1):
-        nodes, parent_count = np.flatnonzero(depths == depth), len(values)
-        parents = np.cumsum(depths == depth - 1)[nodes] - 1
-        shorter = probabilities[parents]
-        probabilities = shares[nodes] + 10 ** escapes[nodes] * shorter
-        gains = np.log10(probabilities / shorter) - escapes[nodes] + backoffs[nodes]
-        values = values[parents] + gains
-        parts.append(encode_level(parent_count, parents, symbols[depth - 1][nodes], values))
-    return bundle(parts)
-
-
-class _Shard:
-    def __init__(self, words: np.ndarray) -> None:
-        hashes, counts, *levels = unbundle(words)
-        self._hashes, self._counts = EliasFano(hashes), PackedNumbers(counts)
-        self.trie = NgramTrie(levels)
-
-    def counts(self, words: np.ndarray) -> np.ndarray:
-        """How often each token, given by its hash, was seen."""
-        places, known = self._hashes.successors(words, 0, np.iinfo(np.int64).max)
-        counts = np.zeros(len(words), np.int64)
-        counts[known] = self._counts[places[known]]
-        return counts
-
-
-def _query_packets(block: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
-    """Per shard: its tokens in runs, their contexts, and for each the text that asks."""
-    tokens = Tokens.of(block["text"], model.order)
-    shards = model.shards_of(*tokens.symbols[:2])
-    order = mailing_order(shards, tokens.symbols)
-    shards, codes = shards[order], tokens.codes[order]
-    starts = np.flatnonzero(run_starts(shards, codes))
-    repeats = np.diff(starts, append=len(shards)).astype(np.int32)
-    runs = {"words": tokens.words[codes[starts]], "repeats": repeats}
-
-    calls = shards * len(block) + tokens.owners[order]
-    visit_of, visits = pd.factorize(calls, size_hint=len(block))
-    visited, visitors = np.divmod(visits, len(block))
-    ranks = np.arange(len(visits)) - np.searchsorted(visited, visited)
-    contexts = zip(symbol_names(model.order)[1:], tokens.symbols[1:], strict=True)
-    queries = {name: column[order] for name, column in contexts}
-    queries["askers"] = ranks.astype(np.int16)[visit_of]
-    texts = {"digests": block["digest"].take(visitors)}
-    return packets((shards[starts], runs), (shards, queries), (visited, texts))
-
-
-def _sum_up(received: pa.RecordBatch, shard: _Shard, model: LanguageModel) -> pa.RecordBatch:
-    """For each text in the packets, what its tokens in this shard add to its sums."""
-    words, repeats = unpacked(received, "words"), unpacked(received, "repeats")
-    counts = shard.counts(words)
-    base = np.repeat(np.log10(model.unigram_probabilities(counts)), repeats)
-    contexts = [unpacked(received, name) for name in symbol_names(model.order)[1:]]
-    lifts = shard.trie.deepest_values([np.repeat(words, repeats), *contexts])
-    per_token = {
-        "ends": np.repeat(words == END, repeats),
-        "n_tokens": np.ones(len(base)),
-        "n_known": np.repeat(counts > 0, repeats),
-        "base_score": base,
-        "score": base + lifts,
-    }
-    digests = received["digests"]
-    packet_of = pc.list_parent_indices(received["askers"]).to_numpy()
-    askers = digests.offsets.to_numpy()[packet_of] + unpacked(received, "askers")
-    sums = {name: np.bincount(askers, values) for name, values in per_token.items()}
-    return pa.record_batch({"digest": digests.flatten(), **sums})

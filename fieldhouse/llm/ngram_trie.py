@@ -1,10 +1,9 @@
 """A compressed trie from n-grams to quantised values (Pibiri and Venturini, SIGIR 2017).
 
-Level k holds the n-grams of k symbols, those with the same parent side by side. Three monotone
-sequences in Elias-Fano form describe it: its alphabet of distinct symbols, where each parent's
-children begin, and the ranks of the children's symbols in the alphabet, each added to the last
-entry before its parent's range. Finding a child is then a successor search for the rank relative
-to that entry.
+Level k holds the n-grams of k symbols, those with the same parent side by side. Two monotone
+sequences in Elias-Fano form describe it: where each parent's children begin, and the children's
+symbols, each added to the last entry before its parent's range. Finding a child is then a successor
+search for its symbol relative to that entry. Small ids for frequent words keep the gaps small.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from fieldhouse.llm.elias_fano import EliasFano, PackedNumbers, bundle, unbundle
@@ -21,8 +19,6 @@ from fieldhouse.sources.transfer import locate
 
 QUANTUM = 1 / 256
 
-_LARGEST = np.iinfo(np.int64).max
-
 
 def encode_level(
     parent_count: int, parents: np.ndarray, symbols: np.ndarray, values: np.ndarray
@@ -31,11 +27,9 @@ def encode_level(
 
     The first level has a single parent. Values are rounded to multiples of `QUANTUM`.
     """
-    alphabet, ranks = np.unique(symbols, return_inverse=True)
-    gaps = np.where(run_starts(parents), ranks, np.diff(ranks, prepend=0))
+    gaps = np.where(run_starts(parents), symbols, np.diff(symbols, prepend=0))
     return bundle(
         [
-            EliasFano.encode(np.append(alphabet, _LARGEST)),
             EliasFano.encode(np.searchsorted(parents, np.arange(parent_count + 1))),
             EliasFano.encode(np.cumulative_sum(gaps, dtype=np.int64, include_initial=True)),
             PackedNumbers.encode(np.rint(values / QUANTUM).astype(np.int64)),
@@ -56,12 +50,12 @@ class NgramTrie:
 
     def __init__(self, levels: Sequence[np.ndarray]) -> None:
         self._levels = [
-            (EliasFano(alphabet), EliasFano(pointers), EliasFano(symbols), PackedNumbers(values))
-            for alphabet, pointers, symbols, values in map(unbundle, levels)
+            (EliasFano(pointers), EliasFano(symbols), PackedNumbers(values))
+            for pointers, symbols, values in map(unbundle, levels)
         ]
 
     def deepest_values(self, paths: Sequence[np.ndarray]) -> np.ndarray:
-        """The value of the last node on each path, given as one array of symbols per level.
+        """In quanta, the value of the last node on each path, given as an array per level.
 
         A path whose first symbol is unknown gives 0. Neighbouring paths that begin alike share
         their searches, so sorted paths are fastest.
@@ -69,21 +63,19 @@ class NgramTrie:
         found = np.zeros(len(paths[0]), np.int64)
         alive = np.arange(len(found))
         nodes = np.zeros(len(found), np.int64)
-        for (alphabet, pointers, symbols, values), wanted in zip(self._levels, paths, strict=True):
+        for (pointers, symbols, values), wanted in zip(self._levels, paths, strict=True):
             wanted = wanted[alive]
             asks = run_starts(nodes, wanted)
-            symbol_of, distinct = pd.factorize(wanted[asks])
-            ranks, listed = alphabet.successors(distinct, 0, _LARGEST)
             parents = nodes[asks]
             opens = run_starts(parents)
             contexts, context_of = parents[opens], np.cumsum(opens) - 1
             # The symbols start with an extra zero, so node i is at i + 1, after its range's base.
             begins, ends = pointers[contexts], pointers[contexts + 1]
-            relative = symbols[begins][context_of] + ranks[symbol_of]
+            relative = symbols[begins][context_of] + wanted[asks]
             within = begins[context_of] + 1, ends[context_of] + 1
             places, known = symbols.successors(relative, *within)
             answers = np.cumsum(asks) - 1
-            continuing = (known & listed[symbol_of])[answers]
+            continuing = known[answers]
             alive, nodes = alive[continuing], places[answers[continuing]] - 1
             found[alive] = values[nodes]
-        return found * QUANTUM
+        return found

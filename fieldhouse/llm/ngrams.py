@@ -1,38 +1,38 @@
-"""The tokens of a corpus as n-grams, and their exact counts.
+"""The n-grams of numbered texts, their shards, and their exact counts.
 
-Tokens are the words of a text, with A to Z in lower case, and then an end token, which is also
-the context of the first word. A token is known by its symbol, a 63-bit hash, both alone and within
-longer n-grams. An n-gram is written backwards: `s0` is its last token.
+An n-gram is written backwards, as ids: `s0` is its last token. The end token of one text is also
+the context of the next text's first word, and stands in for everything before that.
 
-Tasks exchange n-grams in packets, one row of arrays per block and destination, because a row per
-token would be several times as large.
+Counting takes three shuffles of packets. The n-grams go to their shards. Each shard then tells the
+keeper of each context what it has seen of that context, and the keepers return the totals. So the
+n-grams that follow one context are never gathered, however frequent it is.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import cached_property, reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh64_intdigest
 
-from fieldhouse.llm.texts import Words, as_bytes, blocks, run_starts
-from fieldhouse.session import ship_package
+from fieldhouse.llm import packets
+from fieldhouse.llm.lexicon import END, UNKNOWN, Batches
+from fieldhouse.llm.texts import run_starts
+from fieldhouse.sources.transfer import create_file, locate
 
-END, ABSENT = 0, -1
-# The more text a block has, the more of its n-grams are added up before they travel.
-MAILING_BYTES = 4 << 20
-_SYMBOL_BITS = 63
-# One task at a time counts the n-grams of about so much text.
-_BUCKET_BYTES = 6 << 20
-_STATISTICS = [("word", pa.int64()), ("count", pa.int64())]
-_STATISTICS += [(name, pa.float32()) for name in ("share", "escape", "backoff")]
+# So many n-grams per shard are sampled to find the busy endings, and so many of them make one.
+_SAMPLES_PER_SHARD, _BUSY_SAMPLES = 256, 32
+# A busy ending is known to be more frequent than this, and so to lose the whole discount.
+MAX_DISCOUNT = _BUSY_SAMPLES
+_ODD_MULTIPLIER = 0x5851F42D4C957F2D
 
 
 def symbol_names(order: int) -> list[str]:
@@ -40,163 +40,229 @@ def symbol_names(order: int) -> list[str]:
     return [f"s{age}" for age in range(order)]
 
 
-@dataclass(frozen=True)
-class Tokens:
-    """A block's tokens as `codes` into the hashes `words`, with the n-gram that each one ends.
+def block_ngrams(batches: Batches, order: int) -> Iterator[tuple[dict, list[np.ndarray]]]:
+    """Each numbered block, and the n-gram that each of its tokens ends."""
+    for batch in batches:
+        for index in range(len(batch)):
+            [block] = batch.slice(index, 1).to_pylist()
+            stream = packets.from_varints(block.pop("ids"))
+            symbols = [np.roll(stream, age) for age in range(order)]
+            for age in range(2, order):
+                symbols[age][symbols[age - 1] == END] = END
+            yield block, symbols
 
-    The texts form a ring, so symbols beyond an `END` belong to the text before.
-    """
 
-    words: np.ndarray
-    codes: np.ndarray
-    owners: np.ndarray
-    symbols: list[np.ndarray]
+@dataclass(frozen=True)
+class Sharding:
+    """An n-gram's shard follows from its last token, unless it has one of the `busy_endings`.
 
-    @classmethod
-    def of(cls, texts: pa.Array, order: int) -> Tokens:
-        """Tokenize a block of texts; nulls are empty."""
-        split = Words.of(pc.ascii_lower(texts.fill_null("")))
-        hashes = np.fromiter(map(xxh64_intdigest, as_bytes(split.vocabulary)), np.uint64)
-        words = np.append(np.maximum((hashes >> np.uint64(1)).astype(np.int64), END + 1), END)
-        codes = np.full(len(split.codes) + len(texts), len(hashes), np.int32)
-        codes[np.arange(len(split.codes)) + split.owners] = split.codes
-        sizes = np.bincount(split.owners, minlength=len(texts)) + 1
-        stream = words[codes]
-        symbols = [np.roll(stream, age) for age in range(order)]
-        return cls(words, codes, np.repeat(np.arange(len(texts), dtype=np.int32), sizes), symbols)
-
-
-def mailing_order(destinations: np.ndarray, symbols: Sequence[np.ndarray]) -> np.ndarray:
-    """Positions in order of destination, and then of as many bits of each symbol as fit in a key.
-
-    That brings nearly all equal n-grams together, far faster than a full sort would.
+    The n-grams with such an ending are divided, by the token before it, among as many shards as its
+    entry in `spreads`. That only evens out the shards' sizes, and has no effect on any count.
     """
-    position_bits = len(destinations).bit_length()
-    room = 63 - position_bits - int(destinations.max()).bit_length()
-    keys = destinations.astype(np.int64)
-    for column in symbols:
-        width = min(room if column is symbols[-1] else (room + 1) // 2, _SYMBOL_BITS)
-        keys, room = keys << width | column >> _SYMBOL_BITS - width, room - width
-    return np.sort(keys << position_bits | np.arange(len(keys))) & (1 << position_bits) - 1
-
 
-def packets(*parts: tuple[np.ndarray, Mapping[str, Sequence]]) -> pa.RecordBatch:
-    """One row per `destination`, with its share of each column as an array.
-
-    Each part is the sorted destinations of some entries, and columns that describe those entries.
-    """
-    present = np.unique(np.concatenate([sent[run_starts(sent)] for sent, _ in parts]))
-    arrays = {"destination": present.astype(np.int32)}
-    for sent, columns in parts:
-        offsets = np.append(np.searchsorted(sent, present), len(sent)).astype(np.int32)
-        arrays |= {name: pa.ListArray.from_arrays(offsets, data) for name, data in columns.items()}
-    return pa.record_batch(arrays)
+    shards: int
+    busy_endings: list[list[int]]
+    spreads: list[int]
 
+    @classmethod
+    def sampled(cls, numbered: DataFrame, order: int, tokens: int, shards: int) -> Sharding:
+        """No ending keeps much over an eighth of a shard, so at most eight per length are busy."""
+        share = min(_SAMPLES_PER_SHARD * shards / max(tokens, 1), 1)
+
+        def sample(batches: Batches) -> Batches:
+            for block, symbols in block_ngrams(batches, order - 1):
+                dice, size = np.random.default_rng(block["block"]), len(symbols[0])
+                chosen = dice.choice(size, dice.binomial(size, share), replace=False)
+                endings = np.column_stack([column[chosen] for column in symbols]).tolist()
+                yield pa.record_batch({"ending": pa.array(endings, pa.list_(pa.int64()))})
+
+        shorter = "explode(transform(ending, (id, index) -> slice(ending, 1, index + 1))) AS ending"
+        samples = numbered.select("block", "ids").mapInArrow(sample, "ending array<long>")
+        hits = samples.selectExpr(shorter).groupBy("ending").count()
+        busy = sorted(hits.where(f"count > {_BUSY_SAMPLES}").collect())
+        spreads = [min(-(-count // _BUSY_SAMPLES), shards) for _, count in busy]
+        return cls(shards, [ending for ending, _ in busy], spreads)
+
+    def shards_of(self, symbols: Sequence[np.ndarray]) -> np.ndarray:
+        """The shard of each n-gram."""
+        busy, spreads = pd.Index(self._busy_hashes), np.array(self.spreads, np.int64)
+        hashes = _mixed(0, symbols[0])
+        places, rows = hashes >> 32, np.arange(len(hashes))
+        for column in symbols[1:]:
+            found = busy.get_indexer(hashes)
+            going = np.flatnonzero(found >= 0)
+            rows, hashes = rows[going], hashes[going]
+            places[rows] = (hashes >> 32) + column[rows] % spreads[found[going]]
+            hashes = _mixed(hashes, column[rows])
+        return places % self.shards
+
+    def first_shards(self, symbols: Sequence[np.ndarray]) -> np.ndarray:
+        """For those of some n-grams that are busy endings, the first of their shards; else -1."""
+        hashes = reduce(_mixed, symbols, 0)
+        return np.where(pd.Index(hashes).isin(self._busy_hashes), (hashes >> 32) % self.shards, -1)
+
+    def placeholders(self, order: int) -> pa.RecordBatch:
+        """Counts of 0, so that every shard exists and a busy ending is in each of its shards."""
+        copies = [self.shards, *self.spreads]
+        steps = np.concatenate(list(map(np.arange, copies)))
+        origins = np.repeat([0, *self._busy_hashes >> 32], copies)
+        endings = np.repeat(self._padded([[], *self.busy_endings], order), copies, axis=1)
+        keys = dict(zip(symbol_names(order), endings, strict=True))
+        mailing = packets.Mailing((origins + steps) % self.shards, keys)
+        return mailing.packets(-1, {"count": np.zeros_like(steps)})
+
+    @cached_property
+    def _busy_hashes(self) -> np.ndarray:
+        lengths = np.array([len(ending) for ending in self.busy_endings], np.int64)
+        symbols = self._padded(self.busy_endings, lengths.max(initial=1))
+        hashes = np.array(list(accumulate(symbols, _mixed, initial=np.zeros_like(lengths))))
+        return hashes[lengths, np.arange(len(lengths))]
+
+    @staticmethod
+    def _padded(endings: list[list[int]], length: int) -> np.ndarray:
+        rows = [ending + [UNKNOWN] * (length - len(ending)) for ending in endings]
+        return np.array(rows, np.int64).reshape(-1, length).T
+
+
+class Level(NamedTuple):
+    """A shard's n-grams of one length, in order, each below a parent in the level before."""
 
-def unpacked(received: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-    """The entries of one column of several packets, end to end."""
-    return np.asarray(pc.list_flatten(received[name]))
+    symbols: list[np.ndarray]
+    parents: np.ndarray
+    counts: np.ndarray
 
 
-def count_ngrams(texts: DataFrame, order: int, discount: float) -> DataFrame:
-    """Every token in `text`, and every longer n-gram whose count exceeds the discount.
+class Totals(NamedTuple):
+    """For some n-grams, their `counts` in the corpus and what the discount `freed` after them."""
 
-    A row has an n-gram's symbols, `ABSENT` where it is shorter than the order, and some of these:
+    counts: np.ndarray
+    freed: np.ndarray
 
-    - `word`: the hash of a single token; `count`: that of a single token or of a pair;
-    - `share`: for three or more tokens, the discounted count over the context's count;
-    - `escape`: with a share, the log10 of what all n-grams of the context leave over;
-    - `backoff`: for two or more tokens, the same for the n-gram as a context itself.
 
-    Each block adds up its own n-grams first. They then meet by the two tokens before their last,
-    and single tokens by their hash, so the n-grams of a frequent word are spread over all tasks.
-    """
-    ship_package(texts.sparkSession)
-    size = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 8)").first()[0] or 1
-    buckets = math.ceil(size / _BUCKET_BYTES)
-    sent = symbol_names(max(order, 3))
-    schema = pa.schema([*((name, pa.int64()) for name in symbol_names(order)), *_STATISTICS])
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch["text"], MAILING_BYTES):
-                yield _counted_packets(Tokens.of(batch["text"][block], len(sent)), buckets)
-
-    def add_up(received: pa.Table) -> pa.Table:
-        words = unpacked(received, "words")
-        _, totals, examples = _add_equals(words, unpacked(received, "word_counts"))
-        singles = [words[examples]], {"word": words[examples], "count": totals}
-        symbols = [unpacked(received, name) for name in sent]
-        longer = _discount(symbols, unpacked(received, "counts"), order, discount)
-        return pa.concat_tables(_as_rows(*part, schema) for part in (singles, *longer))
-
-    symbols = ", ".join(f"{name} array<bigint>" for name in sent)
-    arrays = f"word_counts array<int>, {symbols}, counts array<int>"
-    return (
-        texts.select("text")
-        .mapInArrow(send, f"destination int, words array<bigint>, {arrays}")
-        .groupBy("destination")
-        .applyInArrow(add_up, from_arrow_schema(schema))
-    )
-
-
-def _counted_packets(tokens: Tokens, buckets: int) -> pa.RecordBatch:
-    homes = tokens.words % buckets
-    by_home = mailing_order(homes, [])
-    word_counts = np.bincount(tokens.codes).astype(np.int32)
-    singles = {"words": tokens.words[by_home], "word_counts": word_counts[by_home]}
-
-    last, *context = tokens.symbols
-    destinations = (context[0] // 1_000_003 + context[1] % buckets) % buckets
-    order = mailing_order(destinations, [*context, last])
-    symbols = [column[order] for column in tokens.symbols]
-    starts = np.flatnonzero(run_starts(*symbols))
-    names = symbol_names(len(symbols))
-    longest = {name: column[starts] for name, column in zip(names, symbols, strict=True)}
-    longest["counts"] = np.diff(starts, append=len(order)).astype(np.int32)
-    return packets((homes[by_home], singles), (destinations[order[starts]], longest))
-
-
-def _discount(
-    symbols: list[np.ndarray], counts: np.ndarray, order: int, discount: float
-) -> Iterator[tuple[list[np.ndarray], dict[str, np.ndarray]]]:
-    """Symbols and statistics of the contexts of two, three, ... tokens and of their n-grams."""
-    contexts, _ = pd.factorize(symbols[1])
-    for length in range(2, len(symbols)):
-        contexts, totals, examples = _add_equals(_extended(contexts, symbols[length]), counts)
-        frequent = totals > discount
-        # No n-gram is more frequent than its context, and none reaches beyond its text's start.
-        live = np.flatnonzero(frequent[contexts] & (symbols[1] != END) & (length < order))
-        _, seen, grams = _add_equals(_extended(contexts[live], symbols[0][live]), counts[live])
-        grams, kept = live[grams[seen > discount]], seen[seen > discount] - discount
-        owners = contexts[grams]
-        backoffs = np.log10(1 - np.bincount(owners, kept, len(totals)) / totals)
-        if len(grams):
-            shares = {"share": kept / totals[owners], "escape": backoffs[owners]}
-            yield [column[grams] for column in symbols[: length + 1]], shares
-        own = {"backoff": backoffs[frequent]} | ({"count": totals[frequent]} if length == 2 else {})
-        yield [column[examples[frequent]] for column in symbols[1 : length + 1]], own
-        live = live[symbols[length][live] != END]
-        contexts, counts, *symbols = (column[live] for column in (contexts, counts, *symbols))
-
-
-def _extended(labels: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """A key for each pair of a label and a symbol; only equal pairs share one."""
-    return labels << 32 | pd.factorize(symbols)[0]
-
-
-def _add_equals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A label for each key, and for each label the sum of its counts and one of its positions."""
-    labels, distinct = pd.factorize(keys)
-    examples = np.empty(len(distinct), np.int64)
-    examples[labels] = np.arange(len(labels))
-    return labels, np.bincount(labels, counts), examples
-
-
-def _as_rows(
-    symbols: list[np.ndarray], statistics: dict[str, np.ndarray], schema: pa.Schema
-) -> pa.Table:
-    size, unused = len(symbols[0]), len(schema) - len(_STATISTICS) - len(symbols)
-    columns = [*symbols, *[np.full(size, ABSENT, np.int64)] * unused]
-    columns += [statistics.get(name, pa.nulls(size)) for name, _ in _STATISTICS]
-    return pa.table(columns, schema.names).cast(schema)
+@dataclass(frozen=True)
+class NgramCounts:
+    """A file per shard in `folder`, with its distinct n-grams of full length and their counts."""
+
+    folder: str
+    order: int
+    discount: float
+    sharding: Sharding
+
+    def count(self, numbered: DataFrame) -> None:
+        """Write the files. Each block adds up its own n-grams before they are sent."""
+        names = symbol_names(self.order)
+
+        def send(batches: Batches) -> Batches:
+            for block, symbols in block_ngrams(batches, self.order):
+                keys = dict(zip(names, symbols, strict=True))
+                mailing = packets.Mailing(self.sharding.shards_of(symbols), keys)
+                yield mailing.packets(block["block"], {"count": np.ones(len(symbols[0]), np.int8)})
+
+        def add_up(received: pa.Table) -> pa.Table:
+            columns = {name: packets.unpack(received, name) for name in names}
+            keys = _sort_keys(list(columns.values()))
+            order = np.argsort(keys)
+            starts = np.flatnonzero(run_starts(keys[order]))
+            columns = {name: column[order[starts]] for name, column in columns.items()}
+            columns["count"] = packets.sum_runs(packets.unpack(received, "count")[order], starts)
+            with create_file(self._file(received["destination"][0].as_py())) as file:
+                options = {"use_dictionary": False, "use_byte_stream_split": True}
+                pq.write_table(pa.table(columns), file, compression="zstd", **options)
+            return received.select(["destination"]).slice(0, 1)
+
+        schema = packets.packet_ddl([*names, "count"])
+        placeholders = pa.table(self.sharding.placeholders(self.order))
+        sent = numbered.select("block", "ids").mapInArrow(send, schema)
+        sent = sent.union(numbered.sparkSession.createDataFrame(placeholders).coalesce(1))
+        written = sent.groupBy("destination").applyInArrow(add_up, "destination long")
+        written.write.format("noop").mode("append").save()
+
+    def exchange_totals(self, shards: DataFrame) -> DataFrame:
+        """Packets to each shard `id`, which `with_totals` reads."""
+        names, amounts = symbol_names(self.order - 1), Totals._fields
+
+        def tell(batches: Batches) -> Batches:
+            for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+                levels = self._levels(shard)
+                own = np.concatenate([level.counts for level in levels[:-1]])
+                freed = np.concatenate([self._freed(level, shard) for level in levels[1:]])
+                known = Totals(np.pad(own, (0, len(freed))), np.pad(freed, (len(own), 0)))
+                yield self._mailing(levels).packets(shard, known._asdict())
+
+        def add_up(received: pa.Table) -> pa.Table:
+            labels, _ = pd.factorize(_sort_keys([packets.unpack(received, n) for n in names]))
+            sums = {name: np.bincount(labels, packets.unpack(received, name)) for name in amounts}
+            totals = {name: total.astype(np.int64)[labels] for name, total in sums.items()}
+            return pa.table(packets.reply(received, totals))
+
+        told = shards.mapInArrow(tell, packets.packet_ddl([*names, *amounts]))
+        return told.groupBy("destination").applyInArrow(add_up, packets.packet_ddl(amounts))
+
+    def with_totals(
+        self, shard: int, replies: pa.Table
+    ) -> Iterator[tuple[Level, Totals, Totals | None]]:
+        """Each level of a shard, with the totals of its n-grams and of their contexts."""
+        levels = self._levels(shard)
+        mailing = self._mailing(levels)
+        cuts = np.cumsum([len(level.counts) for level in (*levels[:-1], *levels[1:-1])])
+        counts = np.split(mailing.answers(replies, "counts"), cuts)
+        freed = np.split(mailing.answers(replies, "freed") / self._exact.denominator, cuts)
+        totals = list(map(Totals, counts, freed))
+        longest = Totals(levels[-1].counts, np.zeros(len(levels[-1].counts)))
+        own, contexts = totals[: self.order - 1], totals[self.order - 1 :]
+        return zip(levels, [*own, longest], [None, *contexts], strict=True)
+
+    @property
+    def _exact(self) -> Fraction:
+        """The discount as a fraction, in whose units the freed counts are whole numbers."""
+        return Fraction(self.discount).limit_denominator()
+
+    def _freed(self, level: Level, shard: int) -> np.ndarray:
+        """What the discount takes from each n-gram. Only one of a busy one's shards reports it."""
+        whole, homes = self._exact.numerator, self.sharding.first_shards(level.symbols)
+        taken = np.minimum(level.counts * self._exact.denominator, whole)
+        return np.where(homes < 0, taken, whole * (homes == shard))
+
+    def _file(self, shard: int) -> str:
+        return f"{self.folder}/shard-{shard:06d}.parquet"
+
+    def _levels(self, shard: int) -> list[Level]:
+        system, path = locate(self._file(shard))
+        table = pq.ParquetFile(path, filesystem=system).read(use_threads=False)
+        *symbols, counts = (column.to_numpy() for column in table.columns)
+        levels, firsts, above = [], np.zeros(len(counts), bool), np.zeros(1, np.int64)
+        for age, column in enumerate(symbols):
+            firsts |= run_starts(column)
+            rows = np.flatnonzero(firsts)
+            # Neither a placeholder nor anything that reaches beyond its text's start is an n-gram.
+            real = (column[rows] != UNKNOWN) & ((symbols[age - 1][rows] != END) | (age < 2))
+            rows, sums = rows[real], packets.sum_runs(counts, rows)[real]
+            parents = np.searchsorted(above, rows, "right") - 1
+            levels.append(Level([older[rows] for older in symbols[: age + 1]], parents, sums))
+            above = rows
+        return levels
+
+    def _mailing(self, levels: Sequence[Level]) -> packets.Mailing:
+        """An entry per n-gram that can be a context, and then one for each n-gram's context."""
+        lists = [*(it.symbols for it in levels[:-1]), *(it.symbols[1:] for it in levels[1:])]
+        keys, hashes = {}, 0
+        for age, name in enumerate(symbol_names(self.order - 1)):
+            padded = [it[age] if age < len(it) else np.full_like(it[0], UNKNOWN) for it in lists]
+            keys[name] = np.concatenate(padded)
+            hashes = _mixed(hashes, keys[name])
+        return packets.Mailing((hashes >> 32) % self.sharding.shards, keys)
+
+
+def _mixed(hashes: np.ndarray | int, symbols: np.ndarray) -> np.ndarray:
+    return ((hashes ^ hashes >> 29) + symbols) * _ODD_MULTIPLIER
+
+
+def _sort_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One number per row, in the order of the rows; only equal rows share one."""
+    widths = [int(column.max(initial=0)).bit_length() for column in columns]
+    keys = pd.factorize(columns[0], sort=True)[0] if sum(widths) > 63 else columns[0]
+    for column, width in zip(columns[1:], widths[1:], strict=True):
+        if int(keys.max(initial=0)).bit_length() + width > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys << width | column
+    return keys
