@@ -1,14 +1,16 @@
 """Retrieve every item whose BM25 score for a query reaches its threshold, by block-max WAND.
 
 The posting lists are cut at the same item numbers, and each block keeps a ceiling on its scores.
-Adding up the ceilings of a query's terms rules out most blocks without reading a posting. WAND
-then skips through the live blocks and scores only its pivots (Ding and Suel, SIGIR 2011;
-Dimopoulos, Nepomnyachiy and Suel, WSDM 2013). Many queries advance together, as array operations.
+A query visits only the blocks that its terms occur in, and adding up their ceilings rules out most
+of these without reading a posting. WAND then skips through the live blocks and scores only its
+pivots (Ding and Suel, SIGIR 2011; Dimopoulos, Nepomnyachiy and Suel, WSDM 2013). Many queries and
+blocks advance together, as array operations.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,90 +23,101 @@ _BLOCK_ITEMS = 8
 _FIRST_MEMBER = np.array([(members & -members).bit_length() - 1 for members in range(256)])
 # Ceilings are whole parts of the item's threshold, rounded up; this many make the threshold.
 _FULL = 255
+_CURSORS_AT_ONCE = 1 << 19
 
 
-def word_scores(items: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """For items as arrays of term numbers: what each word adds to the item's BM25 score.
+class Collection(NamedTuple):
+    """The number of `items` in all, their `mean_length`, and how many `holders` each term has."""
 
-    A term's score is shared equally among its occurrences in the item.
+    items: int
+    mean_length: float
+    holders: np.ndarray
+
+
+def word_scores(items: Sequence[np.ndarray], whole: Collection | None = None) -> list[np.ndarray]:
+    """For items as arrays of term numbers: what each term adds to the item's BM25 score.
+
+    A term's score is shared equally among its occurrences in the item. The items may be a part of
+    a larger `whole`.
     """
-    holders = np.bincount(np.concatenate([np.unique(item) for item in items]))
-    rarity = np.log(1 + (len(items) - holders + 0.5) / (holders + 0.5))
-    mean_length = np.mean([len(item) for item in items])
+    if whole is None:
+        holders = np.bincount(np.concatenate([np.unique(item) for item in items]))
+        whole = Collection(len(items), np.mean([len(item) for item in items]), holders)
+    rarity = np.log(1 + (whole.items - whole.holders + 0.5) / (whole.holders + 0.5))
     scores = []
     for item in items:
         _, term_of, counts = np.unique(item, return_inverse=True, return_counts=True)
-        damping = K1 * (1 - B + B * len(item) / mean_length)
+        damping = K1 * (1 - B + B * len(item) / whole.mean_length)
         scores.append(rarity[item] * (K1 + 1) / (counts[term_of] + damping))
     return scores
 
 
 class BlockMaxIndex:
-    """An inverted index of a few hundred items, given their `word_scores` and thresholds."""
+    """An inverted index of items, given their `word_scores` and thresholds."""
 
     def __init__(
         self, items: Sequence[np.ndarray], scores: Sequence[np.ndarray], thresholds: Sequence[float]
     ) -> None:
         self._thresholds = np.array(thresholds) * (1 - 1e-9)
-        self._terms, lists = np.unique(np.concatenate(items), return_inverse=True)
         owners = np.repeat(np.arange(len(items)), [len(item) for item in items])
-        self._postings, posting_of = np.unique(lists * len(items) + owners, return_inverse=True)
+        pairs = np.concatenate(items).astype(np.int64) * len(items) + owners
+        postings, posting_of = np.unique(pairs, return_inverse=True)
         self._impacts = np.bincount(posting_of, np.concatenate(scores))
 
-        lists, owners = np.divmod(self._postings, len(items))
+        # One entry for each block of each term's list that has any posting.
+        terms, owners = np.divmod(postings, len(items))
         blocks, places = np.divmod(owners, _BLOCK_ITEMS)
-        shape = len(self._terms), blocks.max() + 1
-        self._members, self._ceilings = np.zeros(shape, np.uint8), np.zeros(shape, np.uint8)
-        np.bitwise_or.at(self._members, (lists, blocks), (1 << places).astype(np.uint8))
+        self._first_postings = firsts = np.flatnonzero(run_starts(terms, blocks))
+        self._first_entries = np.searchsorted(terms[firsts], np.arange(terms[-1] + 2))
+        self._blocks, self._members = blocks[firsts], np.bitwise_or.reduceat(1 << places, firsts)
         parts = np.minimum(np.ceil(_FULL * self._impacts / self._thresholds[owners]), _FULL)
-        np.maximum.at(self._ceilings, (lists, blocks), parts.astype(np.uint8))
+        self._ceilings = np.maximum.reduceat(parts, firsts).astype(np.uint8)
 
     def search(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Each (query, item, score) that reaches the item's threshold.
 
         The arguments list distinct pairs of a query and one of its terms, sorted by query.
         """
-        list_of = np.full(max(self._terms[-1], terms.max(initial=0)) + 1, -1)
-        list_of[self._terms] = np.arange(len(self._terms))
-        lists = list_of[terms]
-        queries, lists = queries[lists >= 0], lists[lists >= 0]
-        if not len(lists):
-            return
-        starts = np.flatnonzero(run_starts(queries))
-        sizes = np.diff(starts, append=len(lists))
-        for block in range(self._ceilings.shape[1]):
-            ceilings = self._ceilings[:, block].astype(np.int32)[lists]
-            live = np.add.reduceat(ceilings, starts) >= _FULL
-            cursors = np.flatnonzero(np.repeat(live, sizes) & (ceilings > 0))
-            yield from self._wand(block, queries[cursors], lists[cursors])
-
-    def _wand(
-        self, block: int, queries: np.ndarray, lists: np.ndarray
-    ) -> Iterator[tuple[int, int, float]]:
-        """Run through one block with a cursor per query and list: the members still ahead."""
-        ahead = self._members[lists, block]
+        firsts, ends = (self._first_entries.take(at, mode="clip") for at in (terms, terms + 1))
+        sizes, starts = ends - firsts, np.flatnonzero(run_starts(queries))
+        turns = (np.cumsum(sizes) - sizes)[starts] // _CURSORS_AT_ONCE
+        for pairs in np.split(np.arange(len(terms)), starts[run_starts(turns)][1:]):
+            before = np.cumsum(sizes[pairs]) - sizes[pairs]
+            entries = np.repeat(firsts[pairs] - before, sizes[pairs])
+            entries += np.arange(len(entries))
+            visits = np.repeat(queries[pairs], sizes[pairs]) << 32 | self._blocks[entries]
+            order = np.argsort(visits, kind="stable")
+            visits, entries = visits[order], entries[order]
+            lanes = np.cumsum(run_starts(visits)) - 1
+            live = (np.bincount(lanes, self._ceilings[entries]) >= _FULL)[lanes]
+            yield from self._wand(visits[live], entries[live])
+
+    def _wand(self, visits: np.ndarray, entries: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Run each query's visit to a block, with a cursor per list: the members still ahead."""
+        ahead = self._members[entries]
         while len(ahead):
-            firsts = run_starts(queries)
-            lanes, ceilings = np.cumsum(firsts) - 1, self._ceilings[lists, block]
+            firsts = run_starts(visits)
+            lanes, ceilings = np.cumsum(firsts) - 1, self._ceilings[entries]
+            queries, blocks = np.divmod(visits[firsts], 1 << 32)
             # The pivot is the first item at which the cursors so far could reach the threshold.
             waiting = np.bincount(
-                lanes * _BLOCK_ITEMS + _FIRST_MEMBER[ahead], ceilings, firsts.sum() * _BLOCK_ITEMS
+                lanes * _BLOCK_ITEMS + _FIRST_MEMBER[ahead], ceilings, len(blocks) * _BLOCK_ITEMS
             )
             enough = waiting.reshape(-1, _BLOCK_ITEMS).cumsum(axis=1) >= _FULL
             pivots = np.where(enough[:, -1], enough.argmax(axis=1), _BLOCK_ITEMS)
-            items, skipped = block * _BLOCK_ITEMS + pivots, pivots[lanes]
+            items, skipped = blocks * _BLOCK_ITEMS + pivots, pivots[lanes]
 
             landed = (ahead >> skipped & 1).astype(bool)
             promising = np.bincount(lanes, ceilings * landed) >= _FULL
             scored = np.flatnonzero(landed & promising[lanes])
-            postings = lists[scored] * len(self._thresholds) + items[lanes[scored]]
-            impacts = self._impacts[np.searchsorted(self._postings, postings)]
+            passed = np.bitwise_count(self._members[entries[scored]] & (1 << skipped[scored]) - 1)
+            impacts = self._impacts[self._first_postings[entries[scored]] + passed]
             scores = np.bincount(lanes[scored], impacts, len(pivots))
             hits = np.flatnonzero(promising)
             hits = hits[scores[hits] >= self._thresholds[items[hits]]]
-            found = (queries[firsts][hits], items[hits], scores[hits])
+            found = (queries[hits], items[hits], scores[hits])
             yield from zip(*(column.tolist() for column in found), strict=True)
 
             ahead = ahead >> skipped + 1 << skipped + 1
             remaining = np.flatnonzero(ahead)
-            queries, lists, ahead = queries[remaining], lists[remaining], ahead[remaining]
+            visits, entries, ahead = visits[remaining], entries[remaining], ahead[remaining]

@@ -1,36 +1,41 @@
 """Find the training documents that give away items of a benchmark.
 
-The items are indexed and every passage of every document is a query. An item is retrieved when
-its BM25 score reaches the least that a leak, verbatim or edited, can give a passage. The words
-around the passage are then compared with the item, its question and its answer. Case, punctuation
-and line breaks play no part, and the documents are not shuffled.
+The items are indexed by their phrases of three words, which are the terms of BM25, and every
+passage of every document is a query with all the phrases that begin in it. An item is retrieved
+when its score reaches the least that a leak, verbatim or edited, can give a passage, so no leak is
+missed. The passages around are then compared with the item, its question and its answer. Case,
+punctuation and line breaks play no part, and the documents are not shuffled.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from fieldhouse.llm.bm25 import BlockMaxIndex, word_scores
-from fieldhouse.llm.texts import annotate, as_bytes, run_starts, split_words, unused_name
+from fieldhouse.llm.bm25 import BlockMaxIndex, Collection, word_scores
+from fieldhouse.llm.texts import annotate, as_bytes, as_strings, split_words, unused_name
 from fieldhouse.session import write_down
 
+log = logging.getLogger(__name__)
+
 # About so much of a benchmark's text is indexed and sent to the executors at once.
 INDEX_BYTES = 8 << 20
 
-_SEGMENT_ITEMS = 512
-_PASSAGE_STRIDE = 32
+_PASSAGE_WORDS = 32
 _PHRASE_WORDS = 3
 _SENTENCE_BREAK = re.compile(r"[.!?]\s+(?=\S)|\n\s*(?=\S)")
 _ASCII_PUNCTUATION_TO_SPACE = bytes(
@@ -44,8 +49,9 @@ class Criteria:
 
     A question or answer is given away if at least `min_overlap` of its words lie in phrases of
     three that the document has too. Those words must be at least `min_words`, or the whole item.
-    That share of question and answer together is a leak too. Fewer than `shortest_item` words
-    cannot be told from ordinary prose, so such items and such overlaps are ignored.
+    That share of question and answer together is a leak too. All of it must lie within as few
+    neighbouring passages as can hold the item and `min_words` more. Fewer than `shortest_item`
+    words cannot be told from ordinary prose, so such items are `unchecked_items`.
     """
 
     quote_words: int = 13
@@ -53,6 +59,11 @@ class Criteria:
     min_words: int = 10
     shortest_item: int = 5
 
+    @property
+    def term_words(self) -> int:
+        """The length of an indexed phrase; every leak has at least one."""
+        return max(min(_PHRASE_WORDS, self.quote_words, self.shortest_item), 1)
+
 
 def find_leaks(
     documents: DataFrame,
@@ -66,16 +77,26 @@ def find_leaks(
 
     An entry has the `item_id`, the best `bm25` score of a passage, the `question_overlap` and
     `answer_overlap` from 0 to 1, and the `longest_quote` in words. A clean, null or empty text has
-    no entries. Repeated documents get the same ones. Other columns pass through.
+    no entries, and one of any length is searched whole. Repeated documents get the same entries.
+    Other columns pass through.
 
     `benchmark` has `item_id` and either `question` and `answer`, or a `text` that `split_item`
     divides. Null texts are empty and repeated items count once. A benchmark of more than
     `index_bytes` is dealt into parts, each with an index and a pass over the documents of its own.
+    The scores are those of the whole benchmark either way. Unchecked items are logged.
     """
-    columns = ["question", "answer"] if {"question", "answer"} <= {*benchmark.columns} else ["text"]
-    items = benchmark.select("item_id", *columns).fillna("", columns).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat(*columns)) + 8)).first()[0] or 0
-    parts = math.ceil(size / index_bytes)
+    items = write_down(_described(benchmark, criteria))
+    unchecked, count, phrases, size = items.selectExpr(
+        "count_if(NOT checked)",
+        "count_if(checked)",
+        "sum(IF(checked, size(phrases), 0))",
+        "coalesce(sum(IF(checked, octet_length(question) + octet_length(answer) + 8, 0)), 0)",
+    ).first()
+    if unchecked:
+        log.warning("%d benchmark items are too short to look for; see unchecked_items", unchecked)
+    parts, items = math.ceil(size / index_bytes), items.where("checked")
+    each_phrase = "explode(array_distinct(phrases)) AS phrase"
+    common = items.selectExpr(each_phrase).groupBy("phrase").count().where("count > 1")
     entries = (
         f"array<struct<item_id: {dict(items.dtypes)['item_id']}, bm25: double, "
         "question_overlap: double, answer_overlap: double, longest_quote: bigint>>"
@@ -83,10 +104,11 @@ def find_leaks(
     so_far, found = unused_name(documents, "leaks"), unused_name(documents, "found")
     documents = documents.withColumn(so_far, F.array().cast(entries))
     for part in range(parts):
-        own = items.where(f"pmod(xxhash64(item_id, {', '.join(columns)}), {parts}) = {part}")
-        rows = sorted(own.collect(), key=repr)
-        split = [(row[0], *(split_item(row[1]) if len(row) == 2 else row[1:])) for row in rows]
-        shared = documents.sparkSession.sparkContext.broadcast(LeakFinder(split, criteria))
+        own = items.where(f"pmod(xxhash64(item_id, question, answer), {parts}) = {part}")
+        holders = dict(common.join(own.selectExpr(each_phrase), "phrase", "left_semi").collect())
+        rows = sorted(own.select("item_id", "question", "answer").collect(), key=repr)
+        finder = LeakFinder(rows, criteria, (count, phrases / count, holders))
+        shared = documents.sparkSession.sparkContext.broadcast(finder)
         search = partial(_search_block, shared=shared, name=found)
         documents = write_down(documents) if part else documents
         documents = annotate(documents, F.make_valid_utf8(text), search, f"{found} {entries}")
@@ -103,6 +125,11 @@ def drop_contaminated(
     return searched.where(F.size(name) == 0).drop(name)
 
 
+def unchecked_items(benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+    """The items that are too short to be looked for. A lower `shortest_item` matches them whole."""
+    return _described(benchmark, criteria).where("NOT checked").drop("checked", "phrases")
+
+
 def split_item(text: str) -> tuple[str, str]:
     """Question and answer: cut after the last question mark, or else before the last sentence."""
     breaks = [match.end() for match in _SENTENCE_BREAK.finditer(text)]
@@ -110,6 +137,29 @@ def split_item(text: str) -> tuple[str, str]:
     return text[:cut], text[cut:]
 
 
+def _described(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
+    """Each distinct item's `question`, `answer` and `phrases`, and whether it is `checked`."""
+
+    def divide(texts: pa.Array) -> dict[str, Sequence]:
+        return dict(zip(("question", "answer"), zip(*map(split_item, as_strings(texts)))))
+
+    def describe(texts: pa.Array) -> dict[str, Sequence]:
+        words, owners = _plain_words(texts)
+        items = np.split(_word_hashes(words), np.searchsorted(owners, np.arange(1, len(texts))))
+        return {
+            "checked": [len(item) >= max(criteria.shortest_item, 1) for item in items],
+            "phrases": [_phrase_keys(item, criteria.term_words) for item in items],
+        }
+
+    columns = ["question", "answer"] if {"question", "answer"} <= {*benchmark.columns} else ["text"]
+    texts = (F.make_valid_utf8(name).alias(name) for name in columns)
+    items = benchmark.select("item_id", *texts).fillna("", columns).distinct()
+    if columns == ["text"]:
+        items = annotate(items, "text", divide, "question string, answer string").drop("text")
+    whole = F.concat_ws(" ", "question", "answer")
+    return annotate(items, whole, describe, "checked boolean, phrases array<bigint>")
+
+
 def _search_block(texts: pa.Array, shared: Broadcast, name: str) -> dict[str, list]:
     return {name: shared.value.leaks(texts)}
 
@@ -122,97 +172,105 @@ class _Item:
 
 
 class LeakFinder:
-    """An index of items, given as (id, question, answer), that searches blocks of texts."""
+    """An index of items, given as (id, question, answer), that searches blocks of texts.
+
+    If they are part of a larger benchmark, `whole` has its number of items, their mean number of
+    phrases, and the number of holders of each phrase that has several.
+    """
 
-    def __init__(self, rows: Sequence[tuple[object, str, str]], criteria: Criteria) -> None:
+    def __init__(
+        self,
+        rows: Sequence[tuple[object, str, str]],
+        criteria: Criteria,
+        whole: tuple[int, float, dict[int, int]] | None = None,
+    ) -> None:
         self._criteria = criteria
         words, owners = _plain_words(pa.array([t for row in rows for t in row[1:]], pa.string()))
         encoded = words.dictionary_encode()
-        self._vocabulary = encoded.dictionary
-        terms = encoded.indices.to_numpy()
+        self._vocabulary, terms = encoded.dictionary, encoded.indices.to_numpy()
+        # The last hash stands for every word that no item has.
+        self._hashes = np.append(_word_hashes(self._vocabulary), 0)
         starts = np.searchsorted(owners, np.arange(2 * len(rows) + 1)).tolist()
         self._items = [
             _Item(row[0], terms[start:end], middle - start)
             for row, start, middle, end in zip(rows, starts[::2], starts[1::2], starts[2::2])
             if end - start >= max(criteria.shortest_item, 1)
         ]
-        contents = [item.terms for item in self._items]
-        self._scores = scores = word_scores(contents) if contents else []
-        thresholds = [*map(self._threshold, self._items, scores)]
-        self._phrase_words = min(_PHRASE_WORDS, criteria.quote_words)
-        self._phrase_keys = pa.array(np.unique(_phrase_keys(terms, self._phrase_words)))
-        self._short_part_terms = terms[np.diff(starts)[owners] < _PHRASE_WORDS]
-        self._passage_words = _PASSAGE_STRIDE + criteria.min_words - 1
-        self._segments = {}
-        for first in range(0, len(contents), _SEGMENT_ITEMS):
-            own = slice(first, first + _SEGMENT_ITEMS)
-            self._segments[first] = BlockMaxIndex(contents[own], scores[own], thresholds[own])
+        if not self._items:
+            return
+        keys = [self._keys(item.terms) for item in self._items]
+        numbers, phrases = pd.factorize(np.concatenate(keys))
+        self._phrases = pd.Index(phrases)
+        self._contents = np.split(numbers, np.cumsum([*map(len, keys)])[:-1])
+        if whole:
+            holders = np.array([whole[2].get(phrase, 1) for phrase in phrases.tolist()])
+            whole = Collection(*whole[:2], holders)
+        self._scores = word_scores(self._contents, whole)
+        thresholds = [*map(self._threshold, self._items, self._scores)]
+        self._index = BlockMaxIndex(self._contents, self._scores, thresholds)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, one entry per leaked item, from the place that gives most of it away."""
+        leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
+        if not self._items:
+            return leaks
         words, owners = _plain_words(texts)
         terms = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+        # The number of the phrase that begins at each word, or -1 if it has no postings.
+        phrases = self._phrases.get_indexer(self._keys(terms))
+        phrases[owners[: len(phrases)] != owners[self._criteria.term_words - 1 :]] = -1
+
         best: defaultdict[tuple[int, int], tuple] = defaultdict(lambda: ((), 0.0))
-        for start, number in self._retrieve(terms, owners, bounds):
-            owner, item = int(owners[start]), self._items[number]
-            reach = len(item.terms) + self._criteria.min_words
-            first = max(start - reach, bounds[owner])
-            end = min(start + _PASSAGE_STRIDE + reach, bounds[owner + 1])
-            if evidence := self._verify(item, terms[first:end].tolist()):
-                passage = terms[start : min(start + self._passage_words, end)]
-                score = float(self._scores[number][np.isin(item.terms, passage)].sum())
+        verify = cache(lambda number, a, b: self._verify(self._items[number], terms[a:b].tolist()))
+        for start, number in self._retrieve(phrases, owners, bounds):
+            owner, span = int(owners[start]), self._span(self._items[number]) * _PASSAGE_WORDS
+            firsts = range(start, max(start - span, bounds[owner] - 1), -_PASSAGE_WORDS)
+            windows = (verify(number, at, min(at + span, bounds[owner + 1])) for at in firsts)
+            if evidence := max(filter(None, windows), default=None):
+                passage = phrases[start : min(start + _PASSAGE_WORDS, bounds[owner + 1])]
+                score = float(self._scores[number][np.isin(self._contents[number], passage)].sum())
                 known = best[owner, number]
                 best[owner, number] = max(known[0], evidence), max(known[1], score)
-        leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (owner, number), (evidence, score) in best.items():
             leaks[owner].append((self._items[number].item_id, score, *evidence))
         return leaks
 
+    def _keys(self, terms: np.ndarray) -> np.ndarray:
+        return _phrase_keys(self._hashes[terms], self._criteria.term_words)
+
+    def _span(self, item: _Item) -> int:
+        """How many passages it takes to hold the item and `min_words` more, wherever they begin."""
+        return 1 + math.ceil((len(item.terms) + self._criteria.min_words - 1) / _PASSAGE_WORDS)
+
     def _threshold(self, item: _Item, scores: np.ndarray) -> float:
-        """The least score of the best passage of a leak up to `min_words` longer than its item.
+        """The least score of a leak's best passage.
 
-        A quotation has a run of words in one passage. Any other leak may consist of the cheapest
-        words that suffice, divided evenly among the passages that it touches.
+        A leak may consist of the fewest and cheapest phrases that suffice, divided evenly among
+        the passages that it can touch.
         """
-        criteria = self._criteria
-        width = min(criteria.min_words, criteria.quote_words, len(scores))
-        quoted = np.convolve(scores, np.ones(width), "valid").min()
-        totals = [np.sort(scores)[: self._needed(len(scores), criteria.shortest_item)].sum()]
-        for part in np.split(scores, [item.question_words]):
-            if (needed := self._needed(len(part), criteria.min_words)) <= len(part):
-                totals.append(np.sort(part)[:needed].sum())
-        return min(quoted, min(totals) / (1 + math.ceil(len(scores) / _PASSAGE_STRIDE)))
+        criteria, words = self._criteria, len(item.terms)
+        parts = item.question_words, words - item.question_words
+        without_phrases = sum(size for size in parts if size < _PHRASE_WORDS)
+        given_away = min(criteria.min_words, words) - without_phrases
+        needed = [self._needed(size, given_away) for size in parts if size >= _PHRASE_WORDS]
+        fewest_words = min([self._needed(words, criteria.shortest_item), *needed])
+        fewest = math.ceil(fewest_words / _PHRASE_WORDS) if given_away > 0 else 1
+        quoted = criteria.quote_words - criteria.term_words + 1
+        return np.sort(scores)[: max(min(fewest, quoted), 1)].sum() / self._span(item)
 
     def _needed(self, words: int, at_least: int) -> int:
         """How many of so many words make up `min_overlap`."""
         return max(math.ceil(self._criteria.min_overlap * words - 1e-9), at_least)
 
-    def _telling(self, terms: np.ndarray) -> np.ndarray:
-        """The places of the words in a phrase of any item. No other word counts towards a leak."""
-        telling = np.isin(terms, self._short_part_terms)
-        keys = pa.array(_phrase_keys(terms, self._phrase_words))
-        starts = np.flatnonzero(pc.is_in(keys, self._phrase_keys))
-        for step in range(self._phrase_words):
-            telling[starts + step] = True
-        return np.flatnonzero(telling & (terms >= 0))
-
     def _retrieve(
-        self, terms: np.ndarray, owners: np.ndarray, bounds: np.ndarray
+        self, phrases: np.ndarray, owners: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[int, int]]:
-        """(First word of a passage, item). Any `min_words` in a row share a passage."""
-        places, passage_words = self._telling(terms), self._passage_words
-        offsets = places - bounds[owners[places]]
-        pairs = []
-        for earlier in range(0, passage_words, _PASSAGE_STRIDE):
-            depths = offsets % _PASSAGE_STRIDE + earlier
-            inside = np.flatnonzero((depths < passage_words) & (depths <= offsets))
-            pairs.append(places[inside] - depths[inside] << 32 | terms[places[inside]])
-        ordered = np.sort(np.concatenate(pairs))
-        distinct = ordered[run_starts(ordered)]
-        for first, segment in self._segments.items():
-            for start, item, _ in segment.search(distinct >> 32, distinct & 0xFFFFFFFF):
-                yield start, first + item
+        """(First word of a passage, item) for every item that any passage retrieves."""
+        places = np.flatnonzero(phrases >= 0)
+        passages = places - (places - bounds[owners[places]]) % _PASSAGE_WORDS
+        pairs = np.unique(passages << 32 | phrases[places])
+        return (found[:2] for found in self._index.search(pairs >> 32, pairs & 0xFFFFFFFF))
 
     def _verify(self, item: _Item, region: list[int]) -> tuple[float, float, int] | None:
         """Question overlap, answer overlap and longest quotation, if they amount to a leak."""
@@ -224,8 +282,8 @@ class LeakFinder:
             count for count, share in zip(shared, overlaps) if share >= criteria.min_overlap
         )
         whole = _shared_words(terms, region)
-        quote = _longest_quote(terms, region) if whole or any(shared) else 0
-        if (
+        quote = _longest_quote(terms, region)
+        if quote >= criteria.term_words and (
             quote >= criteria.quote_words
             or given_away >= min(criteria.min_words, len(terms))
             or whole >= self._needed(len(terms), criteria.shortest_item)
@@ -242,11 +300,15 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pa.array(spaced, pa.large_binary()).view(pa.large_string()))
 
 
-def _phrase_keys(terms: np.ndarray, width: int) -> np.ndarray:
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, as_bytes(words)), np.uint64).view(np.int64)
+
+
+def _phrase_keys(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the phrase that begins at each place."""
-    keys = np.zeros(max(len(terms) - width + 1, 0), np.int64)
+    keys = np.zeros(max(len(hashes) - width + 1, 0), np.int64)
     for step in range(width):
-        keys = keys * 1_000_003 + terms[step : step + len(keys)]
+        keys = keys * 1_000_003 + hashes[step : step + len(keys)]
     return keys
 
 

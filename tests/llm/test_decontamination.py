@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from fieldhouse.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     split_item,
+    unchecked_items,
 )
 from tests.llm import support
 from tests.support.compare import collect
@@ -109,6 +111,42 @@ def test_shared_words_and_phrases_are_no_leak():
     assert FINDER.leaks(halves) == [[], [], []]
 
 
+@pytest.mark.parametrize("criteria", [Criteria(), Criteria(5, 0.5, 4, shortest_item=2)])
+def test_the_leaks_are_those_of_verifying_every_item_at_every_passage(criteria):
+    class Exhaustive(LeakFinder):
+        def _retrieve(self, phrases, owners, bounds):
+            starts = (at for first, end in pairwise(bounds) for at in range(first, end, 32))
+            return product(starts, range(len(self._items)))
+
+    def edited(text):
+        rate = dice.choice([0, 0.1, 0.2, 0.3])
+        edits = [dice.choice(["", "other", "{} more more"]) for _ in text.split()]
+        pairs = zip(edits, text.split(), strict=True)
+        return " ".join(edit.format(word) if dice.random() < rate else word for edit, word in pairs)
+
+    dice = random.Random(3)
+    sizes = product([1, 3, 9, 14, 50], [0, 2, 11])
+    items = [(n, support.prose(n, q), support.prose(-n - 1.0, a)) for n, (q, a) in enumerate(sizes)]
+    pieces = [text for _, q, a in items for text in (q, a, f"{q} {a}", f"{a} {q}")] * 3
+    texts = pa.array(f"{support.prose(f'x{n}', n % 45)} {edited(t)}" for n, t in enumerate(pieces))
+    found, expected = (
+        [sorted((leak[0], *leak[2:]) for leak in own) for own in kind(items, criteria).leaks(texts)]
+        for kind in (LeakFinder, Exhaustive)
+    )
+    assert found == expected and 30 < sum(map(bool, found)) < len(texts) - 10
+
+
+def test_scores_do_not_depend_on_the_parts_and_short_items_are_reported(spark, caplog):
+    items = [(n, f"Which of the following is {ITEMS[n][1]}", "") for n in range(8)] + [ITEMS[602]]
+    benchmark = support.frame(spark, items, "item_id bigint, question string, answer string")
+    documents = support.frame(spark, [item[:2] for item in items])
+    whole, dealt = (find_leaks(documents, benchmark, index_bytes=size) for size in (10_000, 900))
+    assert sorted(whole.collect()) == sorted(dealt.collect())
+    assert "1 benchmark items are too short" in caplog.text
+    assert unchecked_items(benchmark).collect() == [ITEMS[602]]
+    assert LeakFinder(items, Criteria(shortest_item=2)).leaks(pa.array(["So ba de."])) != [[]]
+
+
 def test_an_item_in_one_text_is_split_into_question_and_answer():
     assert split_item("Look. Why? Because. So.") == ("Look. Why?", " Because. So.")
     assert split_item("One. Two.\nThree.") == ("One. Two.\n", "Three.")
