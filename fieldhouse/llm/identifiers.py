@@ -7,8 +7,10 @@ same validation. It depends only on the value, so `555-123-4567` and `(555) 123
 from __future__ import annotations
 
 import calendar
+import ipaddress
 import re
 from collections.abc import Callable, Iterable, Sequence
+from itertools import islice
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -26,6 +28,18 @@ _MONTH_CLASSES = (range(1, 10), range(10, 13))
 _DAY_CLASSES = (*_MONTH_CLASSES, range(13, 32))
 _LEADING_PHONE_DIGITS = ("01", "23456789")
 _SSN_FIELDS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
+_HEX_CLASSES, _LEADING_HEX_CLASSES = (digits, "abcdef"), (digits[1:], "abcdef")
+# Digits, and the Latin, accented Latin, Greek and Cyrillic letters that have one capital each.
+_ALPHABETS = (
+    digits,
+    ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿāăąćčďđēėęěğīįľłńňőœřśşšţťūůűųźżž",
+    "άέήίαβγδεζηθικλμνξοπρστυφχψωόύώ",
+    "абвгдежзийклмнопрстуфхцчшщъыьэюяёєії",
+)
+_SYMBOL = f"[{''.join(_ALPHABETS)}{''.join(_ALPHABETS[1:]).upper()}]"
+# What an address may hold beyond ASCII: the letters and accents of those scripts.
+_WIDER_LETTERS = r"\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0300-\u036f\u0386-\u04ff"
 
 
 class Kind(NamedTuple):
@@ -34,6 +48,17 @@ class Kind(NamedTuple):
     pattern: str
     pseudonym: Callable[[str, FeistelCipher], str | None]
 
+    def is_valid(self, candidate: str) -> bool:
+        """Whether a text that fits the pattern also passes its checksum and ranges."""
+        return self.pseudonym(candidate, _Unchanged()) is not None
+
+
+class _Unchanged:
+    """Stands in for a cipher where only validity is asked."""
+
+    def permute(self, values: Sequence, *_: object) -> list:
+        return list(values)
+
 
 def _email(text: str, cipher: FeistelCipher) -> str:
     """The mailbox and the domain are permuted apart, so addresses of one domain still share one."""
@@ -93,6 +118,27 @@ def _phone(text: str, cipher: FeistelCipher) -> str:
 
 
 def _ip_address(text: str, cipher: FeistelCipher) -> str | None:
+    return _ipv6_address(text, cipher) if ":" in text else _ipv4_address(text, cipher)
+
+
+def _ipv6_address(text: str, cipher: FeistelCipher) -> str | None:
+    """Leading zeros stay, so that the long and the short spelling of an address agree."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    significant = "(?i)[1-9a-f][0-9a-f]*"
+    groups = re.findall(significant, text)
+    choices = [
+        _class_of(symbol, _HEX_CLASSES if place else _LEADING_HEX_CLASSES)
+        for group in groups
+        for place, symbol in enumerate(group.lower())
+    ]
+    image = iter(_permute_cased("".join(groups), choices, cipher, "ipv6 address"))
+    return _refill(significant, text, ("".join(islice(image, len(group))) for group in groups))
+
+
+def _ipv4_address(text: str, cipher: FeistelCipher) -> str | None:
     octets = [int(octet) for octet in text.split(".")]
     if max(octets) > 255 or ".".join(map(str, octets)) != text:
         return None
@@ -132,12 +178,18 @@ def _written_like(field: str, number: int) -> str:
 
 
 def _scramble(text: str, cipher: FeistelCipher, tweak: str) -> str:
-    """Permute ASCII letters among letters and digits among digits; each place keeps its case."""
-    found = re.findall("[A-Za-z0-9]", text)
-    choices = [digits if symbol.isdigit() else ascii_lowercase for symbol in found]
-    image = cipher.permute([symbol.lower() for symbol in found], choices, tweak)
-    cased = (new.upper() if old.isupper() else new for old, new in zip(found, image, strict=True))
-    return _refill("[A-Za-z0-9]", text, cased)
+    """Permute digits among digits and letters within their alphabet."""
+    found = re.findall(_SYMBOL, text)
+    choices = [_class_of(symbol.lower(), _ALPHABETS) for symbol in found]
+    return _refill(_SYMBOL, text, _permute_cased(found, choices, cipher, tweak))
+
+
+def _permute_cased(
+    symbols: Sequence[str], choices: Sequence[str], cipher: FeistelCipher, tweak: str
+) -> list[str]:
+    """Each place keeps its case."""
+    image = cipher.permute([symbol.lower() for symbol in symbols], choices, tweak)
+    return [new.upper() if old.isupper() else new for old, new in zip(symbols, image, strict=True)]
 
 
 def _class_of(value: int | str, classes: Iterable[Sequence]) -> Sequence:
@@ -152,26 +204,26 @@ def _refill(pattern: str, text: str, replacements: Iterable[str]) -> str:
 # In the order in which they are tried at each place of a text.
 KINDS = {
     "email": Kind(
-        r"(?<![_.%+-])[\w.%+-]{1,256}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email
+        rf"(?<![_.%+{_WIDER_LETTERS}-])[\w.%+{_WIDER_LETTERS}-]{{1,256}}+"
+        rf"@(?:[A-Za-z0-9{_WIDER_LETTERS}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
+        _email,
     ),
     "iban": Kind(
         r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{1,4}){2,7})",
         _iban,
     ),
-    # Of five groups, a first one that begins like few cards is a year or the like before the card.
-    "card": Kind(
-        r"(?![017-9]\d{3}(?:[ -]\d{4}){4}\b)"
-        r"\d{4}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
-        _card,
-    ),
+    "card": Kind(r"\d{4}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}", _ssn),
     "phone": Kind(
         r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
-        r"|(?:1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+        r"|(?:1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-]|[2-9]\d\d \d{3}[ -])\d{4}"
         r"|\+[2-9](?:[ ()-]{0,2}\d){8,14}",
         _phone,
     ),
-    "ip_address": Kind(r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
+    "ip_address": Kind(
+        r"\d{1,3}(?:\.\d{1,3}){3}|(?i:(?=[a-f:]{0,38}\d)[\da-f]{4}(?:::?[\da-f]{1,4}){1,7}(?:::)?)",
+        _ip_address,
+    ),
     "date": Kind(
         rf"{_YEAR}(?:-\d\d?-|/\d\d?/)\d\d?|\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d?-| {_MONTH} ){_YEAR}"
         rf"|{_MONTH} \d\d?, {_YEAR}",

@@ -3,13 +3,17 @@
 A pseudonym is a keyed permutation of its value. Equal values therefore stay linked across
 documents, tasks and runs without a lookup table or a shuffle, different values stay different,
 and whoever holds the key can restore them. Keep the key as secret as the original texts.
+
+Rarely, a pseudonym would form another identifier with the digits beside it. The permutation is then
+walked on until the text reads as before, which keeps it reversible but unlinks that one mention.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise, product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +28,9 @@ _TELLTALE = "[0-9@]"
 # An identifier is no part of a longer word or dotted number, but a date may go on with a time.
 _BEFORE = r"(?<![A-Za-z0-9])(?<!\d\.)"
 _AFTER = r"(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
+# No identifier with a checksum or a range is longer than this.
+_REACH = 48
+_LOOK_BACK = 2
 
 
 class Pseudonymizer:
@@ -32,26 +39,76 @@ class Pseudonymizer:
     def __init__(self, key: bytes, kinds: Sequence[str] = tuple(KINDS), reverse: bool = False):
         if not kinds or set(kinds) - KINDS.keys():
             raise ValueError(f"Choose one or more kinds from {', '.join(KINDS)}")
-        self._cipher = FeistelCipher(key, reverse)
+        self._cipher, self._reverse = FeistelCipher(key, reverse), reverse
         options = (f"(?P<{name}>{kind.pattern})" for name, kind in KINDS.items() if name in kinds)
         self._candidates = re.compile(f"{_BEFORE}(?:{'|'.join(options)}){_AFTER}", re.ASCII)
-        self._telltale = re.compile(_TELLTALE)
+        self._patterns = {n: re.compile(KINDS[n].pattern, re.ASCII) for n in KINDS if n in kinds}
+        self._telltale, self._ending = re.compile(_TELLTALE), re.compile(_AFTER, re.ASCII)
 
     def rewrite(self, text: str) -> tuple[str, Counter[str]]:
         """The text with pseudonyms, and how many there are of each kind."""
         found: Counter[str] = Counter()
-
-        def replace(match: re.Match[str]) -> str:
-            pseudonym = KINDS[match.lastgroup].pseudonym(match[0], self._cipher)
-            found[match.lastgroup] += pseudonym is not None
-            return pseudonym or match[0]
-
         lines = (
-            self._candidates.sub(replace, line) if self._telltale.search(line) else line
+            self._rewrite_line(line, found) if self._telltale.search(line) else line
             for line in text.split("\n")
         )
         return "\n".join(lines), found
 
+    def identifiers(self, line: str, start: int = 0) -> Iterator[tuple[str, int, int]]:
+        """Kind, start and end of each one. A failed candidate may hide a shorter or a later one."""
+        while candidate := self._candidates.search(line, start):
+            kind, start, end = candidate.lastgroup, *candidate.span()
+            if not KINDS[kind].is_valid(candidate[0]):
+                kind, end = next(self._beginning_at(line, start), (None, start + 1))
+            if kind:
+                yield kind, start, end
+            start = end
+
+    def _beginning_at(self, line: str, start: int) -> Iterator[tuple[str, int]]:
+        possible = range(min(start + _REACH, len(line)), start, -1)
+        ends = [end for end in possible if self._ending.match(line, end)]
+        for (kind, pattern), end in product(self._patterns.items(), ends):
+            if pattern.fullmatch(line, start, end) and KINDS[kind].is_valid(line[start:end]):
+                yield kind, end
+
+    def _rewrite_line(self, line: str, found: Counter[str]) -> str:
+        """Identifiers are replaced from the left, and so restored from the right."""
+        spans = list(self.identifiers(line))
+        found.update(kind for kind, _, _ in spans)
+        cuts = [0, *(cut for _, *span in spans for cut in span), len(line)]
+        pieces = [line[start:end] for start, end in pairwise(cuts)]
+        for number in sorted(range(len(spans)), reverse=self._reverse):
+            place, kind = 2 * number + 1, KINDS[spans[number][0]]
+            before, after = _surroundings(pieces, place)
+            reading = self._reading(before, pieces[place], after)
+            while True:
+                pieces[place] = kind.pseudonym(pieces[place], self._cipher)
+                if self._reading(before, pieces[place], after) == reading:
+                    break
+        return "".join(pieces)
+
+    def _reading(self, before: str, value: str, after: str) -> list[tuple[str, int, int]]:
+        """The identifiers up to a value. The last one's end is counted from the right."""
+        text, reading = before + value + after, []
+        for kind, start, end in self.identifiers(text, _LOOK_BACK):
+            if end > len(before):
+                return [*reading, (kind, start, end - len(text))]
+            reading.append((kind, start, end))
+        return reading
+
+
+def _surroundings(pieces: list[str], place: int) -> tuple[str, str]:
+    """The text within reach of a piece. On the left, it does not begin inside an identifier."""
+    before, after, left, right = "", "", place, place
+    while left > 0 and (len(before) < _REACH or left % 2):
+        left -= 1
+        before = (pieces[left] if left % 2 else pieces[left][-_REACH - _LOOK_BACK :]) + before
+    while right + 1 < len(pieces) and len(after) < _REACH:
+        right += 1
+        after += pieces[right][:_REACH]
+    was_cut = len(pieces[left]) > _REACH + _LOOK_BACK
+    return before if was_cut else " " * _LOOK_BACK + before, after
+
 
 def pseudonymize(
     documents: DataFrame,
@@ -63,8 +120,8 @@ def pseudonymize(
 ) -> DataFrame:
     """The documents with pseudonyms in `text`; with `reverse`, the originals again.
 
-    Email and IPv4 addresses, phone, card and social security numbers, IBANs and dates are
-    replaced. A look-alike that fails its checksum or range is no identifier and stays. So does
+    Email and IP addresses, phone, card and social security numbers, IBANs and dates are replaced,
+    in a text of any length. A look-alike that fails its checksum or range stays. So does
     everything else: a null text stays null, and a text without identifiers is unchanged. Repeated
     rows are rewritten alike. If `counts` is given, that column is set to a struct with the number
     of replacements of each kind; all other columns pass through.
