@@ -30,11 +30,20 @@ _CLOSES |= dict.fromkeys(("td", "th"), {"td", "th"})
 _FRAME_WORDS = frozenset(
     "nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs pagination pager "
     "header masthead banner footer contentinfo copyright legal "
-    "sidebar aside complementary widget related recommended share sharing social "
+    "sidebar aside complementary related recommended share sharing social "
     "notice alert cookie cookies consent gdpr popup modal dialog "
     "ad ads advert adverts advertisement advertising promo sponsor sponsored "
-    "search login signup subscribe newsletter comment comments reply replies discussion".split()
+    "search login signup subscribe newsletter comment comments reply replies discussion "
+    "disqus kommentar kommentare commentaires comentarios werbung publicite publicidad".split()
 )
+# Words that say where or in what shape a part stands, but not what it is.
+_LAYOUT_WORDS = frozenset(
+    "site page main top bottom left right bar box list area wrap wrapper container section block "
+    "widget links posts thread form slot unit buttons item body content user reader".split()
+)
+# What the ratios in an element are multiplied by, if a name says only that it is part of the
+# frame, as `cookie-bar` does, or has other words too, as in `cookie-recipe`.
+_NAMED_WEIGHT, _HINTED_WEIGHT = 0.005, 0.25
 # Classes such as `has-sidebar` and `tag-social` describe an element without naming its part.
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_].*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -50,7 +59,7 @@ class Element:
     parent: Element | None = None
     first: int = 0
     end: int = 0
-    frame: bool = False
+    weight: float = 1
     unseen: bool = False
     link: bool = False
 
@@ -115,14 +124,13 @@ class _LineReader(HTMLParser):
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         outer = self._open[-1]
         element = Element(tag, attributes.get("class", ""), self._block, len(self.lines))
-        element.frame = tag in _FRAME or _is_named_as_frame(attributes)
         element.link = outer.link or tag == "a" and "href" in attributes
         element.unseen = outer.unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag in _BLOCKS:
             self._block = element
             self.blocks.append(element)
-        elif element.frame and not (self._open_tags["pre"] or self._open_tags["code"]):
-            element.unseen = True
+            heads_article = tag == "header" and self._open_tags["article"]
+            element.weight = 0 if tag in _FRAME and not heads_article else _weight(attributes)
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -142,13 +150,15 @@ class _LineReader(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _is_named_as_frame(attributes: dict[str, str]) -> bool:
-    return any(
-        word.lower() in _FRAME_WORDS
-        for key in attributes.keys() & {"class", "id", "role"}
-        for name in attributes[key].split()
-        for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", name))
-    )
+def _weight(attributes: dict[str, str]) -> float:
+    weight = 1
+    for key in attributes.keys() & {"class", "id", "role"}:
+        for name in attributes[key].split():
+            words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", name))}
+            if words & _FRAME_WORDS:
+                others = words - _FRAME_WORDS - _LAYOUT_WORDS
+                weight = min(weight, _HINTED_WEIGHT if others else _NAMED_WEIGHT)
+    return weight
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -4,7 +4,9 @@ Prose has many characters per tag and a page's frame has few. The ratios of the
 with a Gaussian, so that a short line amid prose counts as prose, and split into two clusters. The
 upper cluster is the core. Each box with dense lines of the core is a region of the article, short
 lines included. Lying in an `article` or `main` element adds weight to a line and takes none from
-any other. Whatever the markup itself calls a menu, advert, comment and so on counts as no text.
+any other. A class or id that hints at a menu, advert or comment lowers the ratios in its element,
+which stays only if a line reaches the upper cluster all the same. Only the elements that HTML
+itself defines as frame, such as `nav` and `aside`, count as no text.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from fieldhouse.llm.texts import annotate, as_strings
 _GAUSSIAN = np.exp(-0.5 * np.arange(-3, 4) ** 2)
 # Text in an `article` or `main` element, or in the box of the title, counts so many times.
 _DECLARED_WEIGHT = 4
+# On a page of little but prose the threshold is low, so a doubtful line must reach this ratio too.
+_LEAST_RATIO = 10
 # So many lines in a row that are nearly all links make a menu.
 _MENU_LINES = 3
 _LINK_SHARE = 0.8
@@ -53,8 +57,10 @@ def main_text(html: str) -> str:
     smoothed = smooth(heights)
     threshold = cluster_threshold(smoothed)
     # Weights apply after the clustering, so that they push no other line out of the core.
-    weighted = np.maximum(smoothed, heights) * np.where(page.declared, _DECLARED_WEIGHT**0.5, 1)
-    core = np.flatnonzero((weighted >= threshold) & (ratios > 0))
+    boosts = np.where(page.declared, _DECLARED_WEIGHT**0.5, 1)
+    unframed = page.settle_frame((heights * boosts >= threshold) & (ratios >= _LEAST_RATIO))
+    core = np.flatnonzero((np.maximum(smoothed, heights) * boosts >= threshold) & unframed)
+    core = core[ratios[core] > 0]
     dense = np.flatnonzero(np.minimum(smoothed, heights) >= threshold)
     return "\n".join(page.prose(page.content(core.tolist(), set(dense.tolist()))))
 
@@ -86,8 +92,9 @@ class _Page:
         self._chars = [0, *accumulate(len(line.text) - line.link_chars for line in self.lines)]
         self._titles = [0, *accumulate(line.block.tag == "h1" for line in self.lines)]
         self._main = next((block for block in blocks if block.tag == "main"), None)
-        # Whether it is in the frame; its box; its article or box of several lines; its article.
-        self._framed, self._box, self._holder = {root: False}, {root: root}, {root: root}
+        # Its weight; its box; its article or box of several lines; its article.
+        self._weight, self._box, self._holder = {root: 1}, {root: root}, {root: root}
+        self._framed = {root: False}
         self._article: dict[Element, Element | None] = {root: None}
         for block in blocks:
             outer, is_box = block.parent, block.tag in BOXES
@@ -95,7 +102,7 @@ class _Page:
             self._article[block] = block if block.tag == "article" else self._article[outer]
             holder = block if is_box and block.end - block.first > 1 else self._holder[outer]
             self._holder[block] = self._article[block] or holder
-            self._framed[block] = self._is_framed(block)
+            self._weight[block] = self._weigh(block)
         main = range(self._main.first, self._main.end) if self._main else ()
         self.declared = [
             number in main or self._article[line.block] is not None
@@ -103,12 +110,23 @@ class _Page:
         ]
 
     def ratios(self) -> np.ndarray:
-        """Per line, the characters outside links for each tag; 0 in the page's frame."""
-        ratios = np.zeros(len(self.lines))
-        for number, line in enumerate(self.lines):
-            if not self._framed[line.block]:
-                ratios[number] = (len(line.text) - line.link_chars) / max(line.tags, 1)
-        return ratios
+        """Per line, the characters outside links for each tag, times the weight of its markup."""
+        plain = [(len(line.text) - line.link_chars) / max(line.tags, 1) for line in self.lines]
+        return np.array(plain) * [self._weight[line.block] for line in self.lines]
+
+    def settle_frame(self, prose: np.ndarray) -> np.ndarray:
+        """Put each doubtful element without a line of `prose` into the frame; marks the others.
+
+        Besides those of a lower weight, all but the headings in an article's header are doubtful.
+        """
+        so_far = np.cumulative_sum(prose, include_initial=True).tolist()
+        for block in list(self._weight)[1:]:
+            outer = self._outer(block)
+            doubtful = self._weight[block] < self._weight[outer]
+            doubtful |= outer.tag == "header" and block.tag not in HEADINGS
+            barren = so_far[block.end] == so_far[block.first]
+            self._framed[block] = self._framed[outer] or doubtful and barren
+        return np.array([not self._framed[line.block] for line in self.lines])
 
     def content(self, core: list[int], dense: set[int]) -> list[int]:
         """The lines of the heaviest region and of all that have a `dense` line, with a title.
@@ -184,13 +202,17 @@ class _Page:
                 texts += run
         return texts
 
-    def _is_framed(self, block: Element) -> bool:
+    def _outer(self, block: Element) -> Element:
+        """What a block takes its standing from. An article's title goes by the article itself."""
+        is_title = block.tag == "h1" or block.tag in HEADINGS and block.parent.tag == "header"
+        return is_title and self._article[block.parent] or block.parent
+
+    def _weigh(self, block: Element) -> float:
         article = self._article[block.parent]
-        if article and block.tag == "h1":
-            return self._framed[article]
         # An article within an article is, by the HTML standard, a comment on it.
-        marked = block.frame or article and block.tag == "article"
-        return self._framed[block.parent] or bool(marked) and not self._wraps_page(block)
+        own = {"article": 0, "h1": 1}.get(block.tag, block.weight) if article else block.weight
+        inherited = self._weight[self._outer(block)]
+        return inherited if own >= inherited or self._wraps_page(block) else own
 
     def _wraps_page(self, block: Element) -> bool:
         """Whether an element is too central to be the form or sidebar that it is marked as."""

@@ -61,6 +61,15 @@ LAYOUTS = {
     "unlike sibling articles": f"<article class=one>{TITLE}{each('p', BLOCKS[1:4])}</article>"
     f"<article class=two>{each('p', BLOCKS[4:])}</article>{LINKS}<article>Imprint</article>",
     "sparse end of an article": f"<article>{TITLE}{BODY}<div>{LINKS}Imprint</div></article>",
+    "section named like a frame": f"<article>{TITLE}{each('p', BLOCKS[1:3])}"
+    f"<section id=social-impact>{each('h2', BLOCKS[3:4])}{each('p', BLOCKS[4:6])}</section>"
+    f"<div class=social-icons>Follow us</div>{each('p', BLOCKS[6:])}</article>",
+    "post in a widget": f"<div>Site</div><div class='widget Blog'>{each('p', BLOCKS)}</div>",
+    "legal text": f"{LINKS}<div class=legal-text>{each('p', BLOCKS)}</div>",
+    "teaser in a header": f"<article><header>{each('h2', BLOCKS[:2])}<p>By someone"
+    f"{each('p', BLOCKS[2:3])}</header>{each('p', BLOCKS[3:])}</article>",
+    "foreign comments": f"<div>{TITLE}{BODY}</div><div id=disqus_thread>{CHATTER}</div>"
+    f"<section id=kommentare>{CHATTER}</section>",
     "deep": "<div>" * 20_000 + TITLE + BODY + "</span>" * 20_000,
 }
 
@@ -70,6 +79,35 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("threshold", [0, np.inf])
+@pytest.mark.parametrize("layout", ["no classes", "flat", "table", "unnamed"])
+def test_a_wrong_threshold_gives_a_wrong_text(monkeypatch, layout, threshold):
+    monkeypatch.setattr("fieldhouse.llm.main_text.cluster_threshold", lambda _: threshold)
+    assert main_text(LAYOUTS[layout]).split("\n") != BLOCKS
+
+
+def test_no_class_removes_words_from_a_sentence():
+    page = '<p>The <span class="search-term">quick</span> fox and <a href=x class=related>dog</a>.'
+    assert main_text(page) == "The quick fox and dog."
+
+
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(1, 50), min_size=1, max_size=30))
+def test_smoothing_and_clustering_equal_their_definitions(values):
+    bell = {step: np.exp(-step * step / 2) for step in range(-3, 4)}
+    around = [sum(bell.get(i - j, 0) * v for j, v in enumerate(values)) for i in range(len(values))]
+    assert smooth(np.array(values)) == pytest.approx(np.array(around) / sum(bell.values()))
+    ordered = np.sort([0, *values])
+    splits = [np.split(ordered, [cut]) for cut in range(1, len(ordered))]
+    spread = {
+        (low.mean() + high.mean()) / 2: low.var() * len(low) + high.var() * len(high)
+        for low, high in splits
+        if 2 * low.mean() < high.mean()
+    }
+    best = [middle for middle in spread if spread[middle] <= min(spread.values()) + 1e-9]
+    assert cluster_threshold(np.array(values)) in map(pytest.approx, best)
+
+
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_dense_prose_is_kept_beside_a_heavier_box(tag):
     blocks = [sentences(seed, 60) for seed in range(12)]
