@@ -44,6 +44,8 @@ _LAYOUT_WORDS = frozenset(
 # What the ratios in an element are multiplied by, if a name says only that it is part of the
 # frame, as `cookie-bar` does, or has other words too, as in `cookie-recipe`.
 _NAMED_WEIGHT, _HINTED_WEIGHT = 0.005, 0.25
+# An article's own header may hold a teaser as well as bylines.
+_ARTICLE_HEADER_WEIGHT = 0.5
 # Classes such as `has-sidebar` and `tag-social` describe an element without naming its part.
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_].*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -129,8 +131,9 @@ class _LineReader(HTMLParser):
         if tag in _BLOCKS:
             self._block = element
             self.blocks.append(element)
-            heads_article = tag == "header" and self._open_tags["article"]
-            element.weight = 0 if tag in _FRAME and not heads_article else _weight(attributes)
+            element.weight = 0 if tag in _FRAME else _weight(attributes)
+            if tag == "header" and self._open_tags["article"]:
+                element.weight = _ARTICLE_HEADER_WEIGHT
         self._open.append(element)
         self._open_tags[tag] += 1
 
