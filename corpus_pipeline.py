@@ -29,6 +29,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop what the rules learned from `labels` reject, and very short or repetitive texts.
 
     Null and empty texts go. Repeated rows share one fate, and a null elsewhere changes nothing.
+    A very long text is judged by all its words.
     """
     return drop_rejected(docs, learn_decision_list(docs, read_table(spark, sf_dir, "labels")))
 
@@ -37,6 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the row with the smallest id of each group of near duplicates.
 
     Repeated rows are in one group, and so are all null and empty texts. A null id ranks last.
+    A very long text is fingerprinted whole.
     """
     return drop_near_duplicates(docs)
 
@@ -44,7 +46,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that give away an item of `benchmark`, with all their repeats.
 
-    Null and empty texts leak nothing and stay.
+    Null and empty texts leak nothing and stay. A very long text is searched to its end.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -52,7 +54,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal identifiers, and move `n_chars` with the text's length.
 
-    Every row stays, repeated or not, and nulls stay null.
+    Every row stays, repeated or not, and nulls stay null. A very long text is rewritten whole.
     """
     before = unused_name(docs, "length")
     docs = pseudonymize(docs.withColumn(before, F.length("text")), settings.pseudonym_key(spark))
@@ -64,7 +66,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token `ids` and its place in a sequence.
 
-    Every row is packed, repeated or not; a null or empty text is only its end token.
+    Every row is packed, repeated or not; a null or empty text is only its end token. A very long
+    text is cut into full pieces and a rest.
     """
     pieces = cut_into_pieces(docs, settings.tokenizer_file(spark), settings.END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))

@@ -84,9 +84,9 @@ def test_filters_do_not_copy_the_parser(spark, data_dir, capsys, table):
 def test_a_report_reads_only_its_columns_and_period(spark, dataset, capsys):
     plan = plan_of(reporting.top_hr_hitters(spark, dataset.warehouse.root.uri), capsys)
     assert "EqualTo(stat_period,espn_current)" in plan and "TakeOrderedAndProject" in plan
-    keys = "player_id:bigint,season_id:int,stat_period:string"
+    keys = "player_id:bigint,stat_period:string"
     assert f"struct<{keys},HR:double,RBI:double,AVG:double>" in plan
-    assert "EqualTo(season_id,2026)" in plan
+    assert re.search(r"PartitionFilters: .*season_id#\d+ = 2026", plan)
 
 
 def test_a_history_is_pruned_to_the_season_asked_for(spark, data_dir, warehouse, capsys):
