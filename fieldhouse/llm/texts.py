@@ -19,6 +19,8 @@ from fieldhouse.session import ship_package
 # The arrays that describe a block's words take some twenty times the block's size.
 BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 10_000
+# Spark's default of 64 MB is held several times over outside the heap, with its results.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 
 BlockFunction = Callable[[pa.Array], Mapping[str, Sequence]]
 
@@ -28,9 +30,12 @@ def annotate(
 ) -> DataFrame:
     """Add the `columns` (in DDL) that `function` computes from each block of `source` texts.
 
-    Only the texts travel to Python, nulls as empty ones. Nothing is shuffled.
+    Only the texts travel to Python, nulls as empty ones. Nothing is shuffled. A session that has
+    no size of its own for Arrow's batches is given a small one.
     """
     ship_package(rows.sparkSession)
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(columns)
     fields = to_arrow_schema(schema)
 
