@@ -3,24 +3,38 @@
 Best-fit decreasing takes the pieces from the longest to the shortest and puts each into the open
 sequence with the least room that suffices. A segment tree over the amounts of room finds that
 sequence in logarithmic time (Ding and others, ICML 2024).
+
+Pieces of one length are interchangeable, and so are sequences with the same room. The packing is
+therefore worked out on the histogram of lengths, in runs whose number depends on the capacity and
+not on the corpus, and each piece then finds its place by its rank.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.llm.texts import unused_name
+from fieldhouse.llm.texts import turn_to, unused_name
 from fieldhouse.llm.tokens import ID_BYTES, with_token_ids
+from fieldhouse.operators.sequence import number_rows
 from fieldhouse.session import ship_package, write_down
 
 SEQUENCE_TOKENS = 4096
-GROUP_PIECES = 25_000
+
+
+class Run(NamedTuple):
+    """So many `pieces` of one length go into neighbouring sequences, `each` of them into one."""
+
+    pieces: int
+    first_sequence: int
+    first_offset: int
+    each: int
 
 
 class OpenSequences:
@@ -34,26 +48,43 @@ class OpenSequences:
         self._capacity = capacity
         self._first_leaf = 1 << capacity.bit_length()
         self._tree = [0] * (2 * self._first_leaf)
-        self._by_room: defaultdict[int, list[int]] = defaultdict(list)
+        self._by_room: defaultdict[int, list[range]] = defaultdict(list)
         self.count = 0
 
     def place(self, length: int) -> tuple[int, int]:
         """Reserve `length` tokens in the tightest sequence; return its number and the offset."""
+        [run] = self.place_many(length, 1)
+        return run.first_sequence, run.first_offset
+
+    def place_many(self, length: int, pieces: int) -> Iterator[Run]:
+        """As `place`, so many times. A sequence stays the tightest for as long as they fit."""
         if not 0 < length <= self._capacity:
-            raise ValueError(f"A piece must have 1 to {self._capacity} tokens, not {length}")
-        if self._tree[1] < length:
-            sequence, room = self.count, self._capacity
-            self.count += 1
-        else:
-            room = self._least_room_for(length)
-            sequence = self._by_room[room].pop()
+            raise ValueError(f"A piece must have 1 to {self._capacity} tokens")
+        while pieces:
+            if self._tree[1] < length:
+                room = self._capacity
+                sequences = range(self.count, self.count - pieces // -(room // length))
+                self.count = sequences.stop
+            else:
+                room = self._least_room_for(length)
+                sequences = self._by_room[room].pop()
+                if not self._by_room[room]:
+                    self._set_leaf(room, 0)
+            each = room // length
+            placed = min(pieces, each * len(sequences))
+            filled, rest = divmod(placed, each)
+            used = filled + (rest > 0)
+            self._reopen(sequences[:filled], room - each * length)
+            self._reopen(sequences[filled:used], room - rest * length)
+            self._reopen(sequences[used:], room)
+            pieces -= placed
+            yield Run(placed, sequences.start, self._capacity - room, each)
+
+    def _reopen(self, sequences: range, room: int) -> None:
+        if sequences and room:
             if not self._by_room[room]:
-                self._set_leaf(room, 0)
-        if left := room - length:
-            if not self._by_room[left]:
-                self._set_leaf(left, left)
-            self._by_room[left].append(sequence)
-        return sequence, self._capacity - room
+                self._set_leaf(room, room)
+            self._by_room[room].append(sequences)
 
     def _least_room_for(self, length: int) -> int:
         node = 1
@@ -94,45 +125,37 @@ def cut_into_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = SEQUENCE_TOKENS,
-    key: Sequence[str] = ("doc_id", "piece"),
-    group_pieces: int = GROUP_PIECES,
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, key: Sequence[str] = ("doc_id", "piece")
 ) -> DataFrame:
     """Add `sequence_id` and `offset`, gapless from 0, to rows with a `length` of 1 to `capacity`.
 
-    A hash of the `key` deals the pieces into groups of about `group_pieces`, which are packed side
-    by side. Each group has the corpus's mix of lengths, so this costs about one sequence per group
-    over packing all at once. Equal lengths go in the order of the key; repeated rows and null
-    keys each get a place. Any other length is an error. Other columns pass through, unless they
-    have one of the two new names. Only the lengths travel to Python.
+    The result is that of one best-fit decreasing over all pieces, at any size. Equal lengths go in
+    the order of the `key`; repeated rows and null keys each get a place. Any other length is an
+    error. Other columns pass through, unless they have one of the two new names. Only lengths and
+    keys are sorted, and at most one count per length is collected.
     """
     ship_package(pieces.sparkSession)
+    row, rank = unused_name(pieces, "row"), unused_name(pieces, "rank")
+    pieces = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
     pieces = write_down(pieces)
-    groups = max(math.ceil(pieces.count() / group_pieces), 1)
-
-    def best_fit(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        current, sequences = None, None
-        for members, lengths in batches:
-            ids, offsets = [], []
-            for group, length in zip(members.to_pylist(), lengths.to_pylist(), strict=True):
-                if group != current:
-                    current, sequences = group, OpenSequences(capacity)
-                sequence, offset = sequences.place(length or 0)
-                ids.append(sequence * groups + group)
-                offsets.append(offset)
-            yield pa.StructArray.from_arrays([ids, offsets], ["sequence_id", "offset"])
-
-    group, place = unused_name(pieces, "group"), unused_name(pieces, "place")
-    places = F.arrow_udf(best_fit, "sequence_id bigint, offset bigint").asNondeterministic()
-    return (
-        pieces.withColumn(group, F.pmod(F.xxhash64(*key), F.lit(groups)))
-        .repartitionById(groups, F.col(group).cast("int"))
-        .sortWithinPartitions(group, F.desc("length"), *key)
-        .withColumn(place, places(group, "length"))
-        .withColumns({name: F.col(place)[name] for name in ("sequence_id", "offset")})
-        .drop(group, place)
-    )
+    fitting = F.expr(f"IF(length BETWEEN 1 AND {capacity}, length, 0)")
+    histogram = sorted(pieces.groupBy(fitting).count().collect(), reverse=True)
+    sequences = OpenSequences(capacity)
+    runs = [run for length, count in histogram for run in sequences.place_many(length, count)]
+    sizes, first_sequences, first_offsets, each = np.array(runs, np.int64).reshape(-1, 4).T
+    first_ranks = np.cumsum(sizes) - sizes + 1
+
+    def place(ranks: pa.Array, lengths: pa.Array) -> pa.Array:
+        turn_to("places")
+        run = np.searchsorted(first_ranks, ranks, "right") - 1
+        onward, before = np.divmod(ranks.to_numpy() - first_ranks[run], each[run])
+        places = first_sequences[run] + onward, first_offsets[run] + before * lengths.to_numpy()
+        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
+
+    ranked = number_rows(pieces.select(row, "length", *key), [F.desc("length"), *key, row], rank)
+    placed = F.arrow_udf(place, "sequence_id bigint, offset bigint")(rank, "length")
+    places = ranked.select(row, placed.alias("place")).select(row, "place.*")
+    return pieces.join(places, row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -87,15 +87,22 @@ def test_the_sample_is_packed_whole_and_tightly(spark, corpus_dir):
     assert len(assert_gapless(rows, 4096)) == plain_best_fit(lengths, 4096)[1]
 
 
-def test_groups_cost_about_one_sequence_each_and_ignore_the_layout(spark):
+def test_the_packing_equals_one_best_fit_over_all_pieces_and_ignores_the_layout(spark):
     dice = random.Random(2)
     lengths = [min(1 + int(dice.expovariate(1 / 50)), 256) for _ in range(3000)]
     pieces = support.frame(spark, list(enumerate(lengths)), "doc_id bigint, length bigint")
     pieces = pieces.selectExpr("*", "0 AS piece", "'stale' AS offset")
-    rows = pack_pieces(pieces, 256, group_pieces=500).collect()
+    rows = sorted(pack_pieces(pieces, 256).collect(), key=lambda row: (-row.length, row.doc_id))
     support.assert_extra_columns_intact(rows)
-    assert len(assert_gapless(rows, 256)) <= sum(lengths) / 256 + 6
-    assert sorted(rows) == sorted(pack_pieces(pieces.coalesce(1), 256, group_pieces=500).collect())
+    found = [row.offset for row in rows], len(assert_gapless(rows, 256))
+    assert found == plain_best_fit(sorted(lengths, reverse=True), 256)
+    assert sorted(rows) == sorted(pack_pieces(pieces.coalesce(1), 256).collect())
+
+
+def test_the_plan_for_a_trillion_pieces_is_small():
+    sequences, counts = OpenSequences(4096), {n: 10**11 // n for n in range(4096, 0, -1)}
+    runs = [run for item in counts.items() for run in sequences.place_many(*item)]
+    assert sum(run.pieces for run in runs) == sum(counts.values()) and len(runs) < 50_000
 
 
 def test_awkward_rows_arrive_in_the_assembled_sequences(spark):
@@ -109,4 +116,5 @@ def test_awkward_rows_arrive_in_the_assembled_sequences(spark):
         assert sequence["ids"] == b"".join(piece.ids for piece in own)
         assert [span["doc_id"] for span in sequence["spans"]] == [piece.doc_id for piece in own]
     assert not parts
-    assert pack_pieces(cut_into_pieces(support.frame(spark, []), file, 1)).collect() == []
+    nothing = pack_pieces(cut_into_pieces(support.frame(spark, []), file, 1))
+    assert nothing.collect() == assemble_sequences(nothing).collect() == []
