@@ -90,7 +90,7 @@ def copy_parquet_files(batches: Batches) -> Batches:
             yield copied
 
 
-def list_folders(batches: Batches, recursive: bool = True) -> Batches:
+def list_folders(batches: Batches) -> Batches:
     """The `LISTING` of what starts with each URI in `stem`, such as `folder/` or `folder/name`.
 
     Hidden names, which start with a dot or an underscore, are left out as Parquet readers do.
@@ -105,7 +105,7 @@ def list_folders(batches: Batches, recursive: bool = True) -> Batches:
                 listed = system.get_file_info(pafs.FileSelector(path, allow_not_found=True))
                 seen = (e for e in listed if e.base_name.startswith(start) and is_visible(e))
                 for entries in batched(seen, _LISTED_AT_ONCE):
-                    pending += [(e.path, "") for e in entries if recursive and not e.is_file]
+                    pending += [(e.path, "") for e in entries if not e.is_file]
                     yield pa.record_batch(
                         {
                             "stem": [stem] * len(entries),
