@@ -7,8 +7,12 @@ those wishes are granted. Rows that nothing binds take no part; they fill the sh
 
 from __future__ import annotations
 
+import heapq
+import logging
+from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +22,25 @@ from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import number_within, running_totals
 from fieldhouse.session import write_down
 
-PASSES = 5
+log = logging.getLogger(__name__)
+
+# Propagation ends once two passes together join no more than this share of all link weight.
+MIN_GAIN = 0.001
 PASSAGE_BYTES = 80
 
 # Wishes are granted in lots: by their two shards, the magnitude of their gain, and a hash.
 _LOT = ("shard", "target", "urgency", "draw")
 _DRAWS = 32
+# A node is bulky if so many like it would overfill a shard, so there are fewer than that per shard.
+_BULKY = 16
+
+
+class _Deal(NamedTuple):
+    """Each bulky node's `home`. Per shard, its `capacity` for whole nodes and the `room` left."""
+
+    home: list[int]
+    capacity: list[int]
+    room: list[int]
 
 
 def passage_hashes(text: str = "text", min_bytes: int = PASSAGE_BYTES) -> Column:
@@ -54,7 +71,8 @@ def assign_shards(
     shards: int,
     node: str = "doc_id",
     order: Sequence[str] = ("doc_id",),
-    passes: int = PASSES,
+    passes: int | None = None,
+    min_gain: float = MIN_GAIN,
 ) -> DataFrame:
     """Add `shard`, from 0, and `slot`, gapless from 0 in each. Row counts differ by at most one.
 
@@ -63,6 +81,9 @@ def assign_shards(
     their slots in the given `order`. A group is split only if its shard overflows, which then
     gives up its smallest groups first. A row with a null node goes wherever there is room. The
     result does not depend on the layout of the input. Columns `shard` and `slot` are replaced.
+
+    Passes go on until two in a row join at most `min_gain` of all link weight, or for at most so
+    many `passes` if that is given. The best placement is kept, and the weight it cuts is logged.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -73,27 +94,23 @@ def assign_shards(
         )
     )
     total = members.count()
-    placement = _first_placement(members, arcs, shards)
-    idle_passes = 0
-    for turn in range(passes):
-        wishes = write_down(_wishes(placement, arcs, turn))
-        if not wishes.where("shard <> target").isEmpty():
-            placement, idle_passes = write_down(_grant(wishes, total // shards)), 0
-        elif (idle_passes := idle_passes + 1) == 2:
-            break
+    quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
+    placement, capacity = _first_placement(members, arcs, quotas)
+    placement = _propagate(placement, arcs, capacity, passes, min_gain)
 
     seniority = [F.desc("size"), "node", *(F.col("row")[name] for name in order)]
     placed = number_within(lookup(members, placement, "node", "left"), ["shard"], seniority, "rank")
-    quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
     kept = [f"row.{quoted(name)}" for name in rows.drop("shard", "slot").columns]
     return _fill_up(placed, quotas).select(*kept, "shard", "slot")
 
 
-def _first_placement(members: DataFrame, arcs: DataFrame, shards: int) -> DataFrame:
-    """The `size` and a first `shard` of every `node` that has a link or several rows.
+def _first_placement(
+    members: DataFrame, arcs: DataFrame, quotas: list[int]
+) -> tuple[DataFrame, list[int]]:
+    """The `size` and a first `shard` of every `node` with a link or several rows; the capacities.
 
-    The nodes are lined up, the largest first, and the line is cut into equal stretches. A node
-    that is larger than a shard thus leaves the following shards empty for its overflow.
+    The few bulky nodes are dealt out by their sizes. All others are lined up by a hash, and the
+    line is cut into stretches in proportion to the room that each shard has left.
     """
     bound = write_down(
         members.selectExpr("node", "1 AS size")
@@ -101,13 +118,59 @@ def _first_placement(members: DataFrame, arcs: DataFrame, shards: int) -> DataFr
         .groupBy("node")
         .agg(F.expr("sum(size) AS size"), F.expr("count(*) AS mentions"))
         .where("node IS NOT NULL AND size > 0 AND mentions > 1")
-        .drop("mentions")
+        .selectExpr("node", "size", f"IF(size * {_BULKY} > {quotas[0]}, size, NULL) AS bulk")
     )
-    length = bound.agg(F.sum("size")).first()[0] or 1
-    line = [F.desc("size"), F.xxhash64("node"), "node"]
-    lined_up = running_totals(bound, [], line, {"through": "size"})
-    stretch = f"int((through - size) * {shards} div {length}) AS shard"
-    return write_down(lined_up.selectExpr("node", "size", stretch))
+    bulks, length = bound.agg(F.collect_list("bulk"), F.sum("size")).fillna(0).first()
+    deal, dealt = _deal(sorted(bulks, reverse=True), quotas), sum(bulks)
+    *room_before, room = accumulate(deal.room, initial=0)
+    starts = [dealt + (length - dealt) * before // max(room, 1) for before in room_before]
+
+    line = [F.desc_nulls_last("bulk"), F.xxhash64("node"), "node"]
+    lined_up = running_totals(bound, [], line, {"place": "1", "through": "size"})
+    home = f"{array_of(map(str, [0, *deal.home]))}[int(place)]"
+    shard = f"IF(bulk IS NULL, {_stretch_at('through - size', starts)}, {home}) AS shard"
+    return write_down(lined_up.selectExpr("node", "size", shard)), deal.capacity
+
+
+def _deal(sizes: list[int], quotas: list[int]) -> _Deal:
+    """Give each of the descending `sizes` to the shard that has the most room at its turn.
+
+    Those that no shard can hold come first, end to end, and reserve the room for their overflow.
+    """
+    ends = list(accumulate(quotas))
+    *starts, reserved = accumulate((size for size in sizes if size > quotas[0]), initial=0)
+    home = [bisect_right(ends, start) for start in starts]
+    capacity = [min(max(end - reserved, 0), quota) for end, quota in zip(ends, quotas, strict=True)]
+    excesses = sorted((-room, shard) for shard, room in enumerate(capacity))
+    for size in sizes[len(home) :]:
+        excess, shard = excesses[0]
+        heapq.heapreplace(excesses, (excess + size, shard))
+        home.append(shard)
+    room = {shard: max(-excess, 0) for excess, shard in excesses}
+    return _Deal(home, capacity, [room[shard] for shard in range(len(quotas))])
+
+
+def _propagate(
+    placement: DataFrame, arcs: DataFrame, capacity: list[int], passes: int | None, min_gain: float
+) -> DataFrame:
+    """The placement that joins the most link weight, of those that the passes go through."""
+    weight = arcs.agg(F.sum("weight")).first()[0]
+    if not weight:
+        return placement
+    best, records = placement, []
+    for turn in count():
+        wishes = write_down(_wishes(placement, arcs, turn))
+        joined, restless = wishes.selectExpr("sum(pull)", "count_if(shard <> target)").first()
+        records.append(max([joined or 0, *records[-1:]]))
+        if joined == records[-1]:
+            best = placement
+        stalled = turn >= 2 and records[-1] - records[-3] <= min_gain * float(weight)
+        if stalled or joined == weight or turn == passes:
+            break
+        if restless:
+            placement = write_down(_grant(wishes, capacity))
+    log.info("%d passes leave %.4f of the link weight cut", turn, 1 - records[-1] / weight)
+    return best
 
 
 def _wishes(placement: DataFrame, arcs: DataFrame, turn: int) -> DataFrame:
@@ -133,13 +196,14 @@ def _wishes(placement: DataFrame, arcs: DataFrame, turn: int) -> DataFrame:
         "node",
         "own.size",
         "own.shard",
+        "own.pull",
         "IF(best.pull > own.pull, best.shard, own.shard) AS target",
         "coalesce(int(floor(log2((best.pull - own.pull) / own.size))), 0) AS urgency",
         f"pmod(hash(node, {turn}), {_DRAWS}) AS draw",
     )
 
 
-def _grant(wishes: DataFrame, capacity: int) -> DataFrame:
+def _grant(wishes: DataFrame, capacity: list[int]) -> DataFrame:
     """The placement after the most urgent wishes that the quotas allow.
 
     Two shards exchange as many rows as both have on offer for each other, which needs no room. A
@@ -164,9 +228,10 @@ def _grant(wishes: DataFrame, capacity: int) -> DataFrame:
     )
     residents = lots.selectExpr("shard", "shard", "urgency", "draw", "0", "size")
     admitted = f"sum(IF(needs <= room, needs, 0)) OVER (PARTITION BY target {queue})"
+    room = f"{_longs(capacity)}[target] - sum(resident) OVER (PARTITION BY target)"
     granted = (
         offers.union(residents)
-        .withColumn("room", F.expr(f"{capacity} - sum(resident) OVER (PARTITION BY target)"))
+        .withColumn("room", F.expr(room))
         .withColumn("admitted", F.expr(admitted))
         .where("shard <> target AND (needs = 0 OR greatest(needs, admitted) <= room)")
         .selectExpr(*_LOT, "target AS granted")
@@ -188,19 +253,27 @@ def _fill_up(placed: DataFrame, quotas: list[int]) -> DataFrame:
     free_before = list(accumulate((max(-rows, 0) for rows in excess), initial=0))
 
     def of_shard(values: list[int]) -> str:
-        return f"{array_of(f'{value}L' for value in values)}[coalesce(shard, {len(quotas)})]"
-
-    def holder(first: int, last: int) -> str:
-        if first == last:
-            return str(first)
-        middle = (first + last + 1) // 2
-        earlier, later = holder(first, middle - 1), holder(middle, last)
-        return f"IF(turn < {free_before[middle]}, {earlier}, {later})"
+        return f"{_longs(values)}[coalesce(shard, {len(quotas)})]"
 
+    holder = _stretch_at("turn", free_before[:-1])
     return (
         placed.withColumn("beyond", F.expr(f"rank - 1 - {of_shard([*quotas, 0])}"))
         .withColumn("turn", F.expr(f"IF(beyond < 0, NULL, {of_shard(queued_before)} + beyond)"))
-        .withColumn("shard", F.expr(f"IF(turn IS NULL, shard, {holder(0, len(quotas) - 1)})"))
+        .withColumn("shard", F.expr(f"IF(turn IS NULL, shard, {holder})"))
         .withColumn("free_slot", F.expr(f"{of_shard(loads)} + turn - {of_shard(free_before)}"))
         .withColumn("slot", F.expr("coalesce(free_slot, rank - 1)"))
     )
+
+
+def _stretch_at(position: str, starts: list[int], first: int = 0) -> str:
+    """SQL for the index of the last of the ascending `starts` that `position` has reached."""
+    if len(starts) == 1:
+        return str(first)
+    middle = len(starts) // 2
+    earlier = _stretch_at(position, starts[:middle], first)
+    later = _stretch_at(position, starts[middle:], first + middle)
+    return f"IF({position} < {starts[middle]}, {earlier}, {later})"
+
+
+def _longs(values: list[int]) -> str:
+    return array_of(f"{value}L" for value in values)

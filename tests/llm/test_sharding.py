@@ -1,12 +1,13 @@
 """Balanced label propagation: exact balance, whole groups and few cut links."""
 
+import logging
 import random
 import zlib
 from collections import Counter
 
 import pytest
 
-from fieldhouse.llm import queries
+from fieldhouse.llm import queries, sharding
 from fieldhouse.llm.sharding import assign_shards, link_by_shared_keys, passage_hashes
 from fieldhouse.operators.frames import literal_rows
 from tests.llm import support
@@ -36,7 +37,7 @@ def test_the_sample_is_even_and_keeps_equal_texts_together(spark, corpus_dir):
     assert len(homes) == len(set(texts.values())) < len(texts)
 
 
-def test_propagation_cuts_far_fewer_links_than_chance_even_without_spare_room(spark):
+def test_propagation_cuts_far_fewer_links_than_chance_even_without_spare_room(spark, caplog):
     dice = random.Random(1)
     pairs = [(node, node // 10 * 10 + dice.randrange(10), 1) for node in [*range(1200)] * 4]
     rows = spark.range(1200).toDF("doc_id")
@@ -47,7 +48,98 @@ def test_propagation_cuts_far_fewer_links_than_chance_even_without_spare_room(sp
         shard = {row["doc_id"]: row["shard"] for row in placed}
         return sum(shard[a] != shard[b] for a, b, _ in pairs) / len(pairs)
 
-    assert cut_share(passes=5) < 0.2 and cut_share(passes=0) > 0.6
+    assert cut_share(passes=0) > 0.6
+    with caplog.at_level(logging.INFO, sharding.__name__):
+        capped, settled = cut_share(passes=5), cut_share(passes=None)
+    assert settled < capped < 0.2
+    passes, left = caplog.records[-1].args
+    assert passes > 5
+    assert left == pytest.approx(settled * len(pairs) / sum(a != b for a, b, _ in pairs))
+
+
+@pytest.mark.parametrize("turn", [0, 1])
+def test_a_pass_equals_one_worked_out_node_by_node(spark, turn):
+    dice = random.Random(turn)
+    size = {node: dice.choice([1, 1, 2, 5]) for node in range(150)}
+    shard = {node: dice.randrange(3) for node in size}
+    links = [(*dice.sample(range(150), 2), dice.randint(1, 9)) for _ in range(300)]
+    arcs = [*links, *((b, a, weight) for a, b, weight in links)]
+    nodes = [(node, size[node], shard[node]) for node in size]
+    wished = sharding._wishes(
+        literal_rows(spark, nodes, "node bigint, size bigint, shard int"),
+        literal_rows(spark, arcs, "node bigint, neighbour bigint, weight bigint"),
+        turn,
+    )
+    wishes = wished.collect()
+    assert sorted(wish.node for wish in wishes) == sorted(size)
+    for wish in wishes:
+        pull, leading = Counter(), set()
+        for node, neighbour, weight in arcs:
+            if node == wish.node:
+                pull[shard[neighbour]] += weight
+                if (neighbour > node) == turn:
+                    leading.add(shard[neighbour])
+        hardest = max(pull[option] for option in {wish.shard, *leading})
+        assert (wish.shard, wish.pull) == (shard[wish.node], pull[wish.shard])
+        assert pull[wish.target] == hardest
+        assert wish.target in (leading if hardest > wish.pull else {wish.shard})
+
+    room = [0, 4, 15]
+    capacity = [room[own] + sum(size[n] for n in size if shard[n] == own) for own in range(3)]
+    moved = {row.node: row.shard for row in sharding._grant(wished, capacity).collect()}
+    assert shard != moved == plain_grant(wishes, room) != {w.node: w.target for w in wishes}
+
+
+def plain_grant(wishes, room):
+    """Each node's shard after the exchanges between pairs of shards and the admissions."""
+    lots = Counter()
+    for wish in sorted(wishes, key=lambda wish: (-wish.urgency, wish.draw, wish.shard)):
+        if wish.target != wish.shard:
+            lots[wish.shard, wish.target, wish.urgency, wish.draw] += wish.size
+
+    def rows_of(chosen):
+        return sum(lots[lot] for lot in chosen)
+
+    def head(queue, rows):
+        return [lot for place, lot in enumerate(queue, 1) if rows_of(queue[:place]) <= rows]
+
+    granted = set()
+    for way in {lot[:2] for lot in lots}:
+        there, back = ([lot for lot in lots if lot[:2] == ends] for ends in (way, way[::-1]))
+        granted.update(head(there, rows_of(head(back, rows_of(there)))))
+    for target, free in enumerate(room):
+        waiting = [lot for lot in lots if lot[1] == target and lot not in granted]
+        granted.update(head([lot for lot in waiting if lots[lot] <= free], free))
+    return {
+        w.node: w.target if (w.shard, w.target, w.urgency, w.draw) in granted else w.shard
+        for w in wishes
+    }
+
+
+@pytest.mark.parametrize(
+    "shards, sizes",
+    [
+        (24, [60] * 24 + [30] * 24 + [1] * 240),
+        (4, [90] + [30] * 9 + [1] * 40),
+        (8, [250, 150, 70, 70, 70] + [5, 3, 2] * 15 + [1] * 40),
+    ],
+)
+def test_groups_take_no_more_shards_than_they_need(spark, shards, sizes):
+    contents = [content for content, size in enumerate(sizes) for _ in range(size)]
+    rows = literal_rows(spark, list(enumerate(contents)), "doc_id bigint, content bigint")
+    placed = assign_shards(rows, literal_rows(spark, [], LINKS), shards, "content").collect()
+    assert_even(placed, shards)
+    homes = Counter(content for content, _ in {(row.content, row.shard) for row in placed})
+    assert homes == {content: -(-size // 100) for content, size in enumerate(sizes)}
+
+
+def test_null_and_empty_texts_are_one_group_of_eight_bytes_each(spark, tmp_path):
+    rows = [(0, None), (1, ""), (2, None), *((n, f"text {n}") for n in range(3, 96))]
+    support.frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    placed = queries.document_shards(spark, str(tmp_path)).collect()
+    assert_even(placed, 24)
+    [(size, checksum, _)] = {(r.size, r.text_crc32, r.shard) for r in placed if r.doc_id < 3}
+    assert (len(placed), size, checksum) == (96, 8, 0)
 
 
 def test_a_huge_group_and_a_hub_fill_few_shards_whatever_the_layout(spark):
