@@ -10,15 +10,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.errors import ConfigurationError
+from fieldhouse.errors import ConfigurationError, VerificationError
 from fieldhouse.model.tables import MANIFEST, MANIFEST_FILES, TABLES_BY_NAME
-from fieldhouse.operators.digests import SURPLUS, Difference, find_difference
+from fieldhouse.operators.digests import SURPLUS, Difference, closes, find_difference
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.plans.changes import apply_changes
-from fieldhouse.plans.replicate import copy_table, replicated_names, require_equal
+from fieldhouse.plans.replicate import copy_table, replicated_names
 from fieldhouse.session import concurrent_jobs, write_down
 from fieldhouse.sources.copies import Tables, is_database
-from fieldhouse.sources.warehouse import Transaction, Warehouse
+from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,8 @@ _ROW_IDS = {table.name: table.row_id for table in (*TABLES_BY_NAME.values(), MAN
 _ROW_IDS[MANIFEST_FILES] = "object_key"
 # Spark's error conditions for a file or folder that is damaged or gone.
 _UNREADABLE = ("FAILED_READ_FILE", "PATH_NOT_FOUND")
+# The copies of one row are streamed out in runs of at most this length, to bound memory.
+_RUN = 10_000
 
 
 def resync(
@@ -36,8 +38,9 @@ def resync(
 
     The differences are found from the data on both sides. An equal table exchanges only digests and
     keeps its files; in any other, only the buckets with outdated rows are rewritten. All changes
-    become visible in one commit, once their checksums agree with the primary's. Only a table that
-    the replica lacks, cannot read or holds with other columns is copied whole.
+    become visible in one commit, once their checksums agree with the primary's, which is worked out
+    from the rewritten buckets alone. Only a table that the replica lacks, cannot read, holds with
+    other columns or has yet to merge is copied whole.
 
     Returns per table the rows `inserted`, `updated`, `deleted` and `unchanged`, matched by their
     ids, and the `replica_rows` read back.
@@ -66,15 +69,27 @@ def _resync_table(transaction: Transaction, primary: Tables, name: str) -> tuple
     differing = write_down(found.rows)
     inserted, updated, deleted = _count_changes(differing, _ROW_IDS.get(name))
     fresh = _copies(differing, SURPLUS) if inserted or updated else None
-    apply_changes(transaction, name, _copies(differing, f"-{SURPLUS}"), fresh)
-    unchanged = found.right_rows - updated - deleted
-    return name, inserted, updated, deleted, unchanged, require_equal(name, rows, transaction[name])
+    outdated = _copies(differing, f"-{SURPLUS}") if deleted or updated else None
+    before = Snapshot(transaction.warehouse, transaction.version, transaction.tables, {})
+    apply_changes(transaction, name, outdated, fresh)
+    _require_level(name, found, before, transaction)
+    return name, inserted, updated, deleted, found.right_rows - updated - deleted, found.left_rows
+
+
+def _require_level(name: str, found: Difference, before: Snapshot, after: Snapshot) -> None:
+    """Read back the parts that came and went; they must make up for the whole difference."""
+    old, new = before.parts(name).items(), after.parts(name).items()
+    removed, added = before.read(name, dict(old - new)), after.read(name, dict(new - old))
+    if not closes(found, removed, added):
+        raise VerificationError(f"The replica of {name} differs from the primary")
 
 
 def _compare(rows: DataFrame, transaction: Transaction, name: str) -> Difference | None:
     """None if the replica's table is beyond patching."""
+    if name not in transaction or transaction.tables[name].merge:
+        return None
     try:
-        if name in transaction and (held := transaction[name]).dtypes == rows.dtypes:
+        if (held := transaction[name]).dtypes == rows.dtypes:
             return find_difference(rows, held)
     except (PySparkException, Py4JJavaError) as error:
         if not any(condition in str(error) for condition in _UNREADABLE):
@@ -99,5 +114,9 @@ def _count_changes(differing: DataFrame, row_id: str | None) -> tuple[int, int,
 
 
 def _copies(differing: DataFrame, number: str) -> DataFrame:
-    repeated = f"explode(array_repeat(true, int({number}))) AS _copy"
-    return differing.selectExpr("*", repeated).drop(SURPLUS, "_copy")
+    """Each row as often as the SQL `number` says, however often that is."""
+    runs = differing.where(f"{number} > 0").selectExpr(
+        "*", f"explode(sequence({number}, 1, -{_RUN})) AS _left"
+    )
+    repeated = f"explode(array_repeat(true, int(least(_left, {_RUN})))) AS _copy"
+    return runs.selectExpr("*", repeated).drop(SURPLUS, "_left", "_copy")

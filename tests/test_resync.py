@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from fieldhouse.cli import main
+from fieldhouse.errors import VerificationError
 from fieldhouse.model.tables import BATTING, TEAMS
 from fieldhouse.operators import digests
 from fieldhouse.operators.frames import literal_rows
@@ -53,7 +54,7 @@ def test_equal_tables_shuffle_only_digests_and_a_planted_difference_little_more(
 
     monkeypatch.setattr(digests, "bucket_digests", remembered)
     rows = spark.range(1_000_000, numPartitions=2).selectExpr("id", "id % 1000 AS value")
-    assert digests.find_difference(rows, rows) == (1_000_000, 1_000_000, None)
+    assert digests.find_difference(rows, rows) == (1_000_000, 1_000_000, None, 0)
     assert measure.rows_shuffled(levels[0]) == 4 * digests.BUCKETS
     found = digests.find_difference(rows, rows.replace(777_777, -1)).rows
     assert sorted(found.collect()) == [(-1, 777, -1), (777_777, 777, 1)]
@@ -113,7 +114,7 @@ def test_a_stopped_resync_changes_nothing_and_a_rerun_mends_unreadable_files(
     before = replica.snapshot()
     min(measure.table_files(before, TEAMS.name))[0].write_bytes(b"not Parquet")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(resync, "require_equal", stop)
+        patch.setattr(resync, "closes", stop)
         resynced(spark, primary, replica)
     assert replica.snapshot().tables == before.tables
     assert resynced(spark, primary, replica) == {
@@ -121,3 +122,35 @@ def test_a_stopped_resync_changes_nothing_and_a_rerun_mends_unreadable_files(
         TEAMS.name: (10, 0, 0, 0, 10),
     }
     assert set(replica.snapshot()) == set(primary)
+
+
+def test_a_patch_is_verified_from_its_buckets_alone_and_a_wrong_one_is_refused(
+    spark, primary, replica, monkeypatch
+):
+    def garbling(transaction, name, outdated, fresh):
+        apply_changes(transaction, name, outdated, fresh.replace("espn_current", "garbled"))
+
+    def counting(found, *sides):
+        verified.extend(side.count() for side in sides)
+        return digests.closes(found, *sides)
+
+    with replica.transaction() as transaction:
+        first = transaction[BATTING.name].where("id = 1")
+        apply_changes(transaction, BATTING.name, first, first.replace("espn_current", "x"), ["id"])
+    before, verified = replica.snapshot().tables, []
+    monkeypatch.setattr(resync, "closes", counting)
+    monkeypatch.setattr(resync, "apply_changes", garbling)
+    with pytest.raises(VerificationError):
+        resynced(spark, primary, replica)
+    assert replica.snapshot().tables == before
+    assert 0 < verified[0] == verified[1] < LINES / 10
+
+
+def test_a_row_is_restored_and_removed_in_any_number_of_copies(spark, tmp_path):
+    replica = Warehouse(spark, str(tmp_path))
+    outcomes = []
+    for copies in (1, 20_001, 45_000, 3, 0):
+        tables = {"marks": spark.range(copies).selectExpr("'same' AS mark")}
+        outcomes.append(resync.resync(spark, tables, replica.root.uri, ["marks"]).first()[1:4])
+        assert replica.snapshot()["marks"].count() == copies
+    assert outcomes == [(1, 0, 0), (20_000, 0, 0), (24_999, 0, 0), (0, 0, 44_997), (0, 0, 3)]
