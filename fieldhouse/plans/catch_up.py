@@ -18,7 +18,7 @@ from fieldhouse.operators.frames import literal_rows, union_all
 from fieldhouse.operators.integrity import flag_orphans
 from fieldhouse.operators.joins import narrowed
 from fieldhouse.plans import quarantine
-from fieldhouse.plans.changes import apply_changes
+from fieldhouse.plans.changes import apply_changes, tend_buckets
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.plans.incremental import rivals_of
 from fieldhouse.plans.load import LoadOptions, validate_feeds
@@ -41,8 +41,8 @@ def merge_deliveries(feeds: Feeds, warehouse: Warehouse, options: LoadOptions) -
     Stored rows come before all new ones, so they win their keys, except in the tables where the
     last row wins. There they take the new values but keep their ids and audit times. A parent may
     be stored or new. Rejects join those of earlier runs in the quarantine. Only the buckets of
-    updated rows are rewritten. Repeating a merge changes nothing and returns its report again, as
-    long as the options are the same and nothing has been committed since.
+    updated rows are rewritten, unless `tend_buckets` has work. Repeating a merge changes nothing
+    and returns its report again, if the options are the same and nothing was committed since.
     """
     used = sorted({SHREDDERS[table].feed for table in DATA_TABLES})
     deliveries = str(union_all(checksum(feeds[name]) for name in used).collect())
@@ -102,11 +102,12 @@ def _merge_table(
         accepted = judged.where(IS_GOOD)
         outdated = accepted.where("was_stored") if updated else None
         apply_changes(transaction, table.name, outdated, accepted, table.key)
+    rows_after = tend_buckets(transaction, table) if inserted else transaction[table.name].count()
 
     superseded = offered - bad - orphaned - updated - inserted
     counts = [stored.count(), offered, bad, superseded, orphaned, updated, inserted]
     orphans = quarantine.rejected_rows(table, judged, "orphan")
-    line = [table.name, *counts, transaction[table.name].count()]
+    line = [table.name, *counts, rows_after]
     return line, quarantine.rejected_rows(table, checked).union(orphans)
 
 

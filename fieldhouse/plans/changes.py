@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -18,6 +19,10 @@ from fieldhouse.sources.warehouse import Transaction, Warehouse
 log = logging.getLogger(__name__)
 
 GRAIN_SETTING = "spark.fieldhouse.bucketGrain"
+# A merge leaves at most so many folders in a bucket.
+MAX_PILE = 8
+# A merge lays a table out anew once it should have so many times as many buckets.
+OUTGROWN = 4
 
 
 def layout_for(spark: SparkSession, table: Table, rows: int) -> Layout:
@@ -77,6 +82,25 @@ def replace_parts(
     log.info("Rewrote %d of the %d parts of %s", len(parts), len(held), name)
 
 
+def tend_buckets(transaction: Transaction, table: Table) -> int:
+    """Keep a table that has gained rows cheap to change and to read; returns its number of rows.
+
+    One that has outgrown its buckets is laid out anew. Its rows have to grow at least fourfold for
+    that, so all such rewrites together cost a third more than the last. Otherwise, where inserts
+    have piled up in a bucket, they are merged with each other; its oldest folder stays as it is.
+    """
+    rows = transaction[table.name]
+    size = rows.count()
+    held, fitting = transaction.layout(table.name), layout_for(rows.sparkSession, table, size)
+    if math.prod(fitting.buckets.values()) >= OUTGROWN * math.prod(held.buckets.values()):
+        log.info("%s has outgrown its buckets", table.name)
+        transaction.lay_out(table.name, rows, fitting)
+    else:
+        piles = _piles(transaction, table.name, above=MAX_PILE)
+        _fold(transaction, table.name, [part for pile in piles for part in pile[1:]])
+    return size
+
+
 def compact_tables(warehouse: Warehouse, tables: Sequence[Table]) -> None:
     """Give each table the buckets that fit its present size, with one folder each, in one commit.
 
@@ -89,12 +113,22 @@ def compact_tables(warehouse: Warehouse, tables: Sequence[Table]) -> None:
             fitting = layout_for(warehouse.spark, table, rows.count())
             if fitting != transaction.layout(table.name):
                 transaction.lay_out(table.name, rows, fitting)
-                return
-            buckets = defaultdict(list)
-            for part, folder in transaction.parts(table.name).items():
-                buckets[tuple(cell(folder).values())].append(part)
-            if piled := [part for parts in buckets.values() if len(parts) > 1 for part in parts]:
-                replace_parts(transaction, table.name, piled, transaction.read(table.name, piled))
+            else:
+                piles = _piles(transaction, table.name, above=1)
+                _fold(transaction, table.name, [part for pile in piles for part in pile])
 
         for table in tables:
             submit(compact, table)
+
+
+def _piles(transaction: Transaction, name: str, above: int) -> list[list[str]]:
+    """The parts, oldest first, of each bucket that has more than `above`."""
+    buckets = defaultdict(list)
+    for part, folder in transaction.parts(name).items():
+        buckets[tuple(cell(folder).values())].append(part)
+    return [parts for parts in buckets.values() if len(parts) > above]
+
+
+def _fold(transaction: Transaction, name: str, parts: Sequence[str]) -> None:
+    if parts:
+        replace_parts(transaction, name, parts, transaction.read(name, parts).hint("rebalance"))

@@ -16,7 +16,7 @@ from fieldhouse.operators.conform import IS_GOOD, VIOLATIONS, violation, violati
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.operators.joins import lookup, narrowed
 from fieldhouse.plans import quarantine
-from fieldhouse.plans.changes import apply_changes, replace_parts, store_table
+from fieldhouse.plans.changes import apply_changes, replace_parts, store_table, tend_buckets
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.plans.load import LoadOptions, validate_feeds
 from fieldhouse.session import concurrent_jobs, write_down
@@ -26,7 +26,7 @@ from fieldhouse.sources.warehouse import Transaction, Warehouse
 
 
 def insert_new_rows(feeds: Feeds, warehouse: Warehouse, table: Table, options: LoadOptions) -> None:
-    """Add the rows whose unique keys are all free. Stored files are not rewritten.
+    """Add the rows whose unique keys are all free, in new files; see also `tend_buckets`.
 
     Rows that are refused because another row holds their second unique key are quarantined
     with the reason `conflict`.
@@ -38,6 +38,7 @@ def insert_new_rows(feeds: Feeds, warehouse: Warehouse, table: Table, options: L
         new = merge.with_new_ids(new, stored, table, LOAD_ORDER)
         new = merge.with_audit_times(new, table, options.run_time)
         apply_changes(transaction, table.name, None, new)
+        tend_buckets(transaction, table)
         if table.also_unique:
             refused = _flag_held_by_another(offered, transaction[table.name], table)
             entries = quarantine.rejected_rows(table, refused, "conflict")
@@ -50,7 +51,8 @@ def upsert_rows(
     """Overwrite stored rows with the feed's and add new ones; returns the keys the feed had.
 
     Stored rows keep their ids and audit times. A row whose second unique key another stored row
-    holds is quarantined with the reason `conflict`. Only the buckets of updated rows are rewritten.
+    holds is quarantined with the reason `conflict`. Only the buckets of updated rows are rewritten,
+    unless `tend_buckets` has work.
     """
     with _merging(feeds, warehouse, table, options) as (transaction, derivation):
         stored = transaction[table.name]
@@ -62,6 +64,7 @@ def upsert_rows(
         known = _known_identities(transaction, table, fresh)
         merged = merge.with_identities(fresh, known, stored, table, options.run_time)
         apply_changes(transaction, table.name, known, merged, table.key)
+        tend_buckets(transaction, table)
     return fresh.select(*table.key)
 
 

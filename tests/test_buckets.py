@@ -10,7 +10,7 @@ from fieldhouse.model.tables import BATTING, DATA_TABLES, PLAYERS, QUARANTINE, R
 from fieldhouse.operators import merge
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.operators.joins import narrowed
-from fieldhouse.plans import incremental
+from fieldhouse.plans import changes, incremental
 from fieldhouse.plans.changes import GRAIN_SETTING, apply_changes, compact_tables, store_table
 from fieldhouse.plans.delete import STAGES, delete_rows
 from fieldhouse.plans.load import LoadOptions, load_tables, reset_tables
@@ -184,3 +184,27 @@ def test_compacting_merges_inserts_and_gives_a_grown_table_more_buckets(spark, t
         reset_tables(transaction)
     first, second, third = grown(0, 60), grown(60, 61), grown(61, 100)
     assert (len(first), len(second), len(first & second), len(third)) == (4, 4, 3, 8)
+
+
+def test_merges_fold_their_piles_and_refit_an_outgrown_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "MAX_PILE", 2)
+    session = spark.newSession()
+    session.conf.set(GRAIN_SETTING, "10")
+    warehouse = Warehouse(session, str(tmp_path))
+    with warehouse.transaction() as transaction:
+        store_table(transaction, TEAMS, many_rows(session, TEAMS, 30, team_id="n"))
+
+    def grown(stop):
+        rosters = [{"team_id": n, "league_id": 1, "season_id": 2026} for n in range(stop)]
+        feeds = feeds_of(session, roster_feed=rosters)
+        incremental.insert_new_rows(feeds, warehouse, TEAMS, OPTIONS)
+        stored = warehouse.snapshot()
+        assert sorted(row.team_id for row in stored[TEAMS.name].collect()) == list(range(stop))
+        return stored.layout(TEAMS.name).buckets["team_id"], measure.table_files(stored, TEAMS.name)
+
+    loaded = measure.table_files(warehouse.snapshot(), TEAMS.name)
+    (_, piled), (buckets, folded) = grown(35), grown(100)
+    assert buckets == 1 and loaded < piled and piled & folded == loaded
+    assert len(folded - loaded) == 1
+    buckets, refitted = grown(160)
+    assert buckets == len(refitted) == 4
