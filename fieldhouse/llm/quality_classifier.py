@@ -102,7 +102,8 @@ def fit_additive_model(examples: Examples, pairs: int = 8, max_cycles: int = 200
     """Boost one table per feature, and then tables for the `pairs` that explain most of the rest.
 
     Every sixth example is held back to tell when to stop. Unless both labels occur, the model is
-    the smoothed share of good examples: 0.5 if there are none at all.
+    the smoothed share of good examples: 0.5 if there are none at all. Of equally good cuts the
+    lowest is taken, and of equally promising pairs the first in the order of `FEATURES`.
     """
     features, good = examples.features, examples.good
     model = AdditiveModel(float(np.log((good.sum() + 1) / ((~good).sum() + 1))))
