@@ -208,9 +208,9 @@ def _grant(wishes: DataFrame, capacity: list[int]) -> DataFrame:
 
     Two shards exchange as many rows as both have on offer for each other, which needs no room. A
     shard then admits further rows up to its capacity. The windows here run over lots, whose number
-    depends on the number of shards and not on the data.
+    depends on the number of shards and not on the data, so one task takes them all.
     """
-    lots = wishes.groupBy(*_LOT).agg(F.sum("size").alias("size"))
+    lots = wishes.groupBy(*_LOT).agg(F.sum("size").alias("size")).repartition(1)
     pair = "PARTITION BY least(shard, target), greatest(shard, target)"
     queue = "ORDER BY urgency DESC, draw, shard ROWS UNBOUNDED PRECEDING"
 
@@ -218,20 +218,19 @@ def _grant(wishes: DataFrame, capacity: list[int]) -> DataFrame:
         up, down = (f"sum(IF(shard {way} target, {value}, 0)) OVER ({pair})" for way in "<>")
         return f"IF(shard < target, {down}, {up})"
 
+    offer = "(target, IF(shard = target OR through <= matched, 0L, size) AS needs, 0L AS resident)"
+    stay = "(shard AS target, 0L AS needs, size AS resident)"
     # Lots are indivisible, so a shard can count only on those of the other that it can match.
-    offers = (
-        lots.where("shard <> target")
-        .withColumn("offered", F.expr(opposite("size")))
+    claims = (
+        lots.withColumn("offered", F.expr(opposite("size")))
         .withColumn("through", F.expr(f"sum(size) OVER ({pair}, shard {queue})"))
         .withColumn("matched", F.expr(opposite("IF(through <= offered, size, 0)")))
-        .selectExpr(*_LOT, "IF(through <= matched, 0, size) AS needs", "0 AS resident")
+        .selectExpr("shard", "urgency", "draw", f"inline(array({offer}, {stay}))")
     )
-    residents = lots.selectExpr("shard", "shard", "urgency", "draw", "0", "size")
     admitted = f"sum(IF(needs <= room, needs, 0)) OVER (PARTITION BY target {queue})"
     room = f"{_longs(capacity)}[target] - sum(resident) OVER (PARTITION BY target)"
     granted = (
-        offers.union(residents)
-        .withColumn("room", F.expr(room))
+        claims.withColumn("room", F.expr(room))
         .withColumn("admitted", F.expr(admitted))
         .where("shard <> target AND (needs = 0 OR greatest(needs, admitted) <= room)")
         .selectExpr(*_LOT, "target AS granted")
