@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import ExitStack
 from dataclasses import dataclass, field
@@ -33,7 +33,13 @@ from fieldhouse.operators.merge import with_audit_times
 from fieldhouse.plans import quarantine
 from fieldhouse.plans.changes import layout_for
 from fieldhouse.plans.derive import Derivation
-from fieldhouse.session import concurrent_jobs, observed, write_down, written_for_a_while
+from fieldhouse.session import (
+    concurrent_jobs,
+    jump_the_queue,
+    observed,
+    write_down,
+    written_for_a_while,
+)
 from fieldhouse.sources.feeds import Feeds
 from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -153,9 +159,15 @@ def _store_tables(
     """
     spark = transaction.warehouse.spark
     numbered = {link.parent for table in derivation.tables for link in table.surrogate_links}
+    awaited = {link.parent for table in derivation.tables for link in table.foreign_keys}
     resolved: dict[Table, Future] = {}
     stored: dict[Table, Future] = {}
 
+    def parents_first[T](step: Callable[[Table], T], table: Table) -> T:
+        if table in awaited:
+            jump_the_queue(spark)
+        return step(table)
+
     def resolve(table: Table) -> DataFrame:
         """Rows whose keys are needed ahead of their write are kept, not shredded twice."""
         for link in table.surrogate_links:
@@ -192,8 +204,8 @@ def _store_tables(
             unreadable = quarantine.unreadable_documents(feed, documents).hint("rebalance")
             submit(transaction.append, QUARANTINE, unreadable, feed)
         for table in derivation.tables:
-            resolved[table] = submit(resolve, table)
-            stored[table] = submit(store, table)
+            resolved[table] = submit(parents_first, resolve, table)
+            stored[table] = submit(parents_first, store, table)
     return [folder for folders in stored.values() for folder in folders.result()]
 
 

@@ -30,6 +30,11 @@ _START_UP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A full load runs a few hundred distinct stages; the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling a stage asks the driver for every unknown name.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording where each column expression was written takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
 }
 _TUNING = {
     # Documents run to hundreds of kilobytes and grow tenfold when decompressed.
@@ -37,6 +42,8 @@ _TUNING = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM never compiles longer methods, and the wide stat tables would generate some.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Spark describes a plan to its listeners anew after every stage, even if the UI is off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _checkpoint_lock = threading.Lock()
@@ -166,6 +173,14 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+def jump_the_queue(spark: SparkSession) -> None:
+    """Put the jobs of a function of `concurrent_jobs` into a pool for those that others wait for.
+
+    Under fair scheduling they then get the next free cores, ahead of bulk work that came earlier.
+    """
+    spark.sparkContext.setLocalProperty("spark.scheduler.pool", "awaited")
+
+
 @contextmanager
 def concurrent_jobs(spark: SparkSession, width: int = 32) -> Iterator[Callable[..., Future]]:
     """Yield `submit(function, *args)`, which runs Spark actions side by side.
