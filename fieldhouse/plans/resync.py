@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,12 +13,20 @@ from pyspark.sql import functions as F
 
 from fieldhouse.errors import ConfigurationError, VerificationError
 from fieldhouse.model.tables import MANIFEST, MANIFEST_FILES, TABLES_BY_NAME
-from fieldhouse.operators.digests import SURPLUS, Difference, closes, find_difference
+from fieldhouse.operators.digests import (
+    BUCKETS,
+    FOLDER,
+    SURPLUS,
+    Difference,
+    closes,
+    find_difference_by_folder,
+)
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.plans.changes import apply_changes
 from fieldhouse.plans.replicate import copy_table, replicated_names
 from fieldhouse.session import concurrent_jobs, write_down
 from fieldhouse.sources.copies import Tables, is_database
+from fieldhouse.sources.layout import Layout, cell_name
 from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,6 +38,12 @@ _ROW_IDS[MANIFEST_FILES] = "object_key"
 _UNREADABLE = ("FAILED_READ_FILE", "PATH_NOT_FOUND")
 # The copies of one row are streamed out in runs of at most this length, to bound memory.
 _RUN = 10_000
+# Stands for the folder of a row that lies outside its own, where no lookup or change would find it.
+_ASTRAY = "astray"
+
+
+class _RowsAstrayError(Exception):
+    """Some rows of the replica lie in the wrong folder."""
 
 
 def resync(
@@ -37,10 +52,11 @@ def resync(
     """Make the named tables of a replica folder, by default all, equal to the primary's.
 
     The differences are found from the data on both sides. An equal table exchanges only digests and
-    keeps its files; in any other, only the buckets with outdated rows are rewritten. All changes
-    become visible in one commit, once their checksums agree with the primary's, which is worked out
-    from the rewritten buckets alone. Only a table that the replica lacks, cannot read, holds with
-    other columns or has yet to merge is copied whole.
+    keeps its files; in any other, only the buckets that differ are read a second time, and only
+    those with outdated rows are rewritten. All changes become visible in one commit, once their
+    checksums agree with the primary's, which is worked out from the rewritten buckets alone. Only a
+    table that the replica lacks, cannot read, holds with other columns or in the wrong buckets, or
+    has yet to merge is copied whole.
 
     Returns per table the rows `inserted`, `updated`, `deleted` and `unchanged`, matched by their
     ids, and the `replica_rows` read back.
@@ -58,8 +74,7 @@ def resync(
 
 
 def _resync_table(transaction: Transaction, primary: Tables, name: str) -> tuple:
-    rows = primary[name]
-    found = _compare(rows, transaction, name)
+    found = _compare(primary, transaction, name)
     if found is None:
         copied = copy_table(transaction, primary, name)
         return name, copied, 0, 0, 0, copied
@@ -84,13 +99,19 @@ def _require_level(name: str, found: Difference, before: Snapshot, after: Snapsh
         raise VerificationError(f"The replica of {name} differs from the primary")
 
 
-def _compare(rows: DataFrame, transaction: Transaction, name: str) -> Difference | None:
+def _compare(primary: Tables, transaction: Transaction, name: str) -> Difference | None:
     """None if the replica's table is beyond patching."""
     if name not in transaction or transaction.tables[name].merge:
         return None
+    ours = partial(_primary_rows, primary, name, transaction.layout(name))
+    folders = {cell_name(folder) for folder in transaction.parts(name).values()}
+    buckets = max(BUCKETS // max(len(folders), 1), 1)
     try:
-        if (held := transaction[name]).dtypes == rows.dtypes:
-            return find_difference(rows, held)
+        if transaction.read(name, ()).dtypes == ours(()).drop(FOLDER).dtypes:
+            theirs = partial(_replica_rows, transaction, name)
+            return find_difference_by_folder(ours, theirs, buckets)
+    except _RowsAstrayError:
+        log.warning("Some rows of %s lie in the wrong buckets, so it is copied whole", name)
     except (PySparkException, Py4JJavaError) as error:
         if not any(condition in str(error) for condition in _UNREADABLE):
             raise
@@ -98,6 +119,33 @@ def _compare(rows: DataFrame, transaction: Transaction, name: str) -> Difference
     return None
 
 
+def _primary_rows(
+    primary: Tables, name: str, layout: Layout, folders: Collection[str] | None
+) -> DataFrame:
+    """The rows that belong in some of the replica's folders; in any other layout, all are read."""
+    stored = isinstance(primary, Snapshot) and primary.tables.get(name)
+    separable = stored and not stored.merge and primary.layout(name) == layout
+    rows = _read_folders(primary, name, folders) if separable else primary[name]
+    rows = rows.selectExpr("*", f"{layout.home(rows.columns)} AS {FOLDER}")
+    return rows if separable or folders is None else rows.where(F.col(FOLDER).isin(*folders))
+
+
+def _replica_rows(replica: Snapshot, name: str, folders: Collection[str] | None) -> DataFrame:
+    if folders and _ASTRAY in folders:
+        raise _RowsAstrayError
+    rows = _read_folders(replica, name, folders)
+    home = replica.layout(name).home(rows.columns)
+    found_in = f"IF(contains(input_file_name(), {home}), {home}, '{_ASTRAY}')"
+    return rows.selectExpr("*", f"{found_in} AS {FOLDER}")
+
+
+def _read_folders(tables: Snapshot, name: str, folders: Collection[str] | None) -> DataFrame:
+    if folders is None:
+        return tables[name]
+    parts = tables.parts(name).items()
+    return tables.read(name, [part for part, path in parts if cell_name(path) in folders])
+
+
 def _count_changes(differing: DataFrame, row_id: str | None) -> tuple[int, int, int]:
     """A row that comes and one that goes are an update if they have the same id."""
     return (

@@ -72,6 +72,12 @@ class Layout:
             if count > 1 and key in known
         }
 
+    def home(self, columns: Sequence[str]) -> str:
+        """SQL for the `cell_name` of the folders in which a row belongs."""
+        levels = self.levels(columns).items()
+        names = (f"'{level}=' || {folder_value(sql)} || '/'" for level, sql in levels)
+        return " || ".join(["'/'", *names])
+
     def arrange(self, rows: DataFrame, levels: Mapping[str, str], gathered: bool) -> DataFrame:
         """Add the columns for `levels`, bring each folder's rows together and sort them.
 
@@ -118,6 +124,11 @@ def cell(folder: str) -> dict[str, str]:
     return {name: value for name, value in levels.items() if name not in ("version", "verdict")}
 
 
+def cell_name(folder: str) -> str:
+    """The stretch of a part's path that spells its `cell`, between slashes."""
+    return "/" + "".join(f"{level}={value}/" for level, value in cell(folder).items())
+
+
 def _hashed(key: str) -> str:
     return f"int(xxhash64(bigint({key})) & {(1 << _HASH_BITS) - 1})"
 

@@ -5,6 +5,7 @@ import random
 import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from fieldhouse.cli import main
@@ -102,6 +103,37 @@ def test_a_few_differences_rewrite_a_few_buckets_and_keep_the_seasons(spark, pri
     assert primary[BATTING.name].exceptAll(after[BATTING.name]).isEmpty()
 
 
+@pytest.mark.parametrize("in_buckets", [True, False])
+def test_only_the_folders_that_differ_are_read_again(
+    spark, primary, replica, monkeypatch, in_buckets
+):
+    def remembered(*sides):
+        found.append(digests.find_difference_by_folder(*sides))
+        return found[-1]
+
+    with replica.transaction() as transaction:
+        first = transaction[BATTING.name].where("id = 1")
+        apply_changes(transaction, BATTING.name, first, first.replace("espn_current", "x"), ["id"])
+    found = []
+    monkeypatch.setattr(resync, "find_difference_by_folder", remembered)
+    report = resynced(spark, primary if in_buckets else dict(primary), replica)
+    assert report[BATTING.name] == (0, 1, 0, LINES - 1, LINES)
+    [files] = [difference.rows.inputFiles() for difference in found if difference.rows]
+    reread = Counter()
+    for file in map(local_path, files):
+        in_replica = file.is_relative_to(local_path(replica.root.uri))
+        reread["replica" if in_replica else "primary"] += pq.read_metadata(file).num_rows
+    assert 0 < reread["replica"] < LINES / 10
+    assert reread["primary"] == (reread["replica"] if in_buckets else LINES)
+
+
+def test_rows_that_lie_in_the_wrong_bucket_are_put_right(spark, primary, replica):
+    (first, _), *_, (last, _) = sorted(measure.table_files(replica.snapshot(), BATTING.name))
+    shutil.copy(first, last.with_name("misplaced.parquet"))
+    assert resynced(spark, primary, replica)[BATTING.name] == (LINES, 0, 0, 0, LINES)
+    assert resynced(spark, primary, replica)[BATTING.name] == (0, 0, 0, LINES, LINES)
+
+
 def test_a_stopped_resync_changes_nothing_and_a_rerun_mends_unreadable_files(
     spark, primary, replica, monkeypatch
 ):
