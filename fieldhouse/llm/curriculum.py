@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.sql import array_of, row_of
 from fieldhouse.operators.joins import lookup
 from fieldhouse.operators.sequence import number_rows, running_totals
-from fieldhouse.session import write_down
+from fieldhouse.session import write_down, written_for_a_while
 
 MAX_EPOCHS = 3
+SHARD_WORDS = 20_000_000
 ADDED_COLUMNS = tuple("source_size target draw epoch words position step words_before".split())
 
 # Weights are added up in this type, since a sum of doubles would depend on the order of the tasks.
 _EXACT = "decimal(27,15)"
 # Joins go by this struct, in which a null source equals itself.
 _ORIGIN = "struct(source) AS origin"
+_END_OF_WORD = r"(?<![\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
 def count_words(text: str = "text") -> Column:
@@ -98,6 +100,46 @@ def order_curriculum(
     )
 
 
+def write_curriculum(
+    documents: DataFrame,
+    schedules: DataFrame,
+    knots: Sequence[float],
+    folder: str,
+    shard_words: int = SHARD_WORDS,
+    **options: float,
+) -> None:
+    """Write the texts that `order_curriculum` takes with these `options` to a new `folder`.
+
+    Reading the Parquet files `shard=0`, `shard=1` and so on from top to bottom gives the training
+    order. A `text` lies in the shard of `shard_words` in which it begins, so one that is longer
+    than a shard leaves a gap in their numbers. The text that completes a source's target ends after
+    its last taken word. Each has its `step`, `position`, `epoch`, `doc_id`, `source` and `words`.
+
+    The order is worked out from the sizes alone; texts are shuffled only to meet their steps and to
+    reach their shards. Repeated rows and null ids count as documents of their own, null and empty
+    texts are not taken, other columns are ignored, and an empty table gives no shards.
+    """
+    if shard_words < 1:
+        raise ValueError("A shard must hold at least one word")
+    numbered = documents.select("doc_id", "source", "text").withColumns(
+        {"size": count_words(), "number": F.monotonically_increasing_id()}
+    )
+    words = F.col("words").cast("int")
+    opening = F.array_join(F.slice(F.split("text", _END_OF_WORD), 1, words), "")
+    with written_for_a_while(numbered) as texts:
+        (
+            order_curriculum(texts.drop("text"), schedules, knots, **options)
+            .where("words > 0")
+            .join(texts.select("number", "text"), "number")
+            .withColumn("text", F.when(words < F.col("size"), opening).otherwise(F.col("text")))
+            .withColumn("shard", F.expr(f"words_before div {shard_words}"))
+            .select("shard", "step", "position", "epoch", "doc_id", "source", "words", "text")
+            .repartition("shard")
+            .sortWithinPartitions("shard", "step")
+            .write.parquet(folder, partitionBy="shard")
+        )
+
+
 def _with_demand(sources: DataFrame, schedules: DataFrame, knots: Sequence[float]) -> DataFrame:
     """Add the `weights` at the knots, and as `demand` their integral up to each knot."""
     weights = array_of(f"greatest(double(get(weights, {knot})), 0D)" for knot in range(len(knots)))

@@ -4,10 +4,16 @@ import re
 from itertools import accumulate, cycle
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from fieldhouse.llm import queries
-from fieldhouse.llm.curriculum import count_words, deal_schedules, order_curriculum
+from fieldhouse.llm.curriculum import (
+    count_words,
+    deal_schedules,
+    order_curriculum,
+    write_curriculum,
+)
 from fieldhouse.operators.frames import literal_rows
 from tests.llm import support
 from tests.support.compare import collect, grouped, indexed
@@ -101,6 +107,33 @@ def test_every_stretch_of_training_has_the_shares_of_its_moment(spark):
         assert np.mean(sources) == pytest.approx((tenth + 0.5) / 10, abs=0.005)
 
 
+def test_the_written_shards_hold_exactly_the_taken_words_in_training_order(spark, tmp_path):
+    _, documents = corpus(spark)
+    schedules = deal_schedules(documents, SCHEDULES)
+    write_curriculum(documents, schedules, KNOTS, str(tmp_path / "mix"), 5000, budget=0.9, seed=7)
+    shards = sorted((int(file.parent.name[6:]), file) for file in tmp_path.glob("mix/*/*.parquet"))
+    written = [(n, row) for n, file in shards for row in pq.ParquetFile(file).read().to_pylist()]
+    ordered = order_curriculum(documents, schedules, KNOTS, budget=0.9, seed=7).where("words > 0")
+    expected = collect(ordered)
+    assert len(shards) == len(dict(shards)) > 5
+    assert any(row["words"] < row["size"] for row in expected)
+    for (shard, row), planned in zip(written, expected, strict=True):
+        text = row.pop("text")
+        assert row == {name: planned[name] for name in row}
+        assert (shard, words_in(text)) == (planned["words_before"] // 5000, planned["words"])
+        assert planned["text"].startswith(text)
+        assert text == planned["text"] or planned["words"] < planned["size"]
+
+
+def test_a_text_is_cut_after_a_word_and_no_documents_give_no_shards(spark, tmp_path):
+    for name, rows in {"one": [(1, " \t😀\n\nb\xa0c😀  d e ", None)], "none": []}.items():
+        documents = support.frame(spark, rows, DDL)
+        schedules = deal_schedules(documents, SCHEDULES)
+        write_curriculum(documents, schedules, KNOTS, str(tmp_path / name), budget=0.5)
+    [file] = tmp_path.glob("*/*/*.parquet")
+    assert pq.ParquetFile(file).read()["text"].to_pylist() == [" \t😀\n\nb\xa0c😀"]
+
+
 def test_no_documents_give_no_rows_and_knots_must_rise(spark):
     documents = support.frame(spark, [], DDL).withColumn("size", count_words())
     schedules = deal_schedules(documents, SCHEDULES)
