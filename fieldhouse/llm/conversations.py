@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from fieldhouse.llm.suffix_dawg import END, MUST_GO, START, STATES, SuffixDawg
 from fieldhouse.operators.joins import lookup
-from fieldhouse.operators.sequence import number_within
+from fieldhouse.operators.sequence import number_within, running_totals
 from fieldhouse.session import ship_package, short_lived_shuffles, write_down
 
 PART_ROWS = 1024
@@ -97,6 +97,23 @@ def repair_conversations(turns: DataFrame, part_rows: int = PART_ROWS) -> DataFr
     )
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The result of `repair_conversations` as `conv_id`, `turn` (gapless from 0), `role`, `text`.
+
+    Each part continues from the sizes of those before it, so a long conversation stays spread over
+    many tasks. An inserted turn has an empty text, and a conversation that lost all has no row.
+    """
+    parts = repaired.selectExpr("*", _CONVERSATION, "size(messages) AS turns")
+    sizes = parts.where("parts > 1").select("conversation", "part", "turns")
+    totals = running_totals(sizes, ["conversation"], ["part"], {"through": "turns"})
+    starts = totals.selectExpr("conversation", "part", "through - turns AS start")
+    return (
+        lookup(parts, starts, ["conversation", "part"], "left")
+        .selectExpr("conv_id", "start", "posexplode(messages) AS (place, message)")
+        .selectExpr("conv_id", "coalesce(start, 0) + place AS turn", "message.*")
+    )
+
+
 def report_repairs(repaired: DataFrame) -> DataFrame:
     """Per conversation, its counts, its whole audit and the SHA-256 of its `role:text` lines.
 

@@ -2,10 +2,11 @@
 
 import itertools
 import random
+import re
 
 import pytest
 
-from fieldhouse.llm.conversations import repair_conversations, report_repairs
+from fieldhouse.llm.conversations import repair_conversations, repaired_turns, report_repairs
 from fieldhouse.llm.suffix_dawg import END, START, SuffixDawg
 from tests.llm import support
 from tests.llm.plain_conversations import cheapest_repair, plain_report
@@ -72,6 +73,17 @@ def test_repairs_equal_an_exhaustive_search_however_conversations_are_cut(spark,
         assert messages == expected[conv_id]["messages"]
 
 
+def test_repaired_turns_are_numbered_across_parts_and_follow_the_grammar(spark):
+    rows = awkward_turns()
+    turns = repaired_turns(repair_conversations(support.frame(spark, rows, DDL), part_rows=3))
+    assert turns.dtypes == [tuple(column.split()) for column in DDL.split(",")]
+    found = grouped(turns.orderBy("turn").collect(), "conv_id")
+    for conv_id, own in grouped(rows, 0).items():
+        messages = plain_report([row[1:] for row in own])["messages"]
+        assert found[conv_id] == [(conv_id, turn, *said) for turn, said in enumerate(messages)]
+        assert re.fullmatch("(s?(ua)+)?", "".join(row.role[0] for row in found[conv_id]))
+
+
 def test_a_sound_conversation_is_left_alone(spark):
     sound = [("system", "Be brief."), ("user", "Rain?"), ("assistant", "Yes!")]
     turns = support.frame(spark, [(1, turn, *said) for turn, said in enumerate(sound)], DDL)
@@ -80,4 +92,5 @@ def test_a_sound_conversation_is_left_alone(spark):
 
 
 def test_no_turns_give_no_rows(spark):
-    assert report_repairs(repair_conversations(support.frame(spark, [], DDL))).collect() == []
+    repaired = repair_conversations(support.frame(spark, [], DDL))
+    assert report_repairs(repaired).collect() == repaired_turns(repaired).collect() == []
