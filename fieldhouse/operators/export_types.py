@@ -57,15 +57,17 @@ def round_trip_losses(loaded: DataFrame, imported: DataFrame, row_id: str) -> Da
     after = imported.selectExpr(row_id, f"{others} AS others_after", f"{values} AS after")
 
     def counted(condition: str) -> str:
-        return f"size(filter(zip_with(before, after, (was, now) -> {condition}), holds -> holds))"
+        """One term per column, which Spark compiles; a function over the lists it would not."""
+        pairs = ({"was": f"before[{i}]", "now": f"after[{i}]"} for i in range(len(fractions)))
+        return _sum_of([f"IF({condition.format(**pair)}, 1, 0)" for pair in pairs])
 
     altered = f"raise_error(concat('The row with {row_id} ', {row_id}, ' did not come back'))"
     return (
         before.join(after, row_id, "full")
         .selectExpr(
-            f"IF(others <=> others_after, {counted('NOT was <=> now')}, {altered}) AS changed",
-            f"{counted('was <> now')} AS rounded",
-            f"{counted('was IS NOT NULL AND now IS NULL')} AS nulled",
+            f"IF(others <=> others_after, {counted('NOT {was} <=> {now}')}, {altered}) AS changed",
+            f"{counted('{was} <> {now}')} AS rounded",
+            f"{counted('{was} IS NOT NULL AND {now} IS NULL')} AS nulled",
         )
         .selectExpr(
             "count(*) AS imported_rows",
@@ -85,6 +87,13 @@ def nested_as_json(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*aliased(columns))
 
 
+def _sum_of(terms: list[str]) -> str:
+    """Added up in halves, so that a wide table does not make a deep expression."""
+    if half := len(terms) // 2:
+        return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})"
+    return terms[0] if terms else "0"
+
+
 def _exported(field: T.StructField) -> str:
     value = quoted(field.name)
     if isinstance(field.dataType, _FRACTIONAL):

@@ -16,7 +16,7 @@ from fieldhouse.operators.frames import literal_rows
 from fieldhouse.plans.changes import store_table
 from fieldhouse.plans.load import PROGRESS_NOTE
 from fieldhouse.plans.manifest import tally, verify_files
-from fieldhouse.session import concurrent_jobs
+from fieldhouse.session import concurrent_jobs, tuned
 from fieldhouse.sources.copies import Tables
 from fieldhouse.sources.folders import Folder
 from fieldhouse.sources.warehouse import Snapshot, Warehouse
@@ -74,6 +74,6 @@ def import_losses(loaded: Tables, imported: Snapshot) -> DataFrame:
         return table.name, *losses.first()
 
     spark = imported.warehouse.spark
-    with concurrent_jobs(spark) as submit:
+    with tuned(spark), concurrent_jobs(spark) as submit:
         lines = [submit(measure, table) for table in DATA_TABLES]
     return literal_rows(spark, [line.result() for line in lines], f"table_name string, {_LOSSES}")
