@@ -91,7 +91,11 @@ def batting_changes(stored: DataFrame, fresh: DataFrame, season: int) -> DataFra
 
 
 def matchup_score_audit(matchups: DataFrame, categories: DataFrame) -> DataFrame:
-    """The sides whose score text is invalid or disagrees with their category results."""
+    """The sides whose score text is invalid or disagrees with their category results.
+
+    Both inputs grow with the schedules, so neither may be broadcast. Spark would do that to
+    matchups that come straight from a feed, whose size it estimates at one row per document.
+    """
     tallies = categories.groupBy("matchup_id", "team_id").agg(
         F.expr("count_if(result = 'WIN') AS wins"),
         F.expr("count_if(result = 'LOSS') AS losses"),
@@ -101,7 +105,7 @@ def matchup_score_audit(matchups: DataFrame, categories: DataFrame) -> DataFrame
         WHEN true THEN NULL WHEN false THEN 'mismatch' ELSE 'bad_score' END"""
     return (
         matchup_sides(matchups.where("is_bye_week IS NOT TRUE"))
-        .join(tallies, ["matchup_id", "team_id"])
+        .join(tallies.hint("merge"), ["matchup_id", "team_id"])
         .select("matchup_id", "side", "league_id", "team_id", "score", "wins", "losses", "ties")
         .withColumn("problem", F.expr(problem))
         .where("problem IS NOT NULL")

@@ -26,6 +26,10 @@ from fieldhouse.sources.feeds import PRICING_FEED, Feeds
 _FIXED_PLACES = 16
 # Two parses that each skip most of a document cost less than writing the parsed documents down.
 _READERS_WORTH_SHARING = 3
+# A task sorts all rows of its documents, so it is given documents for only about so many.
+TASK_ROWS = 250_000
+# Beyond this, the blocks of the shuffle that deals them out get too small. Tasks then spill.
+_MAX_TASKS = 20_000
 
 
 class Derivation:
@@ -51,11 +55,14 @@ class Derivation:
         sections: dict[str, list[Section]] = {}
         for shredder in map(SHREDDERS.get, tables):
             sections.setdefault(shredder.feed, []).extend(shredder.sections)
-        self.documents = {
-            feed: parse_documents(feeds[feed], *needed, *(extra_sections or {}).get(feed, ()))
+        self._sections = {
+            feed: [*needed, *(extra_sections or {}).get(feed, ())]
             for feed, needed in sections.items()
             if needed
         }
+        self.documents = {
+            feed: parse_documents(feeds[feed], *needed) for feed, needed in self._sections.items()
+        }
 
     @contextmanager
     def parsed_once(self, with_ids: Sequence[Table] = ()) -> Iterator[Derivation]:
@@ -65,13 +72,14 @@ class Derivation:
         """
         unwritten, spark = self.documents, self._feeds[SHREDDERS[self.tables[0]].feed].sparkSession
         with tuned(spark), ExitStack() as stack:
+
+            def write(feed: str) -> DataFrame:
+                return stack.enter_context(written_for_a_while(self.in_portions(feed)))
+
             with concurrent_jobs(spark) as submit:
                 for feed in {SHREDDERS[table].feed for table in with_ids if table.surrogate_id}:
                     submit(self._once, feed, self._first_ids)
-                written = {
-                    feed: submit(stack.enter_context, written_for_a_while(documents))
-                    for feed, documents in unwritten.items()
-                }
+                written = {feed: submit(write, feed) for feed in unwritten}
                 self.offered_columns()
             self.documents = {feed: documents.result() for feed, documents in written.items()}
             try:
@@ -79,6 +87,18 @@ class Derivation:
             finally:
                 self.documents = unwritten
 
+    def in_portions(self, feed: str) -> DataFrame:
+        """A feed's parsed documents, in so many tasks that each is offered about `TASK_ROWS` rows.
+
+        A split of well compressed documents can hold many millions of rows. A feed whose own splits
+        are small enough is not shuffled.
+        """
+        rows = max(self.expected_rows(t) for t in self.tables if SHREDDERS[t].feed == feed)
+        tasks, deliveries = min(rows // TASK_ROWS, _MAX_TASKS), self._feeds[feed]
+        if tasks < 2 or 2 * tasks < 3 * deliveries.rdd.getNumPartitions():
+            return self.documents[feed]
+        return parse_documents(deliveries.repartition(tasks, "delivery_id"), *self._sections[feed])
+
     def use_ids(self, parent: Table, rows: DataFrame) -> None:
         """Look up the surrogate ids of `parent` in these rows instead of those from the feed."""
         self._results[parent] = rows.select(*parent.key, SURROGATE_ID)
@@ -146,7 +166,7 @@ class Derivation:
     def expected_rows(self, table: Table) -> int:
         """A rough size of the table, from the number of its feed's deliveries."""
         shredder = SHREDDERS[table]
-        deliveries = self.documents.get(shredder.feed, self._feeds[shredder.feed])
+        deliveries = self._feeds[shredder.feed]
         return self._once((shredder.feed, "size"), lambda _: deliveries.count()) * shredder.fan_out
 
     def kept(self, table: Table, *, with_id: bool = False) -> DataFrame:
@@ -224,6 +244,8 @@ def derive_tables(
     readers = Counter(SHREDDERS[table].feed for table in tables)
 
     def from_feed(feed: str) -> dict[str, DataFrame]:
+        if feed in derivation.documents:
+            derivation.documents[feed] = derivation.in_portions(feed)
         if readers[feed] >= _READERS_WORTH_SHARING:
             derivation.materialize_documents(feed)
         return {

@@ -22,6 +22,7 @@ from fieldhouse.queries.inputs import (
     stored_tables,
 )
 from fieldhouse.reports.common import in_season
+from fieldhouse.session import in_small_tasks
 from fieldhouse.sources.feeds import PLAYER_FEED, FeedFolder, read_feed
 
 
@@ -90,7 +91,7 @@ def batting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def matchup_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sides whose score disagrees with their category results."""
     inputs = rows_of(spark, data_dir, tables.MATCHUPS, tables.MATCHUP_CATEGORIES)
-    return consistency.matchup_score_audit(*inputs)
+    return in_small_tasks(consistency.matchup_score_audit(*inputs))
 
 
 def games_started_cap_report(spark: SparkSession, data_dir: str) -> DataFrame:

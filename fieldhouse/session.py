@@ -45,6 +45,7 @@ _TUNING = {
     # Spark describes a plan to its listeners anew after every stage, even if the UI is off.
     "spark.sql.ui.explainMode": "simple",
 }
+_PIECES_PER_CORE = 64
 
 _checkpoint_lock = threading.Lock()
 _shipping_lock = threading.Lock()
@@ -66,11 +67,11 @@ def create_session(
 
 
 @contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
-    """Within the block, a session has the SQL settings of `create_session` that it left open."""
-    unset = [name for name in _TUNING if spark.conf.get(name, None) is None]
+def tuned(spark: SparkSession, settings: Mapping[str, str] = _TUNING) -> Iterator[None]:
+    """Within the block, fill in SQL settings that the session left open; by default the usual."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _TUNING[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -78,6 +79,22 @@ def tuned(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def in_small_tasks(rows: DataFrame) -> DataFrame:
+    """`write_down` the result of shuffles of narrow rows, which grow tenfold in a task's memory.
+
+    Shuffles are cut finely, and Spark merges their pieces only up to a few megabytes.
+    """
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = max(usual, _PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(pieces),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    with tuned(spark, settings):
+        return write_down(rows)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the submitting JVM, and so see its memory and its disk."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
