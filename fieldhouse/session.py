@@ -36,12 +36,13 @@ _START_UP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.scheduler.mode": "FAIR",
 }
+# The JVM never compiles longer methods, and the wide stat tables would generate some.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 _TUNING = {
     # Documents run to hundreds of kilobytes and grow tenfold when decompressed.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # The JVM never compiles longer methods, and the wide stat tables would generate some.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **SHORT_METHODS,
     # Spark describes a plan to its listeners anew after every stage, even if the UI is off.
     "spark.sql.ui.explainMode": "simple",
 }

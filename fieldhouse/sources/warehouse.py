@@ -37,6 +37,7 @@ from fieldhouse.errors import (
 from fieldhouse.functions.sql import quoted
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.operators.merge_rule import MergeRule
+from fieldhouse.session import SHORT_METHODS, tuned
 from fieldhouse.sources.folders import STAGING, Folder
 from fieldhouse.sources.layout import Layout, Whereabouts
 from fieldhouse.sources.swaps import Swap, plan_swaps
@@ -321,7 +322,8 @@ class Warehouse:
         """Commit when the block ends, or sweep away what it wrote if it fails."""
         transaction = kind(self.snapshot(patience=0))
         try:
-            yield transaction
+            with tuned(self.spark, SHORT_METHODS):
+                yield transaction
         except BaseException:
             transaction.abandon()
             raise
