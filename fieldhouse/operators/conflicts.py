@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.sql import array_of, quoted, row_of
@@ -62,6 +62,25 @@ def tally_conflicts(
     return _flag_displaced(winners, table, arrival, TASK_ROW_LIMIT)
 
 
+def tally_in_groups(
+    rows: DataFrame, table: Table, arrival: Sequence[str], exempt: str, group: str, groups: int
+) -> DataFrame:
+    """As `tally_conflicts` under a single unique key, leaving each group in a task of its own.
+
+    `group` is SQL for a number below `groups` that the key decides. Exempt rows go to any task.
+    Nothing is added up before the shuffle, so this suits only groups of about equal size.
+    """
+    marked, keys = _with_contest(rows, table, arrival, exempt)
+    task = f"IF({exempt}, pmod(hash(_apart), {groups}), {group})"
+    dealt = marked.selectExpr("*", f"int({task}) AS _task").repartitionById(groups, "_task")
+    order = [F.desc(name) for name in arrival] if table.last_wins else arrival
+    rivals = Window.partitionBy(*keys, "_task").orderBy(*order)
+    everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tallies = {"_turn": F.row_number().over(rivals), LOSERS: F.count("*").over(everyone) - 1}
+    winners = dealt.withColumns(tallies).where("_turn = 1")
+    return winners.selectExpr("* EXCEPT (_apart, _task, _turn)", f"false AS {DISPLACED}")
+
+
 def _turn(arrival: Sequence[str]) -> str:
     return row_of(arrival) if len(arrival) > 1 else quoted(arrival[0])
 

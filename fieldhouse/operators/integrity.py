@@ -11,7 +11,7 @@ from fieldhouse.functions.sql import array_of, literal, struct_of
 from fieldhouse.model.spec import ForeignKey, OnDelete, Table
 from fieldhouse.operators.conform import IS_BAD, VIOLATIONS, violation, violation_list
 from fieldhouse.operators.frames import literal_rows, union_all
-from fieldhouse.operators.joins import lookup
+from fieldhouse.operators.joins import BROADCAST_IDS, lookup
 from fieldhouse.session import write_down
 
 NO_PARENT = "no_parent"
@@ -25,25 +25,29 @@ def flag_orphans(
 ) -> DataFrame:
     """Give otherwise good rows a `no_parent` violation for each foreign key that finds none.
 
-    Joining each of several large parents would shuffle whole rows once per key. Such rows meet only
-    the values that lack a parent, which are written down first so that Spark knows their size.
-    They are sought in `offered`, if given: any superset of `rows` whose keys are cheaper to read.
+    Joining each large parent would shuffle whole rows once per key. They meet only the values that
+    lack a parent, which are written down first and, unless they are many, broadcast. These are
+    sought in `offered`, if given: any superset of `rows` whose keys are cheaper to read. Without
+    it, a table with a single foreign key is simply joined to its parent.
     """
     if not table.foreign_keys:
         return rows
-    listed, lacks_parent = _parent_keys(parents, table.foreign_keys), "IS NULL"
-    if len(table.foreign_keys) > 1:
+    listed, lacks_parent, few = _parent_keys(parents, table.foreign_keys), "IS NULL", False
+    if offered is not None or len(table.foreign_keys) > 1:
         key = ["parent_table", "value"]
         used = _key_values(rows if offered is None else offered, table).select(key).dropna()
         listed = write_down(used.distinct().join(listed, key, "left_anti"))
-        lacks_parent = "IS NOT NULL"
+        lacks_parent, few = "IS NOT NULL", listed.count() <= BROADCAST_IDS
     checks, markers = [], []
     for link in table.foreign_keys:
         marker = f"_listed_{link.column}"
-        keys = listed.where(f"parent_table = {literal(link.parent.name)}").selectExpr(
-            f"value AS {link.column}", f"true AS {marker}"
-        )
-        rows = lookup(rows, keys, link.column, "left")
+        values = listed.where(f"parent_table = {literal(link.parent.name)}")
+        if few:
+            keys = F.broadcast(values.selectExpr(f"value AS {marker}"))
+            rows = rows.join(keys, F.expr(f"{link.column} = {marker}"), "left")
+        else:
+            keys = values.selectExpr(f"value AS {link.column}", f"true AS {marker}")
+            rows = lookup(rows, keys, link.column, "left")
         orphaned = f"{link.column} IS NOT NULL AND {marker} {lacks_parent}"
         checks.append(violation(link.column, NO_PARENT, link.column, when=orphaned))
         markers.append(marker)

@@ -14,6 +14,8 @@ from fieldhouse.functions.sql import quoted
 # per key, it lets through 1 row in 200 for four million keys, and 1 in 30 for eight million.
 BLOOM_WORDS = 1 << 20
 _BLOOM_BITS_PER_KEY = 4
+# So many rows of one or two ids may be broadcast, to spare whole rows a shuffle.
+BROADCAST_IDS = 1 << 20
 
 
 def lookup(

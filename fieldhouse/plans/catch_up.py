@@ -88,7 +88,8 @@ def _merge_table(
         winners = merge.insertable(rivals, good, table, LOAD_ORDER)
     winners = merge.with_audit_times(derivation.with_ids(winners, table), table, options.run_time)
     winners = _identified(winners, namesakes, stored, table)
-    judged = write_down(flag_orphans(winners, table, _parents_of(transaction, table, good), good))
+    keys = good if len(table.foreign_keys) > 1 else None
+    judged = write_down(flag_orphans(winners, table, _parents_of(transaction, table, good), keys))
     if table.surrogate_id:
         derivation.use_ids(table, namesakes.unionByName(merge.as_stored(judged, table)))
 

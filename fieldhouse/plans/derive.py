@@ -113,6 +113,14 @@ class Derivation:
 
     def references(self, table: Table) -> DataFrame:
         """Rows that are cheap to read and hold every value offered for the table's foreign keys."""
+        if table.surrogate_links and len(table.foreign_keys) == 1:
+            [link] = table.foreign_keys
+            ids = self._once(link.parent, self._ids_by_key)
+            return ids.withColumnRenamed(SURROGATE_ID, link.column)
+        return self.named_ids(table)
+
+    def named_ids(self, table: Table) -> DataFrame:
+        """The foreign keys and bucket keys that the deliveries name, repeats included."""
         shortcut = SHREDDERS[table].references
         return shortcut(self._deliveries(table)) if shortcut else self.offered(table)
 
@@ -142,16 +150,17 @@ class Derivation:
         return resolve_conflicts(self.checked(table), table, LOAD_ORDER, exempt=IS_BAD)
 
     def tallied(self, table: Table, offered: Observation) -> DataFrame:
-        """As `resolved`, with ids and every loser accounted for; `offered` counts what goes in.
+        """As `resolved`, with ids and every loser accounted for; `offered` counts what goes in."""
+        rows = self.contenders(table, offered)
+        return tally_conflicts(rows, table, arrival_order(table), exempt=IS_BAD)
 
-        Ids rise with load order, so they alone settle conflicts, and the shuffled rows stay narrow.
-        """
+    def contenders(self, table: Table, offered: Observation | None = None) -> DataFrame:
+        """As `checked`, with ids, and of the lineage only `delivery_id` and the `arrival_order`."""
         rows = self._numbered(table) if table.surrogate_id else self.shredded(table)
-        order = (SURROGATE_ID,) if table.surrogate_id else LOAD_ORDER
-        carry = list(dict.fromkeys([*order, "delivery_id"]))
+        carry = list(dict.fromkeys([*arrival_order(table), "delivery_id"]))
         rows = self._with_parent_ids(rows.drop(*set(LINEAGE).difference(carry)), table)
-        checked = conform(rows, table, carry).observe(offered, F.count("*").alias("rows"))
-        return tally_conflicts(checked, table, order, exempt=IS_BAD)
+        checked = conform(rows, table, carry)
+        return checked.observe(offered, F.count("*").alias("rows")) if offered else checked
 
     def numbers_each_row_once(self, table: Table) -> bool:
         """False if the feed has a null or repeated `delivery_id`, so that ids lose or add rows."""
@@ -233,6 +242,11 @@ class Derivation:
             return self._results[subject]
 
 
+def arrival_order(table: Table) -> tuple[str, ...]:
+    """Ids rise with load order, so they alone settle conflicts, and shuffled rows stay narrow."""
+    return (SURROGATE_ID,) if table.surrogate_id else LOAD_ORDER
+
+
 def derive_tables(
     feeds: Feeds, tables: Sequence[Table], season: int, *, with_ids: Sequence[Table] = ()
 ) -> dict[str, DataFrame]:

@@ -24,16 +24,17 @@ from fieldhouse.model.tables import (
     MANIFEST,
     QUARANTINE,
 )
-from fieldhouse.operators.conflicts import DISPLACED, LOSERS
+from fieldhouse.operators.conflicts import DISPLACED, LOSERS, tally_in_groups
 from fieldhouse.operators.conform import IS_GOOD
 from fieldhouse.operators.frames import literal_rows
 from fieldhouse.operators.integrity import flag_orphans
 from fieldhouse.operators.merge import with_audit_times
 from fieldhouse.plans import quarantine
 from fieldhouse.plans.changes import layout_for
-from fieldhouse.plans.derive import Derivation
+from fieldhouse.plans.derive import Derivation, arrival_order
 from fieldhouse.session import concurrent_jobs, jump_the_queue, observed, write_down
 from fieldhouse.sources.feeds import Feeds
+from fieldhouse.sources.layout import Layout
 from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -163,23 +164,34 @@ def _store_tables(
             jump_the_queue(spark)
         return step(table)
 
-    def resolve(table: Table) -> DataFrame:
-        """Rows whose ids are needed ahead of their write are kept, not shredded twice."""
+    def layout_of(table: Table) -> Layout:
+        return layout_for(spark, table, derivation.expected_rows(table))
+
+    def resolve(table: Table) -> DataFrame | None:
+        """The table's winners, or None if they are best found inside their buckets.
+
+        Rows whose ids are needed ahead of their write are kept, not shredded twice.
+        """
         for link in table.surrogate_links:
             if link.parent in resolved:
                 derivation.use_ids(link.parent, resolved[link.parent].result().where(IS_GOOD))
-        if offered:
-            rows = derivation.tallied(table, offered[table])
-        else:
+        if not offered:
             rows = derivation.with_ids(derivation.resolved(table), table)
+        elif table not in numbered and _suits_one_shuffle(derivation, table, layout_of(table)):
+            return None
+        else:
+            rows = derivation.tallied(table, offered[table])
         return write_down(rows) if table in numbered else rows
 
     def store(table: Table) -> list[str]:
-        layout = layout_for(spark, table, derivation.expected_rows(table))
-        rows = resolved[table].result()
+        layout, rows = layout_of(table), resolved[table].result()
+        gathered = rows is None
         if offered:
             for link in table.foreign_keys:
                 stored[link.parent].result()
+        if gathered:
+            rows = _judged_in_buckets(transaction, derivation, table, layout, offered[table])
+        elif offered:
             keys = derivation.references(table) if len(table.foreign_keys) > 1 else None
             rows = flag_orphans(rows, table, transaction, keys)
         folders = quarantine.store_and_quarantine(
@@ -190,6 +202,7 @@ def _store_tables(
             reason=quarantine.BAD_OR_ORPHAN,
             record=quarantine.row_as_record(table.columns),
             layout=layout,
+            gathered=gathered,
         )
         log.info("Wrote %s", table.name)
         return folders
@@ -205,6 +218,31 @@ def _store_tables(
     return [folder for folders in stored.values() for folder in folders.result()]
 
 
+def _suits_one_shuffle(derivation: Derivation, table: Table, layout: Layout) -> bool:
+    """Whether one task per bucket finds all rivals and keeps every core about equally busy.
+
+    Hot keys rule that out; their rows have to be added up before they are shuffled.
+    """
+    if table.also_unique or layout.bucket_count == 1:
+        return False
+    keys = derivation.named_ids(table)
+    cores = keys.sparkSession.sparkContext.defaultParallelism
+    return layout.bucket_count >= cores and layout.fills_evenly(keys)
+
+
+def _judged_in_buckets(
+    parents: Snapshot, derivation: Derivation, table: Table, layout: Layout, offered: Observation
+) -> DataFrame:
+    """The tallied rows with their orphans flagged, after a single shuffle into their buckets.
+
+    Orphans are flagged first but still compete, so that removing one revives no other row.
+    """
+    rows = derivation.contenders(table, offered)
+    rows = flag_orphans(rows, table, parents, derivation.references(table))
+    is_bad, order = f"({quarantine.BAD_OR_ORPHAN}) <=> 'bad'", arrival_order(table)
+    return tally_in_groups(rows, table, order, is_bad, layout.bucket_number, layout.bucket_count)
+
+
 def _report_drift(transaction: Transaction, derivation: Derivation) -> None:
     documents = {feed: derivation.documents[feed] for feed in DRIFT_SECTIONS}
     transaction.replace(KEY_DRIFT, unknown_keys(documents))

@@ -81,11 +81,13 @@ def store_and_quarantine(
     reason: str,
     record: str,
     layout: Layout | None = None,
+    gathered: bool = False,
 ) -> list[str]:
     """Replace a table with `rows`, except that those with a `reason` go to the quarantine.
 
     Both outputs come from one write, so the rows are neither cached nor computed twice. Rows that
-    are `displaced` go into neither. Returns the URIs of all folders written.
+    are `displaced` go into neither. For `gathered`, see `Layout.arrange`. Returns the URIs of all
+    folders written.
     """
     rejected = f"({reason}) IS NOT NULL"
     tallies = [column for column in (LOSERS, DISPLACED) if column in rows.columns]
@@ -98,7 +100,7 @@ def store_and_quarantine(
     judged = rows.selectExpr(*aliased(outputs))
     lost = f"IF({DISPLACED}, '{DISPLACED}', NULL)" if tallies else "NULL"
     aside = f"IF(reason IS NULL, {lost}, 'rejected')"
-    folders = transaction.write_split(name, judged, layout or Layout(), aside)
+    folders = transaction.write_split(name, judged, layout or Layout(), aside, gathered)
     kept = {path: path for path in folders if not path.endswith(("=rejected", f"={DISPLACED}"))}
     schema = StructType([judged.schema[column] for column in columns])
     transaction.register(name, schema, kept, layout=layout)

@@ -42,7 +42,7 @@ class Shredder:
     `offer(documents, season)` returns the `LINEAGE` columns and the table's, not yet checked.
     A shredder without sections gets the feed unparsed. `fan_out` is the order of magnitude of the
     rows that one delivery leaves in the table, from which a load sizes the table's buckets.
-    `references(documents)` gives all values of the foreign keys without shredding the rows.
+    `references(documents)` gives the foreign and bucket keys they name, without shredding the rows.
     """
 
     table: Table

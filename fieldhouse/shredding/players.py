@@ -189,16 +189,21 @@ def _offer_valuation_details(documents: DataFrame, season: int) -> DataFrame:
     ).selectExpr(*LINEAGE, "id_espn AS player_id", f"{season} AS season_id", "detail.*")
 
 
+def _player_ids(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("id_espn AS player_id")
+
+
+_player_facts = partial(Shredder, fan_out=3, references=_player_ids)
 _VALUED = (PLAYER_ID, VALUATIONS)
 SHREDDERS = (
     Shredder(tables.PLAYERS, PLAYER_FEED, (BIOGRAPHY,), _offer_biographies),
     *(
-        Shredder(table, PLAYER_FEED, STAT_SECTIONS, partial(_offer_stat_lines, sheet), fan_out=3)
+        _player_facts(table, PLAYER_FEED, STAT_SECTIONS, partial(_offer_stat_lines, sheet))
         for table, sheet in tables.STAT_SHEETS.items()
     ),
-    Shredder(
-        tables.PROJECTIONS, PLAYER_FEED, (PLAYER_ID, ROUTING, BLOBS), _offer_projections, fan_out=3
+    _player_facts(tables.PROJECTIONS, PLAYER_FEED, (PLAYER_ID, ROUTING, BLOBS), _offer_projections),
+    _player_facts(tables.VALUATIONS, PLAYER_FEED, _VALUED, _offer_valuations),
+    _player_facts(
+        tables.VALUATION_DETAILS, PLAYER_FEED, _VALUED, _offer_valuation_details, fan_out=12
     ),
-    Shredder(tables.VALUATIONS, PLAYER_FEED, _VALUED, _offer_valuations, fan_out=3),
-    Shredder(tables.VALUATION_DETAILS, PLAYER_FEED, _VALUED, _offer_valuation_details, fan_out=12),
 )

@@ -50,4 +50,10 @@ def _offer_prices(files: DataFrame, _season: int) -> DataFrame:
     )
 
 
-SHREDDERS = (Shredder(POSITION_SUMMARY, PRICING_FEED, (), _offer_prices, fan_out=10),)
+def _league_ids(files: DataFrame) -> DataFrame:
+    return files.selectExpr("feed_league_id AS league_id")
+
+
+SHREDDERS = (
+    Shredder(POSITION_SUMMARY, PRICING_FEED, (), _offer_prices, fan_out=10, references=_league_ids),
+)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from fieldhouse.functions import json
@@ -103,8 +105,13 @@ def _offer_assignments(documents: DataFrame, _season: int) -> DataFrame:
     return _select_from_entries(documents, "slot.keeper_value AS draft_value")
 
 
+def _ids_in_entries(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("team_id", "league_id", "explode(entries.player_id) AS player_id")
+
+
+_per_entry = partial(Shredder, fan_out=20, references=_ids_in_entries)
 SHREDDERS = (
     Shredder(TEAMS, ROSTER_FEED, (TEAM_IDS, TEAM), _offer_teams),
-    Shredder(ROSTER_SLOTS, ROSTER_FEED, (TEAM_IDS, ENTRIES), _offer_roster_slots, fan_out=20),
-    Shredder(ASSIGNMENTS, ROSTER_FEED, (TEAM_IDS, ENTRIES), _offer_assignments, fan_out=20),
+    _per_entry(ROSTER_SLOTS, ROSTER_FEED, (TEAM_IDS, ENTRIES), _offer_roster_slots),
+    _per_entry(ASSIGNMENTS, ROSTER_FEED, (TEAM_IDS, ENTRIES), _offer_assignments),
 )

@@ -28,6 +28,8 @@ MAX_BUCKETS = 4096
 _HASH_BITS = 16
 _Z_ORDER_PAGE_ROWS = 512
 _MAX_RANGES = 32
+# A bucket is crowded if it gets more than so many times its share of the rows.
+_CROWDED = 3
 
 
 class Whereabouts(NamedTuple):
@@ -53,6 +55,19 @@ class Layout:
         shares = {key: 1 << (bits + index) // len(keys) for index, key in enumerate(keys)}
         return cls(partition_column, shares)
 
+    @property
+    def bucket_count(self) -> int:
+        """The number of buckets, over all keys."""
+        return math.prod(self.buckets.values())
+
+    @property
+    def bucket_number(self) -> str:
+        """SQL for a row's bucket, as one number below `bucket_count`."""
+        number = "0"
+        for key, count in self.buckets.items():
+            number = f"({number} * {count} + {_bucket(key, count)})"
+        return number
+
     @property
     def hash_columns(self) -> dict[str, str]:
         """Per key of a Z-order, the column in which the files hold its hash."""
@@ -67,7 +82,7 @@ class Layout:
         """Each level of folders that the `known` columns decide, with the SQL for its value."""
         season = {name: name for name in known if name == self.partition_column}
         return season | {
-            f"{key}_bucket": f"shiftright({_hashed(key)} * {count}, {_HASH_BITS})"
+            f"{key}_bucket": _bucket(key, count)
             for key, count in self.buckets.items()
             if count > 1 and key in known
         }
@@ -78,15 +93,22 @@ class Layout:
         names = (f"'{level}=' || {folder_value(sql)} || '/'" for level, sql in levels)
         return " || ".join(["'/'", *names])
 
+    def fills_evenly(self, keys: DataFrame) -> bool:
+        """Whether no bucket is crowded by those of the `keys` that are not null."""
+        numbers = keys.dropna(subset=list(self.buckets)).selectExpr(f"{self.bucket_number} AS n")
+        sizes = numbers.groupBy("n").count()
+        fullest, total = sizes.selectExpr("max(count)", "sum(count)").first()
+        return not total or fullest * self.bucket_count <= _CROWDED * total
+
     def arrange(self, rows: DataFrame, levels: Mapping[str, str], gathered: bool) -> DataFrame:
         """Add the columns for `levels`, bring each folder's rows together and sort them.
 
         A folder that is too large for one task is shared by several. Rows that are `gathered`
-        already, since they come from folders of this layout, are not shuffled.
+        already, such as those from folders of this layout, are not shuffled.
         """
         hashes = {column: _hashed(key) for key, column in self.hash_columns.items()}
         rows = rows.withColumns({name: F.expr(sql) for name, sql in {**hashes, **levels}.items()})
-        if math.prod(self.buckets.values()) > 1 and not gathered:
+        if self.bucket_count > 1 and not gathered:
             rows = rows.hint("rebalance", *levels)
         if hashes:
             # As a column of its own, it is not worked out anew for every comparison.
@@ -133,6 +155,10 @@ def _hashed(key: str) -> str:
     return f"int(xxhash64(bigint({key})) & {(1 << _HASH_BITS) - 1})"
 
 
+def _bucket(key: str, count: int) -> str:
+    return f"shiftright({_hashed(key)} * {count}, {_HASH_BITS})"
+
+
 def _z_order(columns: Sequence[str]) -> str:
     """The columns' bits in turn."""
     return " | ".join(

@@ -6,13 +6,18 @@ import pytest
 from pyspark.sql import Observation
 
 from fieldhouse.errors import VerificationError
-from fieldhouse.model.tables import ROSTER_SLOTS
+from fieldhouse.model.tables import DATA_TABLES, ROSTER_SLOTS, VALUATION_DETAILS
+from fieldhouse.operators import integrity
+from fieldhouse.operators.conform import IS_BAD
+from fieldhouse.operators.digests import checksum
 from fieldhouse.plans import load
+from fieldhouse.plans.changes import GRAIN_SETTING
 from fieldhouse.plans.derive import Derivation
-from fieldhouse.queries.inputs import OPTIONS
+from fieldhouse.queries.inputs import OPTIONS, loaded_dataset
 from fieldhouse.session import tuned
-from fieldhouse.sources.layout import _z_order
+from fieldhouse.sources.layout import Layout, _z_order, cell_name
 from tests.support.build import feeds_of
+from tests.support.measure import table_files
 
 ROSTER = {
     "team_id": 1,
@@ -60,3 +65,49 @@ def test_tuning_respects_and_restores_a_sessions_own_settings(spark):
     with tuned(session):
         assert (session.conf.get(chosen), session.conf.get(left_open)) == ("5m", "8000")
     assert (session.conf.get(chosen), session.conf.get(left_open, None)) == ("5m", None)
+
+
+def test_large_tables_are_shuffled_once_and_come_out_the_same(
+    spark, data_dir, dataset, monkeypatch
+):
+    session, shuffles, arrange = spark.newSession(), {}, Layout.arrange
+    session.conf.set(GRAIN_SETTING, "8")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+    def counting(layout, rows, *others):
+        arranged = arrange(layout, rows, *others)
+        plan = arranged._jdf.queryExecution().executedPlan().toString()
+        for name in re.findall(r"(\w+) AS table_name", rows._jdf.queryExecution().toString()):
+            shuffles[name] = len(re.findall(r"- Exchange ", plan))
+        return arranged
+
+    monkeypatch.setattr(Layout, "arrange", counting)
+    loaded = loaded_dataset(session, data_dir)
+    assert shuffles["roster_slots"] == shuffles["matchup_categories"] == 1
+    for name in dataset:
+        assert checksum(loaded[name]).first() == checksum(dataset[name]).first(), name
+    for table in DATA_TABLES:
+        rows, homes = loaded[table.name], set(map(cell_name, loaded.folders(table.name)))
+        home = loaded.layout(table.name).home(rows.columns)
+        assert rows.where(f"NOT contains(input_file_name(), {home})").isEmpty()
+        assert len(homes) == 1 or len(table_files(loaded, table.name)) == len(homes)
+
+
+@pytest.mark.parametrize("copies", [0, 5000])
+def test_copies_of_one_player_are_not_sent_to_one_task(spark, monkeypatch, copies):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    players = [{"id_espn": number} for number in [*range(5000), *[7] * copies]]
+    derivation = Derivation(feeds_of(spark, player_feed=players), [VALUATION_DETAILS])
+    layout = Layout(buckets={"player_id": 16})
+    assert load._suits_one_shuffle(derivation, VALUATION_DETAILS, layout) == (not copies)
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_orphans_are_found_whether_or_not_the_missing_ids_are_few(spark, monkeypatch, limit):
+    monkeypatch.setattr(integrity, "BROADCAST_IDS", limit)
+    derivation = Derivation(feeds_of(spark, roster_feed=[ROSTER]), [ROSTER_SLOTS])
+    links = ROSTER_SLOTS.foreign_keys
+    parents = {link.parent.name: spark.range(4).toDF(link.parent.row_id) for link in links}
+    rows, keys = derivation.checked(ROSTER_SLOTS), derivation.references(ROSTER_SLOTS)
+    orphans = integrity.flag_orphans(rows, ROSTER_SLOTS, parents, keys).where(IS_BAD)
+    assert sorted(row.player_id for row in orphans.collect()) == [4, 5]
