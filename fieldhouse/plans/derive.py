@@ -15,7 +15,7 @@ from fieldhouse.functions.sql import quoted
 from fieldhouse.model.spec import SURROGATE_ID, Table
 from fieldhouse.operators.conflicts import resolve_conflicts, tally_conflicts
 from fieldhouse.operators.conform import IS_BAD, IS_GOOD, conform
-from fieldhouse.operators.joins import lookup
+from fieldhouse.operators.joins import BROADCAST_IDS, lookup
 from fieldhouse.operators.sequence import running_totals
 from fieldhouse.session import concurrent_jobs, materialize, tuned, write_down, written_for_a_while
 from fieldhouse.shredding import SHREDDERS
@@ -68,16 +68,18 @@ class Derivation:
     def parsed_once(self, with_ids: Sequence[Table] = ()) -> Iterator[Derivation]:
         """Keep the parsed documents as Parquet during the block; each job reads only its columns.
 
-        The ids of the tables in `with_ids` are prepared while the documents are being parsed.
+        The ids of the tables in `with_ids` are prepared along with the documents.
         """
         unwritten, spark = self.documents, self._feeds[SHREDDERS[self.tables[0]].feed].sparkSession
+        numbered = {SHREDDERS[table].feed for table in with_ids if table.surrogate_id}
         with tuned(spark), ExitStack() as stack:
 
             def write(feed: str) -> DataFrame:
-                return stack.enter_context(written_for_a_while(self.in_portions(feed)))
+                documents = self.in_portions(feed, numbered=feed in numbered)
+                return stack.enter_context(written_for_a_while(documents))
 
             with concurrent_jobs(spark) as submit:
-                for feed in {SHREDDERS[table].feed for table in with_ids if table.surrogate_id}:
+                for feed in numbered:
                     submit(self._once, feed, self._first_ids)
                 written = {feed: submit(write, feed) for feed in unwritten}
                 self.offered_columns()
@@ -87,17 +89,28 @@ class Derivation:
             finally:
                 self.documents = unwritten
 
-    def in_portions(self, feed: str) -> DataFrame:
+    def in_portions(self, feed: str, *, numbered: bool = False) -> DataFrame:
         """A feed's parsed documents, in so many tasks that each is offered about `TASK_ROWS` rows.
 
         A split of well compressed documents can hold many millions of rows. A feed whose own splits
-        are small enough is not shuffled.
+        are small enough is not shuffled. The documents of a large feed that is to be `numbered` get
+        their first ids here, once, so that no table has to shuffle them again for that.
         """
         rows = max(self.expected_rows(t) for t in self.tables if SHREDDERS[t].feed == feed)
         tasks, deliveries = min(rows // TASK_ROWS, _MAX_TASKS), self._feeds[feed]
-        if tasks < 2 or 2 * tasks < 3 * deliveries.rdd.getNumPartitions():
+        if tasks < 2:
             return self.documents[feed]
-        return parse_documents(deliveries.repartition(tasks, "delivery_id"), *self._sections[feed])
+        splits = deliveries.rdd.getNumPartitions()
+        numbered = numbered and self._has_unique_ids(feed)
+        dealt = 2 * tasks >= 3 * splits or (numbered and self._size(feed) > BROADCAST_IDS)
+        tasks = max(tasks, splits)
+        if dealt:
+            deliveries = deliveries.repartition(tasks, "delivery_id")
+        if numbered:
+            starts = self._once(feed, self._first_ids)
+            beside = starts.repartition(tasks, "delivery_id").hint("shuffle_hash")
+            deliveries = deliveries.join(beside if dealt else F.broadcast(starts), "delivery_id")
+        return parse_documents(deliveries, *self._sections[feed])
 
     def use_ids(self, parent: Table, rows: DataFrame) -> None:
         """Look up the surrogate ids of `parent` in these rows instead of those from the feed."""
@@ -164,19 +177,12 @@ class Derivation:
 
     def numbers_each_row_once(self, table: Table) -> bool:
         """False if the feed has a null or repeated `delivery_id`, so that ids lose or add rows."""
-        feed = SHREDDERS[table].feed
-
-        def unique(_: object) -> bool:
-            uses = self._once(feed, self._first_ids).groupBy("delivery_id").count()
-            return not uses.where("count > 1 OR delivery_id IS NULL").count()
-
-        return not table.surrogate_id or self._once((feed, "unique"), unique)
+        return not table.surrogate_id or self._has_unique_ids(SHREDDERS[table].feed)
 
     def expected_rows(self, table: Table) -> int:
         """A rough size of the table, from the number of its feed's deliveries."""
         shredder = SHREDDERS[table]
-        deliveries = self._feeds[shredder.feed]
-        return self._once((shredder.feed, "size"), lambda _: deliveries.count()) * shredder.fan_out
+        return self._size(shredder.feed) * shredder.fan_out
 
     def kept(self, table: Table, *, with_id: bool = False) -> DataFrame:
         """The table's rows, before foreign keys are enforced."""
@@ -197,6 +203,16 @@ class Derivation:
         numbered = lookup(rows, starts, "delivery_id")
         return numbered.withColumn(SURROGATE_ID, F.expr("_first_id + place")).drop("_first_id")
 
+    def _size(self, feed: str) -> int:
+        return self._once((feed, "size"), lambda _: self._feeds[feed].count())
+
+    def _has_unique_ids(self, feed: str) -> bool:
+        def unique(_: object) -> bool:
+            uses = self._once(feed, self._first_ids).groupBy("delivery_id").count()
+            return not uses.where("count > 1 OR delivery_id IS NULL").count()
+
+        return self._once((feed, "unique"), unique)
+
     def _deliveries(self, table: Table) -> DataFrame:
         shredder = SHREDDERS[table]
         if shredder.sections:
@@ -208,9 +224,10 @@ class Derivation:
 
         Shredders pass `delivery_id` on as it is, so the delivery's first id travels inside it.
         """
-        shredder = SHREDDERS[table]
-        starts = self._once(shredder.feed, self._first_ids)
-        deliveries = lookup(self._deliveries(table), starts, "delivery_id")
+        shredder, deliveries = SHREDDERS[table], self._deliveries(table)
+        if "_first_id" not in deliveries.columns:
+            starts = self._once(shredder.feed, self._first_ids)
+            deliveries = lookup(deliveries, starts, "delivery_id")
         paired = deliveries.withColumn("delivery_id", F.struct("delivery_id", "_first_id"))
         return shredder.offer(paired, self.season).withColumns(
             {

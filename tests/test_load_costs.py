@@ -10,7 +10,7 @@ from fieldhouse.model.tables import DATA_TABLES, ROSTER_SLOTS, VALUATION_DETAILS
 from fieldhouse.operators import integrity
 from fieldhouse.operators.conform import IS_BAD
 from fieldhouse.operators.digests import checksum
-from fieldhouse.plans import load
+from fieldhouse.plans import derive, load
 from fieldhouse.plans.changes import GRAIN_SETTING
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.queries.inputs import OPTIONS, loaded_dataset
@@ -111,3 +111,19 @@ def test_orphans_are_found_whether_or_not_the_missing_ids_are_few(spark, monkeyp
     rows, keys = derivation.checked(ROSTER_SLOTS), derivation.references(ROSTER_SLOTS)
     orphans = integrity.flag_orphans(rows, ROSTER_SLOTS, parents, keys).where(IS_BAD)
     assert sorted(row.player_id for row in orphans.collect()) == [4, 5]
+
+
+@pytest.mark.parametrize(("splits", "limit"), [(1, 100), (4, 100), (4, 0)])
+def test_a_large_feed_gets_its_ids_once_for_all_tables(spark, monkeypatch, capsys, splits, limit):
+    rosters = feeds_of(spark, roster_feed=[ROSTER] * 8)["roster_feed"].repartition(splits)
+    derivation = Derivation({"roster_feed": rosters}, [ROSTER_SLOTS])
+    columns = ["id", "delivery_id", "player_id"]
+    joined_afterwards = derivation.with_ids(derivation.checked(ROSTER_SLOTS), ROSTER_SLOTS)
+    monkeypatch.setattr(derive, "TASK_ROWS", 40)
+    monkeypatch.setattr(derive, "BROADCAST_IDS", limit)
+    with derivation.parsed_once([ROSTER_SLOTS]):
+        numbered = derivation.contenders(ROSTER_SLOTS)
+        numbered.explain()
+        found = sorted(numbered.select(columns).collect())
+    assert "Join" not in capsys.readouterr().out
+    assert len(found) == 32 and found == sorted(joined_afterwards.select(columns).collect())
