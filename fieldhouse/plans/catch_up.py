@@ -19,7 +19,7 @@ from fieldhouse.operators.integrity import flag_orphans
 from fieldhouse.operators.joins import narrowed
 from fieldhouse.plans import quarantine
 from fieldhouse.plans.changes import apply_changes, tend_buckets
-from fieldhouse.plans.derive import Derivation
+from fieldhouse.plans.derive import Derivation, arrival_order
 from fieldhouse.plans.incremental import rivals_of
 from fieldhouse.plans.load import LoadOptions, validate_feeds
 from fieldhouse.session import concurrent_jobs, write_down
@@ -78,15 +78,21 @@ def merge_deliveries(feeds: Feeds, warehouse: Warehouse, options: LoadOptions) -
 def _merge_table(
     transaction: Transaction, derivation: Derivation, table: Table, options: LoadOptions
 ) -> tuple[list, DataFrame]:
-    """Merge one table whose parents are done; returns its line of the report and its rejects."""
-    stored, checked = transaction[table.name], write_down(derivation.checked(table))
+    """Merge one table whose parents are done; returns its line of the report and its rejects.
+
+    Rows bring their ids along from their delivery, unless deliveries cannot be told apart.
+    """
+    numbered = derivation.numbers_each_row_once(table)
+    checked = write_down(derivation.contenders(table) if numbered else derivation.checked(table))
+    stored, order = transaction[table.name], arrival_order(table) if numbered else LOAD_ORDER
     good, rivals = checked.where(IS_GOOD), rivals_of(transaction, table, checked)
     namesakes = narrowed(rivals, checked, table.key)
     if table.last_wins:
-        winners = resolve_conflicts(good, table, LOAD_ORDER)
+        winners = resolve_conflicts(good, table, order)
     else:
-        winners = merge.insertable(rivals, good, table, LOAD_ORDER)
-    winners = merge.with_audit_times(derivation.with_ids(winners, table), table, options.run_time)
+        winners = merge.insertable(rivals, good, table, order)
+    winners = winners if numbered else derivation.with_ids(winners, table)
+    winners = merge.with_audit_times(winners, table, options.run_time)
     winners = _identified(winners, namesakes, stored, table)
     keys = good if len(table.foreign_keys) > 1 else None
     judged = write_down(flag_orphans(winners, table, _parents_of(transaction, table, good), keys))

@@ -11,6 +11,7 @@ from fieldhouse.operators import integrity
 from fieldhouse.operators.conform import IS_BAD
 from fieldhouse.operators.digests import checksum
 from fieldhouse.plans import derive, load
+from fieldhouse.plans.catch_up import merge_deliveries
 from fieldhouse.plans.changes import GRAIN_SETTING
 from fieldhouse.plans.derive import Derivation
 from fieldhouse.queries.inputs import OPTIONS, loaded_dataset
@@ -127,3 +128,12 @@ def test_a_large_feed_gets_its_ids_once_for_all_tables(spark, monkeypatch, capsy
         found = sorted(numbered.select(columns).collect())
     assert "Join" not in capsys.readouterr().out
     assert len(found) == 32 and found == sorted(joined_afterwards.select(columns).collect())
+
+
+def test_a_merge_does_not_join_rows_to_their_ids(spark, dataset_copy, monkeypatch):
+    monkeypatch.delattr(Derivation, "with_ids")
+    player = {"id_espn": -7, "name": "New", "stats": {"espn": {"current_season": {"AB": 4}}}}
+    [highest] = dataset_copy.snapshot()["player_stats_batting"].selectExpr("max(id)").first()
+    merge_deliveries(feeds_of(spark, player_feed=[player]), dataset_copy, OPTIONS)
+    added = dataset_copy.snapshot()["player_stats_batting"].where(f"id > {highest}")
+    assert added.select("player_id", "AB").collect() == [(-7, 4)]
