@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.sql import array_of, quoted, row_of
+from fieldhouse.functions.sql import aliased, array_of, quoted, row_of
 from fieldhouse.model.spec import Table
 from fieldhouse.operators.components import connected_components
 from fieldhouse.operators.joins import lookup
@@ -63,18 +63,26 @@ def tally_conflicts(
 
 
 def tally_in_groups(
-    rows: DataFrame, table: Table, arrival: Sequence[str], exempt: str, group: str, groups: int
+    rows: DataFrame,
+    table: Table,
+    arrival: Sequence[str],
+    exempt: str,
+    group: str,
+    groups: int,
+    sorted_by: Mapping[str, str],
 ) -> DataFrame:
     """As `tally_conflicts` under a single unique key, leaving each group in a task of its own.
 
     `group` is SQL for a number below `groups` that the key decides. Exempt rows go to any task.
     Nothing is added up before the shuffle, so this suits only groups of about equal size.
+    Each task's rows come out `sorted_by` these added columns, whose SQL the key decides as well.
     """
     marked, keys = _with_contest(rows, table, arrival, exempt)
     task = f"IF({exempt}, pmod(hash(_apart), {groups}), {group})"
     dealt = marked.selectExpr("*", f"int({task}) AS _task").repartitionById(groups, "_task")
+    dealt = dealt.selectExpr("*", *aliased(sorted_by))
     order = [F.desc(name) for name in arrival] if table.last_wins else arrival
-    rivals = Window.partitionBy(*keys, "_task").orderBy(*order)
+    rivals = Window.partitionBy(*sorted_by, *keys, "_task").orderBy(*order)
     everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tallies = {"_turn": F.row_number().over(rivals), LOSERS: F.count("*").over(everyone) - 1}
     winners = dealt.withColumns(tallies).where("_turn = 1")

@@ -32,9 +32,9 @@ from fieldhouse.operators.merge import with_audit_times
 from fieldhouse.plans import quarantine
 from fieldhouse.plans.changes import layout_for
 from fieldhouse.plans.derive import Derivation, arrival_order
-from fieldhouse.session import concurrent_jobs, jump_the_queue, observed, write_down
+from fieldhouse.session import concurrent_jobs, jump_the_queue, observed, tuned, write_down
 from fieldhouse.sources.feeds import Feeds
-from fieldhouse.sources.layout import Layout
+from fieldhouse.sources.layout import POSITION, Layout
 from fieldhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,6 +48,8 @@ _OUTCOMES = {
     "orphaned": "count_if(reason = 'orphan')",
     "stored": f"count_if(reason IS NULL AND NOT {DISPLACED})",
 }
+# A bucket's task fills a file per season and one of rejected rows. With more, it sorts by folder.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 @dataclass(frozen=True)
@@ -208,7 +210,7 @@ def _store_tables(
         return folders
 
     transaction.notes.update(options.notes)
-    with concurrent_jobs(spark) as submit:
+    with tuned(spark, _OPEN_FILES), concurrent_jobs(spark) as submit:
         for feed, documents in derivation.documents.items():
             unreadable = quarantine.unreadable_documents(feed, documents).hint("rebalance")
             submit(transaction.append, QUARANTINE, unreadable, feed)
@@ -233,14 +235,15 @@ def _suits_one_shuffle(derivation: Derivation, table: Table, layout: Layout) ->
 def _judged_in_buckets(
     parents: Snapshot, derivation: Derivation, table: Table, layout: Layout, offered: Observation
 ) -> DataFrame:
-    """The tallied rows with their orphans flagged, after a single shuffle into their buckets.
+    """The tallied rows with their orphans flagged, after one shuffle into buckets and one sort.
 
     Orphans are flagged first but still compete, so that removing one revives no other row.
     """
     rows = derivation.contenders(table, offered)
     rows = flag_orphans(rows, table, parents, derivation.references(table))
     is_bad, order = f"({quarantine.BAD_OR_ORPHAN}) <=> 'bad'", arrival_order(table)
-    return tally_in_groups(rows, table, order, is_bad, layout.bucket_number, layout.bucket_count)
+    buckets = layout.bucket_number, layout.bucket_count
+    return tally_in_groups(rows, table, order, is_bad, *buckets, {POSITION: layout.position})
 
 
 def _report_drift(transaction: Transaction, derivation: Derivation) -> None:

@@ -17,7 +17,7 @@ from fieldhouse.operators.conform import IS_BAD, VIOLATIONS, VIOLATIONS_TYPE, vi
 from fieldhouse.operators.frames import union_all
 from fieldhouse.operators.integrity import NO_PARENT
 from fieldhouse.plans.derive import Derivation
-from fieldhouse.sources.layout import Layout
+from fieldhouse.sources.layout import POSITION, Layout
 from fieldhouse.sources.warehouse import Transaction
 
 # `record` is the rejected row as JSON, or the text of an unreadable document.
@@ -91,7 +91,8 @@ def store_and_quarantine(
     """
     rejected = f"({reason}) IS NOT NULL"
     tallies = [column for column in (LOSERS, DISPLACED) if column in rows.columns]
-    outputs = {column: quoted(column) for column in [*columns, "delivery_id", *tallies]} | {
+    carried = [*columns, "delivery_id", *tallies, *({POSITION} & set(rows.columns))]
+    outputs = {column: quoted(column) for column in carried} | {
         "table_name": literal(name),
         "reason": reason,
         VIOLATIONS: f"IF({rejected}, {VIOLATIONS}, NULL)",

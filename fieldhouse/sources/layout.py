@@ -24,6 +24,8 @@ from fieldhouse.functions.sql import array_of
 # A table of n buckets has at least n times so many rows in each.
 GRAIN = 1024
 MAX_BUCKETS = 4096
+# The column for `Layout.position`, in rows that are in the order of their files already.
+POSITION = "_position"
 
 _HASH_BITS = 16
 _Z_ORDER_PAGE_ROWS = 512
@@ -73,6 +75,12 @@ class Layout:
         """Per key of a Z-order, the column in which the files hold its hash."""
         return {key: f"_{key}_hash" for key in self.buckets if len(self.buckets) > 1}
 
+    @property
+    def position(self) -> str:
+        """SQL for what orders the rows within a file. The bucket keys alone decide it."""
+        hashes = [_hashed(key) for key in self.hash_columns]
+        return _z_order(hashes) if hashes else next(iter(self.buckets))
+
     @property
     def write_options(self) -> dict[str, int]:
         """A Z-order skips only as finely as its pages are small."""
@@ -104,10 +112,13 @@ class Layout:
         """Add the columns for `levels`, bring each folder's rows together and sort them.
 
         A folder that is too large for one task is shared by several. Rows that are `gathered`
-        already, such as those from folders of this layout, are not shuffled.
+        already, such as those from folders of this layout, are not shuffled. If they are also in
+        the order of their `POSITION`, Spark skips the sort, and the writer parts them by folder.
         """
         hashes = {column: _hashed(key) for key, column in self.hash_columns.items()}
         rows = rows.withColumns({name: F.expr(sql) for name, sql in {**hashes, **levels}.items()})
+        if gathered and POSITION in rows.columns:
+            return rows.sortWithinPartitions(POSITION).drop(POSITION)
         if self.bucket_count > 1 and not gathered:
             rows = rows.hint("rebalance", *levels)
         if hashes:

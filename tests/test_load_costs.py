@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Observation
 
@@ -18,6 +19,7 @@ from fieldhouse.queries.inputs import OPTIONS, loaded_dataset
 from fieldhouse.session import tuned
 from fieldhouse.sources.layout import Layout, _z_order, cell_name
 from tests.support.build import feeds_of
+from tests.support.compare import local_path
 from tests.support.measure import table_files
 
 ROSTER = {
@@ -137,3 +139,29 @@ def test_a_merge_does_not_join_rows_to_their_ids(spark, dataset_copy, monkeypatc
     merge_deliveries(feeds_of(spark, player_feed=[player]), dataset_copy, OPTIONS)
     added = dataset_copy.snapshot()["player_stats_batting"].where(f"id > {highest}")
     assert added.select("player_id", "AB").collect() == [(-7, 4)]
+
+
+@pytest.mark.parametrize("open_files", ["0", "2", "8"])
+def test_one_sort_settles_conflicts_and_orders_the_files(spark, warehouse, capsys, open_files):
+    bench = [{"player_id": number} for number in range(30)]
+    rosters = [{**ROSTER, "team_id": n, "season_id": n % 3, "bench": bench} for n in range(20)]
+    derivation = Derivation(feeds_of(spark, roster_feed=rosters), [ROSTER_SLOTS])
+    links, layout = ROSTER_SLOTS.foreign_keys, Layout("season_id", {"team_id": 2, "player_id": 2})
+    parents = {link.parent.name: spark.range(30).toDF(link.parent.row_id) for link in links}
+    rows = load._judged_in_buckets(parents, derivation, ROSTER_SLOTS, layout, Observation())
+    layout.arrange(rows, layout.levels(rows.columns), gathered=True).explain()
+    after_the_shuffle, _, _ = capsys.readouterr().out.partition("- Exchange ")
+    assert after_the_shuffle.count("- Sort ") == 1
+
+    settings = dict.fromkeys(load._OPEN_FILES, open_files)
+    with tuned(spark, settings), warehouse.transaction() as transaction:
+        folders = transaction.write_split(ROSTER_SLOTS.name, rows, layout, gathered=True)
+    stored = 0
+    for folder in folders:
+        [file] = local_path(warehouse.root.child(folder)).glob("*.parquet")
+        hashes = pq.ParquetFile(file).read(list(layout.hash_columns.values())).to_pydict()
+        pairs = zip(*hashes.values(), strict=True)
+        z_order = [int(f"{team:b}", 4) + 2 * int(f"{player:b}", 4) for team, player in pairs]
+        assert z_order == sorted(z_order)
+        stored += len(z_order)
+    assert stored == len(rosters) * len(bench)
