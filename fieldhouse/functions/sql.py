@@ -41,6 +41,16 @@ def aliased(columns: Mapping[str, str]) -> list[str]:
     return [f"{value} AS {quoted(name)}" for name, value in columns.items()]
 
 
+def offsets(sizes: str) -> str:
+    """Per element of an array of sizes, the sum of those before it.
+
+    A fold would copy its list of sums at every step. This counts through all sizes once instead.
+    """
+    steps = f"flatten(transform({sizes}, size -> sequence(0, size)))"
+    restarts = f"array_compact(transform({steps}, (step, spot) -> IF(step = 0, spot, NULL)))"
+    return f"transform({restarts}, (spot, earlier) -> spot - earlier)"
+
+
 def bind(name: str, value: str, body: str) -> str:
     """Evaluate `value` once and then `body`, which may use it as `name` any number of times.
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from fieldhouse.functions.sql import struct_of
+from fieldhouse.functions.sql import offsets, struct_of
 from fieldhouse.model.tables import MATCHUP_CATEGORIES, MATCHUPS
 from fieldhouse.shredding.documents import (
     DELIVERY,
@@ -49,15 +51,19 @@ RESULTS = Section({"matchups": [_MATCHUP_RESULTS]})
 KNOWN_MATCHUP_KEYS = frozenset({*_MATCHUP, *_MATCHUP_RESULTS})
 
 
+def _matchups_with(keys: Iterable[str]) -> str:
+    """The matchups with only these keys. Exploding the list itself would read all the others."""
+    return f"arrays_zip({', '.join(f'matchups.{key}' for key in keys)})"
+
+
 def _offer_matchups(documents: DataFrame, _season: int) -> DataFrame:
     starts = (
         f"matchup.{side}_games_started.{key} AS {side}_gs_{key}"
         for side in _SIDES
         for key in _GAMES_STARTED
     )
-    return documents.selectExpr(
-        *DELIVERY, "league_id", "season_id", "posexplode(matchups) AS (place, matchup)"
-    ).selectExpr(
+    each = f"posexplode({_matchups_with(_MATCHUP)}) AS (place, matchup)"
+    return documents.selectExpr(*DELIVERY, "league_id", "season_id", each).selectExpr(
         *LINEAGE,
         "league_id",
         "season_id",
@@ -67,22 +73,29 @@ def _offer_matchups(documents: DataFrame, _season: int) -> DataFrame:
 
 
 def _offer_matchup_categories(documents: DataFrame, _season: int) -> DataFrame:
-    """Both sides' results in order. A bye has one placeholder row, whatever else it lists."""
-
-    def row(side: str, result: dict[str, str]) -> str:
-        return struct_of({"matchup_id": "game.matchup_id", "team_id": f"game.{side}_id", **result})
-
-    listed = {key: f"item.{key}" for key in _RESULT_KEYS}
-    sides = ", ".join(
-        f"transform(coalesce(game.{side}_categories, array()), item -> {row(side, listed)})"
-        for side in _SIDES
+    """Both sides' results in order. A bye has one placeholder row, whatever else it lists.
+
+    Matchups are exploded before their results, so that compiled code builds each row.
+    """
+    is_bye = "try_cast(game.is_bye_week AS boolean)"
+    bye = struct_of({"category": "'BYE'", "value": "double(NULL)", "result": "'BYE'"})
+    first, second = (f"coalesce(game.{side}_categories, array())" for side in _SIDES)
+    sizes = f"transform(games, game -> IF({is_bye}, 1, size({first}) + size({second})))"
+    items = f"IF({is_bye}, array({bye}), concat({first}, {second}))"
+    ids = (f"game.{key}_id" for key in ("matchup", *_SIDES))
+    return (
+        documents.selectExpr(*DELIVERY, f"{_matchups_with(_MATCHUP_RESULTS)} AS games")
+        .selectExpr(*DELIVERY, f"inline(arrays_zip(games, {offsets(sizes)})) AS (game, earlier)")
+        .selectExpr("*", *ids, f"IF({is_bye}, 1, size({first})) AS of_first_side")
+        .selectExpr("* EXCEPT (game)", f"posexplode({items}) AS (index, item)")
+        .selectExpr(
+            *DELIVERY,
+            "earlier + index AS place",
+            "matchup_id",
+            "IF(index < of_first_side, team1_id, team2_id) AS team_id",
+            *(f"item.{key}" for key in _RESULT_KEYS),
+        )
     )
-    bye = row("team1", {"category": "'BYE'", "value": "double(NULL)", "result": "'BYE'"})
-    rows = f"""flatten(transform(
-        matchups,
-        game -> IF(try_cast(game.is_bye_week AS boolean), array({bye}), concat({sides}))))"""
-    exploded = documents.selectExpr(*DELIVERY, f"posexplode({rows}) AS (place, outcome)")
-    return exploded.selectExpr(*LINEAGE, "outcome.*")
 
 
 def _ids_in_matchups(documents: DataFrame) -> DataFrame:
