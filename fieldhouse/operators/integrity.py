@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,6 +116,7 @@ class Deletion:
 
     Only the keys of deleted parent rows are tracked between stages, so each table is rewritten
     once however many stages there are. `tables` lists parents before their children.
+    A list of keys is broadcast unless it is long, so that rows meet it where they are stored.
     """
 
     def __init__(self, rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> None:
@@ -122,6 +124,7 @@ class Deletion:
         self._tables = tables
         self._parents = {link.parent for table in tables for link in table.foreign_keys}
         self._deleted: dict[Table, DataFrame] = {}
+        self._is_short = cache(lambda ids: ids.count() <= BROADCAST_IDS)
 
     def delete(self, root: Table, ids: DataFrame) -> DataFrame:
         """Delete the rows of `root` named in the one column of `ids`, with all that cascades.
@@ -135,42 +138,57 @@ class Deletion:
         refusals = self._refusals(reached)
         for table, doomed in reached.items():
             if table is root or table in self._parents:
-                gone = lookup(doomed, refusals, "root_id", "left_anti").select("row_id")
-                earlier = self._deleted.get(table)
-                self._deleted[table] = gone if earlier is None else earlier.union(gone)
+                gone = lookup(doomed, refusals, "root_id", "left_anti")
+                gone = gone.selectExpr("row_id", "true AS _gone")
+                if table in self._deleted:
+                    gone = self._deleted[table].union(gone)
+                self._deleted[table] = write_down(gone.distinct())
         return refusals.selectExpr(
             f"{literal(root.name)} AS table_name", "root_id AS row_id", "blocked_by"
         )
 
     def affected(self, table: Table) -> DataFrame:
         """The rows that the stages so far delete or change, once for each reason."""
-        rows, causes = self._rows[table.name], self._fatal_ids(table)
-        for link in _links(table, OnDelete.SET_NULL, self._deleted):
-            causes.append(self._deleted[link.parent].toDF(link.column))
-        hits = (lookup(rows, gone, gone.columns, "left_semi") for gone in causes)
+        rows, causes = self._rows[table.name], self._fatal_ids(table) | self._cleared_ids(table)
+        hits = (self._meet(rows, column, gone, "left_semi") for column, gone in causes.items())
         return union_all([rows.limit(0), *hits])
 
     def remaining(self, table: Table, rows: DataFrame | None = None) -> DataFrame:
         """What is left of the table or of some of its `rows`; `nulled` ones lost a parent."""
         rows = (self._rows[table.name] if rows is None else rows).selectExpr("*", "false AS nulled")
-        for gone in self._fatal_ids(table):
-            rows = lookup(rows, gone, gone.columns, "left_anti")
-        for link in _links(table, OnDelete.SET_NULL, self._deleted):
-            gone = self._deleted[link.parent].distinct()
-            gone = gone.selectExpr(f"row_id AS {link.column}", "true AS _gone")
+        for column, gone in self._fatal_ids(table).items():
+            rows = self._meet(rows, column, gone, "left_anti")
+        for column, gone in self._cleared_ids(table).items():
             cleared = {
-                link.column: F.expr(f"IF(_gone, NULL, {link.column})"),
+                column: F.expr(f"IF(_gone, NULL, {column})"),
                 "nulled": F.expr("nulled OR _gone IS NOT NULL"),
             }
-            rows = lookup(rows, gone, link.column, "left").withColumns(cleared).drop("_gone")
+            rows = self._meet(rows, column, gone, "left").withColumns(cleared).drop("_gone")
         return rows
 
-    def _fatal_ids(self, table: Table) -> list[DataFrame]:
-        """Lists of ids, each named like the column in which such an id dooms a row."""
+    def leaves_in_place(self, table: Table) -> bool:
+        """Whether `remaining` shuffles none of the table's rows."""
+        causes = self._fatal_ids(table) | self._cleared_ids(table)
+        return all(map(self._is_short, causes.values()))
+
+    def _fatal_ids(self, table: Table) -> dict[str, DataFrame]:
+        """Per column, the list of the ids that doom a row."""
         if table in self._deleted:
-            return [self._deleted[table].toDF(table.row_id)]
+            return {table.row_id: self._deleted[table]}
         links = _links(table, OnDelete.CASCADE, self._deleted)
-        return [self._deleted[link.parent].toDF(link.column) for link in links]
+        return {link.column: self._deleted[link.parent] for link in links}
+
+    def _cleared_ids(self, table: Table) -> dict[str, DataFrame]:
+        """Per column, the list of the ids that become null."""
+        links = _links(table, OnDelete.SET_NULL, self._deleted)
+        return {link.column: self._deleted[link.parent] for link in links}
+
+    def _meet(self, rows: DataFrame, column: str, ids: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a column of `rows` to the `row_id` of a list that has been written down."""
+        if not self._is_short(ids):
+            return lookup(rows, ids.withColumnRenamed("row_id", column), column, how)
+        listed = F.broadcast(ids.withColumnRenamed("row_id", "_listed"))
+        return rows.join(listed, F.expr(f"{column} = _listed"), how).drop("_listed")
 
     def _reach(self, root: Table, requested: DataFrame) -> dict[Table, DataFrame]:
         """Per table, each `row_id` that the delete of some `root_id` would remove."""
@@ -204,7 +222,7 @@ class Deletion:
         rows = self.remaining(table)
         return union_all(
             rows.selectExpr(f"{table.row_id} AS child_id", f"{link.column} AS row_id")
-            .transform(lookup, reached[link.parent], "row_id")
+            .transform(self._meet, "row_id", reached[link.parent])
             .selectExpr("child_id AS row_id", "root_id")
             for link in links
         )

@@ -67,18 +67,23 @@ def apply_changes(
 
 
 def replace_parts(
-    transaction: Transaction, name: str, parts: Sequence[str], rows: DataFrame
+    transaction: Transaction,
+    name: str,
+    parts: Sequence[str],
+    rows: DataFrame,
+    gathered: bool = False,
 ) -> None:
     """Put `rows` in the place of some parts of a table, and keep its layout.
 
     A table that was empty, or has no buckets and is replaced whole anyway, gets a fitting one.
+    For `gathered`, see `Layout.arrange`.
     """
     held = transaction.parts(name)
     anew = not held or (len(parts) == len(held) and not transaction.layout(name).buckets)
     if anew and name in TABLES_BY_NAME:
         store_table(transaction, TABLES_BY_NAME[name], rows)
     else:
-        transaction.append(name, rows, replacing=parts)
+        transaction.append(name, rows, replacing=parts, gathered=gathered)
     log.info("Rewrote %d of the %d parts of %s", len(parts), len(held), name)
 
 

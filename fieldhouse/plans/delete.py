@@ -11,7 +11,7 @@ from fieldhouse.operators.frames import literal_rows, row_counts, union_all
 from fieldhouse.operators.integrity import Deletion
 from fieldhouse.operators.merge import as_stored
 from fieldhouse.plans.changes import replace_parts
-from fieldhouse.session import concurrent_jobs
+from fieldhouse.session import concurrent_jobs, tuned
 from fieldhouse.sources.warehouse import Warehouse
 
 # Each request column and the table it names. Matchups go early because they block the last two.
@@ -24,7 +24,8 @@ def delete_rows(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     Only the buckets in which a row goes or changes are rewritten; of all others, only ids are read.
     Refused deletes are listed in the table `refused_deletes` with the table that blocks them.
     """
-    with warehouse.transaction() as transaction, concurrent_jobs(warehouse.spark) as submit:
+    spark = warehouse.spark
+    with tuned(spark), warehouse.transaction() as transaction, concurrent_jobs(spark) as submit:
         before = {table.name: transaction[table.name] for table in DATA_TABLES}
         deletion = Deletion(before, DATA_TABLES)
         refusals = [deletion.delete(table, requests.select(name)) for name, table in STAGES.items()]
@@ -34,7 +35,8 @@ def delete_rows(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
             if not parts:
                 return table.name, 0
             remaining = deletion.remaining(table, transaction.read(table.name, parts))
-            replace_parts(transaction, table.name, parts, as_stored(remaining, table))
+            gathered = deletion.leaves_in_place(table)
+            replace_parts(transaction, table.name, parts, as_stored(remaining, table), gathered)
             clears = any(link.on_delete is OnDelete.SET_NULL for link in table.foreign_keys)
             return table.name, remaining.where("nulled").count() if clears else 0
 
@@ -44,7 +46,7 @@ def delete_rows(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     nulled = [outcome.result() for outcome in outcomes]
     refused = transaction[REFUSED_DELETES].groupBy("table_name")
     return (
-        literal_rows(warehouse.spark, nulled, "table_name string, nulled bigint")
+        literal_rows(spark, nulled, "table_name string, nulled bigint")
         .join(row_counts(before, "rows_before"), "table_name")
         .join(row_counts({name: transaction[name] for name in before}, "rows_after"), "table_name")
         .join(refused.agg(F.expr("count(DISTINCT row_id) AS refused")), "table_name", "left")

@@ -144,13 +144,18 @@ class Transaction(Snapshot):
         self.register(name, rows.schema, {WHOLE_TABLE: self._write(name, rows)})
 
     def append(
-        self, name: str, rows: DataFrame, part: str | None = None, replacing: Iterable[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        part: str | None = None,
+        replacing: Iterable[str] = (),
+        gathered: bool = False,
     ) -> None:
         """Add rows without rewriting the table, in place of the parts in `replacing`.
 
-        A named part also replaces its namesake.
+        A named part also replaces its namesake. For `gathered`, see `Layout.arrange`.
         """
-        written = self.write_split(name, rows, self.layout(name))
+        written = self.write_split(name, rows, self.layout(name), None, gathered)
         added = {part or folder: folder for folder in written}
         self.register(name, rows.schema, dict.fromkeys(replacing) | added, keep_others=True)
 
