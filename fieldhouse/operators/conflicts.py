@@ -146,8 +146,11 @@ def _chain_survivors(chained: DataFrame, task_limit: int) -> DataFrame:
     """Settle chained rows in order of arrival, at most `task_limit` of one chain at a time.
 
     Chains do not affect each other, so they are settled side by side. An overlong chain is
-    taken from its earliest rows onwards, whose fate no later row can change.
+    taken from its earliest rows onwards, whose fate no later row can change. Chains that
+    together stay within the limit need not be told apart.
     """
+    if chained.count() <= task_limit:
+        return _take_in_order(chained.selectExpr("*", "'' AS chain"))
     links = chained.selectExpr("claims[0] AS a", "element_at(claims, -1) AS b")
     chains = connected_components(links, task_limit).toDF("node", "chain")
     pending = lookup(chained.selectExpr("*", "claims[0] AS node"), chains, "node")

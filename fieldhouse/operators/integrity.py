@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,27 +19,44 @@ from fieldhouse.session import write_down
 NO_PARENT = "no_parent"
 
 
+class MissingParents(NamedTuple):
+    """The written `ids` that lack a parent, and whether they are `few` enough to broadcast."""
+
+    ids: DataFrame
+    few: bool
+
+
+def missing_parents(
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
+) -> MissingParents:
+    """Each `parent_table` and `value` that the foreign keys of `rows` name in vain."""
+    key = ["parent_table", "value"]
+    used = _key_values(rows, table).select(key).dropna().distinct()
+    ids = write_down(used.join(_parent_keys(parents, table.foreign_keys), key, "left_anti"))
+    return MissingParents(ids, ids.count() <= BROADCAST_IDS)
+
+
 def flag_orphans(
     rows: DataFrame,
     table: Table,
     parents: Mapping[str, DataFrame],
-    offered: DataFrame | None = None,
+    offered: DataFrame | MissingParents | None = None,
 ) -> DataFrame:
     """Give otherwise good rows a `no_parent` violation for each foreign key that finds none.
 
     Joining each large parent would shuffle whole rows once per key. They meet only the values that
     lack a parent, which are written down first and, unless they are many, broadcast. These are
-    sought in `offered`, if given: any superset of `rows` whose keys are cheaper to read. Without
-    it, a table with a single foreign key is simply joined to its parent.
+    sought in `offered`, if given: any superset of `rows` whose keys are cheaper to read, or its
+    `missing_parents`. Without it, a table with a single foreign key is simply joined to its parent.
     """
     if not table.foreign_keys:
         return rows
-    listed, lacks_parent, few = _parent_keys(parents, table.foreign_keys), "IS NULL", False
-    if offered is not None or len(table.foreign_keys) > 1:
-        key = ["parent_table", "value"]
-        used = _key_values(rows if offered is None else offered, table).select(key).dropna()
-        listed = write_down(used.distinct().join(listed, key, "left_anti"))
-        lacks_parent, few = "IS NOT NULL", listed.count() <= BROADCAST_IDS
+    if offered is None and len(table.foreign_keys) == 1:
+        listed, few, lacks_parent = _parent_keys(parents, table.foreign_keys), False, "IS NULL"
+    else:
+        if not isinstance(offered, MissingParents):
+            offered = missing_parents(rows if offered is None else offered, table, parents)
+        listed, few, lacks_parent = *offered, "IS NOT NULL"
     checks, markers = [], []
     for link in table.foreign_keys:
         marker = f"_listed_{link.column}"

@@ -15,6 +15,7 @@ from fieldhouse.functions.sql import quoted
 from fieldhouse.model.spec import SURROGATE_ID, Table
 from fieldhouse.operators.conflicts import resolve_conflicts, tally_conflicts
 from fieldhouse.operators.conform import IS_BAD, IS_GOOD, conform
+from fieldhouse.operators.integrity import MissingParents, missing_parents
 from fieldhouse.operators.joins import BROADCAST_IDS, lookup
 from fieldhouse.operators.sequence import running_totals
 from fieldhouse.session import concurrent_jobs, materialize, tuned, write_down, written_for_a_while
@@ -132,6 +133,15 @@ class Derivation:
             return ids.withColumnRenamed(SURROGATE_ID, link.column)
         return self.named_ids(table)
 
+    def missing_parents(self, table: Table, parents: Mapping[str, DataFrame]) -> MissingParents:
+        """The `references` that the finished `parents` lack, sought once for tables that agree."""
+        shredder = SHREDDERS[table]
+        links = frozenset((link.column, link.parent) for link in table.foreign_keys)
+        subject = (shredder.feed, shredder.references or table, links)
+        return self._once(
+            subject, lambda _: missing_parents(self.references(table), table, parents)
+        )
+
     def named_ids(self, table: Table) -> DataFrame:
         """The foreign keys and bucket keys that the deliveries name, repeats included."""
         shortcut = SHREDDERS[table].references

@@ -194,8 +194,9 @@ def _store_tables(
         if gathered:
             rows = _judged_in_buckets(transaction, derivation, table, layout, offered[table])
         elif offered:
-            keys = derivation.references(table) if len(table.foreign_keys) > 1 else None
-            rows = flag_orphans(rows, table, transaction, keys)
+            several = len(table.foreign_keys) > 1
+            missing = derivation.missing_parents(table, transaction) if several else None
+            rows = flag_orphans(rows, table, transaction, missing)
         folders = quarantine.store_and_quarantine(
             transaction,
             table.name,
@@ -240,7 +241,8 @@ def _judged_in_buckets(
     Orphans are flagged first but still compete, so that removing one revives no other row.
     """
     rows = derivation.contenders(table, offered)
-    rows = flag_orphans(rows, table, parents, derivation.references(table))
+    if table.foreign_keys:
+        rows = flag_orphans(rows, table, parents, derivation.missing_parents(table, parents))
     is_bad, order = f"({quarantine.BAD_OR_ORPHAN}) <=> 'bad'", arrival_order(table)
     buckets = layout.bucket_number, layout.bucket_count
     return tally_in_groups(rows, table, order, is_bad, *buckets, {POSITION: layout.position})
