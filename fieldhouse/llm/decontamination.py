@@ -140,9 +140,6 @@ def split_item(text: str) -> tuple[str, str]:
 def _described(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     """Each distinct item's `question`, `answer` and `phrases`, and whether it is `checked`."""
 
-    def divide(texts: pa.Array) -> dict[str, Sequence]:
-        return dict(zip(("question", "answer"), zip(*map(split_item, as_strings(texts)))))
-
     def describe(texts: pa.Array) -> dict[str, Sequence]:
         words, owners = _plain_words(texts)
         items = np.split(_word_hashes(words), np.searchsorted(owners, np.arange(1, len(texts))))
@@ -151,13 +148,19 @@ def _described(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
             "phrases": [_phrase_keys(item, criteria.term_words) for item in items],
         }
 
+    def divide_and_describe(texts: pa.Array) -> dict[str, Sequence]:
+        items = [split_item(text) for text in as_strings(texts)]
+        wholes = pa.array([" ".join(item) for item in items], texts.type)
+        return dict(zip(("question", "answer"), zip(*items))) | describe(wholes)
+
     columns = ["question", "answer"] if {"question", "answer"} <= {*benchmark.columns} else ["text"]
     texts = (F.make_valid_utf8(name).alias(name) for name in columns)
     items = benchmark.select("item_id", *texts).fillna("", columns).distinct()
+    description = "checked boolean, phrases array<bigint>"
     if columns == ["text"]:
-        items = annotate(items, "text", divide, "question string, answer string").drop("text")
-    whole = F.concat_ws(" ", "question", "answer")
-    return annotate(items, whole, describe, "checked boolean, phrases array<bigint>")
+        divided = f"question string, answer string, {description}"
+        return annotate(items, "text", divide_and_describe, divided).drop("text")
+    return annotate(items, F.concat_ws(" ", "question", "answer"), describe, description)
 
 
 def _search_block(texts: pa.Array, shared: Broadcast, name: str) -> dict[str, list]:

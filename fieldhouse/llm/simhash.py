@@ -131,7 +131,8 @@ def with_families(
         return pa.table({"a": members[members != leaders], "b": leaders[members != leaders]})
 
     cells = max(math.ceil(size / _CELL_SIZE), 1)
-    links = (
+    # Contracting the links in the tasks that find them would take two Python workers per core.
+    links = write_down(
         bucketed.selectExpr(f"pmod(xxhash64(mask, bits), {cells}) AS cell", "fingerprint")
         .groupBy("cell")
         .applyInArrow(link, "a bigint, b bigint")

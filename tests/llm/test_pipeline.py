@@ -4,6 +4,7 @@ import struct
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -12,6 +13,7 @@ from fieldhouse.llm.pseudonyms import Pseudonymizer
 from fieldhouse.operators.frames import literal_rows
 from tests.llm import support
 from tests.support.compare import collect, grouped
+from tests.support.measure import workers_per_task
 
 # The benchmark item, the junk and the personal data are made up for the test.
 ITEM = support.prose("item", 30)
@@ -81,3 +83,16 @@ def test_packing_takes_every_awkward_row(spark, folder):
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_an_empty_table_stays_empty(spark, folder, stage):
     assert stage(spark, documents(spark, []), folder).collect() == []
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_no_task_of_a_stage_needs_a_second_python_worker(spark, folder, stage, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        written.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    result = stage(spark, documents(spark, [*CLEAN, *COPIES, *OTHERS]), folder)
+    assert max(map(workers_per_task, [*written, result])) == 1

@@ -27,6 +27,11 @@ def rows_shuffled(frame):
     return _total(frame, "ShuffleExchangeExec", "shuffleRecordsWritten")
 
 
+def workers_per_task(frame):
+    """The most Python steps of a frame without a shuffle between them; each needs a worker."""
+    return _chained_steps(frame._jdf.queryExecution().executedPlan(), 0)
+
+
 def table_files(snapshot, name):
     """Each file of a stored table with the time at which it was written."""
     files = (file for uri in snapshot.folders(name) for file in local_path(uri).glob("*.parquet"))
@@ -44,6 +49,15 @@ def _total(frame, kind, metric):
     return sum(node.metrics().apply(metric).value() for name, node in nodes if name == kind)
 
 
+def _chained_steps(plan, steps):
+    name = plan.getClass().getName()
+    if name.endswith("AdaptiveSparkPlanExec"):
+        return _chained_steps(plan.initialPlan(), steps)
+    steps = 0 if name.endswith("ExchangeExec") else steps + (".python." in name)
+    children = map(plan.children().apply, range(plan.children().size()))
+    return max([steps, *(_chained_steps(child, steps) for child in children)])
+
+
 def _nodes(plan):
     name = plan.getClass().getSimpleName()
     if name == "AdaptiveSparkPlanExec":
